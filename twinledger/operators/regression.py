@@ -51,7 +51,7 @@ def fit_lines(
             .agg(*left_moments)
             .join(partners, cell)
             .withColumns({"pairs": F.col("pairs") * F.col("partners"), "covariance": F.lit(0.0)})
-            .drop("partners")
+            .drop(*keys, "partners")
         )
 
     parts = RepeatedKeys(left, right, keys).combine(left, right, cold=by_joining, hot=by_key)
