@@ -5,13 +5,16 @@ import inspect
 import math
 import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import twinledger
+from twinledger.operators import skew
 
 TABLES = (
     "wash_left",
@@ -25,6 +28,8 @@ TABLES = (
     "pair_reviews",
 )
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -42,6 +47,17 @@ def library_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the routes of huge ones: nothing fits, and a few rows are hot."""
+    spark.conf.set(BROADCAST_SETTING, "-1")
+    try:
+        with patch.multiple(skew, HOT_KEY_ROWS=4, TILE_ROWS=2, MAX_HOT_KEYS=6):
+            yield
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
