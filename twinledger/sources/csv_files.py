@@ -1,7 +1,7 @@
 """CSV with a header, in a dialect that loses nothing but the difference of null and empty text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # RFC 4180: quotes are doubled and a backslash is an ordinary character. Spark would otherwise
 # escape with backslashes and trim values on writing.
@@ -19,12 +19,21 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder; without a schema every column is text.
 
-    A file whose header differs from the others is an error instead of being read by position.
-    Values may hold line feeds, so each file is read by one task. Pass ``multi_line=False`` to let
-    Spark split huge files that are known to hold one record per line.
+    A column without a name, such as an exporter's row number, is called ``_c<position>``. A file
+    whose header differs from the others is an error instead of being read by position. Values may
+    hold line feeds, so each file is read by one task. Pass ``multi_line=False`` to let Spark split
+    huge files that are known to hold one record per line.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    if schema is not None:
+        return reader.csv(path, schema=schema, enforceSchema=False)
+    header = [name or "" for name in reader.csv(path, header=False).first() or ()]
+    if len({name.lower() for name in header}) < len(header):
+        # Spark cannot check headers against a schema in which a name repeats.
+        return reader.csv(path, header=True)
+    as_written = StructType([StructField(name, StringType()) for name in header])
+    rows = reader.csv(path, schema=as_written, header=True, enforceSchema=False)
+    return rows.toDF(*(name or f"_c{position}" for position, name in enumerate(header)))
 
 
 def write_csv(rows: DataFrame, path: str, *, split_by: str | None = None) -> None:
