@@ -7,12 +7,14 @@ from twinledger.plans.jobs.presence import compare_presence, run_presence_job
 from twinledger.plans.jobs.runner import run_config
 from twinledger.plans.jobs.values import compare_values, run_value_job
 from twinledger.runtime import build_session
+from twinledger.sources.reports import Report
 
 __all__ = [
     "ConfigError",
     "InputError",
     "JobConfig",
     "Parameters",
+    "Report",
     "build_session",
     "compare_presence",
     "compare_values",

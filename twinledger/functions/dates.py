@@ -34,9 +34,10 @@ def lenient_date(text: ColumnOrName) -> Column:
     return F.coalesce(leading_date(text), iso_date(reordered))
 
 
-def year_period(year: Column) -> Column:
-    """A year as four digits, or ``undated`` for null."""
-    return F.coalesce(F.lpad(year.cast("string"), 4, "0"), F.lit(UNDATED))
+def year_period(text: ColumnOrName) -> Column:
+    """``yyyy`` of a valid date, or ``undated``."""
+    year = F.substring(as_column(text), 1, 4)
+    return F.when(iso_date(text).isNotNull(), year).otherwise(UNDATED)
 
 
 def month_period(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from twinledger.errors import InputError
 from twinledger.functions.codes import base_family
 from twinledger.functions.columns import quoted
 from twinledger.functions.dates import cut_time
-from twinledger.model import INDEX_COLUMNS, SIDES, TIMED_COLUMNS
+from twinledger.model import INDEX_COLUMNS, RESERVED_COLUMNS, SIDES, TIMED_COLUMNS
 
 
 def require_columns(left: DataFrame, right: DataFrame, required: Sequence[str]) -> None:
@@ -22,6 +22,13 @@ def require_columns(left: DataFrame, right: DataFrame, required: Sequence[str])
         raise InputError("required columns are missing: " + "; ".join(faults))
 
 
+def refuse_reserved(names: Sequence[str]) -> None:
+    """Raise ``InputError`` if a column would be mistaken for one of the job's working columns."""
+    taken = sorted({name for name in names if name.lower() in RESERVED_COLUMNS})
+    if taken:
+        raise InputError(f"rename these columns, as the job uses their names: {', '.join(taken)}")
+
+
 def common_columns(left: DataFrame, right: DataFrame, keep: Sequence[str] = ()) -> list[str]:
     """Columns that both sides have, in left order; the exporter's index only if in ``keep``."""
     shared = set(right.columns) - (set(INDEX_COLUMNS) - set(keep))

@@ -1,91 +1,124 @@
 """Blaming mismatches on columns.
 
-Rows are compared on the first column, then on the first two, and so on. All these prefixes are
-judged in one aggregation over the distinct rows, instead of two anti-joins per column.
+Rows are compared on the first column, then on the first two, and so on. Instead of two anti-joins
+per column, one aggregation sets aside the keys on which the sides plainly agree. That is nearly all
+of them, and the longer prefixes are judged on the rows of the remaining keys only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import any_of, as_column, as_rows, name_at, quoted, total
+from twinledger.functions.columns import any_of, as_column, as_rows, quoted, total
 from twinledger.model import SIDES
-from twinledger.operators.sides import all_rows, held_by_both, ledger, side_sums, unmatched
+from twinledger.operators.presence import missing_rows, with_missing
+from twinledger.operators.sides import (
+    all_rows,
+    held_by_both,
+    ledger,
+    side_counts,
+    side_sums,
+    union_all,
+    unmatched,
+)
 from twinledger.operators.skew import attach
-from twinledger.runtime import materialize
+from twinledger.runtime import materialize, run_together
 
 
-def attribute_columns(
-    rows: DataFrame, columns: Sequence[str], *, accumulating: bool = False
-) -> DataFrame:
-    """One row per column: how many stacked rows have no counterpart on the columns up to it.
+class Disputes:
+    """The stacked rows of all keys that are one-sided or whose rows are not all alike.
 
-    ``net`` is the rise over the previous column, and a column is ``reported`` if there is one.
-
-    ``accumulating`` reproduces the arithmetic of reports already issued. There the count before
-    the first column is that of all rows, and a column's net is its count less the counts of all
-    columns reported earlier, so it can be negative.
-    """
-    groups = _prefix_ledger(ledger(rows, list(map(quoted, columns))), columns)
-    lost = _prefix_unmatched(columns)
-    by_length = groups.groupBy("length").agg(
-        total(all_rows()).alias("rows"),
-        *(total(f"{side}_rows", lost).alias(side) for side in SIDES),
-    )
-    lengths = {k: F.col("length") == k for k in range(1, len(columns) + 1)}
-    counts = by_length.agg(
-        total("rows", lengths[1]).alias("rows"),
-        *(total(side, lengths[k]).alias(f"{side}_{k}") for k in lengths for side in SIDES),
-    )
-
-    lines = []
-    previous = F.col("rows") if accumulating else F.lit(0)
-    reported_so_far = F.lit(0)
-    for length, name in zip(lengths, columns):
-        count = F.col(f"left_{length}") + F.col(f"right_{length}")
-        reported = count != previous
-        net = count - (reported_so_far if accumulating else previous)
-        lines.append(
-            {
-                "position": F.lit(length),
-                "column_name": F.lit(name),
-                "left_unmatched": f"left_{length}",
-                "right_unmatched": f"right_{length}",
-                "net": F.when(reported, net).otherwise(0),
-                "reported": reported,
-            }
-        )
-        previous = count
-        reported_so_far += F.when(reported, count).otherwise(0)
-    return counts.select(as_rows(lines))
-
-
-def with_breaking_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stacked rows without a full counterpart, and the ``breaking_column`` where they lose it.
-
-    That is the last column of the shortest prefix that no row of the other side shares.
+    ``values`` gives, in order, the name of each column after the keys and what it is compared by.
     """
-    names = list(map(quoted, columns))
-    distinct = materialize(ledger(rows, names))
-    broken = distinct.where(unmatched(columns))
-
-    whole = F.struct(*names, all_rows().alias("copies")).alias("whole")
-    lost_prefixes = attach(
-        _prefixes(broken.select(*names, whole), columns, len(columns)),
-        _prefix_ledger(distinct, columns),
-        ["length", *columns],
-        size=all_rows(),
-        where=_prefix_unmatched(columns),
-    )
-    breaking = name_at(columns, F.min("length") - 1).alias("breaking_column")
-    verdicts = lost_prefixes.groupBy("whole").agg(breaking).select("whole.*", "breaking_column")
 
-    # Matched rows are listed too, so that a hot one is known and stays out of the shuffle.
-    intact = distinct.where(~unmatched(columns)).select(*names, all_rows().alias("copies"))
-    verdicts = verdicts.unionByName(intact, allowMissingColumns=True)
-    is_broken = F.col("breaking_column").isNotNull()
-    return attach(rows, verdicts, columns, size="copies", where=is_broken).drop("copies")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> None:
+        compared = {f"_value_{number}": value for number, value in enumerate(values.values())}
+        disputed = materialize(_disputed_rows(rows, keys, list(values.values())))
+        self._rows = rows
+        self._keys = list(keys)
+        self._names = [*keys, *values]
+        self._columns = [*keys, *compared]
+        self._missing = disputed.where("_missing").drop("_missing")
+        self._contested = disputed.where("NOT _missing").drop("_missing").withColumns(compared)
+
+    def missing(self) -> DataFrame:
+        """The rows whose key the other side lacks."""
+        return self._missing
+
+    def attribution(self, *, accumulating: bool = False) -> DataFrame:
+        """One row per column: how many rows have no counterpart on the columns up to it.
+
+        ``net`` is the rise over the previous column, and a column is ``reported`` if there is one.
+
+        ``accumulating`` reproduces the arithmetic of reports already issued. There the count before
+        the first column is that of all rows, and a column's net is its count less the counts of all
+        columns reported earlier, so it can be negative.
+        """
+        lines = []
+        previous = F.col("left_0") + F.col("right_0") if accumulating else F.lit(0)
+        reported_so_far = F.lit(0)
+        for length, name in enumerate(self._names, start=1):
+            count = F.col(f"left_{length}") + F.col(f"right_{length}")
+            reported = count != previous
+            net = count - (reported_so_far if accumulating else previous)
+            lines.append(
+                {
+                    "position": F.lit(length),
+                    "column_name": F.lit(name),
+                    "left_unmatched": f"left_{length}",
+                    "right_unmatched": f"right_{length}",
+                    "net": F.when(reported, net).otherwise(0),
+                    "reported": reported,
+                }
+            )
+            previous = count
+            reported_so_far += F.when(reported, count).otherwise(0)
+        return self._unmatched_counts().select(as_rows(lines))
+
+    def broken_rows(self) -> DataFrame:
+        """The rows without a full counterpart, and the ``breaking_column`` where they lose it.
+
+        That is the last column of the shortest prefix that no row of the other side shares.
+        """
+        keyed, whole = len(self._keys), len(self._columns)
+
+        def within_key() -> DataFrame:
+            return self._blame(self._missing, self._rows, 1, keyed)
+
+        def after_key() -> DataFrame:
+            broken = missing_rows(self._contested, self._columns)
+            return self._blame(broken, self._contested, keyed + 1, whole)
+
+        blamed = run_together(self._rows.sparkSession, within_key, after_key)
+        return union_all(blamed).drop(*self._columns[keyed:])
+
+    def _unmatched_counts(self) -> DataFrame:
+        """One row with ``<side>_<length>``; the length 0 stands for all rows of the side."""
+        keyed, whole = len(self._keys), len(self._columns)
+        from_key_on = F.explode(F.sequence(F.lit(keyed), F.lit(whole)))
+        lost = [
+            ledger(self._rows, []).withColumn("length", F.lit(0)),
+            ledger(self._missing, []).withColumn("length", from_key_on),
+            _lost_prefixes(self._contested, self._columns, shortest=keyed + 1),
+        ]
+        if keyed > 1:
+            lost.append(_lost_prefixes(self._rows, self._keys[:-1], shortest=1))
+        counts = [
+            total(f"{side}_rows", F.col("length") == length).alias(f"{side}_{length}")
+            for length in range(whole + 1)
+            for side in SIDES
+        ]
+        return union_all(lost).groupBy("length").agg(*side_sums()).agg(*counts)
+
+    def _blame(self, rows: DataFrame, among: DataFrame, shortest: int, longest: int) -> DataFrame:
+        """Name the breaking column of rows that break at a prefix between these two lengths."""
+        rows = rows.withColumn("breaking_column", F.lit(self._names[longest - 1]))
+        for length in reversed(range(shortest, longest)):
+            earlier = F.when(F.col("missing"), self._names[length - 1])
+            rows = with_missing(rows, self._columns[:length], among)
+            rows = rows.withColumn("breaking_column", F.coalesce(earlier, "breaking_column"))
+        return rows.drop("missing")
 
 
 def leave_one_out(rows: DataFrame, columns: Sequence[str], ignorable: Sequence[str]) -> DataFrame:
@@ -112,24 +145,33 @@ def leave_one_out(rows: DataFrame, columns: Sequence[str], ignorable: Sequence[s
     return groups.agg(F.array(*map(line, ignorable)).alias("lines")).select(F.inline("lines"))
 
 
-def _prefixes(rows: DataFrame, columns: Sequence[str], longest: int) -> DataFrame:
-    """Each row once per prefix ``length``, with the columns beyond it nulled."""
-    beyond = {name: F.when(F.col("length") > k, as_column(name)) for k, name in enumerate(columns)}
-    lengths = F.explode(F.sequence(F.lit(1), F.lit(longest)))
-    return rows.withColumn("length", lengths).withColumns(beyond)
-
-
-def _prefix_ledger(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ledgers of all prefixes. That of the full length is ``distinct`` itself."""
-    full = distinct.withColumn("length", F.lit(len(columns)))
-    if len(columns) == 1:
-        return full
-    shorter = _prefixes(distinct, columns, len(columns) - 1)
-    return shorter.groupBy("length", *map(quoted, columns)).agg(*side_sums()).unionByName(full)
+def _disputed_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """A key's rows count as alike if they hold no null and share one 64-bit checksum.
 
-
-def _prefix_unmatched(columns: Sequence[str]) -> Column:
-    holds_null = any_of(
-        (F.col("length") > k) & as_column(name).isNull() for k, name in enumerate(columns)
+    Checksums are only ever compared within one key, so the chance of overlooking a key's
+    difference is 2^-64 at any table size. Unlike the texts, they fit a hash aggregation.
+    """
+    checked = rows.withColumns(
+        {"_checksum": F.xxhash64(*values), "_holds_null": any_of(map(F.isnull, values))}
+    )
+    varies = (F.min("_checksum") != F.max("_checksum")) | F.max("_holds_null")
+    facts = checked.groupBy(*keys).agg(*side_counts(), varies.alias("_varies"))
+    facts = facts.select(
+        *keys, all_rows().alias("_rows"), unmatched(keys).alias("_missing"), "_varies"
+    )
+    disputed = F.col("_missing") | F.col("_varies")
+    return attach(rows, facts, keys, size="_rows", where=disputed).drop("_rows", "_varies")
+
+
+def _lost_prefixes(rows: DataFrame, columns: Sequence[str], shortest: int) -> DataFrame:
+    """The ledger rows of the prefixes without a counterpart, with their ``length``."""
+    names = list(map(as_column, columns))
+    prefixes = [names[:length] for length in range(shortest, len(names) + 1)]
+    length = len(names) - F.bit_count(F.grouping_id())
+    holds_null = any_of((F.col("length") > k) & name.isNull() for k, name in enumerate(names))
+    return (
+        rows.groupingSets(prefixes, *names)
+        .agg(length.alias("length"), *side_counts())
+        .where(~held_by_both() | holds_null)
+        .select("length", "left_rows", "right_rows")
     )
-    return ~held_by_both() | holds_null

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import any_null, packed
 from twinledger.functions.numbers import to_number
-from twinledger.model import LEFT, RIGHT
+from twinledger.model import LEFT
 from twinledger.operators.sides import all_pairs
 from twinledger.operators.skew import RepeatedKeys
-from twinledger.runtime import materialize
 
 
 def packed_numbers(columns: Sequence[str]) -> Column:
@@ -58,42 +57,14 @@ def weighted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     An often repeated key pairs its distinct rows instead of all their copies.
     """
     repeated = RepeatedKeys(left, right, keys)
-    return repeated.combine(
-        left,
-        right,
-        cold=lambda left, right: _once(left.join(right, list(keys))),
-        hot=lambda left, right: _join_distinct(repeated, left, right),
-    )
-
-
-def weighted_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Paired cells with both values, each standing for ``pairs`` equal pairs.
-
-    An often repeated key pairs the distinct values of each position. The result is meant to be
-    read several times: ordinary pairs are stored, while the tiles of repeated keys are cheaper to
-    form again than to store.
-    """
-    repeated = RepeatedKeys(left, right, keys)
 
     def by_row(left: DataFrame, right: DataFrame) -> DataFrame:
-        return _once(paired_cells(materialize(left.join(right, list(keys)))))
-
-    def by_value(left: DataFrame, right: DataFrame) -> DataFrame:
-        left, right = side_cells(left, LEFT, "left_value"), side_cells(right, RIGHT, "right_value")
-        return _join_distinct(repeated, left, right, also_on=["position"])
-
-    cells = repeated.combine(left, right, cold=by_row, hot=by_value)
-    return cells.where(~any_null(["left_value", "right_value"]))
-
-
-def _once(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("pairs", F.lit(1).cast("bigint"))
+        return left.join(right, list(keys)).withColumn("pairs", F.lit(1).cast("bigint"))
 
+    def by_version(left: DataFrame, right: DataFrame) -> DataFrame:
+        left = left.groupBy(*left.columns).agg(F.count("*").alias("left_rows"))
+        right = right.groupBy(*right.columns).agg(F.count("*").alias("right_rows"))
+        tiles = repeated.tiled_join(left, right)
+        return tiles.withColumn("pairs", all_pairs()).drop("left_rows", "right_rows")
 
-def _join_distinct(
-    repeated: RepeatedKeys, left: DataFrame, right: DataFrame, also_on: Sequence[str] = ()
-) -> DataFrame:
-    left = left.groupBy(*left.columns).agg(F.count("*").alias("left_rows"))
-    right = right.groupBy(*right.columns).agg(F.count("*").alias("right_rows"))
-    tiles = repeated.tiled_join(left, right, also_on=also_on)
-    return tiles.withColumn("pairs", all_pairs()).drop("left_rows", "right_rows")
+    return repeated.combine(left, right, cold=by_row, hot=by_version)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import ColumnOrName
+from twinledger.functions.columns import ColumnOrName, any_of
 from twinledger.operators.sides import union_all
 from twinledger.operators.skew import attach
 from twinledger.runtime import materialize
@@ -20,6 +20,8 @@ _BINS_PER_FOLD = 64
 # Lifts the logarithm of the smallest double above 0, and exceeds that of the largest.
 _LOG_SPAN = 750
 
+Levels = Mapping[str, float]
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]
@@ -79,16 +81,33 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
 
 
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: Column, weight: str, levels: Mapping[str, float]
+    rows: DataFrame, group: Sequence[str], value: Column, weight: Column, levels: Levels
 ) -> DataFrame:
     """One row per group with the named quantiles of ``value`` and the group's whole ``weight``.
 
     A row stands for ``weight`` equal values; null values are left out. Quantiles are interpolated
-    linearly at the zero-based position ``level * (n - 1)``. The rows are read twice and never
-    sorted: a histogram finds the few bins that hold the wanted positions, and only the values in
-    those bins are put in order.
+    linearly at the zero-based position ``level * (n - 1)``.
+    """
+
+    def interpolated(name: str, level: float) -> Column:
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        part = _position(level) - F.floor(_position(level))
+        return F.when(below == above, below).otherwise(below * (1 - part) + above * part)
+
+    return quantile_neighbours(rows, group, value, weight, levels).select(
+        *group, "weight", *(interpolated(name, level).alias(name) for name, level in levels.items())
+    )
+
+
+def quantile_neighbours(
+    rows: DataFrame, group: Sequence[str], value: Column, weight: Column, levels: Levels
+) -> DataFrame:
+    """Like ``exact_quantiles``, with the values ``<name>_below`` and ``<name>_above`` each one.
+
+    The rows are read twice and never sorted: a histogram finds the few bins that hold the wanted
+    positions, and only the values in those bins are put in order.
     """
-    values = rows.select(*group, value.alias("_value"), F.col(weight).alias("_weight"))
+    values = rows.select(*group, value.alias("_value"), weight.alias("_weight"))
     values = values.where(F.col("_value").isNotNull()).withColumn("_bin", _bin_of(F.col("_value")))
     bin_keys = [*group, "_bin"]
 
@@ -97,30 +116,31 @@ def exact_quantiles(
     bins = bins.withColumns(
         {
             "_below_bin": F.sum("_in_bin").over(whole.orderBy("_bin")) - F.col("_in_bin"),
-            weight: F.sum("_in_bin").over(whole),
+            "weight": F.sum("_in_bin").over(whole),
         }
     )
-    positions = {name: level * (F.col(weight) - 1) for name, level in levels.items()}
-    wanted = F.array(*(edge(at) for at in positions.values() for edge in (F.floor, F.ceil)))
-    in_bin = F.exists(wanted, lambda at: _covers(F.col("_below_bin"), F.col("_in_bin"), at))
+    positions = {
+        f"{name}_{edge}": rounded(_position(level))
+        for name, level in levels.items()
+        for edge, rounded in (("below", F.floor), ("above", F.ceil))
+    }
+    in_bin = any_of(_covers(F.col("_below_bin"), F.col("_in_bin"), at) for at in positions.values())
 
     near = attach(values, bins, bin_keys, size="_in_bin", where=in_bin)
-    near = near.groupBy(*bin_keys, "_below_bin", weight, "_value").agg(
+    near = near.groupBy(*bin_keys, "_below_bin", "weight", "_value").agg(
         F.sum("_weight").alias("_weight")
     )
     near = running_totals(near, bin_keys, ["_value"], ["_weight"])
     below = F.col("_below_bin") + F.col("_weight_through") - F.col("_weight")
+    found = [
+        F.max(F.when(_covers(below, F.col("_weight"), at), F.col("_value"))).alias(name)
+        for name, at in positions.items()
+    ]
+    return near.groupBy(*group, "weight").agg(*found)
 
-    def quantile(position: Column) -> Column:
-        low, high = (
-            F.max(F.when(_covers(below, F.col("_weight"), edge(position)), F.col("_value")))
-            for edge in (F.floor, F.ceil)
-        )
-        part = position - F.floor(position)
-        return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
 
-    quantiles = [quantile(position).alias(name) for name, position in positions.items()]
-    return near.groupBy(*group, weight).agg(*quantiles)
+def _position(level: float) -> Column:
+    return level * (F.col("weight") - 1)
 
 
 def _bin_of(value: Column) -> Column:

@@ -35,6 +35,13 @@ def missing_rows(rows: DataFrame, keys: Sequence[str], side: str | None = None)
     return attach(rows, counts, keys, size=all_rows(), where=wanted).drop("left_rows", "right_rows")
 
 
+def with_missing(rows: DataFrame, keys: Sequence[str], among: DataFrame) -> DataFrame:
+    """Add ``missing`` to some of the stacked rows ``among``: does the other side lack their key?"""
+    counts = ledger(among, keys)
+    marked = attach(rows, counts, keys, size=all_rows(), where=unmatched(keys), how="left")
+    return marked.withColumn("missing", all_rows().isNotNull()).drop("left_rows", "right_rows")
+
+
 def on_shared_dates(
     rows: DataFrame, other: DataFrame, date: str, scope: Sequence[str] = ()
 ) -> DataFrame:

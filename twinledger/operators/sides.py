@@ -38,8 +38,12 @@ def unstack_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ledger(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key of the stacked rows, nulls alike, with ``left_rows`` and ``right_rows``."""
-    counts = [F.count_if(on_side(side)).alias(f"{side}_rows") for side in SIDES]
-    return rows.groupBy(*keys).agg(*counts)
+    return rows.groupBy(*keys).agg(*side_counts())
+
+
+def side_counts() -> list[Column]:
+    """Aggregates that count stacked rows as ``left_rows`` and ``right_rows``."""
+    return [F.count_if(on_side(side)).alias(f"{side}_rows") for side in SIDES]
 
 
 def side_sums() -> list[Column]:

@@ -5,14 +5,14 @@ broadcast list of bounded length and get a join of their own. All other keys tak
 join, so the thresholds here affect the speed of a job and never its result.
 """
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import ColumnOrName, as_column, quoted, total
+from twinledger.functions.columns import ColumnOrName, as_column
 from twinledger.model import LEFT, RIGHT, SIDES
+from twinledger.operators.lookup import Lookup, join_alike
 from twinledger.operators.sides import all_rows, ledger, stack_sides, union_all, unmatched
 from twinledger.runtime import materialize, shuffle_tasks
 
@@ -23,40 +23,11 @@ TILE_ROWS = 128
 # Bound on the broadcast list. A key that misses the list holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
 
-_BYTES_PER_FIELD = 12
 _PRESERVED_SIDES = {"inner": (), "left": (LEFT,), "full": SIDES}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def join_alike(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` with two nulls alike, keeping the key columns of ``rows``."""
-    aliases = {key: f"_other_key_{number}" for number, key in enumerate(keys)}
-    condition = [as_column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a materialized frame of flat columns against the session's broadcast threshold."""
-    size = F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint")
-    for name, kind in frame.dtypes:
-        if kind == "string":
-            size += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
-    return frame.agg(total(size)).first()[0] <= broadcast_threshold(frame.sparkSession)
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a materialized frame for broadcast if it fits; otherwise it will be shuffled."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The most bytes that the session allows in a broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-
-
 def attach(
     rows: DataFrame,
     facts: DataFrame,
@@ -64,26 +35,26 @@ def attach(
     *,
     size: ColumnOrName,
     where: Column | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Give every row the facts about its key, keeping the rows whose facts meet ``where``.
+    """Give every row the facts about its key, if they meet ``where``.
 
-    This stands in for a window over ``keys``, which would send each key to one task. ``facts`` has
-    one row per key, nulls alike, and ``size`` tells from it how many rows the key holds at most.
-    Facts that fit are broadcast. Otherwise the rows of hot keys get theirs by broadcast, where
-    they lie, and only the remaining rows are shuffled.
+    The other rows are dropped or, with ``how="left"``, get nulls. This stands in for a window over
+    ``keys``, which would send each key to one task. ``facts`` has one row per key, nulls alike, and
+    ``size`` tells from it how many rows the key holds at most. Facts that fit are broadcast.
+    Otherwise the rows of hot keys get theirs by broadcast, where they lie, and only the remaining
+    rows are shuffled.
     """
     wanted = F.lit(True) if where is None else where
     is_hot = as_column(size) > HOT_KEY_ROWS
     facts = materialize(facts.where(wanted | is_hot))
-    if fits_broadcast(facts):
-        return join_alike(rows, F.broadcast(facts.where(wanted)), keys, "inner")
+    lookup = Lookup(facts.where(wanted), keys, selective=where is not None)
+    if lookup.fits_broadcast or facts.where(is_hot).count() == 0:
+        return lookup.join(rows, how)
     hot = _heaviest(facts.where(is_hot), as_column(size))
-    if hot.isEmpty():
-        return join_alike(rows, facts.where(wanted), keys, "inner")
-    cold_rows = join_alike(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return join_alike(cold_rows, facts.where(wanted), keys, "inner").unionByName(
-        join_alike(rows, F.broadcast(hot.where(wanted)), keys, "inner")
-    )
+    cold_rows, hot_rows = _split(rows, hot, keys)
+    in_place = join_alike(hot_rows, F.broadcast(hot.where(wanted)), keys, how)
+    return lookup.join(cold_rows, how).unionByName(in_place)
 
 
 def with_group_facts(
@@ -104,31 +75,25 @@ class RepeatedKeys:
         counts = ledger(stack_sides(left.select(*keys), right.select(*keys)), keys)
         repeated = counts.where(F.greatest("left_rows", "right_rows") > TILE_ROWS)
         self._hot = _heaviest(repeated, all_rows())
-        self._any_hot = not self._hot.isEmpty()
+        self.found = not self._hot.isEmpty()
 
     def combine(
         self, left: DataFrame, right: DataFrame, *, cold: Combine, hot: Combine
     ) -> DataFrame:
         """Apply ``hot`` to the rows of the repeated keys and ``cold`` to all the others."""
-        if not self._any_hot:
+        if not self.found:
             return cold(left, right)
-        listed = F.broadcast(self._hot.select(*self._keys))
-
-        def split(how: str) -> list[DataFrame]:
-            return [join_alike(rows, listed, self._keys, how) for rows in (left, right)]
-
-        return cold(*split("left_anti")).unionByName(hot(*split("left_semi")))
+        cold_rows, hot_rows = zip(*(_split(rows, self._hot, self._keys) for rows in (left, right)))
+        return cold(*cold_rows).unionByName(hot(*hot_rows))
 
-    def tiled_join(
-        self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
-    ) -> DataFrame:
+    def tiled_join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows of the repeated keys, spreading each key's pairs over a grid of tasks.
 
         Each side's rows are dealt into slices, and every left slice meets every right slice in a
         tile of its own, so each pair is formed exactly once.
         """
         dealt = {LEFT: self._deal(left, LEFT), RIGHT: self._deal(right, RIGHT)}
-        tile = [*self._keys, *also_on, "_left_slice", "_right_slice"]
+        tile = [*self._keys, "_left_slice", "_right_slice"]
         sizes = ["_left_slices", "_right_slices", "_partnerless"]
 
         def copies_for(side: str, other: str) -> DataFrame:
@@ -186,3 +151,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 def _heaviest(keys: DataFrame, size: Column) -> DataFrame:
     return materialize(keys.orderBy(size.desc()).limit(MAX_HOT_KEYS))
+
+
+def _split(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys and those of the listed hot keys; neither is shuffled."""
+    listed = F.broadcast(hot.select(*keys))
+    return join_alike(rows, listed, keys, "left_anti"), join_alike(rows, listed, keys, "left_semi")

@@ -82,20 +82,16 @@ def with_nearest_opposite(days: DataFrame, series: Sequence[str]) -> DataFrame:
     These are ``previous_day``, ``next_day`` and the nearer of the two, ``nearest_day``; the later
     one wins a tie.
     """
+    timeline = Window.partitionBy(*series).orderBy("day")
 
-    def last_opposite(order: Column) -> Column:
-        passed = (
-            Window.partitionBy(*series).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        )
+    def opposite(function: str) -> Column:
         left, right = (
-            F.last(F.when(held_by(side), F.col("day")), ignorenulls=True).over(passed)
+            F.expr(f"{function}(if({side}_rows > 0, day, NULL)) IGNORE NULLS").over(timeline)
             for side in (LEFT, RIGHT)
         )
         return F.when(held_by(LEFT), right).otherwise(left)
 
-    days = days.withColumns(
-        {"previous_day": last_opposite(F.asc("day")), "next_day": last_opposite(F.desc("day"))}
-    )
+    days = days.withColumns({"previous_day": opposite("lag"), "next_day": opposite("lead")})
     day, before, after = F.col("day"), F.col("previous_day"), F.col("next_day")
     nearest = F.when(day - before < after - day, before).otherwise(F.coalesce(after, before))
     return days.withColumn("nearest_day", nearest)
@@ -116,9 +112,9 @@ def forgive(missing: DataFrame, tolerance: Tolerance) -> DataFrame:
     verdicts = (
         ledger(rows, keys)
         .withColumn("paired", F.col("day").isNotNull() & both_sides_near)
-        .select(*keys, all_rows().alias("day_rows"), (F.col("paired") | rebooked).alias("forgiven"))
+        .select(*keys, all_rows().alias("_rows"), (F.col("paired") | rebooked).alias("forgiven"))
     )
-    return attach(rows, verdicts, keys, size="day_rows").drop("day", "day_rows")
+    return attach(rows, verdicts, keys, size="_rows").drop("day", "_rows")
 
 
 def near_pairs(missing: DataFrame, tolerance: Tolerance) -> DataFrame:

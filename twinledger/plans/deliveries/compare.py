@@ -3,7 +3,7 @@
 All deliveries run as one Spark job: ``delivery_id`` simply becomes part of every key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,13 +14,12 @@ from twinledger.functions.columns import total
 from twinledger.model import MARGIN_PREFIX, MARGINS, SIDES, STATS_KEY, WASH_COLUMNS
 from twinledger.operators.alignment import align_stats
 from twinledger.operators.comparison import long_form, side_by_side, values_equal
+from twinledger.operators.lookup import Lookup
 from twinledger.operators.presence import missing_rows, on_shared_dates
 from twinledger.operators.sides import ledger, on_side, stack_sides, union_all, unstack_sides
-from twinledger.operators.skew import broadcast_if_small
 from twinledger.plans.jobs.presence import count_judged, judge_missing, unresolved
 from twinledger.plans.jobs.values import MARGIN_PARAMETERS
 from twinledger.runtime import materialize, output_folder, run_together
-from twinledger.sources.csv_files import write_csv
 from twinledger.sources.delivered import (
     STATS_DATASET,
     STATS_FILE_OPTIONAL,
@@ -29,6 +28,7 @@ from twinledger.sources.delivered import (
     file_records,
     with_header,
 )
+from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_table
 
 _SCOPE = ("delivery_id",)
@@ -53,18 +53,16 @@ class Deliveries:
         verdicts = materialize(latest.withColumn("reason", reason))
 
         both_files = F.explode(F.array("left.file_id", "right.file_id")).alias("file_id")
-        accepted = broadcast_if_small(verdicts.where(F.col("reason").isNull()).select(both_files))
-        records = file_records(files.join(accepted, "file_id"), columns, tags=[*_SCOPE, "side"])
+        accepted = Lookup(verdicts.where(F.col("reason").isNull()).select(both_files), ["file_id"])
+        records = file_records(accepted.join(files, "left_semi"), columns, tags=[*_SCOPE, "side"])
         records = materialize(records.drop("record_no", "ragged"))
         return cls(verdicts.select(*_SCOPE, "reason"), records)
 
-    def report(
-        self, counts: Sequence[DataFrame], outputs: Mapping[str, DataFrame], folder: str
-    ) -> DataFrame:
-        """Write the outputs and the rejected deliveries as CSV; write and return the summary."""
+    def summary(self, *counts: DataFrame) -> DataFrame:
+        """One row per delivery with its ``status`` and, unless it was rejected, its counts."""
         accepted = F.max("reason").isNull()
         names = [name for frame in counts for name in frame.columns if name not in _SCOPE]
-        summary = (
+        return (
             union_all([self.verdicts, *counts])
             .groupBy(*_SCOPE)
             .agg(
@@ -72,13 +70,10 @@ class Deliveries:
                 *(F.when(accepted, total(name)).alias(name) for name in names),
             )
         )
-        writes = [
-            partial(write_csv, rows, f"{folder}/{name}", split_by=_split_column(rows))
-            for name, rows in {**outputs, "rejected": self.verdicts.dropna()}.items()
-        ]
-        summary, *_ = run_together(summary.sparkSession, partial(materialize, summary), *writes)
-        write_csv(summary, f"{folder}/summary")
-        return summary
+
+    def rejected(self) -> DataFrame:
+        """The deliveries that cannot be compared, with the ``reason``."""
+        return self.verdicts.dropna(subset="reason")
 
 
 def presence_per_delivery(
@@ -88,11 +83,13 @@ def presence_per_delivery(
     files = read_table(spark, data_dir, "export_files")
     deliveries = Deliveries.open(files, WASH_DATASET, WASH_COLUMNS)
     judged = materialize(judge_missing(deliveries.records, scope=_SCOPE))
-    return deliveries.report(
-        counts=[ledger(deliveries.records, _SCOPE), count_judged(judged, _SCOPE)],
-        outputs={"missing": judged.drop("forgiven"), "final": unresolved(judged)},
-        folder=output_folder(spark, output_dir, "presence-per-delivery"),
-    )
+    summary = deliveries.summary(ledger(deliveries.records, _SCOPE), count_judged(judged, _SCOPE))
+    tables = {
+        "rejected": deliveries.rejected(),
+        "missing": judged.drop("forgiven"),
+        "final": unresolved(judged),
+    }
+    return Report(summary, tables).write(output_folder(spark, output_dir, "presence-per-delivery"))
 
 
 def value_per_delivery(
@@ -114,20 +111,19 @@ def value_per_delivery(
         F.count_if(values_equal(name)).alias(f"{name.removeprefix(MARGIN_PREFIX)}_matched")
         for name in MARGINS
     ]
-    return deliveries.report(
-        counts=[
-            ledger(missing, _SCOPE).toDF(*_SCOPE, "only_left", "only_right"),
-            compared.groupBy(*_SCOPE).agg(F.count("*").alias("compared_rows"), *matched),
-        ],
-        outputs={"missing": missing, "parameters": long_form(compared, keys, MARGIN_PARAMETERS)},
-        folder=output_folder(spark, output_dir, "value-per-delivery"),
+    summary = deliveries.summary(
+        ledger(missing, _SCOPE).toDF(*_SCOPE, "only_left", "only_right"),
+        compared.groupBy(*_SCOPE).agg(F.count("*").alias("compared_rows"), *matched),
     )
+    tables = {
+        "rejected": deliveries.rejected(),
+        "missing": missing,
+        "parameters": long_form(compared, keys, MARGIN_PARAMETERS),
+    }
+    report = Report(summary, tables, split_by={"parameters": "parameter"})
+    return report.write(output_folder(spark, output_dir, "value-per-delivery"))
 
 
 def _fault(side: str) -> Column:
     lacks = F.concat(F.lit(f"the {side} file lacks "), F.col(f"{side}.missing_columns"))
     return F.when(F.col(side).isNull(), f"there is no {side} file").otherwise(lacks)
-
-
-def _split_column(rows: DataFrame) -> str | None:
-    return "parameter" if "parameter" in rows.columns else None

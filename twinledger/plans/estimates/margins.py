@@ -1,38 +1,55 @@
 """A first look at the drift of every margin statistic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import name_at
 from twinledger.functions.verdicts import percent_difference
 from twinledger.model import MARGIN_PREFIX, STATS_KEY
 from twinledger.operators.cells import pack_sides, packed_numbers, paired_cells
-from twinledger.operators.skew import pair_rows
+from twinledger.operators.number_pairs import coarse_pairs
+from twinledger.operators.ordered import exact_quantiles
+from twinledger.operators.skew import RepeatedKeys
 from twinledger.plans.stats.extracts import read_aligned
 
 _LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A returned value's rank is off by at most the inverse of this share.
-_ACCURACY = 2_000
+# A sketch's ranks are off by at most the inverse of this.
+_SKETCH_ACCURACY = 2_000
+# With this many steps for an often repeated key, a rank is off by less than 0.4 percent.
+_STEPS = 500
 
 
 def approx_drift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of the percent difference for all margin columns, in one pass.
-
-    Each task condenses its pairs into sketches, so the pairs are never sorted or shuffled.
-    """
+    """Quantiles of the percent difference for all margin columns, within half a percent in rank."""
     left, right = read_aligned(spark, data_dir)
     names = [name for name in left.columns if name.startswith(MARGIN_PREFIX)]
-    pairs = pair_rows(*pack_sides(left, right, STATS_KEY, packed_numbers(names)), STATS_KEY)
-    percent = F.abs(percent_difference(F.col("left_value"), F.col("right_value")))
-    quantiles = F.percentile_approx(percent, list(_LEVELS.values()), _ACCURACY)
-    return (
-        paired_cells(pairs)
-        .groupBy("position")
-        .agg(F.count(percent).alias("pairs"), quantiles.alias("quantiles"))
-        .where(F.col("pairs") > 0)
-        .select(
-            name_at(names).alias("column_name"),
-            "pairs",
-            *(F.get("quantiles", number).alias(name) for number, name in enumerate(_LEVELS)),
-        )
-    )
+    left, right = pack_sides(left, right, STATS_KEY, packed_numbers(names))
+    repeated = RepeatedKeys(left, right, STATS_KEY)
+    quantiles = _weighted(repeated, left, right) if repeated.found else _sketched(left, right)
+    return quantiles.select(name_at(names).alias("column_name"), "pairs", *_LEVELS)
+
+
+def _sketched(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One pass, in which each task condenses its pairs into sketches."""
+    sketch = F.percentile_approx(_percent(), list(_LEVELS.values()), _SKETCH_ACCURACY)
+    quantiles = [F.get(sketch, number).alias(name) for number, name in enumerate(_LEVELS)]
+    columns = _joined(left, right).groupBy("position")
+    return columns.agg(F.count(_percent()).alias("pairs"), *quantiles).where(F.col("pairs") > 0)
+
+
+def _weighted(repeated: RepeatedKeys, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two passes, as a sketch cannot take the weighted cells that stand for a hot key's pairs."""
+    coarse = partial(coarse_pairs, keys=STATS_KEY, steps=_STEPS)
+    cells = repeated.combine(left, right, cold=_joined, hot=coarse)
+    quantiles = exact_quantiles(cells, ["position"], _percent(), F.col("pairs"), _LEVELS)
+    return quantiles.withColumnRenamed("weight", "pairs")
+
+
+def _joined(left: DataFrame, right: DataFrame) -> DataFrame:
+    return paired_cells(left.join(right, list(STATS_KEY))).withColumn("pairs", F.lit(1))
+
+
+def _percent() -> Column:
+    return F.abs(percent_difference(F.col("left_value"), F.col("right_value")))

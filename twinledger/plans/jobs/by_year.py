@@ -1,13 +1,14 @@
 """The presence check over a long history, in steps that a restart need not repeat."""
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import total
-from twinledger.functions.dates import iso_date, year_period
+from twinledger.functions.columns import any_of, total
+from twinledger.functions.dates import UNDATED, iso_date, year_period
 from twinledger.model import WASH_COLUMNS
 from twinledger.operators.alignment import require_columns
 from twinledger.operators.sides import stack_sides, union_all
@@ -17,61 +18,50 @@ from twinledger.runtime import materialize, output_folder
 from twinledger.sources.stored import BatchLog, Layout
 from twinledger.sources.tables import WASH_SCHEMA, read_washes
 
-# More periods to a step keep the cluster busier; fewer lose less work to a stop.
+# More periods to a step read the extracts less often; fewer lose less work to a stop.
 PERIODS_PER_STEP = 8
 
 _GROUP = ("period", "side")
-_COUNTS = ("total_rows", "missing_rows", "unresolved_rows")
+_TOTALS = "period string, side string, total_rows bigint"
 
 
 class YearlyPresenceRun:
     """A presence check whose progress is kept in ``folder``, by period: a year or ``undated``.
 
-    The extracts are first laid out by period, so a step reads only its own periods. A year also
-    borrows the rows just outside it that can affect its own, so the sums over all periods are
-    those of a single run. A step's results and its list of finished periods are committed together.
+    A step shuffles only the rows of its own periods and those just outside that can affect them,
+    so the sums over all periods are those of a single run. Its results and its list of finished
+    periods are committed together. The extracts must not change until the run is complete.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance: Tolerance = WASH_TOLERANCE):
+    def __init__(
+        self, left: DataFrame, right: DataFrame, folder: str, tolerance: Tolerance = WASH_TOLERANCE
+    ) -> None:
+        require_columns(left, right, WASH_COLUMNS)
+        self._washes = stack_sides(left.select(*WASH_COLUMNS), right.select(*WASH_COLUMNS))
         self._tolerance = tolerance
-        washes = f"period string, side string, {WASH_SCHEMA}"
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        self._input = BatchLog(
-            spark, f"{folder}/input", washes=Layout(f"{washes}, borrowed boolean", "period")
-        )
+        self._plan = BatchLog(left.sparkSession, f"{folder}/plan", totals=Layout(_TOTALS))
         self._results = BatchLog(
-            spark,
+            left.sparkSession,
             f"{folder}/results",
-            unresolved=Layout(washes, "period"),
-            counts=Layout(f"period string, side string, {counts}", "period"),
+            unresolved=Layout(f"period string, side string, {WASH_SCHEMA}", "period"),
+            counts=Layout(f"{_TOTALS}, missing_rows bigint, unresolved_rows bigint", "period"),
             finished=Layout("period string"),
         )
 
-    def prepare(self, left: DataFrame, right: DataFrame) -> None:
-        """Lay the extracts out by period, unless an earlier start did."""
-        require_columns(left, right, WASH_COLUMNS)
-        # A right row can be forgiven through a paired right row, so influence spans two gaps.
-        margin = 2 * self._tolerance.reach
-        date, year = F.col("date"), F.col("year")
-        years = F.sequence(F.year(F.date_sub(date, margin)), F.year(F.date_add(date, margin)))
-        washes = (
-            stack_sides(left, right)
-            .withColumn("date", iso_date("wash_date"))
-            .withColumn("year", F.explode_outer(years))
-            .withColumns({"period": year_period(year), "borrowed": ~year.eqNullSafe(F.year(date))})
-        )
-        self._input.append(0, washes=washes)
-
     def outstanding(self) -> list[str]:
         """The periods still to check, in order; there are at most ten thousand."""
-        periods = self._input.read("washes").select("period").distinct()
+        totals = _with_period(self._washes).groupBy(*_GROUP).agg(F.count("*").alias("total_rows"))
+        self._plan.append(0, totals=totals)
+        periods = self._plan.read("totals").select("period")
         waiting = periods.join(self._results.read("finished"), "period", "left_anti")
-        return sorted(row.period for row in waiting.collect())
+        return sorted({row.period for row in waiting.collect()})
 
-    def advance(self, periods: Sequence[str], periods_per_step: int = PERIODS_PER_STEP) -> None:
-        """Check the given outstanding periods, committing after every step."""
-        for step in batched(periods, periods_per_step):
-            self._check(self._input.read("washes").where(F.col("period").isin(*step)))
+    def advance(
+        self, max_periods: int | None = None, periods_per_step: int = PERIODS_PER_STEP
+    ) -> None:
+        """Check the outstanding periods, or the first ``max_periods``, committing every step."""
+        for step in batched(self.outstanding()[:max_periods], periods_per_step):
+            self._check(step)
 
     def counts(self) -> DataFrame:
         """All, missing and unresolved rows per finished period and side."""
@@ -81,31 +71,31 @@ class YearlyPresenceRun:
         """The unresolved rows of the finished periods."""
         return self._results.read("unresolved")
 
-    def _check(self, washes: DataFrame) -> None:
-        own = ~F.col("borrowed")
-        judged = materialize(judge_missing(washes, self._tolerance, scope=["period"]).where(own))
-        stages = (washes.where(own), judged, unresolved(judged))
-        marks = (rows.select(*_GROUP, F.lit(1).alias(name)) for name, rows in zip(_COUNTS, stages))
+    def _check(self, periods: Sequence[str]) -> None:
+        own = F.col("period").isin(*periods)
+        washes = self._washes.where(any_of(map(self._bears_on, periods)))
+        judged = materialize(_with_period(judge_missing(washes, self._tolerance)).where(own))
+        totals = self._plan.read("totals").where(own)
+        counts = [
+            total("total_rows").alias("total_rows"),
+            F.count("forgiven").alias("missing_rows"),
+            F.count_if(~F.col("forgiven")).alias("unresolved_rows"),
+        ]
         self._results.append(
             unresolved=unresolved(judged),
-            counts=union_all(marks).groupBy(*_GROUP).agg(*(total(n).alias(n) for n in _COUNTS)),
-            finished=washes.select("period").distinct(),
+            counts=union_all([totals, judged]).groupBy(*_GROUP).agg(*counts),
+            finished=totals.select("period").distinct(),
         )
 
-
-def run_presence_by_year(
-    left: DataFrame,
-    right: DataFrame,
-    folder: str,
-    *,
-    max_periods: int | None = None,
-    periods_per_step: int = PERIODS_PER_STEP,
-) -> YearlyPresenceRun:
-    """Start or resume the run in ``folder``, stopping after ``max_periods`` if that is given."""
-    run = YearlyPresenceRun(left.sparkSession, folder)
-    run.prepare(left, right)
-    run.advance(run.outstanding()[:max_periods], periods_per_step)
-    return run
+    def _bears_on(self, period: str) -> Column:
+        """True for all rows that can affect a period; for a year, a range that reaches the scan."""
+        if period == UNDATED:
+            return iso_date("wash_date").isNull()
+        # A right row can be forgiven through a paired right row, so influence spans two gaps.
+        margin = 2 * self._tolerance.reach
+        first = max(date(int(period), 1, 1).toordinal() - margin, date.min.toordinal())
+        last = min(date(int(period), 12, 31).toordinal() + margin, date.max.toordinal())
+        return F.col("wash_date").between(str(date.fromordinal(first)), str(date.fromordinal(last)))
 
 
 def resumable_presence_by_year(
@@ -114,8 +104,13 @@ def resumable_presence_by_year(
     """Check the whole history in two sittings: stop halfway, then resume from the stored state."""
     left, right = read_washes(spark, data_dir)
     folder = output_folder(spark, output_dir, "presence-by-year")
-    first_sitting = YearlyPresenceRun(spark, folder)
-    first_sitting.prepare(left, right)
-    periods = first_sitting.outstanding()
-    first_sitting.advance(periods[: len(periods) // 2])
-    return run_presence_by_year(left, right, folder).counts()
+    first_sitting = YearlyPresenceRun(left, right, folder)
+    first_sitting.advance(max_periods=len(first_sitting.outstanding()) // 2)
+
+    second_sitting = YearlyPresenceRun(left, right, folder)
+    second_sitting.advance()
+    return second_sitting.counts()
+
+
+def _with_period(washes: DataFrame) -> DataFrame:
+    return washes.withColumn("period", year_period("wash_date"))

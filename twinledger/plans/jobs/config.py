@@ -52,11 +52,15 @@ class JobConfig:
         """``presence`` or ``value``."""
         return "presence" if self.parameters is None else "value"
 
+    @property
+    def output_steps(self) -> tuple[str, ...]:
+        """The folder names in ``output_path``, escaped so that none leads upwards or is a glob."""
+        steps = [step for step in self.output_path.split("/") if step not in ("", ".")]
+        return tuple("%2E%2E" if step == ".." else quote(step, safe=" ") for step in steps)
+
     def output_dir(self, base_dir: str) -> str:
         """``output_path`` inside ``base_dir``; no setting can lead out of that folder."""
-        steps = [step for step in self.output_path.split("/") if step not in ("", ".")]
-        names = ["%2E%2E" if step == ".." else quote(step, safe=" ") for step in steps]
-        return "/".join([base_dir.rstrip("/"), *names])
+        return "/".join([base_dir.rstrip("/"), *self.output_steps])
 
 
 def _setting(settings: dict[str, Any], dotted_name: str) -> Any:

@@ -1,69 +1,46 @@
 """The presence job: which washes does only one system hold, and which column is to blame?"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import any_null
-from twinledger.model import LEFT, SIDES, TOLERANCE_DAYS, WASH_COLUMNS, WASH_KEY
-from twinledger.operators.alignment import (
-    common_columns,
-    project,
-    require_columns,
-    with_base_family,
-)
-from twinledger.operators.attribution import attribute_columns
+from twinledger.functions.codes import base_family
+from twinledger.functions.columns import any_null, as_column
+from twinledger.model import INDEX_COLUMNS, LEFT, SIDES, TOLERANCE_DAYS, WASH_COLUMNS, WASH_KEY
+from twinledger.operators.alignment import common_columns, project, refuse_reserved, require_columns
+from twinledger.operators.attribution import Disputes
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import ledger, on_side, stack_sides, unstack_sides
 from twinledger.operators.summary import line, numbered_lines, one_row
 from twinledger.operators.tolerance import WASH_TOLERANCE, Tolerance, count_near_pairs, forgive
 from twinledger.runtime import materialize, output_folder, run_together
-from twinledger.sources.csv_files import write_csv
 from twinledger.sources.extracts import Extract, open_extract
+from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_table
 
 
-@dataclass(frozen=True)
-class PresenceResult:
-    """The ``missing`` rows, with ``side`` and ``forgiven``, and the job's ``summary``."""
+def wash_disputes(left: DataFrame, right: DataFrame) -> Disputes:
+    """Where two wash extracts disagree: in the five columns, then in any others that both have.
 
-    missing: DataFrame
-    summary: DataFrame
-
-    def write(self, output_dir: str) -> None:
-        """Write five CSV folders in place of earlier ones; the summary comes last."""
-        outputs = {}
-        for stage, rows in (("only", self.missing), ("final_only", unresolved(self.missing))):
-            for side, held in zip(SIDES, unstack_sides(rows.drop("forgiven"))):
-                outputs[f"{output_dir}/{stage}_{side}"] = held
-        writes = [partial(write_csv, rows, path) for path, rows in outputs.items()]
-        run_together(self.missing.sparkSession, *writes)
-        write_csv(self.summary, f"{output_dir}/summary")
+    The old system adds a variant to the family, so its base family is what is compared.
+    """
+    names = [name for name in (*WASH_COLUMNS, *common_columns(left, right)) if name not in WASH_KEY]
+    values = {name: as_column(name) for name in names}
+    values["engine_family"] = F.when(on_side(LEFT), base_family()).otherwise(F.col("engine_family"))
+    return Disputes(stack_sides(left, right), WASH_KEY, values)
 
 
 def judge_missing(
-    washes: DataFrame,
-    tolerance: Tolerance = WASH_TOLERANCE,
-    *,
-    scope: Sequence[str] = (),
-    as_recorded: bool = False,
+    washes: DataFrame, tolerance: Tolerance = WASH_TOLERANCE, *, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The missing rows among stacked washes, and whether each is ``forgiven`` as a date shift.
 
-    With ``scope``, each value of those columns is compared by itself. ``as_recorded`` reproduces
-    reports already issued, whose second pass had no limit on the gap and so forgave every right
-    row that has a serial, a date and a type.
+    With ``scope``, each value of those columns is compared by itself.
     """
     missing = materialize(missing_rows(washes, [*scope, *WASH_KEY]))
-    judged = forgive(missing, tolerance.within(*scope))
-    if not as_recorded:
-        return judged
-    complete = ~any_null([*tolerance.series, tolerance.date])
-    forgiven = F.when(on_side(LEFT), F.col("forgiven")).otherwise(complete)
-    return judged.withColumn("forgiven", forgiven)
+    return forgive(missing, tolerance.within(*scope))
 
 
 def unresolved(judged: DataFrame) -> DataFrame:
@@ -86,21 +63,34 @@ def compare_presence(
     *,
     tolerance_days: int = TOLERANCE_DAYS,
     as_recorded: bool = False,
-) -> PresenceResult:
-    """Compare two wash extracts. Further columns that both have are checked after the five."""
+) -> Report:
+    """Compare two wash extracts; the tables are ``only_<side>`` and ``final_only_<side>``.
+
+    ``as_recorded`` reproduces reports already issued, with their accumulating column counts and
+    their unlimited second pass of forgiveness.
+    """
     require_columns(left, right, WASH_COLUMNS)
-    columns = list(dict.fromkeys([*WASH_COLUMNS, *common_columns(left, right)]))
-    left, right = project(left, columns), project(right, columns)
-    washes = stack_sides(left, right)
+    refuse_reserved([*left.columns, *right.columns])
+    left, right = left.drop(*INDEX_COLUMNS), right.drop(*INDEX_COLUMNS)
     tolerance = replace(WASH_TOLERANCE, days=tolerance_days)
 
-    comparable = stack_sides(with_base_family(left), right)
+    disputes = wash_disputes(left, right)
     judged, attribution = run_together(
         left.sparkSession,
-        lambda: materialize(judge_missing(washes, tolerance, as_recorded=as_recorded)),
-        lambda: materialize(attribute_columns(comparable, columns, accumulating=as_recorded)),
+        lambda: materialize(forgive(disputes.missing(), tolerance)),
+        lambda: materialize(disputes.attribution(accumulating=as_recorded)),
     )
-    return PresenceResult(judged, materialize(_summary(washes, judged, attribution, tolerance)))
+    pairs = count_near_pairs(judged.where("forgiven"), tolerance)
+    if as_recorded:
+        judged = _forgive_at_any_distance(judged, tolerance)
+
+    tables = {
+        f"{stage}_{side}": project(held, extract.columns)
+        for stage, rows in (("only", judged), ("final_only", unresolved(judged)))
+        for side, held, extract in zip(SIDES, unstack_sides(rows), (left, right))
+    }
+    counts = [ledger(stack_sides(left, right), []), count_judged(judged), pairs]
+    return Report(_summary(counts, attribution), tables)
 
 
 def run_presence_job(
@@ -113,14 +103,13 @@ def run_presence_job(
     as_recorded: bool = False,
 ) -> DataFrame:
     """Compare two wash extracts, write all results as CSV and return the summary."""
-    result = compare_presence(
+    report = compare_presence(
         open_extract(spark, left),
         open_extract(spark, right),
         tolerance_days=tolerance_days,
         as_recorded=as_recorded,
     )
-    result.write(output_dir)
-    return result.summary
+    return report.write(output_dir)
 
 
 def presence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,21 +127,20 @@ def presence_report_as_recorded(
     return run_presence_job(spark, left, right, folder, as_recorded=True)
 
 
-def _summary(
-    washes: DataFrame, judged: DataFrame, attribution: DataFrame, tolerance: Tolerance
-) -> DataFrame:
+def _forgive_at_any_distance(judged: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Without a limit on the gap, the second pass forgives every right row with a whole key."""
+    whole = ~any_null([*tolerance.series, tolerance.date])
+    return judged.withColumn("forgiven", F.when(on_side(LEFT), F.col("forgiven")).otherwise(whole))
+
+
+def _summary(counts: Sequence[DataFrame], attribution: DataFrame) -> DataFrame:
     # One entry per column at most.
     blamed = F.sort_array(F.collect_list(F.struct("position", "column_name", "net")))
-    counts = one_row(
-        ledger(washes, []),
-        count_judged(judged),
-        count_near_pairs(judged, tolerance),
-        attribution.where("reported").agg(F.sum("net").alias("nets"), blamed.alias("blamed")),
-    )
+    columns = attribution.where("reported").agg(F.sum("net").alias("nets"), blamed.alias("blamed"))
     lines = F.concat(
         F.array(*map(line, ("left_rows", "right_rows", "only_left", "only_right"))),
         F.array(line("total_mismatching", F.zeroifnull("nets"))),
         F.transform("blamed", lambda c: line("column_mismatch", c["net"], c["column_name"])),
         F.array(*map(line, ("near_date_pairs", "final_only_left", "final_only_right"))),
     )
-    return numbered_lines(counts, lines)
+    return numbered_lines(one_row(*counts, columns), lines)

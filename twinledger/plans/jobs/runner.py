@@ -1,7 +1,9 @@
 """Running the job that a configuration names."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from twinledger.errors import ConfigError, InputError
 from twinledger.plans.jobs.config import JobConfig
 from twinledger.plans.jobs.presence import run_presence_job
 from twinledger.plans.jobs.values import run_value_job
-from twinledger.runtime import output_folder
+from twinledger.runtime import output_folder, run_together
 from twinledger.sources.extracts import Extract
 from twinledger.sources.tables import read_extracts, read_table
 
@@ -53,11 +55,27 @@ def run_config(
 
 
 def run_configs(configs: DataFrame, base_dir: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run each configuration in turn and report its outcome; a failure does not stop the others."""
+    """Run every configuration and report its outcome; a failure does not stop the others.
+
+    Configurations run side by side, but those that write below the same folder take turns.
+    """
     spark = configs.sparkSession
-    queue = configs.select("config_id", "config_json").orderBy("config_id").toLocalIterator()
-    outcomes = [_attempt(spark, config_id, text, base_dir, tables) for config_id, text in queue]
-    return spark.createDataFrame(outcomes, _OUTCOME_SCHEMA)
+    outcomes, queues = [], defaultdict(dict)
+    # Each of these hand-written rows starts a job, so they have to be where jobs are submitted.
+    for config_id, text in sorted(configs.select("config_id", "config_json").collect()):
+        try:
+            config = JobConfig.from_json(text)
+        except ConfigError as error:
+            outcomes.append(_refused(config_id, error))
+        else:
+            queues[config.output_steps[:1]][config_id] = config
+
+    def in_turn(queue: Mapping[int, JobConfig]) -> list[_Outcome]:
+        return [_attempt(spark, *numbered, base_dir, tables) for numbered in queue.items()]
+
+    for finished in run_together(spark, *(partial(in_turn, queue) for queue in queues.values())):
+        outcomes += finished
+    return spark.createDataFrame(sorted(outcomes), _OUTCOME_SCHEMA)
 
 
 def run_from_config(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,16 +94,23 @@ def _resolve(name: str, tables: Mapping[str, DataFrame] | None) -> Extract:
 
 
 def _attempt(
-    spark: SparkSession, config_id: int, text: str, base_dir: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession,
+    config_id: int,
+    config: JobConfig,
+    base_dir: str,
+    tables: Mapping[str, DataFrame],
 ) -> _Outcome:
     try:
-        config = JobConfig.from_json(text)
         summary = run_config(spark, config, base_dir, tables)
         totals = {line.category: line.total for line in summary.collect()}
     except (ConfigError, InputError) as error:
-        _log.warning("configuration %s was refused: %s", config_id, error)
-        return _Outcome(config_id, "failed", error=str(error))
+        return _refused(config_id, error)
     except Exception as error:
         _log.exception("configuration %s failed while running", config_id)
         return _Outcome(config_id, "failed", error=f"{type(error).__name__}: {error}")
     return _Outcome(config_id, "completed", config.job, *(totals[name] for name in _COUNTS))
+
+
+def _refused(config_id: int, error: ValueError) -> _Outcome:
+    _log.warning("configuration %s was refused: %s", config_id, error)
+    return _Outcome(config_id, "failed", error=str(error))

@@ -1,13 +1,15 @@
 """The value job: do the two systems' statistics agree on the days that both cover?"""
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.model import MARGINS, STATS_KEY, STATS_REQUIRED
-from twinledger.operators.alignment import align_stats, other_columns, require_columns
+from twinledger.operators.alignment import (
+    align_stats,
+    other_columns,
+    refuse_reserved,
+    require_columns,
+)
 from twinledger.operators.comparison import (
     Parameters,
     long_form,
@@ -19,41 +21,15 @@ from twinledger.operators.presence import date_gaps, missing_rows, on_shared_dat
 from twinledger.operators.sides import ledger, stack_sides, unstack_sides
 from twinledger.operators.summary import line, numbered_lines, one_row
 from twinledger.runtime import materialize, output_folder, run_together
-from twinledger.sources.csv_files import read_csv, write_csv
+from twinledger.sources.csv_files import read_csv
 from twinledger.sources.extracts import Extract, open_extract
+from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_stats
 
 MARGIN_PARAMETERS = Parameters(MARGINS, with_difference=MARGINS)
 FLAG_PARAMETERS = Parameters(("region", "tk_egthdm_prev"))
 
 
-@dataclass(frozen=True)
-class ValueResult:
-    """Everything that the value job finds; each field is written to a folder of its name."""
-
-    compared: DataFrame
-    parameters: DataFrame
-    only_left: DataFrame
-    only_right: DataFrame
-    date_gaps: DataFrame
-    summary: DataFrame
-
-    def write(self, output_dir: str) -> None:
-        """Write CSV folders in place of earlier ones; the summary comes last.
-
-        ``parameters`` gets one subfolder for each parameter that has rows.
-        """
-        run_together(
-            self.summary.sparkSession,
-            partial(write_csv, self.compared, f"{output_dir}/compared"),
-            partial(write_csv, self.parameters, f"{output_dir}/parameters", split_by="parameter"),
-            partial(write_csv, self.only_left, f"{output_dir}/only_left"),
-            partial(write_csv, self.only_right, f"{output_dir}/only_right"),
-            partial(write_csv, self.date_gaps, f"{output_dir}/date_gaps"),
-        )
-        write_csv(self.summary, f"{output_dir}/summary")
-
-
 def compared_events(left: DataFrame, right: DataFrame, parameters: Parameters) -> DataFrame:
     """Aligned left events on shared dates, each next to the right events of its key or to nulls.
 
@@ -64,22 +40,30 @@ def compared_events(left: DataFrame, right: DataFrame, parameters: Parameters) -
     return with_verdicts(side_by_side(covered, right, STATS_KEY, columns, "left"), parameters)
 
 
-def compare_values(left: DataFrame, right: DataFrame, parameters: Parameters) -> ValueResult:
-    """Compare two statistics extracts on their common columns."""
+def compare_values(left: DataFrame, right: DataFrame, parameters: Parameters) -> Report:
+    """Compare two statistics extracts on their common columns.
+
+    The tables are ``compared``, ``parameters``, ``only_left``, ``only_right`` and ``date_gaps``.
+    ``parameters`` is written with one subfolder for each parameter that has rows.
+    """
     require_columns(left, right, [*STATS_REQUIRED, *parameters.names])
     left, right = align_stats(left, right, keep=parameters.names)
+    refuse_reserved(left.columns)
     missing, compared = run_together(
         left.sparkSession,
         lambda: materialize(missing_rows(stack_sides(left, right), STATS_KEY)),
         lambda: compared_events(left, right, parameters),
     )
-    gaps, summary = run_together(
-        left.sparkSession,
-        lambda: date_gaps(missing, *STATS_KEY),
-        lambda: materialize(_summary(left, right, missing, compared, parameters)),
-    )
-    by_parameter = long_form(compared, STATS_KEY, parameters)
-    return ValueResult(compared, by_parameter, *unstack_sides(missing), gaps, summary)
+    only_left, only_right = unstack_sides(missing)
+    tables = {
+        "compared": compared,
+        "parameters": long_form(compared, STATS_KEY, parameters),
+        "only_left": only_left,
+        "only_right": only_right,
+        "date_gaps": date_gaps(missing, *STATS_KEY),
+    }
+    summary = _summary(left, right, missing, compared, parameters)
+    return Report(summary, tables, split_by={"parameters": "parameter"})
 
 
 def run_value_job(
@@ -90,9 +74,8 @@ def run_value_job(
     parameters: Parameters = MARGIN_PARAMETERS,
 ) -> DataFrame:
     """Compare two statistics extracts, write all results as CSV and return the summary."""
-    result = compare_values(open_extract(spark, left), open_extract(spark, right), parameters)
-    result.write(output_dir)
-    return result.summary
+    report = compare_values(open_extract(spark, left), open_extract(spark, right), parameters)
+    return report.write(output_dir)
 
 
 def value_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,10 +89,10 @@ def value_report_flags_only(
 ) -> DataFrame:
     """Run the value job without differences and return what its parameter outputs hold."""
     folder = output_folder(spark, output_dir, "value-flags")
-    result = compare_values(*read_stats(spark, data_dir), FLAG_PARAMETERS)
-    result.write(folder)
-    written = read_csv(spark, f"{folder}/parameters", result.parameters.schema)
-    return written.select(*result.parameters.columns)
+    report = compare_values(*read_stats(spark, data_dir), FLAG_PARAMETERS)
+    report.write(folder)
+    schema = report.tables["parameters"].schema
+    return read_csv(spark, f"{folder}/parameters", schema).select(*schema.names)
 
 
 def _summary(

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.codes import base_family, clean_serial
 from twinledger.functions.dates import iso_date
-from twinledger.model import LEFT, UNIDENTIFIED_ESN, WASH_COLUMNS, WASH_KEY
+from twinledger.model import UNIDENTIFIED_ESN, WASH_KEY
 from twinledger.operators.classifier import Classifier, Features, category
-from twinledger.operators.presence import missing_rows
+from twinledger.operators.presence import with_missing
 from twinledger.operators.sides import stack_sides
-from twinledger.runtime import materialize, output_folder
+from twinledger.runtime import output_folder
 from twinledger.sources.tables import read_table, read_washes
 
 FIRST_SCORED_YEAR = 2022
@@ -46,9 +46,7 @@ def missing_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     left, right = read_washes(spark, data_dir)
     left = left.where((F.col("esn") != UNIDENTIFIED_ESN) & iso_date("wash_date").isNotNull())
-    lost = missing_rows(stack_sides(left, right), WASH_KEY, LEFT).select(*WASH_COLUMNS)
-    marked = left.withColumn("missing", F.lit(False)).union(lost.withColumn("missing", F.lit(True)))
-    examples = materialize(marked.groupBy(*WASH_COLUMNS).agg(F.max("missing").alias("missing")))
+    examples = with_missing(left.distinct(), WASH_KEY, among=stack_sides(left, right))
 
     early, features = _is_early("wash_date"), _wash_features()
     model = Classifier.fit(examples.where(early), features, "missing")

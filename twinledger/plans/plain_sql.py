@@ -12,7 +12,9 @@ _DEFINITIONS = Path(__file__).with_name("definitions.sql")
 def plain_sql(query: Callable[..., DataFrame]) -> str | None:
     """One statement over views named like the tables; None if the result is not fixed exactly."""
     statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not statement.exists():
-        return None
-    definitions, body = (path.read_text(encoding="utf-8") for path in (_DEFINITIONS, statement))
-    return f"{definitions}\nSELECT * FROM (\n{body})"
+    return with_definitions(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_definitions(statement: str) -> str:
+    """A statement together with the shared terms that it may use."""
+    return f"{_DEFINITIONS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{statement})"

@@ -91,18 +91,18 @@ def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs grouped by the exact set of columns that differ, to reveal those that fail together."""
     left, right, names = _packed(spark, data_dir)
-    differing = F.filter(
-        text_array(names),
-        lambda _, k: ~F.get("left_values", k).eqNullSafe(F.get("right_values", k)),
-    )
+    agreement = F.zip_with("left_values", "right_values", lambda a, b: a.eqNullSafe(b))
+    differing = F.filter(text_array(names), lambda _, k: ~F.get("agreement", k))
     return (
         weighted_pairs(left, right, STATS_KEY)
-        .withColumn("differing", differing)
-        .groupBy(
-            F.array_join("differing", ",").alias("signature"),
-            F.size("differing").alias("column_count"),
-        )
+        .groupBy(agreement.alias("agreement"))
         .agg(F.sum("pairs").alias("pairs"), F.count_distinct("esn").alias("engines"))
+        .select(
+            F.array_join(differing, ",").alias("signature"),
+            F.size(differing).alias("column_count"),
+            "pairs",
+            "engines",
+        )
     )
 
 

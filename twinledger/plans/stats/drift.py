@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.codes import base_family
 from twinledger.functions.columns import name_at
+from twinledger.functions.spans import Span
 from twinledger.functions.verdicts import percent_difference
-from twinledger.model import MARGINS, SIDES, STATS_KEY
-from twinledger.operators.cells import pack_sides, packed_numbers, weighted_cells
-from twinledger.operators.ordered import exact_quantiles, running_totals, top_rows
+from twinledger.model import LEFT, MARGINS, RIGHT, SIDES, STATS_KEY
+from twinledger.operators.cells import pack_sides, packed_numbers
+from twinledger.operators.lookup import join_alike
+from twinledger.operators.number_pairs import NumberPairs, numbers_of
+from twinledger.operators.ordered import running_totals, top_rows
 from twinledger.operators.regression import fit_lines
-from twinledger.operators.sides import ledger, stack_sides, union_all
-from twinledger.operators.skew import attach, join_alike, pair_rows, repeat_rows
+from twinledger.operators.sides import all_pairs, ledger, stack_sides, union_all
+from twinledger.operators.skew import repeat_rows
 from twinledger.plans.stats.extracts import read_aligned
-from twinledger.runtime import materialize
 
 LARGEST_PER_PARAMETER = 100
 
@@ -30,19 +32,22 @@ _GROUP = ("position", "base_family")
 
 def drift_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias, size and exact percent quantiles of the differences, per margin and family."""
-    cells = weighted_cells(*_margins(spark, data_dir), STATS_KEY)
-    left, right, pairs = F.col("left_value"), F.col("right_value"), F.col("pairs")
-    percent = F.abs(percent_difference(left, right))
-    moments = cells.groupBy(*_GROUP).agg(
-        F.sum(pairs).alias("pairs"),
-        (F.sum((left - right) * pairs) / F.sum(pairs)).alias("mean_difference"),
-        F.sqrt(F.sum((left - right) ** 2 * pairs) / F.sum(pairs)).alias("rms_difference"),
-        F.max(percent).alias("max_percent"),
+    pairs = NumberPairs.of(*_margins_by_family(spark, data_dir), STATS_KEY)
+
+    def average(of_tile: Column) -> Column:
+        return F.sum(of_tile * all_pairs()) / F.sum(all_pairs())
+
+    bias = F.col("left_mean") - F.col("right_mean")
+    square = bias * bias + F.col("left_variance") + F.col("right_variance")
+    moments = pairs.tiles.groupBy(*_GROUP).agg(
+        F.sum(all_pairs()).alias("pairs"),
+        average(bias).alias("mean_difference"),
+        F.sqrt(average(square)).alias("rms_difference"),
     )
-    levels = {"median_percent": 0.5, "p95_percent": 0.95}
-    quantiles = exact_quantiles(cells, _GROUP, percent, "pairs", levels).drop("pairs")
+    levels = {"median_percent": 0.5, "p95_percent": 0.95, "max_percent": 1.0}
+    quantiles = pairs.quantiles(_GROUP, _percent(), levels)
     return join_alike(moments, quantiles, _GROUP, "left").select(
-        *_group_labels(), "pairs", "mean_difference", "rms_difference", *levels, "max_percent"
+        *_group_labels(), "pairs", "mean_difference", "rms_difference", *levels
     )
 
 
@@ -51,22 +56,34 @@ def drift_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The yardstick is the median and the median deviation from it, which outliers do not move.
     """
-    left, right = F.col("left_value"), F.col("right_value")
-    cells = weighted_cells(*_margins(spark, data_dir), STATS_KEY).where(left != right)
-    cells = cells.withColumn("difference", left - right)
-    deviation = F.col("difference") - F.col("centre")
-    cells = _with_median(cells, F.col("difference"), "centre")
-    cells = _with_median(cells, F.abs(deviation), "spread")
+    pairs = NumberPairs.of(*_margins_by_family(spark, data_dir), STATS_KEY)
+    difference = _difference()
+    may_be_equal = difference.meets(Span.at(F.lit(0.0)))
+    deviation = difference - Span.at(F.col("centre"))
+    unequal = (
+        pairs.opened(may_be_equal)
+        .where(~may_be_equal)
+        .with_median(_GROUP, difference, "centre")
+        .with_median(_GROUP, abs(deviation), "spread")
+        .where(F.col("spread") >= _MIN_SPREAD)
+    )
 
-    score = F.try_divide(_SCORE_FACTOR * deviation, "spread")
-    outliers = cells.where((F.col("spread") >= _MIN_SPREAD) & (F.abs(score) > _SCORE_LIMIT))
-    listed = [*_group_labels(), *STATS_KEY, "difference", score.alias("score")]
-    return repeat_rows(outliers.select(*listed, "pairs"), "pairs")
+    def score(of_deviation: Column) -> Column:
+        return F.try_divide(_SCORE_FACTOR * of_deviation, "spread")
+
+    outliers = unequal.formed(score(abs(deviation).high) > _SCORE_LIMIT).select(
+        *_group_labels(),
+        *STATS_KEY,
+        difference.low.alias("difference"),
+        score(deviation.low).alias("score"),
+        "pairs",
+    )
+    return repeat_rows(outliers, "pairs")
 
 
 def drift_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line from old to new margins per family; a slope or offset exposes a unit error."""
-    lines = fit_lines(*_margins(spark, data_dir), STATS_KEY, by=["base_family"])
+    lines = fit_lines(*_margins_by_family(spark, data_dir), STATS_KEY, by=["base_family"])
     fitted = [
         F.when(F.abs(name) <= _FIT_NOISE, 0.0).otherwise(F.col(name)).alias(name)
         for name in ("slope", "intercept", "rms_residual")
@@ -76,32 +93,31 @@ def drift_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest percent differences of each margin, for someone to look at first."""
-    keys = [*STATS_KEY, "position"]
-    numbers = _numbers(spark, data_dir).select("side", *keys, "value").dropna().distinct()
-    numbers = materialize(numbers)
-    left, right = (
-        numbers.where(F.col("side") == side).select(*keys, F.col("value").alias(f"{side}_value"))
-        for side in SIDES
-    )
-    left_value, right_value = F.col("left_value"), F.col("right_value")
-    pairs = (
-        pair_rows(left, right.where(right_value != 0), keys)
-        .where(left_value != right_value)
-        .withColumn("difference", percent_difference(left_value, right_value))
-    )
+    margins = pack_sides(*read_aligned(spark, data_dir), STATS_KEY, packed_numbers(MARGINS))
+    pairs = NumberPairs.of(*margins, STATS_KEY)
+    left, right = F.col("left_value"), F.col("right_value")
     shown = [*STATS_KEY, "left_value", "right_value"]
-    order = [F.abs("difference").desc(), *shown]
-    return union_all(
-        top_rows(pairs.where(F.col("position") == position), order, LARGEST_PER_PARAMETER).select(
-            F.lit(name).alias("parameter"), "place", *shown, "difference"
+
+    def largest(position: int, name: str) -> DataFrame:
+        contenders = (
+            pairs.where(F.col("position") == position)
+            .highest(_percent(), LARGEST_PER_PARAMETER)
+            .where(left != right)
+            .select(*shown, percent_difference(left, right).alias("difference"))
+            .distinct()
         )
-        for position, name in enumerate(MARGINS)
-    )
+        best = top_rows(contenders, [F.abs("difference").desc(), *shown], LARGEST_PER_PARAMETER)
+        return best.select(F.lit(name).alias("parameter"), "*")
+
+    return union_all(largest(position, name) for position, name in enumerate(MARGINS))
 
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of both sides' margins; it needs no matching keys."""
-    values = ledger(_numbers(spark, data_dir), [*_GROUP, "value"])
+    margins = F.posexplode(packed_numbers(MARGINS)).alias("position", "value")
+    events = stack_sides(*read_aligned(spark, data_dir))
+    numbers = events.select("side", base_family().alias("base_family"), margins)
+    values = ledger(numbers.dropna(subset="value"), [*_GROUP, "value"])
     values = running_totals(values, _GROUP, ["value"], ["left_rows", "right_rows"])
     left, right = (F.try_divide(f"{side}_rows_through", f"{side}_rows_total") for side in SIDES)
     return (
@@ -114,25 +130,19 @@ def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _margins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _margins_by_family(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both sides' margins as packed numbers; the left rows name the family."""
     left, right = read_aligned(spark, data_dir)
     left = left.withColumn("base_family", base_family())
     return pack_sides(left, right, STATS_KEY, packed_numbers(MARGINS), carry=["base_family"])
 
 
-def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every margin of either side that is a number, with its row's own family."""
-    cells = F.posexplode(packed_numbers(MARGINS)).alias("position", "value")
-    events = stack_sides(*read_aligned(spark, data_dir))
-    numbers = events.select("side", *STATS_KEY, base_family().alias("base_family"), cells)
-    return numbers.dropna(subset="value")
+def _difference() -> Span:
+    return numbers_of(LEFT) - numbers_of(RIGHT)
 
 
-def _with_median(cells: DataFrame, value: Column, name: str) -> DataFrame:
-    medians = exact_quantiles(cells, _GROUP, value, "pairs", {name: 0.5})
-    medians = medians.withColumnRenamed("pairs", "group_pairs")
-    return attach(cells, medians, _GROUP, size="group_pairs").drop("group_pairs")
+def _percent() -> Span:
+    return abs(_difference()).percent_of(abs(numbers_of(RIGHT)))
 
 
 def _group_labels() -> list[Column]:

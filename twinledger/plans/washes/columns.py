@@ -7,32 +7,28 @@ from twinledger.functions.codes import base_family
 from twinledger.functions.columns import any_null, name_at, packed
 from twinledger.model import SIDES, WASH_CODES, WASH_COLUMNS, WASH_KEY
 from twinledger.operators.alignment import with_base_family
-from twinledger.operators.attribution import attribute_columns, leave_one_out, with_breaking_column
+from twinledger.operators.attribution import leave_one_out
 from twinledger.operators.cells import paired_cells
 from twinledger.operators.sides import on_side, stack_sides
 from twinledger.operators.skew import with_group_facts
+from twinledger.plans.jobs.presence import wash_disputes
 from twinledger.sources.tables import read_washes
 
 
 def column_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column by column, how many more washes lose their counterpart."""
-    washes = _comparable(*read_washes(spark, data_dir))
-    return attribute_columns(washes, WASH_COLUMNS).drop("reported")
+    return wash_disputes(*read_washes(spark, data_dir)).attribution().drop("reported")
 
 
 def first_breaking_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wash without a full counterpart, and the first column at which it loses them all."""
-    left, right = (
-        washes.withColumn("raw_family", F.col("engine_family"))
-        for washes in read_washes(spark, data_dir)
-    )
-    broken = with_breaking_column(_comparable(left, right), WASH_COLUMNS)
-    return broken.withColumn("engine_family", F.col("raw_family")).drop("raw_family")
+    return wash_disputes(*read_washes(spark, data_dir)).broken_rows()
 
 
 def leave_one_out_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmatched washes that differ in one column only; column order plays no part."""
-    washes = _comparable(*read_washes(spark, data_dir))
+    left, right = read_washes(spark, data_dir)
+    washes = stack_sides(with_base_family(left), right)
     return leave_one_out(washes, WASH_COLUMNS, ignorable=("wash_date", *WASH_CODES))
 
 
@@ -75,7 +71,3 @@ def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("pairs") / F.col("all_pairs")).alias("share"),
         (F.col("pairs") == F.col("most_pairs")).alias("is_usual"),
     )
-
-
-def _comparable(left: DataFrame, right: DataFrame) -> DataFrame:
-    return stack_sides(with_base_family(left), right)

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a session, shared scratch space and concurrent actions."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -13,6 +14,7 @@ from twinledger.errors import ConfigError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CONCURRENT_ACTIONS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,10 +57,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows in a broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks to give a step whose work is far larger than its input."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -66,6 +79,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. An error is raised only after every action has ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinledger.operators.skew import broadcast_if_small, join_alike
+from twinledger.operators.lookup import Lookup, join_alike
 from twinledger.runtime import run_together
 from twinledger.sources.folders import Folder
 from twinledger.sources.tables import write_table
@@ -104,14 +104,13 @@ class KeyedTable:
             self._snapshots.append(batch, rows=self.read())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose keys occur in that frame."""
+        """The current rows; with ``only``, just those whose keys that stored frame holds."""
         snapshot, pending = self._current_batches()
         settled = self._snapshots.read("rows", snapshot)
         changes = self._changes.read_numbered("rows", pending)
         if only is not None:
-            wanted = broadcast_if_small(only.select(*self._keys))
-            settled = join_alike(settled, wanted, self._keys, "left_semi")
-            changes = join_alike(changes, wanted, self._keys, "left_semi")
+            wanted = Lookup(only.select(*self._keys), self._keys)
+            settled, changes = (wanted.join(rows, "left_semi") for rows in (settled, changes))
         untouched = join_alike(settled, changes.select(*self._keys), self._keys, "left_anti")
         if len(pending) > 1:
             newest = F.max("batch").over(Window.partitionBy(*self._keys))

@@ -1,6 +1,8 @@
-"""Checking what the new system takes in against the old system's fixed extracts."""
+"""Checking what the new system takes in against the old system's fixed extracts.
 
-from collections.abc import Sequence
+A batch is usually far smaller than an extract, so the extract is sieved by the batch's keys where
+it lies, and only what passes is shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from twinledger.functions.columns import packed
 from twinledger.functions.dates import cut_time
 from twinledger.functions.verdicts import match_flag
 from twinledger.model import LEFT, MARGIN_PREFIX, MARGINS, RIGHT, STATS_KEY, WASH_KEY, WASH_SERIES
+from twinledger.operators.bloom import sieve
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import held_by, ledger, stack_sides
-from twinledger.operators.skew import attach, fits_broadcast, pair_rows
+from twinledger.operators.skew import attach, pair_rows
 from twinledger.operators.tolerance import WASH_TOLERANCE, dated_rows
 from twinledger.plans.repair.fixes import UPSERT, winning_fixes
 from twinledger.runtime import materialize, output_folder
@@ -37,17 +40,25 @@ class UnknownWashes(Monitor):
         return {"findings": stream.writeStream.foreachBatch(self._check)}
 
     def _check(self, washes: DataFrame, batch: int) -> None:
-        left = _narrowed(self._left, materialize(washes.select("esn").distinct()), ["esn"])
-        unknown = materialize(missing_rows(stack_sides(left, washes), WASH_KEY, RIGHT))
+        known = sieve(self._left, washes, WASH_KEY, washes.count())
+        unknown = materialize(missing_rows(stack_sides(known, washes), WASH_KEY, RIGHT))
         unknown = unknown.drop("side").withColumn("day", WASH_TOLERANCE.day())
 
         keys = [*WASH_SERIES, "day"]
-        days = ledger(stack_sides(dated_rows(left, WASH_TOLERANCE), unknown), keys)
+        days = ledger(stack_sides(self._around(unknown), unknown), keys)
         left_near = F.max(held_by(LEFT)).over(WASH_TOLERANCE.neighbourhood())
         days = days.withColumn("maybe_shifted", left_near)
         findings = attach(unknown, days, keys, size="right_rows", where=held_by(RIGHT))
         self._log.append(batch, findings=findings)
 
+    def _around(self, washes: DataFrame) -> DataFrame:
+        """A part of the extract that includes every wash near one of these."""
+        day = F.col("day")
+        wanted = washes.withColumn("bucket", F.explode(WASH_TOLERANCE.near_buckets(day)))
+        left = dated_rows(self._left, WASH_TOLERANCE)
+        left = left.withColumn("bucket", WASH_TOLERANCE.bucket(day))
+        return sieve(left, wanted, [*WASH_SERIES, "bucket"], wanted.count())
+
 
 class FixVerdicts(Monitor):
     """For each corrected event, whether its winning fix agrees with the old system's margins."""
@@ -78,7 +89,8 @@ class FixVerdicts(Monitor):
             return F.when(F.col("change_type") == UPSERT, flag).alias(label)
 
         winners = materialize(winners)
-        checked = pair_rows(winners, _narrowed(self._left, winners, STATS_KEY), STATS_KEY, "left")
+        left = sieve(self._left, winners, STATS_KEY, winners.count())
+        checked = pair_rows(winners, left, STATS_KEY, "left")
         verdicts = checked.groupBy(*STATS_KEY, "fix_id", "change_type").agg(
             (F.count("left_values") > 0).alias("on_left"),
             *(comparison(position, name) for position, name in enumerate(MARGINS)),
@@ -102,14 +114,3 @@ def stream_fix_verification(
     folder = output_folder(spark, output_dir, "fix-verdicts")
     monitor = FixVerdicts(spark, folder, read_table(spark, data_dir, "stats_left"))
     return monitor.catch_up(stream_table(spark, data_dir, "stats_fixes"))
-
-
-def _narrowed(extract: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The extract's rows with a small batch's keys, so that the rest is never shuffled.
-
-    A batch too large to broadcast is compared with the whole extract.
-    """
-    wanted = batch.select(*keys)
-    if not fits_broadcast(wanted):
-        return extract
-    return extract.join(F.broadcast(wanted), list(keys), "left_semi")
