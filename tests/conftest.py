@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import AwkwardTables, table_schemas, write_rows
-from tests.support import as_if_huge
+from tests.support import as_if_huge, setting
 from twinledger.runtime import CHECKPOINT_SETTING, build_session
 
 
@@ -71,8 +71,20 @@ def empty_dir(schemas: dict[str, pa.Schema], tmp_path_factory: pytest.TempPathFa
     return str(folder)
 
 
+@pytest.fixture(params=["typical", "awkward", "empty"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(params=["small", "huge"])
 def either_route(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once on the routes of small tables and once on those of huge ones."""
     with as_if_huge(spark) if request.param == "huge" else nullcontext():
         yield
+
+
+@pytest.fixture
+def many_ranges(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging the sorted ranges of a small table into one."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

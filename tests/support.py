@@ -1,5 +1,6 @@
-"""Finding the library's queries and comparing their rows with expected ones."""
+"""Building small inputs, finding the library's queries and comparing rows with expected ones."""
 
+import csv
 import importlib
 import inspect
 import math
@@ -7,14 +8,22 @@ import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import twinledger
 from twinledger.operators import skew
+from twinledger.plans.plain_sql import plain_sql
+from twinledger.sources.folders import Folder
+from twinledger.sources.tables import WASH_SCHEMA
 
 TABLES = (
     "wash_left",
@@ -48,14 +57,29 @@ def library_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 @contextmanager
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the routes of huge ones: nothing fits, and a few rows are hot."""
-    spark.conf.set(BROADCAST_SETTING, "-1")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Depart from the default of a session setting for a while."""
+    spark.conf.set(name, value)
     try:
-        with patch.multiple(skew, HOT_KEY_ROWS=4, TILE_ROWS=2, MAX_HOT_KEYS=6):
-            yield
+        yield
     finally:
-        spark.conf.unset(BROADCAST_SETTING)
+        spark.conf.unset(name)
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the routes of huge ones: nothing fits, and a few rows are hot."""
+    limits = {"HOT_KEY_ROWS": 4, "TILE_ROWS": 2, "MAX_HOT_KEYS": 6}
+    with setting(spark, BROADCAST_SETTING, "-1"), patch.multiple(skew, **limits):
+        yield
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Stop a job at the worst moment: its files are written, but their batch is not committed."""
+    stop = InterruptedError
+    with patch.object(Folder, "mark", side_effect=stop), pytest.raises(stop):
+        yield
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -69,6 +93,48 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a statement over the tables in the folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given rows; going through Arrow spares the start of Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def washes_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """A wash extract; the codes that a row leaves off get ordinary values."""
+    ordinary = (None, None, "RINSE", "RIG", "KV20")
+    return frame_of(spark, WASH_SCHEMA, [(*row, *ordinary[len(row) :]) for row in rows])
+
+
+def valid_date(text: str | None) -> date | None:
+    """The day that a ``yyyy-MM-dd`` text names, if any."""
+    try:
+        day = date.fromisoformat(text or "")
+    except ValueError:
+        return None
+    return day if str(day) == text else None
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder's CSV files, in file order, read without Spark."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would start the frame with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame) -> Counter:
     """A frame's rows as a multiset of tuples."""
     return Counter(map(tuple, frame.collect()))
@@ -84,15 +150,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"
 
 
-def assert_matches_sql(
-    columns: Sequence[tuple[str, str]], rows: Iterable[Sequence], sql: str, data_dir: str | Path
-) -> None:
-    """Same column names, types and rows as the statement gives in DuckDB."""
+def assert_as_stated(result: DataFrame, query: Callable, data_dir: str | Path) -> None:
+    """Same column names, types and rows as the query's plain SQL gives in DuckDB."""
     with connect(data_dir) as connection:
-        result = connection.sql(sql)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert list(columns) == list(zip(result.columns, types))
-        assert_same_rows(rows, result.fetchall())
+        stated = connection.sql(plain_sql(query))
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
+        assert result.dtypes == list(zip(stated.columns, types))
+        assert_same_rows(result.collect(), stated.fetchall())
 
 
 def _sort_key(row: Sequence) -> tuple:

@@ -1,11 +1,12 @@
 """Every query whose result is fixed exactly returns what its plain SQL statement returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
 
-from tests.support import as_if_huge, assert_matches_sql, library_queries
+from tests.support import as_if_huge, assert_as_stated, library_queries, physical_plan
 from twinledger.plans.plain_sql import plain_sql
 
 STATED = {name: query for name, query in library_queries().items() if plain_sql(query)}
@@ -13,7 +14,8 @@ STATED = {name: query for name, query in library_queries().items() if plain_sql(
 
 def compare(spark, query, data_dir):
     result = query(spark, data_dir)
-    assert_matches_sql(result.dtypes, result.collect(), plain_sql(query), data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_as_stated(result, query, data_dir)
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "awkward-huge", "empty"])
