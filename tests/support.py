@@ -1,10 +1,7 @@
-"""Building small inputs, finding the library's queries and comparing rows with expected ones."""
+"""Building small inputs, forcing rare situations and comparing rows with expected ones."""
 
 import csv
-import importlib
-import inspect
 import math
-import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import twinledger
 from twinledger.operators import skew
 from twinledger.plans.plain_sql import plain_sql
 from twinledger.sources.folders import Folder
@@ -42,20 +38,6 @@ BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def library_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` that returns one result."""
-    found = {}
-    for module in pkgutil.walk_packages(twinledger.__path__, "twinledger."):
-        if not module.name.startswith(("twinledger.plans.", "twinledger.streaming.")):
-            continue
-        for name, member in inspect.getmembers(importlib.import_module(module.name)):
-            if inspect.isfunction(member) and member.__module__ == module.name:
-                leading = list(inspect.signature(member).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
-                    found[name] = member
-    return found
-
-
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Depart from the default of a session setting for a while."""

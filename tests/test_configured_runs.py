@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.support import csv_rows, fetch
+from tests.support import assert_as_stated, csv_rows, fetch
 from twinledger import ConfigError, JobConfig, Parameters
 from twinledger import __main__ as command_line
+from twinledger.catalog import QUERIES
 from twinledger.plans.jobs import runner
 from twinledger.plans.jobs.presence import presence_report
 from twinledger.plans.jobs.runner import run_from_config
@@ -95,7 +96,7 @@ def test_the_command_line_prints_the_summary_or_the_fault(spark, tmp_path, capsy
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     extract, config = tmp_path / "events.csv", tmp_path / "job.json"
     extract.write_text("\ufeffesn,event_date,flight_dttm,margin\r\n1,2021-01-01,,5\r\n")
-    arguments = [str(config), "--base-dir", str(tmp_path)]
+    arguments = ["run", str(config), "--base-dir", str(tmp_path)]
 
     config.write_text(json.dumps(SETTINGS))
     assert command_line.main(arguments) == 2
@@ -106,3 +107,18 @@ def test_the_command_line_prints_the_summary_or_the_fault(spark, tmp_path, capsy
     assert command_line.main(arguments) == 0
     assert capsys.readouterr().out.splitlines()[-1].split() == ["matched", "MARGIN", "1"]
     assert len(csv_rows(tmp_path / "margins" / "compared")) == 1
+
+
+@pytest.mark.parametrize("name", ["base_family_map", "merged_margins"])
+def test_the_command_line_stores_a_query_s_result(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    arguments = ["query", name, "--output-dir", str(tmp_path), "--data-dir"]
+    assert command_line.main([*arguments, str(tmp_path / "nowhere")]) == 2
+    assert command_line.main([*arguments, small_dir]) == 0
+    assert_as_stated(spark.read.parquet(str(tmp_path / "result")), QUERIES[name], small_dir)
+
+
+def test_the_command_line_describes_every_query(capsys):
+    assert command_line.main(["list"]) == 0
+    described = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
+    assert [name for name, *purpose in described if purpose] == list(QUERIES)

@@ -33,6 +33,7 @@ def applied(spark, function, texts):
         (numbers.to_serial, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "7.0": None}),
         (codes.base_family, {"KV20 - 2": "KV20", "-3K": "", "QX7–5": "QX7–5", None: None}),
         (codes.clean_serial, {" 0070.0 ": "70", "1.0.0": "1.0", "000": None, "10": "10"}),
+        (codes.clean_serial, {"7 ": "7", "": None, ".0": None, "-07": "-07", None: None}),
         (csv_text.header_line, {"\ufeff\r\na,b\r\n1": "a,b", "": "", "\n\n": ""}),
         (csv_text.record_lines, {"a\r\n\r\n1\n \n2": ["1", " ", "2"], "a\n": [], "": []}),
     ],
@@ -42,6 +43,17 @@ def test_text_is_read_strictly(spark, function, expected):
     assert applied(spark, function, expected) == expected
 
 
+def test_no_garbled_date_passes_for_a_valid_one(spark):
+    # Made up for the test: a date with any two characters replaced, dropped or doubled.
+    texts = set()
+    for first, second in itertools.combinations(range(10), 2):
+        for pair in itertools.product([*"019-+ T\t\n\0/é٣", "", "11"], repeat=2):
+            characters = list("2004-02-29")
+            characters[first], characters[second] = pair
+            texts.add("".join(characters))
+    assert applied(spark, dates.iso_date, texts) == {text: valid_date(text) for text in texts}
+
+
 def test_fields_undo_what_a_csv_writer_does(spark):
     values = [text for text in TEXTS if text is not None and "\n" not in text] + ['",' * 50_000]
     expected = {}

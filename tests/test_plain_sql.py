@@ -6,10 +6,11 @@ from contextlib import nullcontext
 
 import pytest
 
-from tests.support import as_if_huge, assert_as_stated, library_queries, physical_plan
+from tests.support import as_if_huge, assert_as_stated, physical_plan
+from twinledger.catalog import QUERIES
 from twinledger.plans.plain_sql import plain_sql
 
-STATED = {name: query for name, query in library_queries().items() if plain_sql(query)}
+STATED = {name: query for name, query in QUERIES.items() if plain_sql(query)}
 
 
 def compare(spark, query, data_dir):

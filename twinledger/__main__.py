@@ -1,32 +1,70 @@
-"""Run the verification job that a JSON configuration names, and print its summary."""
+"""Verify that a new system holds the same engine-wash history as the one it replaces."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from twinledger.catalog import QUERIES, SUBJECTS
 from twinledger.errors import ConfigError, InputError
 from twinledger.plans.jobs.config import JobConfig
 from twinledger.plans.jobs.runner import run_config
 from twinledger.runtime import build_session
+from twinledger.sources.tables import store_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Exit with 0 if the job ran, and with 2 if its configuration or inputs were refused."""
-    parser = argparse.ArgumentParser(prog="twinledger", description=__doc__)
-    parser.add_argument("config", type=Path, help="JSON file with the job's settings")
-    parser.add_argument("--base-dir", required=True, help="folder that output_path lies in")
-    arguments = parser.parse_args(argv)
+    """Exit with 0 if the command ran, and with 2 if its configuration or inputs were refused."""
+    arguments = vars(_parser().parse_args(argv))
     try:
-        config = JobConfig.from_json(arguments.config.read_text(encoding="utf-8-sig"))
-        summary = run_config(build_session(), config, arguments.base_dir)
+        arguments.pop("command")(**arguments)
     except (ConfigError, InputError, FileNotFoundError) as error:
         print(f"twinledger: {error}", file=sys.stderr)
         return 2
-    for line in summary.collect():
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="twinledger", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", help="run the job that a configuration names")
+    run.add_argument("config_file", type=Path, help="JSON file with the job's settings")
+    run.add_argument("--base-dir", required=True, help="folder that output_path lies in")
+    run.set_defaults(command=_run)
+
+    query = commands.add_parser("query", help="run one query and store its result")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="a name shown by 'list'")
+    query.add_argument("--data-dir", required=True, help="folder that holds the Parquet tables")
+    query.add_argument("--output-dir", required=True, help="folder for results and stored state")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("list", help="tell what each query does").set_defaults(command=_list)
+    return parser
+
+
+def _run(config_file: Path, base_dir: str) -> None:
+    config = JobConfig.from_json(config_file.read_text(encoding="utf-8-sig"))
+    for line in sorted(run_config(build_session(), config, base_dir).collect()):
         label = f"{line.category} {line.column_name or ''}"
         print(f"{label:<48}{line.total:>16,}")
-    return 0
+
+
+def _query(name: str, data_dir: str, output_dir: str) -> None:
+    query = QUERIES[name]
+    writes = "output_dir" in inspect.signature(query).parameters
+    folders = (data_dir, output_dir) if writes else (data_dir,)
+    path = f"{output_dir}/result"
+    stored = store_table(query(build_session(), *folders), path)
+    print(f"{stored.count():,} rows written to {path}")
+
+
+def _list() -> None:
+    for subject, queries in SUBJECTS.items():
+        print(subject)
+        for query in queries:
+            print(f"  {query.__name__:<29}{inspect.getdoc(query).splitlines()[0]}")
 
 
 if __name__ == "__main__":

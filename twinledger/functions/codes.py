@@ -13,5 +13,9 @@ def base_family(family: ColumnOrName = "engine_family") -> Column:
 
 def clean_serial(serial: ColumnOrName) -> Column:
     """A serial without the spaces, trailing ``.0`` and leading zeros that exports add."""
-    bare = F.regexp_replace(F.trim(as_column(serial)), r"\.0\z", "")
-    return F.nullif(F.ltrim(bare, F.lit("0")), F.lit(""))
+    serial = as_column(serial)
+    text = F.trim(serial)
+    bare = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    # Nearly all serials are tidy, and telling so is far cheaper than trimming.
+    is_tidy = (serial >= "1") & ~serial.endswith(" ") & ~serial.endswith(".0")
+    return F.when(is_tidy, serial).otherwise(F.nullif(F.ltrim(bare, F.lit("0")), F.lit("")))

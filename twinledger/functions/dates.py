@@ -7,7 +7,6 @@ from twinledger.functions.columns import ColumnOrName, as_column
 
 UNDATED = "undated"
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 _SECONDS_PER_DAY = 86_400
 
@@ -20,7 +19,16 @@ def cut_time(text: ColumnOrName) -> Column:
 def iso_date(text: ColumnOrName) -> Column:
     """The date, if the whole text is ``yyyy-MM-dd`` and names a real day."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    # The cast checks digits and calendar, but also takes signs, short fields and trailing text.
+    # These tests rule those out at a fraction of the cost of a regular expression.
+    has_form = (
+        (F.octet_length(text) == 10)
+        & (text >= "0001")
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+    )
+    return F.when(has_form, text.try_cast("date"))
 
 
 def leading_date(text: ColumnOrName) -> Column:

@@ -73,9 +73,10 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], capacity: int
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
-    names = list(map(quoted, keys))
-    block = F.pmod(F.xxhash64(*names), F.lit(blocks))
-    return rows.withColumns({"_block": block, "_bits": F.xxhash64(F.lit(1), *names)})
+    # Declared never null, or Spark would hash each key once more just to test for that.
+    block = F.zeroifnull(F.pmod("_hash", F.lit(blocks)))
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, keys)))
+    return hashed.withColumns({"_block": block, "_bits": F.xxhash64("_hash")}).drop("_hash")
 
 
 def _bit(word: int) -> str:

@@ -114,7 +114,8 @@ def forgive(missing: DataFrame, tolerance: Tolerance) -> DataFrame:
         .withColumn("paired", F.col("day").isNotNull() & both_sides_near)
         .select(*keys, all_rows().alias("_rows"), (F.col("paired") | rebooked).alias("forgiven"))
     )
-    return attach(rows, verdicts, keys, size="_rows").drop("day", "_rows")
+    judged = attach(rows, verdicts, keys, size="_rows", where=F.col("forgiven"), how="left")
+    return judged.drop("day", "_rows").withColumn("forgiven", F.col("forgiven").isNotNull())
 
 
 def near_pairs(missing: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import any_of, total
+from twinledger.functions.columns import total
 from twinledger.functions.dates import UNDATED, iso_date, year_period
 from twinledger.model import WASH_COLUMNS
 from twinledger.operators.alignment import require_columns
@@ -73,7 +73,7 @@ class YearlyPresenceRun:
 
     def _check(self, periods: Sequence[str]) -> None:
         own = F.col("period").isin(*periods)
-        washes = self._washes.where(any_of(map(self._bears_on, periods)))
+        washes = self._washes.where(self._bears_on(periods))
         judged = materialize(_with_period(judge_missing(washes, self._tolerance)).where(own))
         totals = self._plan.read("totals").where(own)
         counts = [
@@ -87,15 +87,18 @@ class YearlyPresenceRun:
             finished=totals.select("period").distinct(),
         )
 
-    def _bears_on(self, period: str) -> Column:
-        """True for all rows that can affect a period; for a year, a range that reaches the scan."""
-        if period == UNDATED:
-            return iso_date("wash_date").isNull()
+    def _bears_on(self, periods: Sequence[str]) -> Column:
+        """True for all rows that can affect the periods; a range of years reaches the scan."""
+        undated = iso_date("wash_date").isNull() if UNDATED in periods else F.lit(False)
+        years = [int(period) for period in periods if period != UNDATED]
+        if not years:
+            return undated
         # A right row can be forgiven through a paired right row, so influence spans two gaps.
         margin = 2 * self._tolerance.reach
-        first = max(date(int(period), 1, 1).toordinal() - margin, date.min.toordinal())
-        last = min(date(int(period), 12, 31).toordinal() + margin, date.max.toordinal())
-        return F.col("wash_date").between(str(date.fromordinal(first)), str(date.fromordinal(last)))
+        first = max(date(min(years), 1, 1).toordinal() - margin, date.min.toordinal())
+        last = min(date(max(years), 12, 31).toordinal() + margin, date.max.toordinal())
+        ends = (date.fromordinal(day).isoformat() for day in (first, last))
+        return F.col("wash_date").between(*ends) | undated
 
 
 def resumable_presence_by_year(

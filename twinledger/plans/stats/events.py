@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import any_null, name_at
 from twinledger.functions.dates import iso_date
-from twinledger.functions.verdicts import match_flag
+from twinledger.functions.verdicts import NOT_MATCHED, match_flag
 from twinledger.model import LEFT, MARGIN_PREFIX, MARGINS, RIGHT, SIDES, STATS_KEY
 from twinledger.operators.alignment import suffixed
 from twinledger.operators.comparison import long_form, values_equal
@@ -70,10 +70,14 @@ def parameter_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One row per compared event and margin, stored split by ``parameter``."""
-    left, right = (rows.select(*STATS_KEY, *MARGINS) for rows in read_aligned(spark, data_dir))
-    rows = long_form(compared_events(left, right, MARGIN_PARAMETERS), STATS_KEY, MARGIN_PARAMETERS)
-    folder = output_folder(spark, output_dir, "parameters")
-    return store_table(rows, f"{folder}/parameters", split_by="parameter")
+    path = f"{output_folder(spark, output_dir, 'parameters')}/parameters"
+    return store_table(_compared_margins(spark, data_dir), path, split_by="parameter")
+
+
+def mismatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the compared margins that do not match, with their differences: a list to work off."""
+    compared = _compared_margins(spark, data_dir)
+    return compared.where(F.col("comparison") == NOT_MATCHED).drop("comparison")
 
 
 def near_date_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +147,11 @@ def value_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _compared_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    left, right = (rows.select(*STATS_KEY, *MARGINS) for rows in read_aligned(spark, data_dir))
+    return long_form(compared_events(left, right, MARGIN_PARAMETERS), STATS_KEY, MARGIN_PARAMETERS)
+
+
 def _missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_rows(stack_sides(*read_aligned(spark, data_dir)), STATS_KEY)
 

@@ -1,6 +1,6 @@
 """Which columns break the match between washes, and how their codes translate."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.codes import base_family
@@ -52,15 +52,16 @@ def base_family_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the old type, source and family codes translate, from keys that each side holds once."""
     washes = stack_sides(*read_washes(spark, data_dir)).where(~any_null(WASH_KEY))
-    only_row = [
-        F.when(F.count_if(on_side(side)) == 1, F.max(F.when(on_side(side), packed(WASH_CODES))))
-        for side in SIDES
-    ]
-    pairs = washes.groupBy(*WASH_KEY).agg(*only_row).toDF(*WASH_KEY, "left_values", "right_values")
+
+    def only_row(side: str) -> Column:
+        codes = F.any_value(F.when(on_side(side), packed(WASH_CODES)), ignoreNulls=True)
+        return F.when(F.count_if(on_side(side)) == 1, codes).alias(f"{side}_values")
+
+    pairs = washes.groupBy(*WASH_KEY).agg(*map(only_row, SIDES)).dropna()
     translations = (
-        paired_cells(pairs.dropna())
+        paired_cells(pairs.groupBy("left_values", "right_values").count())
         .groupBy("position", "left_value", "right_value")
-        .agg(F.count("*").alias("pairs"))
+        .agg(F.sum("count").alias("pairs"))
     )
     of_code = [F.sum("pairs").alias("all_pairs"), F.max("pairs").alias("most_pairs")]
     return with_group_facts(translations, ["position", "left_value"], *of_code).select(

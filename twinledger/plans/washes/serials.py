@@ -7,10 +7,12 @@ from twinledger.functions.codes import clean_serial
 from twinledger.functions.columns import any_null
 from twinledger.functions.dates import iso_date, lenient_date
 from twinledger.model import LEFT, RIGHT, WASH_KEY
+from twinledger.operators.bloom import sieve
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import all_rows, held_by, held_by_both, ledger, stack_sides
 from twinledger.operators.similarity import similar_sets
 from twinledger.operators.skew import with_group_facts
+from twinledger.runtime import materialize
 from twinledger.sources.tables import read_washes
 
 # Two serials are taken for one engine if their histories overlap this much.
@@ -21,7 +23,14 @@ MIN_SIMILARITY = 0.5
 def key_cleanup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing keys that find a counterpart once padding and date formats are cleaned up."""
     clean = {"clean_esn": clean_serial("esn"), "clean_date": lenient_date("wash_date")}
-    keys = ledger(stack_sides(*read_washes(spark, data_dir)), WASH_KEY).withColumns(clean)
+    washes = stack_sides(*read_washes(spark, data_dir)).withColumns(clean)
+
+    # Of two different spellings of a key, at least one is untidy, and few rows are.
+    is_untidy = (F.col("clean_esn") != F.col("esn")) | iso_date("wash_date").isNull()
+    untidy = materialize(washes.where(is_untidy).select(*clean))
+    candidates = sieve(washes, untidy, list(clean), untidy.count())
+
+    keys = ledger(candidates, [*WASH_KEY, *clean])
     mends = F.max(held_by(LEFT)) & F.max(held_by(RIGHT)) & F.max(~held_by_both())
     mended = with_group_facts(
         keys, list(clean), mends.alias("mends"), where=F.col("mends") & ~any_null(clean)

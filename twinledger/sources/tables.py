@@ -1,7 +1,9 @@
 """Parquet tables in a data folder, read at rest or as streams, and written as results."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from twinledger.errors import InputError
 from twinledger.model import WASH_COLUMNS
 
 WASH_SCHEMA = ", ".join(f"{name} string" for name in WASH_COLUMNS)
@@ -26,7 +28,10 @@ _STREAM_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        raise InputError(f"cannot read the table {name}: {error.getMessage()}") from error
 
 
 def read_washes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
