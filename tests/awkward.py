@@ -7,6 +7,7 @@ import csv
 import io
 import json
 import random
+import re
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -44,7 +45,7 @@ NUMBERS += ["0", "-0", "0.0", ".5", "5.", "+5", "0.0000005", "-0.0000015", "1e-4
 NO_NUMBERS = [None, None, "", "NULL", "null", "NaN", "Infinity", "1e999", "n/a", " N/A", "1,5"]
 NO_NUMBERS += ["5d", "0x10", "5\n", "\t5", "٣"]
 TEXTS = ["North", "north ", "NORTH", "É", "é", 'say "hi", ok', "a\\b", "two\nlines", "#1", "😀", '"']
-TEXTS += ["NULL", "", " ", None]
+TEXTS += ["cr\rhere", "both\r\nends", "NULL", "", " ", None]
 
 
 class AwkwardTables:
@@ -146,7 +147,7 @@ class AwkwardTables:
         lines = [header]
         for _ in range(self._random.choice([0, 1, 25, 40])):
             row = self._wash(span=12) if is_wash else self._event(names, span=3)
-            record = [(row.get(name) or "").replace("\n", "\t") for name in header]
+            record = [re.sub("[\r\n]", "\t", row.get(name) or "") for name in header]
             lines.append(self._random.choice([record] * 20 + [record[:2], [*record, "x"], []]))
         text = io.StringIO()
         csv.writer(
@@ -222,6 +223,7 @@ def _configs() -> list[Row]:
     settings = [
         presence,
         values,
+        values | {"parameters": []},
         {},
         presence | {"module": ""},
         presence | {"input": None},

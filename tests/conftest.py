@@ -13,6 +13,12 @@ from tests.awkward import AwkwardTables, table_schemas, write_rows
 from tests.support import as_if_huge, setting
 from twinledger.runtime import CHECKPOINT_SETTING, build_session
 
+# The tests run thousands of tiny plans, for which compiling fast matters more than running fast.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",

@@ -79,7 +79,7 @@ def test_stored_configurations_run_or_fail_each_by_itself(spark, small_dir, tmp_
 def test_odd_configurations_stay_inside_the_base_folder(spark, awkward_dir, tmp_path):
     outcomes = run_from_config(spark, awkward_dir, str(tmp_path / "base"))
     completed = outcomes.where("status = 'completed'").select("config_id", "job")
-    assert dict(completed.collect()) == {0: "presence", 1: "value"}
+    assert dict(completed.collect()) == {0: "presence", 1: "value", 2: "value"}
     assert [path.name for path in tmp_path.iterdir()] == ["base"]
 
 

@@ -2,26 +2,27 @@
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, setting
 from twinledger.plans.stats.events import consolidated_comparison
 from twinledger.sources.csv_files import read_csv
-from twinledger.sources.extracts import open_extract
+from twinledger.sources.extracts import open_extracts
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
     ("text", "records"),
     [
         (",esn,a.b\n0, 007 ,NULL\n", [{"_c0": "0", "esn": " 007 ", "a.b": "NULL"}]),
         ('\ufeffesn,note\r\n1,"a\\""b"\r\n\r\n', [{"esn": "1", "note": 'a\\"b'}]),
         (",esn,\n0,1,\n", [{"_c0": "0", "esn": "1", "_c2": None}]),
+        ('\ufeff,note\r\n1,"two\nlines"\r\n', [{"_c0": "1", "note": "two\nlines"}]),
+        ("\ufeff,esn\n0,1\n", [{"_c0": "0", "esn": "1"}]),
         ("esn\n", []),
         ("", []),
     ],
 )
-def test_csv_is_read_as_the_text_that_it_holds(spark, tmp_path, text, records, multi_line):
+def test_csv_is_read_as_the_text_that_it_holds(spark, tmp_path, text, records):
     (tmp_path / "file.csv").write_text(text, newline="")
-    rows = read_csv(spark, str(tmp_path), multi_line=multi_line)
+    rows = read_csv(spark, str(tmp_path))
     assert [row.asDict() for row in rows.collect()] == records
 
 
@@ -32,10 +33,21 @@ def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-def test_a_typed_table_is_opened_as_text(spark, tmp_path):
-    path = str(tmp_path / "table")
-    spark.sql("SELECT 7 AS esn, DATE '2021-01-01' AS wash_date").write.parquet(path)
-    assert open_extract(spark, path).collect() == [("7", "2021-01-01")]
+def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("esn,note\n" + '1,"a ""b"", c"\n' * 1_000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+        rows = read_csv(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 1
+        assert rows.collect() == [("1", 'a "b", c')] * 1_000
+
+
+def test_typed_tables_and_csv_both_open_as_columnar_text(spark, tmp_path):
+    table, file = tmp_path / "table", tmp_path / "file.csv"
+    spark.sql("SELECT 7 AS esn, DATE '2021-01-01' AS `seen.on`").write.parquet(str(table))
+    file.write_text("esn,seen.on\n7,2021-01-01\n")
+    for rows in open_extracts(spark, str(table), str(file), ["esn"]):
+        assert rows.collect() == [("7", "2021-01-01")]
+        assert "FileScan parquet" in physical_plan(rows)
 
 
 def test_a_comparison_of_two_margins_reads_no_other_values(spark, small_dir):

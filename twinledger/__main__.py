@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from twinledger.catalog import QUERIES, SUBJECTS
@@ -32,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run the job that a configuration names")
     run.add_argument("config_file", type=Path, help="JSON file with the job's settings")
     run.add_argument("--base-dir", required=True, help="folder that output_path lies in")
+    run.add_argument("--as-recorded", action="store_true", help="count as issued reports did")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", help="run one query and store its result")
@@ -44,9 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(config_file: Path, base_dir: str) -> None:
+def _run(config_file: Path, base_dir: str, as_recorded: bool) -> None:
     config = JobConfig.from_json(config_file.read_text(encoding="utf-8-sig"))
-    for line in sorted(run_config(build_session(), config, base_dir).collect()):
+    summary = run_config(build_session(), replace(config, as_recorded=as_recorded), base_dir)
+    for line in sorted(summary.collect()):
         label = f"{line.category} {line.column_name or ''}"
         print(f"{label:<48}{line.total:>16,}")
 

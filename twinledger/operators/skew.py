@@ -23,6 +23,7 @@ TILE_ROWS = 128
 # Bound on the broadcast list. A key that misses the list holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
 
+_TILES_PER_TASK = 8
 _PRESERVED_SIDES = {"inner": (), "left": (LEFT,), "full": SIDES}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -108,8 +109,12 @@ class RepeatedKeys:
 
     def _deal(self, rows: DataFrame, side: str) -> DataFrame:
         """Give each row a random slice. The deal is stored, so a retried task sees the same one."""
+        # Square tiles copy the fewest rows, and a few to a task are enough to even out the load.
+        tiles = _TILES_PER_TASK * self._tasks
+        area = F.col("left_rows") / tiles * F.col("right_rows")
+        edge = F.greatest(F.sqrt(area), F.lit(TILE_ROWS))
         slices = [
-            F.least(F.ceil(F.col(f"{name}_rows") / TILE_ROWS), F.lit(self._tasks))
+            F.least(F.ceil(F.col(f"{name}_rows") / edge), F.lit(tiles))
             .cast("int")
             .alias(f"_{name}_slices")
             for name in SIDES

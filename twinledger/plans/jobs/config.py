@@ -17,12 +17,16 @@ VALUE_SETTINGS = ("parameters", "difference_calculation_parameters", "separate_s
 
 @dataclass(frozen=True)
 class JobConfig:
-    """A complete configuration. ``parameters`` is None for the presence job."""
+    """A complete configuration.
+
+    ``parameters`` is None for the presence job, which alone can run ``as_recorded``.
+    """
 
     left: str
     right: str
     output_path: str
     parameters: Parameters | None = None
+    as_recorded: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> "JobConfig":

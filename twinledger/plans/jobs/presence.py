@@ -16,7 +16,7 @@ from twinledger.operators.sides import ledger, on_side, stack_sides, unstack_sid
 from twinledger.operators.summary import line, numbered_lines, one_row
 from twinledger.operators.tolerance import WASH_TOLERANCE, Tolerance, count_near_pairs, forgive
 from twinledger.runtime import materialize, output_folder, run_together
-from twinledger.sources.extracts import Extract, open_extract
+from twinledger.sources.extracts import Extract, open_extracts
 from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_table
 
@@ -103,12 +103,8 @@ def run_presence_job(
     as_recorded: bool = False,
 ) -> DataFrame:
     """Compare two wash extracts, write all results as CSV and return the summary."""
-    report = compare_presence(
-        open_extract(spark, left),
-        open_extract(spark, right),
-        tolerance_days=tolerance_days,
-        as_recorded=as_recorded,
-    )
+    extracts = open_extracts(spark, left, right, WASH_COLUMNS)
+    report = compare_presence(*extracts, tolerance_days=tolerance_days, as_recorded=as_recorded)
     return report.write(output_dir)
 
 

@@ -50,7 +50,7 @@ def run_config(
     left, right = _resolve(config.left, tables), _resolve(config.right, tables)
     output_dir = config.output_dir(base_dir)
     if config.parameters is None:
-        return run_presence_job(spark, left, right, output_dir)
+        return run_presence_job(spark, left, right, output_dir, as_recorded=config.as_recorded)
     return run_value_job(spark, left, right, output_dir, config.parameters)
 
 

@@ -21,8 +21,8 @@ from twinledger.operators.presence import date_gaps, missing_rows, on_shared_dat
 from twinledger.operators.sides import ledger, stack_sides, unstack_sides
 from twinledger.operators.summary import line, numbered_lines, one_row
 from twinledger.runtime import materialize, output_folder, run_together
-from twinledger.sources.csv_files import read_csv
-from twinledger.sources.extracts import Extract, open_extract
+from twinledger.sources.csv_files import read_back
+from twinledger.sources.extracts import Extract, open_extracts
 from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_stats
 
@@ -74,8 +74,8 @@ def run_value_job(
     parameters: Parameters = MARGIN_PARAMETERS,
 ) -> DataFrame:
     """Compare two statistics extracts, write all results as CSV and return the summary."""
-    report = compare_values(open_extract(spark, left), open_extract(spark, right), parameters)
-    return report.write(output_dir)
+    extracts = open_extracts(spark, left, right, [*STATS_REQUIRED, *parameters.names])
+    return compare_values(*extracts, parameters).write(output_dir)
 
 
 def value_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,8 +91,7 @@ def value_report_flags_only(
     folder = output_folder(spark, output_dir, "value-flags")
     report = compare_values(*read_stats(spark, data_dir), FLAG_PARAMETERS)
     report.write(folder)
-    schema = report.tables["parameters"].schema
-    return read_csv(spark, f"{folder}/parameters", schema).select(*schema.names)
+    return read_back(spark, f"{folder}/parameters", report.tables["parameters"].schema)
 
 
 def _summary(

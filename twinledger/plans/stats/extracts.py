@@ -13,7 +13,7 @@ from twinledger.operators.alignment import align_stats, require_columns
 from twinledger.operators.ordered import with_rank
 from twinledger.operators.sides import stack_sides, union_all
 from twinledger.runtime import output_folder, run_together
-from twinledger.sources.csv_files import read_csv, write_csv
+from twinledger.sources.csv_files import read_back, write_csv
 from twinledger.sources.tables import read_stats, read_table, store_table
 
 # The columns that a listing of events shows; the written files hold all common columns.
@@ -61,7 +61,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     events = read_table(spark, data_dir, "stats_right").drop(*INDEX_COLUMNS)
     path = f"{output_folder(spark, output_dir, 'export')}/stats_right"
     write_csv(events, path)
-    exported = read_csv(spark, path, events.schema)
+    exported = read_back(spark, path, events.schema)
     return exported.select(*STATS_KEY, "event_type", *MARGINS, *_FREE_TEXT_COLUMNS)
 
 

@@ -20,6 +20,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep state for every key that they have seen, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -44,9 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/twinledger/{purpose}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/twinledger/{job}-{uuid.uuid4().hex}"
+    return chosen or scratch_folder(spark, job)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

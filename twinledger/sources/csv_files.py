@@ -1,8 +1,11 @@
 """CSV with a header, in a dialect that loses nothing but the difference of null and empty text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from twinledger.functions.columns import as_column
+
 # RFC 4180: quotes are doubled and a backslash is an ordinary character. Spark would otherwise
 # escape with backslashes and trim values on writing.
 _DIALECT = {
@@ -14,19 +17,14 @@ _DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = True
-) -> DataFrame:
-    """Read a CSV file or folder; without a schema every column is text.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder with every column as text.
 
     A column without a name, such as an exporter's row number, is called ``_c<position>``. A file
-    whose header differs from the others is an error instead of being read by position. Values may
-    hold line feeds, so each file is read by one task. Pass ``multi_line=False`` to let Spark split
-    huge files that are known to hold one record per line.
+    whose header differs from the others is an error instead of being read by position. Large files
+    are split among tasks, unless some value holds a line break, which makes that impossible.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
-    if schema is not None:
-        return reader.csv(path, schema=schema, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=_has_quoted_line_break(spark, path))
     header = [name or "" for name in reader.csv(path, header=False).first() or ()]
     if len({name.lower() for name in header}) < len(header):
         # Spark cannot check headers against a schema in which a name repeats.
@@ -43,3 +41,14 @@ def write_csv(rows: DataFrame, path: str, *, split_by: str | None = None) -> Non
     """
     writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static").mode("overwrite")
     (writer.partitionBy(split_by) if split_by else writer).csv(path)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote from rows of this schema, with one task to a file."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema=schema).select(*map(as_column, schema.names))
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

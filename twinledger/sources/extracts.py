@@ -1,31 +1,52 @@
-"""Opening a job's input, wherever it is kept."""
+"""Opening a job's two inputs, wherever they are kept."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.errors import InputError
 from twinledger.functions.columns import as_column
+from twinledger.operators.alignment import require_columns
+from twinledger.runtime import run_together, scratch_folder
 from twinledger.sources.csv_files import read_csv
 from twinledger.sources.folders import Folder
+from twinledger.sources.tables import store_table
 
+# A DataFrame, a path to CSV with a header or to Parquet, or the name of a catalog table.
 Extract = DataFrame | str
 
 
-def open_extract(spark: SparkSession, source: Extract) -> DataFrame:
-    """An extract with every column as text.
+def open_extracts(
+    spark: SparkSession, left: Extract, right: Extract, required: Sequence[str]
+) -> list[DataFrame]:
+    """Both extracts with every column as text, or ``InputError`` if one lacks a required column.
 
-    ``source`` is a DataFrame, a path to CSV with a header or to Parquet, or a catalog table.
+    A job reads its inputs several times, mostly for a few columns only. So CSV is parsed once, into
+    Parquet in the shared folder.
     """
-    rows = source if isinstance(source, DataFrame) else _locate(spark, source)
-    typed = [name for name, kind in rows.dtypes if kind != "string"]
-    return rows.withColumns({name: as_column(name).cast("string") for name in typed})
+    located = [_locate(spark, source) for source in (left, right)]
+    require_columns(*(rows for rows, _ in located), required)
+    return run_together(spark, *(partial(_as_text_table, *extract) for extract in located))
 
 
-def _locate(spark: SparkSession, source: str) -> DataFrame:
+def _locate(spark: SparkSession, source: Extract) -> tuple[DataFrame, bool]:
+    """The extract's rows, and whether they come from CSV."""
+    if isinstance(source, DataFrame):
+        return source, False
     data_file = Folder(spark, source).first_data_file() if source else None
     if data_file is not None:
-        is_parquet = data_file.endswith(".parquet")
-        return spark.read.parquet(source) if is_parquet else read_csv(spark, source)
+        if data_file.endswith(".parquet"):
+            return spark.read.parquet(source), False
+        return read_csv(spark, source), True
     is_name = all(part.isidentifier() for part in source.split("."))
     if is_name and spark.catalog.tableExists(source):
-        return spark.table(source)
+        return spark.table(source), False
     raise InputError(f"no file and no table is called {source!r}")
+
+
+def _as_text_table(rows: DataFrame, is_csv: bool) -> DataFrame:
+    if is_csv:
+        return store_table(rows, scratch_folder(rows.sparkSession, "parsed-extract"))
+    typed = [name for name, kind in rows.dtypes if kind != "string"]
+    return rows.withColumns({name: as_column(name).cast("string") for name in typed})

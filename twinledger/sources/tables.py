@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.errors import InputError
+from twinledger.functions.columns import quoted
 from twinledger.model import WASH_COLUMNS
 
 WASH_SCHEMA = ", ".join(f"{name} string" for name in WASH_COLUMNS)
@@ -69,7 +70,8 @@ def write_table(rows: DataFrame, path: str, *, split_by: str | None = None) -> N
 def store_table(rows: DataFrame, path: str, *, split_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return the stored rows."""
     write_table(rows, path, split_by=split_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
