@@ -2,12 +2,15 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import write_rows
 from tests.support import assert_as_stated, fetch
+from twinledger.sources.tables import stream_table
 from twinledger.streaming.against_extract import stream_fix_verification, stream_missing_washes
 from twinledger.streaming.deliveries import stream_delivery_tracker
 from twinledger.streaming.feed import (
@@ -69,3 +72,17 @@ def test_unusable_messages_are_quarantined(spark, awkward_dir, tmp_path):
     unusable = "esn IS NULL OR wash_date IS NULL OR side NOT IN ('left', 'right')"
     expected = fetch(awkward_dir, f"SELECT message_id FROM wash_feed WHERE {unusable}")
     assert sorted(quarantined.collect()) == sorted(expected)
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_one_task(spark, schemas, tmp_path):
+    message = {"message_id": 1, "sent_at": datetime(2024, 1, 1, tzinfo=UTC), "side": "left"}
+    flood = [message | {"esn": "1", "wash_date": "2024-01-01"}] * 50_000
+    write_rows(tmp_path, "wash_feed", flood, schemas["wash_feed"])
+    monitor = PresenceStatus(spark, str(tmp_path / "output"))
+    queries = monitor.start(stream_table(spark, str(tmp_path), "wash_feed"), availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+
+    operators = {state.operatorName: state for state in queries[0].lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert monitor.read().select("left_messages").collect() == [(1,)]

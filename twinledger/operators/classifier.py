@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import ColumnOrName, as_column, total
 from twinledger.runtime import materialize
-from twinledger.sources.tables import write_table
+from twinledger.sources.tables import literal_table, write_table
 
 # Hashing bounds the model whatever codes occur, and leaves an unseen code without influence.
 _HASH_SLOTS = 2**15
@@ -66,8 +66,9 @@ class Classifier:
         """Store the model in place of an earlier one."""
         if self.regression is not None:
             self.regression.write().overwrite().save(f"{folder}/regression")
-        counts = F.lit(self.examples).alias("examples"), F.lit(self.positives).alias("positives")
-        write_table(spark.range(1, numPartitions=1).select(*counts), f"{folder}/training")
+        counts = [(self.examples, self.positives)]
+        training = literal_table(spark, "examples bigint, positives bigint", counts)
+        write_table(training, f"{folder}/training")
 
     def score(self, rows: DataFrame, features: Features, name: str, fallback: float) -> DataFrame:
         """Add the chance of the positive class as ``name``; ``fallback`` without a regression."""

@@ -10,8 +10,8 @@ from twinledger.operators.bloom import sieve
 from twinledger.runtime import broadcast_limit, shuffle_partitions
 
 _BYTES_PER_FIELD = 12
-# A hash join cannot spill, so a task is given at most this much to hash; beyond it, tasks sort.
-_HASH_JOIN_BYTES = 64 * 2**20
+# A hash join cannot spill. With more than this to a shuffle partition, the join sorts instead.
+_HASH_JOIN_BYTES = 32 * 2**20
 
 
 def join_alike(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.model import LEFT, RIGHT
+from twinledger.model import SIDES
 from twinledger.operators.sides import all_rows, held_by_both, ledger, unstack_sides
 from twinledger.operators.skew import attach, pair_rows
 from twinledger.runtime import materialize, shuffle_tasks
@@ -33,7 +33,9 @@ def similar_sets(
 
     length = min(_SIGNATURE_ELEMENTS, min_shared)
     bands = _bands_needed(length, min_shared, min_similarity, miss_rate)
-    pairs = _look_up(_candidates(distinct, length, bands), distinct, "elements")
+    pairs = _candidates(distinct, length, bands)
+    for side, rows in _by_side(distinct, "elements").items():
+        pairs = pairs.join(rows, f"{side}_set")
 
     shared = F.size(F.array_intersect("left_elements", "right_elements")).cast("bigint")
     either = F.size("left_elements") + F.size("right_elements") - F.col("shared")
@@ -42,7 +44,9 @@ def similar_sets(
         .select("left_set", "right_set", "shared", (F.col("shared") / either).alias("similarity"))
         .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
     )
-    return _look_up(similar, members, "id").select("left_id", "right_id", "shared", "similarity")
+    for side, rows in _by_side(members, "id").items():
+        similar = pair_rows(materialize(similar), rows, [f"{side}_set"])
+    return similar.select("left_id", "right_id", "shared", "similarity")
 
 
 def _bands_needed(length: int, min_shared: int, min_similarity: float, miss_rate: float) -> int:
@@ -65,9 +69,9 @@ def _candidates(distinct: DataFrame, length: int, bands: int) -> DataFrame:
     return pairs.select("left_set", "right_set").distinct()
 
 
-def _look_up(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Add a column of both sets to each pair, as ``left_<column>`` and ``right_<column>``."""
-    for side, rows in zip((LEFT, RIGHT), unstack_sides(sets)):
-        rows = rows.select("set", column).toDF(f"{side}_set", f"{side}_{column}")
-        pairs = pair_rows(materialize(pairs), rows, [f"{side}_set"])
-    return pairs
+def _by_side(sets: DataFrame, column: str) -> dict[str, DataFrame]:
+    """Each side's sets as ``<side>_set`` and ``<side>_<column>``."""
+    return {
+        side: rows.select("set", column).toDF(f"{side}_set", f"{side}_{column}")
+        for side, rows in zip(SIDES, unstack_sides(sets))
+    }

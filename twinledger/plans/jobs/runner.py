@@ -14,7 +14,7 @@ from twinledger.plans.jobs.presence import run_presence_job
 from twinledger.plans.jobs.values import run_value_job
 from twinledger.runtime import output_folder, run_together
 from twinledger.sources.extracts import Extract
-from twinledger.sources.tables import read_extracts, read_table
+from twinledger.sources.tables import literal_table, read_extracts, read_table
 
 _log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def run_configs(configs: DataFrame, base_dir: str, tables: Mapping[str, DataFram
 
     for finished in run_together(spark, *(partial(in_turn, queue) for queue in queues.values())):
         outcomes += finished
-    return spark.createDataFrame(sorted(outcomes), _OUTCOME_SCHEMA)
+    return literal_table(spark, _OUTCOME_SCHEMA, sorted(outcomes))
 
 
 def run_from_config(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

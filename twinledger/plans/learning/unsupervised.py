@@ -16,6 +16,7 @@ from twinledger.operators.skew import with_group_facts
 from twinledger.plans.stats.extracts import read_aligned
 from twinledger.runtime import materialize, output_folder
 from twinledger.sources.csv_files import write_csv
+from twinledger.sources.tables import literal_table
 
 # Compared columns. Derived margins are left out, as they would count the same evidence again.
 LINK_FIELDS = (
@@ -90,11 +91,10 @@ def unlabelled_record_linkage(
     """Link the missing statistics events, and write how much each column was found to count."""
     missing = missing_rows(stack_sides(*read_aligned(spark, data_dir)), STATS_KEY)
     links, model = link_events(missing)
-    weights = F.arrays_zip(
-        F.lit(list(LINK_FIELDS)).alias("column_name"),
-        F.lit(list(model.agree)).alias("agreement_weight"),
-        F.lit(list(model.differ)).alias("disagreement_weight"),
+    weights = literal_table(
+        spark,
+        "column_name string, agreement_weight double, disagreement_weight double",
+        list(zip(LINK_FIELDS, model.agree, model.differ)),
     )
-    folder = output_folder(spark, output_dir, "linkage")
-    write_csv(spark.range(1, numPartitions=1).select(F.inline(weights)), f"{folder}/weights")
+    write_csv(weights, f"{output_folder(spark, output_dir, 'linkage')}/weights")
     return links

@@ -8,7 +8,7 @@ from twinledger.functions.dates import utc_day
 from twinledger.model import LEFT, RIGHT, SIDES, WASH_KEY
 from twinledger.operators.batches import time_batches
 from twinledger.operators.sides import on_side, stack_sides
-from twinledger.runtime import materialize, output_folder
+from twinledger.runtime import output_folder
 from twinledger.sources.stored import KeyedTable
 from twinledger.sources.tables import read_table, read_washes
 
@@ -36,14 +36,12 @@ class BreakHistory:
     def seed(self, left: DataFrame, right: DataFrame) -> None:
         """Store the keys of the two extracts, unless that was done before."""
         washes = stack_sides(left, right).withColumn("day", F.lit(_AT_START))
-        self._keys.seed(_with_break(_earliest(_arrivals(washes))))
+        self._keys.seed(_earliest(_arrivals(washes)))
 
     def merge(self, messages: DataFrame) -> None:
         """Take in one batch of the feed, writing only the keys that it mentions."""
         dated = messages.withColumn("day", F.unix_date(utc_day("sent_at")))
-        reported = materialize(_earliest(_arrivals(dated)))
-        known = self._keys.read(only=reported).select(*reported.columns)
-        self._keys.merge(_with_break(_earliest(reported.unionByName(known))))
+        self._keys.accumulate(_arrivals(dated), _earliest)
 
     def breaks(self) -> DataFrame:
         """Each break, the ``side`` that it reached first, and when it opened and closed."""
@@ -68,7 +66,8 @@ def _arrivals(rows: DataFrame) -> DataFrame:
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*WASH_KEY).agg(*(F.min(name).alias(name) for name in _ARRIVALS))
+    earliest = [F.min(name).alias(name) for name in _ARRIVALS]
+    return _with_break(arrivals.groupBy(*WASH_KEY).agg(*earliest))
 
 
 def _with_break(keys: DataFrame) -> DataFrame:

@@ -54,14 +54,11 @@ class CorrectedMargins:
 
     def merge(self, fixes: DataFrame) -> None:
         """Take in one batch of fixes; those that cannot apply go to the quarantine."""
-
-        def merge_winners() -> None:
-            contenders = materialize(winning_fixes(fixes))
-            holders = self._winners.read(only=contenders)
-            self._winners.merge(winning_fixes(contenders.unionByName(holders)))
-
-        ignored = fixes.where(~is_applicable()).distinct()
-        run_together(self._spark, merge_winners, partial(self._quarantine.merge, ignored))
+        run_together(
+            self._spark,
+            partial(self._winners.accumulate, fixes, winning_fixes),
+            partial(self._quarantine.merge, fixes.where(~is_applicable()).distinct()),
+        )
 
     def publish(self) -> DataFrame:
         """Write and return the corrected ``target``; ``fix_id`` is null in untouched rows."""

@@ -50,9 +50,12 @@ def with_types(events: DataFrame) -> DataFrame:
 
 
 def sorted_by_key(events: DataFrame) -> DataFrame:
-    """The events in key order across all partitions. A frequent key may span several of them."""
-    spread = events.withColumn("spread", F.xxhash64(F.spark_partition_id(), "*"))
-    ranges = spread.repartitionByRange(*STATS_KEY, "spread").drop("spread")
+    """The events in key order across all partitions.
+
+    A frequent key is divided by the input split that its rows come from, so it may span several.
+    """
+    spread = events.withColumn("_split", F.spark_partition_id())
+    ranges = spread.repartitionByRange(*STATS_KEY, "_split").drop("_split")
     return ranges.sortWithinPartitions(*STATS_KEY)
 
 

@@ -4,7 +4,7 @@ A batch is written to a folder of its own and counts once its marker exists. A h
 is invisible, and the next attempt replaces it. Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinledger.operators.lookup import Lookup, join_alike
-from twinledger.runtime import run_together
+from twinledger.runtime import materialize, run_together
 from twinledger.sources.folders import Folder
-from twinledger.sources.tables import write_table
+from twinledger.sources.tables import literal_table, write_table
 
 # A keyed table folds its changes into a new snapshot after this many batches.
 SNAPSHOT_EVERY = 32
@@ -28,6 +28,11 @@ class Layout:
     schema: str
     split_by: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return StructType.fromDDL(self.schema).names
+
 
 class BatchLog:
     """One or more append-only tables whose batches are committed together."""
@@ -62,18 +67,18 @@ class BatchLog:
 
     def read_numbered(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
         """Like ``read``, with each row's ``batch`` number."""
-        schema = StructType.fromDDL(f"{self._layouts[table].schema}, batch bigint")
+        schema = f"{self._layouts[table].schema}, batch bigint"
         batches = self.batches() if batches is None else batches
         if not batches:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(1).select(*nulls).where(F.lit(False))
+            return literal_table(self._spark, schema, [])
         root = f"{self._folder}/{table}"
         reader = self._spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/batch={batch}" for batch in batches)).select(*schema.names)
+        rows = reader.parquet(*(f"{root}/batch={batch}" for batch in batches))
+        return rows.select(*self._layouts[table].columns, "batch")
 
     def _write(self, table: str, rows: DataFrame, batch: int) -> None:
         layout = self._layouts[table]
-        rows = rows.select(*StructType.fromDDL(layout.schema).names)
+        rows = rows.select(*layout.columns)
         write_table(rows, f"{self._folder}/{table}/batch={batch}", split_by=layout.split_by)
 
 
@@ -103,12 +108,20 @@ class KeyedTable:
         if len(pending) + 1 >= SNAPSHOT_EVERY:
             self._snapshots.append(batch, rows=self.read())
 
+    def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Combine rows with the current rows of their keys, and store the outcome.
+
+        ``combine`` reduces rows to one per key, and accepts its own results as input.
+        """
+        arriving = materialize(combine(rows))
+        self.merge(combine(arriving.unionByName(self.read(only=arriving))))
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those whose keys that stored frame holds."""
         snapshot, pending = self._current_batches()
         settled = self._snapshots.read("rows", snapshot)
         changes = self._changes.read_numbered("rows", pending)
-        if only is not None:
+        if only is not None and (snapshot or pending):
             wanted = Lookup(only.select(*self._keys), self._keys)
             settled, changes = (wanted.join(rows, "left_semi") for rows in (settled, changes))
         untouched = join_alike(settled, changes.select(*self._keys), self._keys, "left_anti")

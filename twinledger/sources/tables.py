@@ -1,7 +1,11 @@
 """Parquet tables in a data folder, read at rest or as streams, and written as results."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from twinledger.errors import InputError
 from twinledger.functions.columns import quoted
@@ -61,6 +65,14 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A few constant rows as part of the plan; ``createDataFrame`` would start Python workers."""
+    records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    records = records.cast(ArrayType(StructType.fromDDL(schema)))
+    # The limit lets Spark drop an empty table from a plan altogether.
+    return spark.range(1, numPartitions=1).select(F.inline(records)).limit(len(rows))
+
+
 def write_table(rows: DataFrame, path: str, *, split_by: str | None = None) -> None:
     """Write a Parquet table in place of an earlier one."""
     writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")

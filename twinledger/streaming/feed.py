@@ -12,8 +12,12 @@ from twinledger.operators.tolerance import WASH_TOLERANCE, dated_rows
 from twinledger.runtime import output_folder
 from twinledger.sources.stored import KeyedTable
 from twinledger.sources.tables import FEED_SCHEMA, stream_table
+from twinledger.streaming.copies import without_copies
 from twinledger.streaming.monitor import Monitor, append_to, upsert_into
 
+_ID = ("message_id",)
+_ENVELOPE = (*_ID, "sent_at", "side")
+
 
 def is_usable() -> Column:
     """True for a message that comes from a known side and names a serial and a date."""
@@ -44,7 +48,7 @@ class PresenceStatus(Monitor):
         return self._spark.read.schema(FEED_SCHEMA).parquet(f"{self._folder}/quarantine")
 
     def _sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        messages = stream.where(is_usable()).dropDuplicates(["message_id"])
+        messages = without_copies(stream.where(is_usable()).select(*_ENVELOPE, *WASH_KEY), _ID)
         first_side = F.min(F.struct("sent_at", "message_id", "side"))["side"].alias("first_side")
         status = (
             F.when(F.col("right_messages") == 0, "only_left")
@@ -76,9 +80,9 @@ class DailyBalance(Monitor):
 
     def _sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         backdated = F.date_diff("sent_day", iso_date("wash_date")) >= TOLERANCE_DAYS
+        messages = stream.where(F.col("side").isin(*SIDES))
         days = (
-            stream.where(F.col("side").isin(*SIDES))
-            .dropDuplicates(["message_id"])
+            without_copies(messages.select(*_ENVELOPE, "source_type", "wash_date"), _ID)
             .withColumn("sent_day", utc_day("sent_at"))
             .groupBy(*self._KEY)
             .agg(*_messages_by_side(), F.count_if(backdated).alias("backdated"))
@@ -102,7 +106,7 @@ class NearDatePairs(Monitor):
     def _sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         reports = dated_rows(stream, WASH_TOLERANCE).select("side", *WASH_SERIES, "day")
         left, right = (
-            days.withColumnRenamed("day", f"{side}_day").dropDuplicates()
+            without_copies(days, days.columns).withColumnRenamed("day", f"{side}_day")
             for side, days in zip(SIDES, unstack_sides(reports))
         )
         left_day, right_day = F.col("left_day"), F.col("right_day")
