@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
@@ -18,6 +19,8 @@ from twinledger.sources.tables import store_table
 def main(argv: Sequence[str] | None = None) -> int:
     """Exit with 0 if the command ran, and with 2 if its configuration or inputs were refused."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("twinledger").setLevel(logging.INFO)
     try:
         arguments.pop("command")(**arguments)
     except (ConfigError, InputError, FileNotFoundError) as error:

@@ -13,15 +13,12 @@ from twinledger.functions.columns import ColumnOrName, as_column, text_array
 
 _LINE_END = r"\r?\n"
 # A byte-order mark and empty lines before the header.
-_PREAMBLE = r"\A\x{FEFF}?(?:\r?\n)*+"
+_PREAMBLE = r"\A\x{FEFF}?+(?:\r?\n)*+"
+_HEADER = rf"{_PREAMBLE}([^\n]*?)(?:{_LINE_END}|\z)"
 # A quoted or bare field and its comma. Possessive, so that long fields need no backtracking.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def _without_preamble(text: ColumnOrName) -> Column:
-    return F.regexp_replace(as_column(text), _PREAMBLE, "")
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
@@ -35,7 +32,7 @@ def fields(line: Column) -> Column:
 
 def header_line(text: ColumnOrName) -> Column:
     """The first non-empty line; empty text if there is none."""
-    return F.get(F.split(_without_preamble(text), _LINE_END, 2), 0)
+    return F.regexp_extract(as_column(text), _HEADER, 1)
 
 
 def header_fields(line: Column) -> Column:
@@ -45,7 +42,7 @@ def header_fields(line: Column) -> Column:
 
 def record_lines(text: ColumnOrName) -> Column:
     """The non-empty lines after the header."""
-    body = F.coalesce(F.get(F.split(_without_preamble(text), _LINE_END, 2), 1), F.lit(""))
+    body = F.regexp_replace(as_column(text), _HEADER, "")
     return F.array_remove(F.split(body, _LINE_END), "")
 
 

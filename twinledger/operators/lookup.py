@@ -1,5 +1,6 @@
 """Joining rows to a stored table of keys in the cheapest way that its measured size allows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from twinledger.functions.columns import as_column, total
 from twinledger.operators.bloom import sieve
 from twinledger.runtime import broadcast_limit, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 _BYTES_PER_FIELD = 12
 # A hash join cannot spill. With more than this to a shuffle partition, the join sorts instead.
 _HASH_JOIN_BYTES = 32 * 2**20
@@ -49,6 +52,7 @@ class Lookup:
             rows = sieve(rows, facts, self._keys, self._count)
         hashable = self._bytes <= _HASH_JOIN_BYTES * shuffle_partitions(facts.sparkSession)
         strategy = "shuffle_hash" if hashable else "merge"
+        _log.info("%d keys of %s are too many to broadcast: %s", self._count, self._keys, strategy)
         return join_alike(rows, facts.hint(strategy), self._keys, how)
 
 

@@ -5,6 +5,7 @@ broadcast list of bounded length and get a join of their own. All other keys tak
 join, so the thresholds here affect the speed of a job and never its result.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from twinledger.operators.lookup import Lookup, join_alike
 from twinledger.operators.sides import all_rows, ledger, stack_sides, union_all, unmatched
 from twinledger.runtime import materialize, shuffle_tasks
 
+_log = logging.getLogger(__name__)
+
 # A key with more rows than this is hot when each row meets one partner.
 HOT_KEY_ROWS = 20_000
 # A key with more rows than this on a side is hot when its rows meet each other.
@@ -68,7 +71,10 @@ def with_group_facts(
 
 
 class RepeatedKeys:
-    """The keys that repeat so often in two tables that one task should not pair their rows."""
+    """The keys that repeat so often in two tables that one task should not pair their rows.
+
+    ``found`` tells whether there is any.
+    """
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
@@ -76,7 +82,10 @@ class RepeatedKeys:
         counts = ledger(stack_sides(left.select(*keys), right.select(*keys)), keys)
         repeated = counts.where(F.greatest("left_rows", "right_rows") > TILE_ROWS)
         self._hot = _heaviest(repeated, all_rows())
-        self.found = not self._hot.isEmpty()
+        heaviest = self._hot.first()
+        self.found = heaviest is not None
+        if self.found:
+            _log.info("keys of %s repeat often; the heaviest is %s", self._keys, heaviest.asDict())
 
     def combine(
         self, left: DataFrame, right: DataFrame, *, cold: Combine, hot: Combine

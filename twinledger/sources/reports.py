@@ -1,5 +1,6 @@
 """What a job found, and writing it as CSV."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from twinledger.runtime import materialize, run_together
 from twinledger.sources.csv_files import write_csv
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -33,4 +36,5 @@ class Report:
         spark = self.summary.sparkSession
         summary, *_ = run_together(spark, partial(materialize, self.summary), *writes)
         write_csv(summary, f"{folder}/summary")
+        _log.info("wrote %s and the summary to %s", ", ".join(self.tables), folder)
         return summary

@@ -4,6 +4,7 @@ A batch is written to a folder of its own and counts once its marker exists. A h
 is invisible, and the next attempt replaces it. Each table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,8 @@ from twinledger.runtime import materialize, run_together
 from twinledger.sources.folders import Folder
 from twinledger.sources.tables import literal_table, write_table
 
+_log = logging.getLogger(__name__)
+
 # A keyed table folds its changes into a new snapshot after this many batches.
 SNAPSHOT_EVERY = 32
 
@@ -60,6 +63,7 @@ class BatchLog:
         writes = [partial(self._write, name, tables[name], batch) for name in self._layouts]
         run_together(self._spark, *writes)
         self._markers.mark(str(batch))
+        _log.info("committed batch %d in %s", batch, self._folder)
 
     def read(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
         """Rows of the given batches, or of all committed ones."""
