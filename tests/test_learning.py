@@ -17,8 +17,8 @@ from twinledger.plans.learning.unsupervised import (
     link_events,
     unlabelled_record_linkage,
 )
-from twinledger.plans.stats.extracts import read_aligned
 from twinledger.plans.stats.keys import match_key_search
+from twinledger.plans.stats.rules import read_aligned
 
 
 def is_early(text):

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from twinledger.errors import InputError
-from twinledger.functions.codes import base_family
 from twinledger.functions.columns import quoted
-from twinledger.functions.dates import cut_time
-from twinledger.model import INDEX_COLUMNS, RESERVED_COLUMNS, SIDES, TIMED_COLUMNS
+from twinledger.model import INDEX_COLUMNS, RESERVED_COLUMNS, SIDES
 
 
 def require_columns(left: DataFrame, right: DataFrame, required: Sequence[str]) -> None:
@@ -49,20 +47,3 @@ def suffixed(rows: DataFrame, keys: Sequence[str], names: Sequence[str], side: s
     """The keys, and the named columns as ``<name>_<side>``."""
     renamed = [f"{quoted(name)} AS {quoted(f'{name}_{side}')}" for name in names]
     return rows.selectExpr(*map(quoted, keys), *renamed)
-
-
-def align_stats(
-    left: DataFrame, right: DataFrame, keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Both statistics extracts with their common columns, and the left dates without a time.
-
-    Right dates stay as they are: the new system should not write times, so one is a finding.
-    """
-    names = common_columns(left, right, keep)
-    cut = {name: cut_time(name) for name in TIMED_COLUMNS if name in names}
-    return project(left, names).withColumns(cut), project(right, names)
-
-
-def with_base_family(washes: DataFrame) -> DataFrame:
-    """Left washes with the family spelled as the new system spells it, without the variant."""
-    return washes.withColumn("engine_family", base_family())

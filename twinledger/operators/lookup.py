@@ -52,7 +52,7 @@ class Lookup:
             rows = sieve(rows, facts, self._keys, self._count)
         hashable = self._bytes <= _HASH_JOIN_BYTES * shuffle_partitions(facts.sparkSession)
         strategy = "shuffle_hash" if hashable else "merge"
-        _log.info("%d keys of %s are too many to broadcast: %s", self._count, self._keys, strategy)
+        _log.info("joining %d keys of %s by %s", self._count, self._keys, strategy)
         return join_alike(rows, facts.hint(strategy), self._keys, how)
 
 

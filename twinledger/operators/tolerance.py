@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import any_null, total
 from twinledger.functions.dates import iso_date
-from twinledger.model import LEFT, RIGHT, TOLERANCE_DAYS, WASH_SERIES
+from twinledger.model import LEFT, RIGHT, TOLERANCE_DAYS
 from twinledger.operators.alignment import other_columns, suffixed
 from twinledger.operators.sides import all_rows, held_by, ledger, unstack_sides
 from twinledger.operators.skew import attach, pair_rows
@@ -63,9 +63,6 @@ class Tolerance:
         return F.sequence(self.bucket(day - self.reach), self.bucket(day + self.reach))
 
 
-WASH_TOLERANCE = Tolerance(WASH_SERIES, "wash_date")
-
-
 def dated_rows(rows: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The rows that can be near others, with their ``day`` number."""
     return rows.withColumn("day", tolerance.day()).where(F.col("day").isNotNull())

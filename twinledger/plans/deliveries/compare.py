@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import total
 from twinledger.model import MARGIN_PREFIX, MARGINS, SIDES, STATS_KEY, WASH_COLUMNS
-from twinledger.operators.alignment import align_stats
 from twinledger.operators.comparison import long_form, side_by_side, values_equal
 from twinledger.operators.lookup import Lookup
 from twinledger.operators.presence import missing_rows, on_shared_dates
 from twinledger.operators.sides import ledger, on_side, stack_sides, union_all, unstack_sides
-from twinledger.plans.jobs.presence import count_judged, judge_missing, unresolved
-from twinledger.plans.jobs.values import MARGIN_PARAMETERS
+from twinledger.plans.stats.rules import MARGIN_PARAMETERS, align_stats
+from twinledger.plans.washes.rules import count_judged, judge_missing, unresolved
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.delivered import (
     STATS_DATASET,

@@ -12,7 +12,7 @@ from twinledger.operators.cells import pack_sides, packed_numbers, paired_cells
 from twinledger.operators.number_pairs import coarse_pairs
 from twinledger.operators.ordered import exact_quantiles
 from twinledger.operators.skew import RepeatedKeys
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 
 _LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A sketch's ranks are off by at most the inverse of this.

@@ -12,8 +12,8 @@ from twinledger.functions.dates import UNDATED, iso_date, year_period
 from twinledger.model import WASH_COLUMNS
 from twinledger.operators.alignment import require_columns
 from twinledger.operators.sides import stack_sides, union_all
-from twinledger.operators.tolerance import WASH_TOLERANCE, Tolerance
-from twinledger.plans.jobs.presence import judge_missing, unresolved
+from twinledger.operators.tolerance import Tolerance
+from twinledger.plans.washes.rules import WASH_TOLERANCE, judge_missing, unresolved
 from twinledger.runtime import materialize, output_folder
 from twinledger.sources.stored import BatchLog, Layout
 from twinledger.sources.tables import WASH_SCHEMA, read_washes

@@ -6,57 +6,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.codes import base_family
-from twinledger.functions.columns import any_null, as_column
-from twinledger.model import INDEX_COLUMNS, LEFT, SIDES, TOLERANCE_DAYS, WASH_COLUMNS, WASH_KEY
-from twinledger.operators.alignment import common_columns, project, refuse_reserved, require_columns
-from twinledger.operators.attribution import Disputes
-from twinledger.operators.presence import missing_rows
+from twinledger.functions.columns import any_null
+from twinledger.model import INDEX_COLUMNS, LEFT, SIDES, TOLERANCE_DAYS, WASH_COLUMNS
+from twinledger.operators.alignment import project, refuse_reserved, require_columns
 from twinledger.operators.sides import ledger, on_side, stack_sides, unstack_sides
 from twinledger.operators.summary import line, numbered_lines, one_row
-from twinledger.operators.tolerance import WASH_TOLERANCE, Tolerance, count_near_pairs, forgive
+from twinledger.operators.tolerance import Tolerance, count_near_pairs, forgive
+from twinledger.plans.washes.rules import WASH_TOLERANCE, count_judged, unresolved, wash_disputes
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.extracts import Extract, open_extracts
 from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_table
 
 
-def wash_disputes(left: DataFrame, right: DataFrame) -> Disputes:
-    """Where two wash extracts disagree: in the five columns, then in any others that both have.
-
-    The old system adds a variant to the family, so its base family is what is compared.
-    """
-    names = [name for name in (*WASH_COLUMNS, *common_columns(left, right)) if name not in WASH_KEY]
-    values = {name: as_column(name) for name in names}
-    values["engine_family"] = F.when(on_side(LEFT), base_family()).otherwise(F.col("engine_family"))
-    return Disputes(stack_sides(left, right), WASH_KEY, values)
-
-
-def judge_missing(
-    washes: DataFrame, tolerance: Tolerance = WASH_TOLERANCE, *, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The missing rows among stacked washes, and whether each is ``forgiven`` as a date shift.
-
-    With ``scope``, each value of those columns is compared by itself.
-    """
-    missing = materialize(missing_rows(washes, [*scope, *WASH_KEY]))
-    return forgive(missing, tolerance.within(*scope))
-
-
-def unresolved(judged: DataFrame) -> DataFrame:
-    """The judged rows that no date shift explains."""
-    return judged.where(~F.col("forgiven")).drop("forgiven")
-
-
-def count_judged(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``only_<side>`` and ``final_only_<side>``: missing rows before and after forgiveness."""
-    stays = ~F.col("forgiven")
-    return judged.groupBy(*by).agg(
-        *(F.count_if(on_side(side)).alias(f"only_{side}") for side in SIDES),
-        *(F.count_if(on_side(side) & stays).alias(f"final_only_{side}") for side in SIDES),
-    )
-
-
 def compare_presence(
     left: DataFrame,
     right: DataFrame,

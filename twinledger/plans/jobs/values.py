@@ -3,43 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.model import MARGINS, STATS_KEY, STATS_REQUIRED
-from twinledger.operators.alignment import (
-    align_stats,
-    other_columns,
-    refuse_reserved,
-    require_columns,
-)
-from twinledger.operators.comparison import (
-    Parameters,
-    long_form,
-    side_by_side,
-    values_equal,
-    with_verdicts,
-)
+from twinledger.model import STATS_KEY, STATS_REQUIRED
+from twinledger.operators.alignment import refuse_reserved, require_columns
+from twinledger.operators.comparison import Parameters, long_form, values_equal
 from twinledger.operators.presence import date_gaps, missing_rows, on_shared_dates
 from twinledger.operators.sides import ledger, stack_sides, unstack_sides
 from twinledger.operators.summary import line, numbered_lines, one_row
+from twinledger.plans.stats.rules import MARGIN_PARAMETERS, align_stats, compared_events
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.csv_files import read_back
 from twinledger.sources.extracts import Extract, open_extracts
 from twinledger.sources.reports import Report
 from twinledger.sources.tables import read_stats
 
-MARGIN_PARAMETERS = Parameters(MARGINS, with_difference=MARGINS)
 FLAG_PARAMETERS = Parameters(("region", "tk_egthdm_prev"))
 
 
-def compared_events(left: DataFrame, right: DataFrame, parameters: Parameters) -> DataFrame:
-    """Aligned left events on shared dates, each next to the right events of its key or to nulls.
-
-    All columns are there, suffixed by side; Spark reads only those that the caller goes on to use.
-    """
-    columns = list(dict.fromkeys([*other_columns(left, STATS_KEY), *parameters.names]))
-    covered = on_shared_dates(left, right, "event_date")
-    return with_verdicts(side_by_side(covered, right, STATS_KEY, columns, "left"), parameters)
-
-
 def compare_values(left: DataFrame, right: DataFrame, parameters: Parameters) -> Report:
     """Compare two statistics extracts on their common columns.
 

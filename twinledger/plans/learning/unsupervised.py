@@ -13,7 +13,7 @@ from twinledger.operators.linkage import LinkModel, candidate_pairs
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import stack_sides
 from twinledger.operators.skew import with_group_facts
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.runtime import materialize, output_folder
 from twinledger.sources.csv_files import write_csv
 from twinledger.sources.tables import literal_table

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.model import LEFT, RIGHT, WASH_COLUMNS
-from twinledger.operators.alignment import with_base_family
 from twinledger.operators.sides import on_side, stack_sides
-from twinledger.operators.tolerance import WASH_TOLERANCE
-from twinledger.plans.jobs.presence import judge_missing, unresolved
+from twinledger.plans.washes.rules import (
+    WASH_TOLERANCE,
+    judge_missing,
+    unresolved,
+    with_base_family,
+)
 from twinledger.runtime import materialize, output_folder
 from twinledger.sources.stored import BatchLog, Layout
 from twinledger.sources.tables import WASH_SCHEMA, read_washes, write_table

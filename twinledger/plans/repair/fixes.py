@@ -10,7 +10,7 @@ from twinledger.model import LEFT, MARGINS, RIGHT, STATS_KEY
 from twinledger.operators.batches import time_batches
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import stack_sides, union_all
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.stored import BatchLog, KeyedTable, Layout
 from twinledger.sources.tables import FIX_SCHEMA, read_table, store_table

@@ -10,7 +10,7 @@ from twinledger.functions.dates import iso_date
 from twinledger.functions.numbers import to_number
 from twinledger.model import LEFT, MARGIN_PREFIX, MARGINS, RIGHT, STATS_KEY
 from twinledger.operators.sides import on_side, stack_sides
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.runtime import output_folder, run_together
 from twinledger.sources.tables import store_table, write_table
 

@@ -15,7 +15,7 @@ from twinledger.operators.pair_counts import count_causes, count_equal_cells
 from twinledger.operators.presence import on_shared_dates
 from twinledger.operators.sides import ledger, stack_sides, union_all
 from twinledger.operators.skew import pair_rows
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.sources.tables import fill_cores, read_stats
 
 

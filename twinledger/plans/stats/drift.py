@@ -15,7 +15,7 @@ from twinledger.operators.ordered import running_totals, top_rows
 from twinledger.operators.regression import fit_lines
 from twinledger.operators.sides import all_pairs, ledger, stack_sides, union_all
 from twinledger.operators.skew import repeat_rows
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 
 LARGEST_PER_PARAMETER = 100
 

@@ -16,8 +16,8 @@ from twinledger.operators.presence import date_gaps, missing_rows, on_shared_dat
 from twinledger.operators.sides import held_by, ledger, on_side, stack_sides, unstack_sides
 from twinledger.operators.skew import attach, pair_rows
 from twinledger.operators.tolerance import Tolerance, dated_rows, with_nearest_opposite
-from twinledger.plans.jobs.values import MARGIN_PARAMETERS, compared_events
-from twinledger.plans.stats.extracts import EVENT_COLUMNS, read_aligned
+from twinledger.plans.stats.extracts import EVENT_COLUMNS
+from twinledger.plans.stats.rules import MARGIN_PARAMETERS, compared_events, read_aligned
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.csv_files import write_csv
 from twinledger.sources.tables import store_table

@@ -9,9 +9,10 @@ from twinledger.functions.dates import leading_date
 from twinledger.functions.numbers import to_number, to_serial
 from twinledger.functions.verdicts import NULL_TEXT
 from twinledger.model import INDEX_COLUMNS, MARGINS, SIDES, STATS_KEY
-from twinledger.operators.alignment import align_stats, require_columns
+from twinledger.operators.alignment import require_columns
 from twinledger.operators.ordered import with_rank
 from twinledger.operators.sides import stack_sides, union_all
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.runtime import output_folder, run_together
 from twinledger.sources.csv_files import read_back, write_csv
 from twinledger.sources.tables import read_stats, read_table, store_table
@@ -28,11 +29,6 @@ _CONVERSIONS = {
 }
 
 
-def read_aligned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both statistics extracts, ready to be compared."""
-    return align_stats(*read_stats(spark, data_dir))
-
-
 def with_types(events: DataFrame) -> DataFrame:
     """Stacked events with typed keys and margins, their texts as ``raw_<name>``, and the faults.
 

@@ -12,7 +12,7 @@ from twinledger.operators.ordered import top_rows, with_rank
 from twinledger.operators.pair_counts import count_conflicts
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import ledger, stack_sides, union_all
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.runtime import materialize, run_together
 
 SEGMENT_ATTRIBUTES = ("event_type", "engine_family", "source_type", "customer", "region")

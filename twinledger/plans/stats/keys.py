@@ -19,7 +19,7 @@ from twinledger.operators.sides import (
     unstack_sides,
 )
 from twinledger.operators.skew import attach
-from twinledger.plans.stats.extracts import read_aligned
+from twinledger.plans.stats.rules import read_aligned
 from twinledger.runtime import materialize
 from twinledger.sources.tables import fill_cores
 

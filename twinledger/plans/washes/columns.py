@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from twinledger.functions.codes import base_family
 from twinledger.functions.columns import any_null, name_at, packed
 from twinledger.model import SIDES, WASH_CODES, WASH_COLUMNS, WASH_KEY
-from twinledger.operators.alignment import with_base_family
 from twinledger.operators.attribution import leave_one_out
 from twinledger.operators.cells import paired_cells
 from twinledger.operators.sides import on_side, stack_sides
 from twinledger.operators.skew import with_group_facts
-from twinledger.plans.jobs.presence import wash_disputes
+from twinledger.plans.washes.rules import wash_disputes, with_base_family
 from twinledger.sources.tables import read_washes
 
 

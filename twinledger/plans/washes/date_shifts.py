@@ -19,14 +19,13 @@ from twinledger.operators.sides import (
 )
 from twinledger.operators.skew import attach
 from twinledger.operators.tolerance import (
-    WASH_TOLERANCE,
     Tolerance,
     calendar,
     dated_rows,
     near_pairs,
     with_nearest_opposite,
 )
-from twinledger.plans.jobs.presence import judge_missing, unresolved
+from twinledger.plans.washes.rules import WASH_TOLERANCE, judge_missing, unresolved
 from twinledger.runtime import materialize
 from twinledger.sources.tables import read_washes
 

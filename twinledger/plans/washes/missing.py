@@ -7,10 +7,11 @@ from twinledger.functions.codes import base_family
 from twinledger.functions.columns import any_null, total
 from twinledger.functions.dates import iso_date
 from twinledger.model import LEFT, RIGHT, SIDES, STATS_KEY, UNIDENTIFIED_ESN, WASH_COLUMNS, WASH_KEY
-from twinledger.operators.alignment import align_stats, with_base_family
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import held_by, ledger, stack_sides, union_all, unmatched
 from twinledger.operators.skew import attach
+from twinledger.plans.stats.rules import align_stats
+from twinledger.plans.washes.rules import with_base_family
 from twinledger.runtime import materialize
 from twinledger.sources.tables import read_stats, read_washes
 

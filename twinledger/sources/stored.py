@@ -121,7 +121,10 @@ class KeyedTable:
         self.merge(combine(arriving.unionByName(self.read(only=arriving))))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose keys that stored frame holds."""
+        """The current rows, or just those with the keys in ``only``.
+
+        That frame must be materialized and hold each key once.
+        """
         snapshot, pending = self._current_batches()
         settled = self._snapshots.read("rows", snapshot)
         changes = self._changes.read_numbered("rows", pending)

@@ -16,8 +16,9 @@ from twinledger.operators.bloom import sieve
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import held_by, ledger, stack_sides
 from twinledger.operators.skew import attach, pair_rows
-from twinledger.operators.tolerance import WASH_TOLERANCE, dated_rows
+from twinledger.operators.tolerance import dated_rows
 from twinledger.plans.repair.fixes import UPSERT, winning_fixes
+from twinledger.plans.washes.rules import WASH_TOLERANCE
 from twinledger.runtime import materialize, output_folder
 from twinledger.sources.stored import BatchLog, KeyedTable, Layout
 from twinledger.sources.tables import WASH_SCHEMA, read_table, stream_table

@@ -8,7 +8,8 @@ from twinledger.functions.columns import any_null
 from twinledger.functions.dates import iso_date, utc_day
 from twinledger.model import SIDES, TOLERANCE_DAYS, WASH_KEY, WASH_SERIES
 from twinledger.operators.sides import on_side, unstack_sides
-from twinledger.operators.tolerance import WASH_TOLERANCE, dated_rows
+from twinledger.operators.tolerance import dated_rows
+from twinledger.plans.washes.rules import WASH_TOLERANCE
 from twinledger.runtime import output_folder
 from twinledger.sources.stored import KeyedTable
 from twinledger.sources.tables import FEED_SCHEMA, stream_table
