@@ -22,6 +22,7 @@ Row = dict[str, object]
 
 SERIALS = ["1", "2", "3", "4", "5", "6", "7", "8", "99999999"]
 ODD_SERIALS = [None, "", " 1", "001", "1.0", "1.0.0", "0", "NULL", "é", "𝟙", "9" * 19]
+ODD_SERIALS += ["#1", '1,"2', "\ufb01"]
 ODD_DATES = [
     None,
     "",
