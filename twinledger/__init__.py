@@ -1,5 +1,9 @@
 """Verify on Spark that a new system holds the same engine-wash history as the one it replaces."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from twinledger.errors import ConfigError, InputError
 from twinledger.operators.comparison import Parameters
 from twinledger.plans.jobs.config import JobConfig
@@ -9,6 +13,9 @@ from twinledger.plans.jobs.values import compare_values, run_value_job
 from twinledger.runtime import build_session
 from twinledger.sources.reports import Report
 
+# Tasks receive the library's functions by value, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ConfigError",
     "InputError",

@@ -44,11 +44,11 @@ class Lookup:
         return self._bytes <= broadcast_limit(self._facts.sparkSession)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """``rows`` joined to the frame, nulls alike: ``inner``, ``left`` or ``left_semi``."""
+        """``rows`` joined to the frame, nulls alike, by ``inner`` or any kind of left join."""
         facts = self._facts
         if self.fits_broadcast:
             return join_alike(rows, F.broadcast(facts), self._keys, how)
-        if self._selective and how != "left":
+        if self._selective and how in ("inner", "left_semi"):
             rows = sieve(rows, facts, self._keys, self._count)
         hashable = self._bytes <= _HASH_JOIN_BYTES * shuffle_partitions(facts.sparkSession)
         strategy = "shuffle_hash" if hashable else "merge"
