@@ -59,6 +59,6 @@ class Lookup:
 def _row_bytes(frame: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint")
     for name, kind in frame.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             size += F.zeroifnull(F.octet_length(as_column(name)))
     return size
