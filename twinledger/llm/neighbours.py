@@ -1,0 +1,223 @@
+"""Approximate nearest neighbours by inner product: NN-descent builds a graph, queries walk it.
+
+The distinct vectors are dealt into segments that fit a task's memory, as a walk needs random access
+to them. All segments' graphs are built together. They start at random, and in each iteration Spark
+joins every node's neighbours to their own neighbours, of which the node keeps the best (Dong et al.,
+"Efficient k-nearest neighbor graph construction for generic similarity measures", 2011).
+Blocks of queries visit every segment, so recall does not fall as the table grows.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from twinledger.llm.arrays import bounds_of, from_lists, tally
+from twinledger.llm.graph_search import Graph, coarse, padded
+from twinledger.runtime import materialize, shuffle_tasks
+
+_QUERIES_PER_BLOCK = 1024
+_GRAPH_SCHEMA = "segment int, node int, nearest array<int>, replaced bigint"
+_HIT_SCHEMA = "query_id bigint, digest binary, first_id bigint, score double"
+
+
+@dataclass(frozen=True)
+class Descent:
+    """How the graph is built.
+
+    Each node keeps its ``degree`` nearest, and per iteration looks at the neighbours of ``sampled``
+    of its neighbours. The descent ends once an iteration replaces less than ``settled_share`` of
+    the edges.
+    """
+
+    segment_size: int = 8192
+    degree: int = 24
+    sampled: int = 12
+    settled_share: float = 0.25
+    max_iterations: int = 8
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """The graph's ``nodes``, one per distinct vector, and the ``members``: every indexed id."""
+
+    nodes: DataFrame
+    members: DataFrame
+    segments: int
+
+    def search(self, queries: DataFrame, k: int, *, beam: int = 192) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest that are found.
+
+        Queries are rows like those of the index, and never find their own id. A score is the exact
+        inner product in double precision, and ties go to the smaller id. Where an id has several
+        vectors, on either side, its best score counts. A wider ``beam`` raises recall.
+        """
+        queries = materialize(_usable(queries).distinct())
+        blocks = queries.count() // _QUERIES_PER_BLOCK + 1
+        cell = ["segment", "block"]
+        asking = queries.select(
+            _each(self.segments).alias("segment"), _deal("vec_id", blocks).alias("block"), "*"
+        )
+        graphs = self.nodes.withColumn("block", _each(blocks))
+        walk = partial(_walk, k + 1, max(beam, k + 1))
+        cells = _grouped(asking, cell).cogroup(_grouped(graphs, cell))
+        found = cells.applyInArrow(lambda block, graph: walk(block, graph), _HIT_SCHEMA)
+        found = _best(found, "query_id", [F.desc("score"), "first_id"], k + 1).drop("rank")
+        copies = _best(self.members, "digest", ["vec_id"], k + 1).drop("rank")
+        scored = (
+            found.join(copies, "digest")
+            .where("vec_id != query_id")
+            .groupBy("query_id", "vec_id")
+            .agg(F.max("score").alias("score"))
+        )
+        ranked = _best(scored, "query_id", [F.desc("score"), "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def build_index(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourIndex:
+    """Index every row of ``vectors`` (``vec_id``, ``embedding``).
+
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
+    non-finite component. A vector shorter than others continues with zeros.
+    """
+    rows = _usable(vectors)
+    rows = materialize(rows.withColumn("digest", F.unhex(F.md5(F.to_json("embedding")))))
+    distinct = rows.groupBy("digest").agg(
+        F.min("vec_id").alias("first_id"), F.any_value("embedding").alias("embedding")
+    )
+    count = rows.select("digest").distinct().count()
+    segments = max(-(-count // descent.segment_size), 1)
+    segment = Window.partitionBy("segment")
+    nodes = materialize(
+        distinct.withColumn("segment", _deal("digest", segments)).withColumns(
+            {
+                "node": F.row_number().over(segment.orderBy("digest")) - 1,
+                "segment_size": F.count("*").over(segment),
+            }
+        )
+    )
+    circles = _circles(_descend(nodes, count, descent), descent.degree)
+    graph = nodes.join(circles, ["segment", "node"], "left").drop("segment_size")
+    graph = graph.withColumn("circle", F.coalesce("circle", F.array("node")))
+    return NeighbourIndex(materialize(graph), rows.select("digest", "vec_id").distinct(), segments)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero)
+    return usable.select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def _descend(nodes: DataFrame, count: int, descent: Descent) -> DataFrame:
+    def drawn(number: Column) -> Column:
+        return F.pmod(F.xxhash64("digest", number), "segment_size").cast("int")
+
+    at_random = F.transform(F.sequence(F.lit(1), F.lit(descent.degree)), drawn)
+    graph = nodes.select("segment", "node", at_random.alias("nearest"))
+    vectors = _grouped(nodes.select("segment", "node", "embedding"), ["segment"])
+    for iteration in range(descent.max_iterations):
+        circles = materialize(_circles(graph, descent.degree))
+        offers = _grouped(_offers(circles, descent.sampled, iteration), ["segment"])
+        graph = materialize(
+            offers.cogroup(vectors).applyInArrow(
+                lambda offered, known: _keep_nearest(descent.degree, offered, known), _GRAPH_SCHEMA
+            )
+        )
+        replaced = graph.agg(F.sum("replaced")).first()[0] or 0
+        if replaced <= descent.settled_share * count * descent.degree:
+            break
+    return graph
+
+
+def _circles(graph: DataFrame, degree: int) -> DataFrame:
+    """Each node's ``circle``: its nearest, then as many of the nodes that rank it highest."""
+    edges = graph.select("segment", "node", F.posexplode("nearest").alias("place", "other"))
+    reverse = edges.groupBy("segment", F.col("other").alias("target")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "node")))["node"].alias("admirers")
+    )
+    both = graph.join(reverse.withColumnRenamed("target", "node"), ["segment", "node"], "left")
+    circle = F.array_union("nearest", F.coalesce("admirers", "nearest"))
+    return both.select("segment", "node", F.slice(circle, 1, 2 * degree).alias("circle"))
+
+
+def _offers(circles: DataFrame, sampled: int, iteration: int) -> DataFrame:
+    """For each node, its own circle and those of some of its members."""
+
+    def with_draw(member: Column) -> Column:
+        return F.struct(F.xxhash64("node", member, F.lit(iteration)), member.alias("member"))
+
+    chosen = F.slice(F.sort_array(F.transform("circle", with_draw))["member"], 1, sampled)
+    steps = circles.select("segment", "node", F.explode(chosen).alias("via"))
+    theirs = circles.withColumnRenamed("node", "via").hint("shuffle_hash")
+    second_hand = steps.join(theirs, ["segment", "via"]).drop("via")
+    return circles.withColumn("own", F.lit(True)).unionByName(
+        second_hand.withColumn("own", F.lit(False))
+    )
+
+
+def _keep_nearest(degree: int, offers: pa.Table, nodes: pa.Table) -> pa.Table:
+    vectors = coarse(padded(nodes.sort_by("node")["embedding"]))
+    offers = offers.sort_by([("node", "ascending"), ("own", "descending")])
+    offered, bounds = from_lists(offers["circle"])
+    nearest, replaced = [], []
+    for node, (first, stop) in enumerate(pairwise(bounds_of(np.bincount(offers["node"])))):
+        candidates = tally(offered[bounds[first] : bounds[stop]])[0]
+        candidates = candidates[candidates != node]
+        best = candidates[np.argsort(vectors.take(candidates, axis=0) @ -vectors[node])[:degree]]
+        before = offered[bounds[first] : bounds[first + 1]]
+        nearest.append(best)
+        replaced.append(len(set(best.tolist()).difference(before.tolist())))
+    return pa.table(
+        {
+            "segment": nodes["segment"],
+            "node": np.arange(len(nearest), dtype=np.int32),
+            "nearest": pa.array(nearest, pa.list_(pa.int32())),
+            "replaced": pa.array(replaced, pa.int64()),
+        }
+    )
+
+
+def _walk(count: int, beam: int, queries: pa.Table, nodes: pa.Table) -> pa.Table:
+    """The ``count`` best nodes of one segment for each query of one block."""
+    asked, found, scores = ([np.empty(0, kind)] for kind in (np.int64, np.int64, np.float64))
+    nodes = nodes.sort_by("node")
+    if queries.num_rows and nodes.num_rows:
+        vectors = padded(nodes["embedding"]).astype(np.float64)
+        width, first_ids = vectors.shape[1], nodes["first_id"].to_numpy()
+        graph = Graph(vectors, padded(nodes["circle"], np.arange(len(vectors))[:, None]))
+        for number, query in enumerate(padded(queries["embedding"], width=width)[:, :width]):
+            reached = graph.search(query, beam)
+            exact = (vectors[reached] * query).cumsum(axis=1)[:, -1]
+            best = np.lexsort((first_ids[reached], -exact))[:count]
+            asked.append(np.full(len(best), number))
+            found.append(reached[best])
+            scores.append(exact[best])
+    hits = nodes.select(["digest", "first_id"]).take(np.concatenate(found))
+    hits = hits.add_column(0, "query_id", queries["vec_id"].take(np.concatenate(asked)))
+    return hits.append_column("score", pa.array(np.concatenate(scores)))
+
+
+def _best(rows: DataFrame, group: str, order: list[Column | str], count: int) -> DataFrame:
+    """Each group's first rows with their ``rank``; Spark cuts them down before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
+    """Spread over all tasks, as the work on a group is far larger than its bytes suggest."""
+    # Named afresh, or Spark could not tell apart the sides of a cogroup that share an origin.
+    renamed = rows.toDF(*rows.columns)
+    return renamed.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _deal(column: str, hands: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(hands)).cast("int")
+
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -61,7 +61,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
     def shortfall(digits: Column) -> Column:
         doubled = F.lit([2 * digit % 10 + digit // 5 for digit in range(10)])
         terms = F.transform(
-            F.reverse(digits), lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit)
+            F.reverse(digits),
+            lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit),
         )
         return F.pmod(F.aggregate(terms, F.lit(0), lambda rest, term: rest - term), F.lit(10))
 

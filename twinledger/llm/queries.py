@@ -1,16 +1,26 @@
 """Each corpus operator, with its production settings, over the whole tables of a data folder."""
 
 import logging
+import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.llm.decontamination import find_leaks
+from twinledger.llm.encoding import Encoder
+from twinledger.llm.language import fit_language_model
+from twinledger.llm.minhash import Similarity
 from twinledger.llm.mixing import Recipe, cyclic_weights, plan_mix
+from twinledger.llm.near_duplicates import near_duplicate_classes
+from twinledger.llm.neighbours import build_index
 from twinledger.llm.pseudonyms import pseudonymise
+from twinledger.llm.quality import MIN_SCORE, QualityModel, fit_quality_model
 from twinledger.llm.secret_scan import KNOWN_KINDS, secret_spans
 from twinledger.llm.sharding import assign_shards, stored_size, text_identity
 from twinledger.llm.texts import word_count
-from twinledger.runtime import materialize
+from twinledger.llm.token_files import read_token_files, write_token_files
+from twinledger.runtime import materialize, output_folder
 from twinledger.sources.tables import fill_cores, read_table
 
 _log = logging.getLogger(__name__)
@@ -18,6 +28,10 @@ _log = logging.getLogger(__name__)
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
 SECRET_SETTING = "spark.twinledger.pseudonyms.secret"
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
+VOCABULARY_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 _TRIAL_SECRET = "for trial runs only"
 
@@ -73,6 +87,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share 80% of their four-word shingles."""
+    return near_duplicate_classes(_documents(spark, data_dir), Similarity(shingle_words=4))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return build_index(embeddings).search(queries, NEIGHBOURS)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, with counts and a digest of those that have a known shape."""
 
@@ -88,6 +114,58 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    verdict = fit_language_model(docs.where(~held_out())).identify("text")
+    return docs.select("doc_id", verdict.alias("verdict")).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("verdict.lang").alias("lang_pred"),
+        "verdict.score",
+        "verdict.rejected",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model that never saw the held-out labels."""
+    score = quality_model(spark, data_dir).score("text")
+    scored = _documents(spark, data_dir).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def token_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as token files, and tell from those where each lies and its checksum."""
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    folder = output_folder(spark, output_dir, "tokens")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, Encoder(vocabulary, END_ID, by_word=True))
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or re-parameterised."""
+    return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of a data folder's documents and of its labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_quality_model(_documents(spark, data_dir), labels)
+
+
+def held_out() -> Column:
+    """True for the quarter of all ids whose labels no model learns from; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(read_table(spark, data_dir, "documents"))
 
