@@ -3,7 +3,7 @@
 A text is a vector of hashed character n-grams, weighted by sublinear TF-IDF and scaled to length 1.
 Spherical k-means gives each language a few centroids, so that its registers need not resemble each
 other. A text takes the language of the centroid with the largest cosine, and is rejected if it lies
-farther from that centroid than nearly all training texts of about its length do.
+farther out than nearly all of that language's training texts of about its length do.
 """
 
 from collections.abc import Iterator
@@ -193,13 +193,13 @@ def _cluster(idf: np.ndarray, count: int, rejected_share: float, sample: pa.Tabl
             for number in sorted(set(nearest))
         ]
     centroids = [_centroid(members) for members in clusters]
-    limits = [_least_cosines(vectors, centroid, rejected_share) for centroid in centroids]
+    limits = _least_cosines(vectors, centroids, rejected_share) if centroids else None
     return pa.table(
         {
             "lang": pa.repeat(sample["lang"][0], len(centroids)),
             "number": np.arange(len(centroids)),
             "centroid": pa.array(centroids, pa.list_(pa.float32())),
-            "least_cosines": pa.array(limits, pa.list_(pa.float64())),
+            "least_cosines": pa.array([limits] * len(centroids), pa.list_(pa.float64())),
         }
     )
 
@@ -211,13 +211,14 @@ def _centroid(members: list[Sparse]) -> np.ndarray:
     return summed / np.linalg.norm(summed)
 
 
-def _least_cosines(vectors: list[Sparse], centroid: np.ndarray, share: float) -> np.ndarray:
-    """Per length class, the cosine to the centroid that all but ``share`` of the language reach.
+def _least_cosines(vectors: list[Sparse], centroids: list[np.ndarray], share: float) -> np.ndarray:
+    """Per length class, the cosine to the nearest centroid that all but ``share`` of texts reach.
 
     Short texts lie farther out. A cosine grows about with the root of a text's buckets, so each
     longer training text also tells what to expect of a shorter one.
     """
-    cosines = np.array([_cosines(vector, centroid) for vector in vectors])
+    matrix = np.stack(centroids, axis=1)
+    cosines = np.array([_cosines(vector, matrix).max() for vector in vectors])
     lengths = np.array([len(vector.buckets) for vector in vectors])
     shortest = 2.0 ** np.arange(-1, _BUCKET_BITS + 1)
     expected = cosines * np.sqrt(np.minimum(shortest[:, None] / lengths, 1))
