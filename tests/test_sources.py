@@ -1,12 +1,36 @@
 """Opening extracts in their different forms, and reading no more of them than is needed."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 
-from tests.support import physical_plan, setting
+from tests.support import physical_plan, rows_of, setting
+from twinledger import InputError, Parameters, load_csv, run_presence_job, run_value_job
+from twinledger.model import WASH_COLUMNS
 from twinledger.plans.stats.events import consolidated_comparison
 from twinledger.sources.csv_files import read_csv
 from twinledger.sources.extracts import open_extracts
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+def read_in_one_go(text, width, limit):
+    """The records and the damaged lines of a text without a header."""
+    field = r'("(?:[^"]|"")*+"|(?!")[^,\n]*)'
+    record, records, damaged, at = re.compile(",".join([field] * width) + "\n"), [], [], 0
+    while at < len(text):
+        end = text.index("\n", at) + 1
+        found = record.match(text, at, max(end, at + limit)) if end > at + 1 else None
+        if found:
+            bare = [f[1:-1].replace('""', '"') if f[:1] == '"' else f for f in found.groups()]
+            records.append(tuple(value or None for value in bare))
+        elif end > at + 1:
+            damaged.append((text[at : end - 1],))
+        at = found.end() if found else end
+    return Counter(records), Counter(damaged)
+
 
 @pytest.mark.parametrize(
     ("text", "records"),
@@ -29,7 +53,7 @@ def test_csv_is_read_as_the_text_that_it_holds(spark, tmp_path, text, records):
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",esn,wash_date\n0,1,2021-01-01\n")
     (tmp_path / "b.csv").write_text(",wash_date,esn\n0,2021-01-01,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(InputError, match="the header of"):
         read_csv(spark, str(tmp_path)).collect()
 
 
@@ -41,6 +65,48 @@ def test_a_large_file_of_one_line_records_is_split_among_tasks(spark, tmp_path):
         assert rows.collect() == [("1", 'a "b", c')] * 1_000
 
 
+@pytest.mark.parametrize(("width", "limit"), [(1, 10_000), (2, 10_000), (3, 25)])
+def test_splits_of_any_text_give_what_reading_in_one_go_gives(spark, tmp_path, width, limit):
+    # Made up for the test: random text that is mostly broken CSV.
+    pieces = ["a", "b c", ",", ",", "\n", "\n", '"', ',"', '"\n', "x,y\n" * 9]
+    body = "".join(random.Random(width).choices(pieces, k=2_000)) + "\n"
+    (tmp_path / "file.csv").write_text(",".join("xyz"[:width]) + "\n" + body)
+    with setting(spark, SPLIT_SETTING, "150"):
+        folder = str(tmp_path / "loaded")
+        loaded = load_csv(spark, str(tmp_path / "file.csv"), folder, max_record_bytes=limit)
+    found = rows_of(loaded.records), rows_of(loaded.damaged.select("raw_line"))
+    assert found == read_in_one_go(body, width, limit)
+    assert loaded.damaged.first().file_name.endswith("/file.csv")
+
+
+@pytest.mark.parametrize("job", [run_presence_job, run_value_job])
+def test_both_jobs_lose_no_record_to_quotes(spark, tmp_path, job):
+    def run(notes, output):
+        lines = [",".join([*WASH_COLUMNS, "event_date", "flight_dttm", "note"])]
+        lines += [f"{esn},2021-01-01,a,b,c,2021-01-01,,{note}" for esn, note in enumerate(notes)]
+        file = tmp_path / f"{output}.csv"
+        file.write_text("\n".join(lines))
+        options = {"parameters": Parameters(("note",))} if job is run_value_job else {}
+        with setting(spark, SPLIT_SETTING, "8k"):
+            return job(spark, str(file), str(file), str(tmp_path / output), **options)
+
+    summary = run(['5" K', '"two\nlines"', "plain"] * 400, "sound")
+    totals = {line.category: line.total for line in summary.collect()}
+    assert (totals["left_rows"], totals["only_left"]) == (1_200, 0)
+
+    with pytest.raises(InputError, match="1 lines have an unclosed quote"):
+        run(["plain"] * 10 + ['"never closed'] + ["plain"] * 1_000, "torn")
+    assert not (tmp_path / "torn").exists()
+
+
+def test_a_large_file_with_quoted_line_feeds_is_parsed_by_several_tasks(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("esn,note\n" + '1,"a\nb"\n2,5" K\n' * 1_000)
+    with setting(spark, SPLIT_SETTING, "2k"):
+        loaded = load_csv(spark, str(tmp_path / "file.csv"), str(tmp_path / "loaded"))
+    assert rows_of(loaded.records) == {("1", "a\nb"): 1_000, ("2", '5" K'): 1_000}
+    assert max(rows_of(loaded.records.selectExpr("input_file_name()")).values()) < 300
+
+
 def test_typed_tables_and_csv_both_open_as_columnar_text(spark, tmp_path):
     table, file = tmp_path / "table", tmp_path / "file.csv"
     spark.sql("SELECT 7 AS esn, DATE '2021-01-01' AS `seen.on`").write.parquet(str(table))

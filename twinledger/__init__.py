@@ -11,6 +11,7 @@ from twinledger.plans.jobs.presence import compare_presence, run_presence_job
 from twinledger.plans.jobs.runner import run_config
 from twinledger.plans.jobs.values import compare_values, run_value_job
 from twinledger.runtime import build_session
+from twinledger.sources.csv_files import load_csv
 from twinledger.sources.reports import Report
 
 # Tasks receive the library's functions by value, so executors need not have it installed.
@@ -25,6 +26,7 @@ __all__ = [
     "build_session",
     "compare_presence",
     "compare_values",
+    "load_csv",
     "run_config",
     "run_presence_job",
     "run_value_job",

@@ -11,9 +11,14 @@ from twinledger.model import INDEX_COLUMNS, RESERVED_COLUMNS, SIDES
 
 def require_columns(left: DataFrame, right: DataFrame, required: Sequence[str]) -> None:
     """Raise ``InputError`` naming every required column that a side lacks; case matters."""
+    require_names(left.columns, right.columns, required)
+
+
+def require_names(left: Sequence[str], right: Sequence[str], required: Sequence[str]) -> None:
+    """``require_columns`` for inputs of which only the column names are known yet."""
     faults = []
-    for side, rows in zip(SIDES, (left, right)):
-        absent = [name for name in dict.fromkeys(required) if name not in rows.columns]
+    for side, names in zip(SIDES, (left, right)):
+        absent = [name for name in dict.fromkeys(required) if name not in names]
         if absent:
             faults.append(f"the {side} input lacks {', '.join(absent)}")
     if faults:

@@ -1,10 +1,31 @@
 """CSV with a header, in a dialect that loses nothing but the difference of null and empty text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from twinledger.errors import InputError
 from twinledger.functions.columns import as_column
+from twinledger.runtime import scratch_folder
+from twinledger.sources.csv_records import (
+    DAMAGED,
+    HEAD,
+    OTHER_HEADER,
+    RECORD,
+    START,
+    TAIL,
+    SplitReader,
+)
+from twinledger.sources.tables import store_table
 
 # RFC 4180: quotes are doubled and a backslash is an ordinary character. Spark would otherwise
 # escape with backslashes and trim values on writing.
@@ -17,21 +38,66 @@ _DIALECT = {
 }
 
 
+@dataclass(frozen=True)
+class LoadedCsv:
+    """The sound ``records``, and the ``damaged`` lines with ``file_name`` and ``raw_line``."""
+
+    records: DataFrame
+    damaged: DataFrame
+
+
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that loading gives, from the header alone.
+
+    A column without a name, such as an exporter's row number, is called ``_c<position>``, and a
+    name that repeats gets its position appended.
+    """
+    return _column_names(_header(spark, path))
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder with every column as text.
+    """The records of ``load_csv``, or ``InputError`` if any line is damaged."""
+    loaded = load_csv(spark, path, scratch_folder(spark, "parsed-csv"))
+    if line := loaded.damaged.first():
+        raise InputError(
+            f"{loaded.damaged.count()} lines have an unclosed quote or the wrong number of fields, "
+            f"such as {line.raw_line[:200]!r} in {line.file_name}"
+        )
+    return loaded.records
+
+
+def load_csv(
+    spark: SparkSession, path: str, folder: str, *, max_record_bytes: int = 2**21
+) -> LoadedCsv:
+    """Parse a CSV file or folder, every column as text, into Parquet tables in ``folder``.
 
-    A column without a name, such as an exporter's row number, is called ``_c<position>``. A file
-    whose header differs from the others is an error instead of being read by position. Large files
-    are split among tasks, unless some value holds a line break, which makes that impossible.
+    The files are read once, and large ones by several tasks, also if values hold line breaks. Every
+    line ends up in a record or among the damaged ones; ``csv_records`` gives the rule. A file whose
+    header differs from the others is an ``InputError`` instead of being read by position.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=_has_quoted_line_break(spark, path))
-    header = [name or "" for name in reader.csv(path, header=False).first() or ()]
-    if len({name.lower() for name in header}) < len(header):
-        # Spark cannot check headers against a schema in which a name repeats.
-        return reader.csv(path, header=True)
-    as_written = StructType([StructField(name, StringType()) for name in header])
-    rows = reader.csv(path, schema=as_written, header=True, enforceSchema=False)
-    return rows.toDF(*(name or f"_c{position}" for position, name in enumerate(header)))
+    header = _header(spark, path)
+    fields = [f"field_{position}" for position in range(len(header))]
+    schema = "kind string, file string, split bigint, text binary"
+    schema += "".join(f", {name} string" for name in fields)
+
+    def parse(pieces: DataFrame, name: str, is_whole: bool) -> DataFrame:
+        read = partial(_read_splits, header, max_record_bytes, is_whole)
+        return store_table(pieces.mapInArrow(read, schema), f"{folder}/{name}")
+
+    split = F.col("_metadata.file_block_start")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        split.alias("split"),
+        F.when(split == 0, START).otherwise(HEAD).alias("kind"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("text"),
+    )
+    within = parse(lines, "within_splits", is_whole=False)
+    parsed = within.union(parse(_seams(within), "across_splits", is_whole=True))
+    if other := parsed.where(F.col("kind") == OTHER_HEADER).select("file").first():
+        raise InputError(f"the header of {other.file} is not {','.join(header)}")
+    damaged = parsed.where(F.col("kind") == DAMAGED).select("file", F.col("text").cast("string"))
+    records = parsed.where(F.col("kind") == RECORD).select(*fields)
+    return LoadedCsv(records.toDF(*_column_names(header)), damaged.toDF("file_name", "raw_line"))
 
 
 def write_csv(rows: DataFrame, path: str, *, split_by: str | None = None) -> None:
@@ -49,6 +115,53 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, schema=schema).select(*map(as_column, schema.names))
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first = spark.read.options(**_DIALECT, multiLine=True).csv(path, header=False).first()
+    return [name or "" for name in first or ()]
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    uses = Counter(name.lower() for name in header)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(header)
+    ]
+
+
+def _seams(parsed: DataFrame) -> DataFrame:
+    """Each split's tail, followed by the heads that continue it. A split has two edges at most."""
+    edges = parsed.where(F.col("kind").isin(HEAD, TAIL, START))
+    is_tail = F.col("kind") != HEAD
+    in_order = Window.partitionBy("file").orderBy("split", is_tail)
+    opener = F.last(F.when(is_tail, F.struct("split", "kind")), ignorenulls=True).over(in_order)
+    position = F.row_number().over(in_order).alias("position")
+    seams = edges.select("file", opener.alias("opener"), position, "text")
+    seams = seams.select("file", "opener.*", "position", "text")
+    return seams.repartition("file", "split").sortWithinPartitions("file", "split", "position")
+
+
+def _read_splits(
+    header: Sequence[str], max_record_bytes: int, is_whole: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    names = ["kind", "file", "split", "text", *(f"field_{at}" for at in range(len(header)))]
+    for (file, split, place), pieces in groupby(_pieces(batches), key=itemgetter(0)):
+        reader = SplitReader(header, max_record_bytes, place)
+        for kind, text in reader.read(map(itemgetter(1), pieces), is_whole=is_whole):
+            if kind == RECORD:
+                fields, text = reader.fields(text).columns, None
+            else:
+                fields = [pa.nulls(1, pa.string())] * len(header)
+            labels = (kind, file, split, pa.scalar(text, pa.binary()))
+            columns = [*(pa.repeat(label, len(fields[0])) for label in labels), *fields]
+            yield from pa.table(columns, names=names).to_batches()
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """The text of consecutive rows of one split, joined."""
+    for batch in batches:
+        keys = [batch[name] for name in ("file", "split", "kind")]
+        ends = {end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()}
+        bounds = pa.array(sorted({0, *ends}), pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), b"")
+        for first, text in zip(bounds.to_pylist(), texts.to_pylist()):
+            yield tuple(key[first].as_py() for key in keys), text

@@ -1,17 +1,16 @@
 """Opening a job's two inputs, wherever they are kept."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.errors import InputError
 from twinledger.functions.columns import as_column
-from twinledger.operators.alignment import require_columns
-from twinledger.runtime import run_together, scratch_folder
-from twinledger.sources.csv_files import read_csv
+from twinledger.operators.alignment import require_names
+from twinledger.runtime import run_together
+from twinledger.sources.csv_files import csv_columns, read_csv
 from twinledger.sources.folders import Folder
-from twinledger.sources.tables import store_table
 
 # A DataFrame, a path to CSV with a header or to Parquet, or the name of a catalog table.
 Extract = DataFrame | str
@@ -25,28 +24,26 @@ def open_extracts(
     A job reads its inputs several times, mostly for a few columns only. So CSV is parsed once, into
     Parquet in the shared folder.
     """
-    located = [_locate(spark, source) for source in (left, right)]
-    require_columns(*(rows for rows, _ in located), required)
-    return run_together(spark, *(partial(_as_text_table, *extract) for extract in located))
+    names, openers = zip(*(_locate(spark, source) for source in (left, right)))
+    require_names(*names, required)
+    return run_together(spark, *openers)
 
 
-def _locate(spark: SparkSession, source: Extract) -> tuple[DataFrame, bool]:
-    """The extract's rows, and whether they come from CSV."""
+def _locate(spark: SparkSession, source: Extract) -> tuple[list[str], Callable[[], DataFrame]]:
+    """The extract's columns, and the function that opens it."""
     if isinstance(source, DataFrame):
-        return source, False
+        return source.columns, partial(_as_text, source)
     data_file = Folder(spark, source).first_data_file() if source else None
     if data_file is not None:
         if data_file.endswith(".parquet"):
-            return spark.read.parquet(source), False
-        return read_csv(spark, source), True
+            return _locate(spark, spark.read.parquet(source))
+        return csv_columns(spark, source), partial(read_csv, spark, source)
     is_name = all(part.isidentifier() for part in source.split("."))
     if is_name and spark.catalog.tableExists(source):
-        return spark.table(source), False
+        return _locate(spark, spark.table(source))
     raise InputError(f"no file and no table is called {source!r}")
 
 
-def _as_text_table(rows: DataFrame, is_csv: bool) -> DataFrame:
-    if is_csv:
-        return store_table(rows, scratch_folder(rows.sparkSession, "parsed-extract"))
+def _as_text(rows: DataFrame) -> DataFrame:
     typed = [name for name, kind in rows.dtypes if kind != "string"]
     return rows.withColumns({name: as_column(name).cast("string") for name in typed})
