@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +65,18 @@ def stopping_before_commit() -> Iterator[None]:
         yield
 
 
+def counting_reads(*frames: DataFrame) -> tuple[list[DataFrame], Accumulator]:
+    """The frames again, and the number of rows that Spark has read from them so far."""
+    rows_read = frames[0].sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return [frame.mapInArrow(count, frame.schema) for frame in frames], rows_read
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

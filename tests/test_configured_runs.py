@@ -56,6 +56,21 @@ def test_no_output_path_leaves_the_base_folder(tmp_path, path):
     assert (tmp_path / folder).resolve().is_relative_to(tmp_path)
 
 
+@pytest.mark.parametrize(
+    ("names", "message"),
+    [
+        ({"only_left": "lost.csv", "only_right": "Lost.csv"}, "only_left and only_right share"),
+        ({"compared": "summary"}, "compared and summary share"),
+        ({"summary": ""}, "empty name"),
+        ({"summary": 7}, "must be a text"),
+    ],
+)
+def test_unusable_output_names_are_refused_before_writing(spark, tmp_path, names, message):
+    with pytest.raises(ConfigError, match=message):
+        runner.run_config(spark, configured(output={"output_path": "x", **names}), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_stored_configurations_run_or_fail_each_by_itself(spark, small_dir, tmp_path):
     outcomes = run_from_config(spark, small_dir, str(tmp_path)).collect()
     texts = dict(fetch(small_dir, "FROM run_configs"))

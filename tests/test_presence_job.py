@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import csv_rows, washes_of
+from tests.support import counting_reads, csv_rows, washes_of
 from twinledger import InputError, compare_presence, run_presence_job
 from twinledger.model import WASH_COLUMNS
 
@@ -99,12 +99,37 @@ def test_further_columns_are_compared_if_shared_and_kept_if_not(extracts):
     assert report.tables["only_right"].columns == [*WASH_COLUMNS, "crew.no"]
 
 
+def test_columns_of_any_name_and_number_are_attributed_and_kept(extracts):
+    names = ["Side", "day", "forgiven", "left_rows", "_missing", "length", "column_0", "a `b` (°C)"]
+    names += [f"extra{number}" for number in range(100)]
+    left, right = (rows.withColumns(dict.fromkeys(names, F.lit("x"))) for rows in extracts)
+    report = compare_presence(left, right.withColumn("extra99", F.lit("y")))
+    assert lines(report.summary)[7:10] == [("SOURCE_TYPE", 2), ("EXTRA99", 2), ("near_date_pairs", 1)]
+    final = report.tables["final_only_left"]
+    assert final.columns == left.columns
+    assert [set(row[5:]) for row in final.collect()] == [{"x"}] * 4
+
+
+def test_the_extracts_are_read_twice(spark, extracts, tmp_path):
+    counted, rows_read = counting_reads(*extracts)
+    run_presence_job(spark, *counted, str(tmp_path))
+    assert rows_read.value == 2 * (len(LEFT) + len(RIGHT))
+
+
+def test_a_rerun_that_stops_leaves_no_old_summary(spark, extracts, tmp_path):
+    report = compare_presence(*extracts)
+    report.write(str(tmp_path))
+    report.tables["only_left"] = spark.range(1).select(F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        report.write(str(tmp_path))
+    assert csv_rows(tmp_path / "summary") == []
+
+
 def test_unusable_inputs_are_refused_before_anything_is_written(spark, extracts, tmp_path):
     left, right = extracts
     for faulty, message in [
         (right.drop("wash_type", "esn"), "the right input lacks esn, wash_type"),
         (right.withColumnRenamed("esn", "ESN"), "the right input lacks esn"),
-        (right.withColumn("Side", F.lit("port")), "rename these columns.*Side"),
         (str(tmp_path / "absent.csv"), "no file and no table"),
     ]:
         with pytest.raises(InputError, match=message):

@@ -4,15 +4,17 @@ from collections import Counter
 
 import pytest
 
-from tests.support import csv_rows, fetch, frame_of
+from tests.support import counting_reads, csv_rows, fetch, frame_of
 from twinledger import InputError, Parameters, run_value_job
 from twinledger.plans.repair.margins import merged_margins
 from twinledger.plans.stats.events import (
     consolidated_comparison,
     missing_stats_events,
+    parameter_comparison,
     shared_date_events,
 )
 from twinledger.plans.stats.extracts import aligned_extract, csv_round_trip, typed_stats_load
+from twinledger.sources.extracts import open_extracts
 
 LEFT_CSV = """\
 ,esn,event_date,flight_dttm,fuel,margin,region
@@ -82,6 +84,29 @@ def test_a_rerun_keeps_only_the_parameters_that_have_rows(spark, inputs, tmp_pat
     assert not list((out / "parameters").glob("parameter=*"))
 
 
+def test_the_extracts_are_read_three_times(spark, inputs, tmp_path):
+    counted, rows_read = counting_reads(*open_extracts(spark, *inputs, []))
+    run_value_job(spark, *counted, str(tmp_path / "out"), PARAMETERS)
+    assert rows_read.value == 3 * (4 + 3)
+
+
+def test_parameters_may_be_named_like_working_columns(spark, inputs, tmp_path):
+    renamed = {"margin": "side", "region": "_day"}
+    extracts = [rows.withColumnsRenamed(renamed) for rows in open_extracts(spark, *inputs, [])]
+    summary = run_value_job(spark, *extracts, str(tmp_path / "out"), Parameters(("side", "_day")))
+    assert [line.total for line in sorted(summary.collect())] == [4, 3, 3, 2, 1, 3, 0, 1, 2]
+    (lost,) = csv_rows(tmp_path / "out" / "only_right")
+    assert (lost["side"], lost["_day"]) == ("1", "North")
+
+
+def test_the_long_comparison_is_stored_split_by_parameter(spark, awkward_dir, tmp_path):
+    rows = parameter_comparison(spark, awkward_dir, str(tmp_path)).collect()
+    folders = {path.name: path for path in (tmp_path / "parameters").glob("parameter=*")}
+    stored = {name: spark.read.parquet(str(path)).count() for name, path in folders.items()}
+    assert stored == Counter(f"parameter={row.parameter}" for row in rows)
+    assert len(stored) == 2
+
+
 def test_a_one_sided_parameter_is_refused_before_anything_is_written(spark, inputs, tmp_path):
     with pytest.raises(InputError, match="the right input lacks fuel"):
         run_value_job(spark, *inputs, str(tmp_path / "out"), Parameters(("margin", "fuel")))

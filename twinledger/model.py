@@ -26,9 +26,6 @@ MARGINS = ("tk_egthdm_bfr", "tk_egthdm_aft")
 # The exporter's row number, as a table names it and as Spark names it in a CSV file.
 INDEX_COLUMNS = ("row_index", "_c0")
 
-# Names that the jobs give to their own working columns, so an input must not use them.
-RESERVED_COLUMNS = ("side", "day", "forgiven", "left_rows", "right_rows")
-
 # The serial under which both systems book engines that nobody identified.
 UNIDENTIFIED_ESN = "99999999"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from twinledger.errors import InputError
 from twinledger.functions.columns import quoted
-from twinledger.model import INDEX_COLUMNS, RESERVED_COLUMNS, SIDES
+from twinledger.model import INDEX_COLUMNS, SIDES
 
 
 def require_columns(left: DataFrame, right: DataFrame, required: Sequence[str]) -> None:
@@ -25,11 +25,28 @@ def require_names(left: Sequence[str], right: Sequence[str], required: Sequence[
         raise InputError("required columns are missing: " + "; ".join(faults))
 
 
-def refuse_reserved(names: Sequence[str]) -> None:
-    """Raise ``InputError`` if a column would be mistaken for one of the job's working columns."""
-    taken = sorted({name for name in names if name.lower() in RESERVED_COLUMNS})
-    if taken:
-        raise InputError(f"rename these columns, as the job uses their names: {', '.join(taken)}")
+class StandIns:
+    """Neutral names for the columns of two extracts, so that none passes for a working column.
+
+    The ``known`` columns keep their names.
+    """
+
+    def __init__(self, left: DataFrame, right: DataFrame, known: Sequence[str]) -> None:
+        names = dict.fromkeys([*other_columns(left, known), *other_columns(right, known)])
+        self._stand_ins = {name: f"column_{number}" for number, name in enumerate(names)}
+        self._names = {stand_in: name for name, stand_in in self._stand_ins.items()}
+
+    def real_name(self, stand_in: str) -> str:
+        """The name that a column has in the extracts."""
+        return self._names.get(stand_in, stand_in)
+
+    def apply(self, extract: DataFrame) -> DataFrame:
+        """An extract under the neutral names."""
+        return extract.toDF(*(self._stand_ins.get(name, name) for name in extract.columns))
+
+    def restore(self, rows: DataFrame, extract: DataFrame) -> DataFrame:
+        """Rows that have the neutral names, with just the columns of an extract again."""
+        return project(rows, self.apply(extract).columns).toDF(*extract.columns)
 
 
 def common_columns(left: DataFrame, right: DataFrame, keep: Sequence[str] = ()) -> list[str]:

@@ -7,10 +7,10 @@ of them, and the longer prefixes are judged on the rows of the remaining keys on
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import any_of, as_column, as_rows, quoted, total
+from twinledger.functions.columns import any_of, as_column, name_at, packed, quoted, total
 from twinledger.model import SIDES
 from twinledger.operators.presence import missing_rows, with_missing
 from twinledger.operators.sides import (
@@ -22,7 +22,7 @@ from twinledger.operators.sides import (
     union_all,
     unmatched,
 )
-from twinledger.operators.skew import attach
+from twinledger.operators.skew import attach_stored, is_hot
 from twinledger.runtime import materialize, run_together
 
 
@@ -30,11 +30,16 @@ class Disputes:
     """The stacked rows of all keys that are one-sided or whose rows are not all alike.
 
     ``values`` gives, in order, the name of each column after the keys and what it is compared by.
+    The rows are read twice: to judge the keys, and to fetch those in dispute.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> None:
         compared = {f"_value_{number}": value for number, value in enumerate(values.values())}
-        disputed = materialize(_disputed_rows(rows, keys, list(values.values())))
+        self._prefixes = materialize(_key_prefixes(rows, keys, list(values.values())))
+        facts = self._prefixes.where(F.col("length") == len(keys))
+        facts = facts.select(*keys, all_rows().alias("_rows"), "_missing", "_disputed")
+        disputed = attach_stored(rows, facts, keys, size="_rows", where=F.col("_disputed"))
+        disputed = materialize(disputed.drop("_rows", "_disputed"))
         self._rows = rows
         self._keys = list(keys)
         self._names = [*keys, *values]
@@ -46,6 +51,11 @@ class Disputes:
         """The rows whose key the other side lacks."""
         return self._missing
 
+    def totals(self) -> DataFrame:
+        """One row that counts all rows, disputed or not, as ``left_rows`` and ``right_rows``."""
+        sums = [total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES]
+        return self._prefixes.where("length = 1").agg(*sums)
+
     def attribution(self, *, accumulating: bool = False) -> DataFrame:
         """One row per column: how many rows have no counterpart on the columns up to it.
 
@@ -55,26 +65,27 @@ class Disputes:
         the first column is that of all rows, and a column's net is its count less the counts of all
         columns reported earlier, so it can be negative.
         """
-        lines = []
-        previous = F.col("left_0") + F.col("right_0") if accumulating else F.lit(0)
-        reported_so_far = F.lit(0)
-        for length, name in enumerate(self._names, start=1):
-            count = F.col(f"left_{length}") + F.col(f"right_{length}")
-            reported = count != previous
-            net = count - (reported_so_far if accumulating else previous)
-            lines.append(
-                {
-                    "position": F.lit(length),
-                    "column_name": F.lit(name),
-                    "left_unmatched": f"left_{length}",
-                    "right_unmatched": f"right_{length}",
-                    "net": F.when(reported, net).otherwise(0),
-                    "reported": reported,
-                }
+        # These windows see one row per column.
+        in_order = Window.partitionBy(F.col("length") >= 0).orderBy("length")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        is_column = F.col("length") > 0
+        count = F.when(is_column | F.lit(accumulating), all_rows()).otherwise(0)
+        previous = F.lag(count).over(in_order)
+        reported_so_far = F.zeroifnull(F.sum(F.when(F.col("reported"), count)).over(earlier))
+        net = count - (reported_so_far if accumulating else previous)
+        return (
+            self._unmatched_counts()
+            .withColumn("reported", is_column & (count != previous))
+            .withColumn("net", F.when(F.col("reported"), net).otherwise(0))
+            .where(is_column)
+            .select(
+                F.col("length").alias("position"),
+                name_at(self._names, F.col("length") - 1).alias("column_name"),
+                *(F.col(f"{side}_rows").alias(f"{side}_unmatched") for side in SIDES),
+                "net",
+                "reported",
             )
-            previous = count
-            reported_so_far += F.when(reported, count).otherwise(0)
-        return self._unmatched_counts().select(as_rows(lines))
+        )
 
     def broken_rows(self) -> DataFrame:
         """The rows without a full counterpart, and the ``breaking_column`` where they lose it.
@@ -94,22 +105,18 @@ class Disputes:
         return union_all(blamed).drop(*self._columns[keyed:])
 
     def _unmatched_counts(self) -> DataFrame:
-        """One row with ``<side>_<length>``; the length 0 stands for all rows of the side."""
+        """The rows without a counterpart per prefix ``length``; 0 stands for all rows."""
         keyed, whole = len(self._keys), len(self._columns)
-        from_key_on = F.explode(F.sequence(F.lit(keyed), F.lit(whole)))
+        every_length = F.explode(F.sequence(F.lit(1), F.lit(whole)))
+        from_key_on = (F.col("length") >= keyed).cast("int")
+        missing = ledger(self._missing, []).withColumn("length", every_length)
         lost = [
-            ledger(self._rows, []).withColumn("length", F.lit(0)),
-            ledger(self._missing, []).withColumn("length", from_key_on),
-            _lost_prefixes(self._contested, self._columns, shortest=keyed + 1),
-        ]
-        if keyed > 1:
-            lost.append(_lost_prefixes(self._rows, self._keys[:-1], shortest=1))
-        counts = [
-            total(f"{side}_rows", F.col("length") == length).alias(f"{side}_{length}")
-            for length in range(whole + 1)
-            for side in SIDES
+            self.totals().withColumn("length", F.lit(0)),
+            self._prefixes.where(F.col("_missing") & (F.col("length") < keyed)),
+            missing.withColumns({f"{s}_rows": F.col(f"{s}_rows") * from_key_on for s in SIDES}),
+            _lost_prefixes(self._contested, self._keys, self._columns[keyed:]),
         ]
-        return union_all(lost).groupBy("length").agg(*side_sums()).agg(*counts)
+        return union_all(lost).groupBy("length").agg(*side_sums())
 
     def _blame(self, rows: DataFrame, among: DataFrame, shortest: int, longest: int) -> DataFrame:
         """Name the breaking column of rows that break at a prefix between these two lengths."""
@@ -145,33 +152,45 @@ def leave_one_out(rows: DataFrame, columns: Sequence[str], ignorable: Sequence[s
     return groups.agg(F.array(*map(line, ignorable)).alias("lines")).select(F.inline("lines"))
 
 
-def _disputed_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
-    """A key's rows count as alike if they hold no null and share one 64-bit checksum.
+def _key_prefixes(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """Ledger rows by prefix ``length``: all of length 1, and the longer ones in dispute or hot.
 
-    Checksums are only ever compared within one key, so the chance of overlooking a key's
-    difference is 2^-64 at any table size. Unlike the texts, they fit a hash aggregation.
+    A key's rows count as alike if they hold no null and share one 64-bit checksum. Checksums are
+    only ever compared within one key, so the chance of overlooking a key's difference is 2^-64 at
+    any table size. Unlike the texts, they fit a hash aggregation.
     """
-    checked = rows.withColumns(
-        {"_checksum": F.xxhash64(*values), "_holds_null": any_of(map(F.isnull, values))}
-    )
+    holds_null = F.greatest(F.lit(False), *map(F.isnull, values))
+    checked = rows.withColumns({"_checksum": F.xxhash64(*values), "_holds_null": holds_null})
     varies = (F.min("_checksum") != F.max("_checksum")) | F.max("_holds_null")
-    facts = checked.groupBy(*keys).agg(*side_counts(), varies.alias("_varies"))
-    facts = facts.select(
-        *keys, all_rows().alias("_rows"), unmatched(keys).alias("_missing"), "_varies"
+    names = list(map(as_column, keys))
+    prefixes = [names[: length + 1] for length in range(len(names))]
+    length = len(names) - F.bit_count(F.grouping_id())
+    null_key = any_of((F.col("length") > k) & name.isNull() for k, name in enumerate(names))
+    return (
+        checked.groupingSets(prefixes, *names)
+        .agg(length.alias("length"), *side_counts(), varies.alias("_varies"))
+        .withColumn("_missing", ~held_by_both() | null_key)
+        .withColumn("_disputed", F.col("_missing") | F.col("_varies"))
+        .where((F.col("length") == 1) | F.col("_disputed") | is_hot(all_rows()))
     )
-    disputed = F.col("_missing") | F.col("_varies")
-    return attach(rows, facts, keys, size="_rows", where=disputed).drop("_rows", "_varies")
 
 
-def _lost_prefixes(rows: DataFrame, columns: Sequence[str], shortest: int) -> DataFrame:
-    """The ledger rows of the prefixes without a counterpart, with their ``length``."""
-    names = list(map(as_column, columns))
-    prefixes = [names[:length] for length in range(shortest, len(names) + 1)]
-    length = len(names) - F.bit_count(F.grouping_id())
-    holds_null = any_of((F.col("length") > k) & name.isNull() for k, name in enumerate(names))
+def _lost_prefixes(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ledger rows of the prefixes beyond the keys that have no counterpart, by ``length``.
+
+    A prefix is shuffled as a running checksum, null from its first null on, so the cost is linear
+    in the number of columns. These checksums too are compared within one key only.
+    """
+
+    def extended(checksums: Column, value: Column) -> Column:
+        last = F.element_at(checksums, -1)
+        checksum = F.when(last.isNotNull() & value.isNotNull(), F.xxhash64(last, value))
+        return F.array_append(checksums, checksum)
+
+    running = F.aggregate(packed(values), F.array(F.lit(0)).cast("array<bigint>"), extended)
+    cells = F.posexplode(F.slice(running, 2, len(values))).alias("_position", "_checksum")
     return (
-        rows.groupingSets(prefixes, *names)
-        .agg(length.alias("length"), *side_counts())
-        .where(~held_by_both() | holds_null)
-        .select("length", "left_rows", "right_rows")
+        ledger(rows.select("side", *keys, cells), [*keys, "_position", "_checksum"])
+        .where(unmatched(["_checksum"]))
+        .select((F.col("_position") + len(keys) + 1).alias("length"), "left_rows", "right_rows")
     )

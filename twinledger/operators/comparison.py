@@ -43,11 +43,16 @@ def values_equal(name: str) -> Column:
 
 
 def side_by_side(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str], how: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    how: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every left row with every right row of its key, the columns suffixed by side."""
     left, right = suffixed(left, keys, columns, LEFT), suffixed(right, keys, columns, RIGHT)
-    return pair_rows(left, right, keys, how)
+    return pair_rows(left, right, keys, how, counts)
 
 
 def with_verdicts(compared: DataFrame, parameters: Parameters) -> DataFrame:

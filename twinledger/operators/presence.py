@@ -53,7 +53,7 @@ def on_shared_dates(
     if not scope:
         # The calendar bounds this list: the years 1 to 9999 have under 3.7 million days.
         calendar = F.broadcast(days.distinct())
-        return rows.join(calendar, leading_date(date) == F.col("_day"), "left_semi")
+        return rows.join(calendar, leading_date(date) == calendar["_day"], "left_semi")
     keys = [*scope, "_day"]
     dated = rows.withColumn("_day", leading_date(date))
     counts = ledger(stack_sides(dated.select(*keys), days), keys)

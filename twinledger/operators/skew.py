@@ -32,6 +32,11 @@ _PRESERVED_SIDES = {"inner": (), "left": (LEFT,), "full": SIDES}
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def is_hot(size: ColumnOrName) -> Column:
+    """True for a key with too many rows to send to one task."""
+    return as_column(size) > HOT_KEY_ROWS
+
+
 def attach(
     rows: DataFrame,
     facts: DataFrame,
@@ -49,13 +54,25 @@ def attach(
     Otherwise the rows of hot keys get theirs by broadcast, where they lie, and only the remaining
     rows are shuffled.
     """
+    needed = facts if where is None else facts.where(where | is_hot(size))
+    return attach_stored(rows, materialize(needed), keys, size=size, where=where, how=how)
+
+
+def attach_stored(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    *,
+    size: ColumnOrName,
+    where: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """``attach`` for facts that are already materialized, those of all hot keys among them."""
     wanted = F.lit(True) if where is None else where
-    is_hot = as_column(size) > HOT_KEY_ROWS
-    facts = materialize(facts.where(wanted | is_hot))
     lookup = Lookup(facts.where(wanted), keys, selective=where is not None)
-    if lookup.fits_broadcast or facts.where(is_hot).count() == 0:
+    if lookup.fits_broadcast or facts.where(is_hot(size)).count() == 0:
         return lookup.join(rows, how)
-    hot = _heaviest(facts.where(is_hot), as_column(size))
+    hot = _heaviest(facts.where(is_hot(size)), as_column(size))
     cold_rows, hot_rows = _split(rows, hot, keys)
     in_place = join_alike(hot_rows, F.broadcast(hot.where(wanted)), keys, how)
     return lookup.join(cold_rows, how).unionByName(in_place)
@@ -73,13 +90,21 @@ def with_group_facts(
 class RepeatedKeys:
     """The keys that repeat so often in two tables that one task should not pair their rows.
 
-    ``found`` tells whether there is any.
+    ``found`` tells whether there is any. ``counts``, a ledger of the keys, spares reading the
+    tables; it may include keys that were filtered out of one as a whole.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        keys: Sequence[str],
+        counts: DataFrame | None = None,
+    ) -> None:
         self._keys = list(keys)
         self._tasks = shuffle_tasks(left.sparkSession)
-        counts = ledger(stack_sides(left.select(*keys), right.select(*keys)), keys)
+        if counts is None:
+            counts = ledger(stack_sides(left.select(*keys), right.select(*keys)), keys)
         repeated = counts.where(F.greatest("left_rows", "right_rows") > TILE_ROWS)
         self._hot = _heaviest(repeated, all_rows())
         heaviest = self._hot.first()
@@ -135,14 +160,18 @@ class RepeatedKeys:
 
 
 def pair_rows(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, with often repeated keys joined in tiles.
 
     For results that must list every combination. ``how`` is ``inner``, ``left`` or ``full``, and
-    the sides share no column names besides the keys.
+    the sides share no column names besides the keys. For ``counts`` see ``RepeatedKeys``.
     """
-    repeated = RepeatedKeys(left, right, keys)
+    repeated = RepeatedKeys(left, right, keys, counts)
     return repeated.combine(
         left,
         right,

@@ -1,12 +1,13 @@
 """The JSON settings that describe one run of a job."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
-from urllib.parse import quote
 
 from twinledger.errors import ConfigError
 from twinledger.operators.comparison import Parameters
+from twinledger.sources.reports import escaped
 
 PRESENCE_MODULE = "mvp1"
 VALUE_MODULE = "mvp2"
@@ -20,6 +21,7 @@ class JobConfig:
     """A complete configuration.
 
     ``parameters`` is None for the presence job, which alone can run ``as_recorded``.
+    ``output_names`` holds the other settings under ``output``, each of which names an output.
     """
 
     left: str
@@ -27,6 +29,7 @@ class JobConfig:
     output_path: str
     parameters: Parameters | None = None
     as_recorded: bool = False
+    output_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "JobConfig":
@@ -43,13 +46,14 @@ class JobConfig:
             raise ConfigError("the configuration is not a JSON object")
 
         module, left, right, output_path = (_text(settings, name) for name in COMMON_SETTINGS)
+        output_names = _output_names(settings["output"])
         if module == PRESENCE_MODULE:
-            return cls(left, right, output_path)
+            return cls(left, right, output_path, output_names=output_names)
         names = _texts(settings, "parameters")
         measured = _texts(settings, "difference_calculation_parameters")
         if _text(settings, "separate_store") != "True":
             measured = ()
-        return cls(left, right, output_path, Parameters(names, measured))
+        return cls(left, right, output_path, Parameters(names, measured), output_names=output_names)
 
     @property
     def job(self) -> str:
@@ -60,13 +64,21 @@ class JobConfig:
     def output_steps(self) -> tuple[str, ...]:
         """The folder names in ``output_path``, escaped so that none leads upwards or is a glob."""
         steps = [step for step in self.output_path.split("/") if step not in ("", ".")]
-        return tuple("%2E%2E" if step == ".." else quote(step, safe=" ") for step in steps)
+        return tuple(map(escaped, steps))
 
     def output_dir(self, base_dir: str) -> str:
         """``output_path`` inside ``base_dir``; no setting can lead out of that folder."""
         return "/".join([base_dir.rstrip("/"), *self.output_steps])
 
 
+def _output_names(output: dict[str, Any]) -> dict[str, str]:
+    names = {key: name for key, name in output.items() if key != "output_path" and name is not None}
+    for key, name in names.items():
+        if not isinstance(name, str):
+            raise ConfigError(f"the setting output.{key} must be a text")
+    return names
+
+
 def _setting(settings: dict[str, Any], dotted_name: str) -> Any:
     value = settings
     for name in dotted_name.split("."):

@@ -1,6 +1,6 @@
 """The presence job: which washes does only one system hold, and which column is to blame?"""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import any_null
 from twinledger.model import INDEX_COLUMNS, LEFT, SIDES, TOLERANCE_DAYS, WASH_COLUMNS
-from twinledger.operators.alignment import project, refuse_reserved, require_columns
-from twinledger.operators.sides import ledger, on_side, stack_sides, unstack_sides
+from twinledger.operators.alignment import StandIns, require_columns
+from twinledger.operators.sides import on_side, unstack_sides
 from twinledger.operators.summary import line, numbered_lines, one_row
 from twinledger.operators.tolerance import Tolerance, count_near_pairs, forgive
 from twinledger.plans.washes.rules import WASH_TOLERANCE, count_judged, unresolved, wash_disputes
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.extracts import Extract, open_extracts
-from twinledger.sources.reports import Report
+from twinledger.sources.reports import Report, folder_names
 from twinledger.sources.tables import read_table
 
+PRESENCE_OUTPUTS = ("only_left", "only_right", "final_only_left", "final_only_right", "summary")
+
 
 def compare_presence(
     left: DataFrame,
@@ -28,15 +30,16 @@ def compare_presence(
 ) -> Report:
     """Compare two wash extracts; the tables are ``only_<side>`` and ``final_only_<side>``.
 
-    ``as_recorded`` reproduces reports already issued, with their accumulating column counts and
-    their unlimited second pass of forgiveness.
+    Further columns, of any name and number, are carried along, and compared if both sides have
+    them. ``as_recorded`` reproduces reports already issued, with their accumulating column counts
+    and their unlimited second pass of forgiveness.
     """
     require_columns(left, right, WASH_COLUMNS)
-    refuse_reserved([*left.columns, *right.columns])
     left, right = left.drop(*INDEX_COLUMNS), right.drop(*INDEX_COLUMNS)
     tolerance = replace(WASH_TOLERANCE, days=tolerance_days)
 
-    disputes = wash_disputes(left, right)
+    stand_ins = StandIns(left, right, WASH_COLUMNS)
+    disputes = wash_disputes(stand_ins.apply(left), stand_ins.apply(right), stand_ins.real_name)
     judged, attribution = run_together(
         left.sparkSession,
         lambda: materialize(forgive(disputes.missing(), tolerance)),
@@ -47,11 +50,11 @@ def compare_presence(
         judged = _forgive_at_any_distance(judged, tolerance)
 
     tables = {
-        f"{stage}_{side}": project(held, extract.columns)
+        f"{stage}_{side}": stand_ins.restore(held, extract)
         for stage, rows in (("only", judged), ("final_only", unresolved(judged)))
         for side, held, extract in zip(SIDES, unstack_sides(rows), (left, right))
     }
-    counts = [ledger(stack_sides(left, right), []), count_judged(judged), pairs]
+    counts = [disputes.totals(), count_judged(judged), pairs]
     return Report(_summary(counts, attribution), tables)
 
 
@@ -63,11 +66,16 @@ def run_presence_job(
     *,
     tolerance_days: int = TOLERANCE_DAYS,
     as_recorded: bool = False,
+    output_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Compare two wash extracts, write all results as CSV and return the summary."""
+    """Compare two wash extracts, write all results as CSV and return the summary.
+
+    ``output_names`` gives other names to some of the ``PRESENCE_OUTPUTS``.
+    """
+    names = folder_names(PRESENCE_OUTPUTS, output_names or {})
     extracts = open_extracts(spark, left, right, WASH_COLUMNS)
     report = compare_presence(*extracts, tolerance_days=tolerance_days, as_recorded=as_recorded)
-    return report.write(output_dir)
+    return report.write(output_dir, names)
 
 
 def presence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

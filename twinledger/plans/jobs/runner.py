@@ -48,10 +48,11 @@ def run_config(
     unless both inputs exist and have the columns that the job needs.
     """
     left, right = _resolve(config.left, tables), _resolve(config.right, tables)
-    output_dir = config.output_dir(base_dir)
     if config.parameters is None:
-        return run_presence_job(spark, left, right, output_dir, as_recorded=config.as_recorded)
-    return run_value_job(spark, left, right, output_dir, config.parameters)
+        job = partial(run_presence_job, as_recorded=config.as_recorded)
+    else:
+        job = partial(run_value_job, parameters=config.parameters)
+    return job(spark, left, right, config.output_dir(base_dir), output_names=config.output_names)
 
 
 def run_configs(configs: DataFrame, base_dir: str, tables: Mapping[str, DataFrame]) -> DataFrame:

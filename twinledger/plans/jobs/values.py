@@ -1,21 +1,33 @@
 """The value job: do the two systems' statistics agree on the days that both cover?"""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.model import STATS_KEY, STATS_REQUIRED
-from twinledger.operators.alignment import refuse_reserved, require_columns
+from twinledger.functions.columns import total
+from twinledger.model import RIGHT, SIDES, STATS_KEY, STATS_REQUIRED
+from twinledger.operators.alignment import StandIns, require_columns
 from twinledger.operators.comparison import Parameters, long_form, values_equal
-from twinledger.operators.presence import date_gaps, missing_rows, on_shared_dates
-from twinledger.operators.sides import ledger, stack_sides, unstack_sides
+from twinledger.operators.presence import date_gaps, on_shared_dates
+from twinledger.operators.sides import (
+    all_rows,
+    held_by,
+    ledger,
+    stack_sides,
+    unmatched,
+    unstack_sides,
+)
+from twinledger.operators.skew import attach_stored
 from twinledger.operators.summary import line, numbered_lines, one_row
 from twinledger.plans.stats.rules import MARGIN_PARAMETERS, align_stats, compared_events
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.csv_files import read_back
 from twinledger.sources.extracts import Extract, open_extracts
-from twinledger.sources.reports import Report
+from twinledger.sources.reports import Report, folder_names
 from twinledger.sources.tables import read_stats
 
+VALUE_OUTPUTS = ("compared", "parameters", "only_left", "only_right", "date_gaps", "summary")
 FLAG_PARAMETERS = Parameters(("region", "tk_egthdm_prev"))
 
 
@@ -23,17 +35,21 @@ def compare_values(left: DataFrame, right: DataFrame, parameters: Parameters) ->
     """Compare two statistics extracts on their common columns.
 
     The tables are ``compared``, ``parameters``, ``only_left``, ``only_right`` and ``date_gaps``.
-    ``parameters`` is written with one subfolder for each parameter that has rows.
+    ``parameters`` is written with one subfolder for each parameter that has rows. The extracts are
+    read three times: for the keys, for the missing rows and for the comparison.
     """
     require_columns(left, right, [*STATS_REQUIRED, *parameters.names])
     left, right = align_stats(left, right, keep=parameters.names)
-    refuse_reserved(left.columns)
+    stand_ins = StandIns(left, right, STATS_KEY)
+    events = stack_sides(stand_ins.apply(left), stand_ins.apply(right))
+    counts = materialize(ledger(events, STATS_KEY))
+    lost = unmatched(STATS_KEY)
     missing, compared = run_together(
         left.sparkSession,
-        lambda: materialize(missing_rows(stack_sides(left, right), STATS_KEY)),
-        lambda: compared_events(left, right, parameters),
+        lambda: materialize(attach_stored(events, counts, STATS_KEY, size=all_rows(), where=lost)),
+        lambda: materialize(compared_events(left, right, parameters, counts)),
     )
-    only_left, only_right = unstack_sides(missing)
+    only_left, only_right = (stand_ins.restore(rows, left) for rows in unstack_sides(missing))
     tables = {
         "compared": compared,
         "parameters": long_form(compared, STATS_KEY, parameters),
@@ -41,7 +57,7 @@ def compare_values(left: DataFrame, right: DataFrame, parameters: Parameters) ->
         "only_right": only_right,
         "date_gaps": date_gaps(missing, *STATS_KEY),
     }
-    summary = _summary(left, right, missing, compared, parameters)
+    summary = _summary(counts, compared, parameters)
     return Report(summary, tables, split_by={"parameters": "parameter"})
 
 
@@ -51,10 +67,16 @@ def run_value_job(
     right: Extract,
     output_dir: str,
     parameters: Parameters = MARGIN_PARAMETERS,
+    *,
+    output_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Compare two statistics extracts, write all results as CSV and return the summary."""
+    """Compare two statistics extracts, write all results as CSV and return the summary.
+
+    ``output_names`` gives other names to some of the ``VALUE_OUTPUTS``.
+    """
+    names = folder_names(VALUE_OUTPUTS, output_names or {})
     extracts = open_extracts(spark, left, right, [*STATS_REQUIRED, *parameters.names])
-    return compare_values(*extracts, parameters).write(output_dir)
+    return compare_values(*extracts, parameters).write(output_dir, names)
 
 
 def value_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,19 +95,15 @@ def value_report_flags_only(
     return read_back(spark, f"{folder}/parameters", report.tables["parameters"].schema)
 
 
-def _summary(
-    left: DataFrame,
-    right: DataFrame,
-    missing: DataFrame,
-    compared: DataFrame,
-    parameters: Parameters,
-) -> DataFrame:
+def _summary(keys: DataFrame, compared: DataFrame, parameters: Parameters) -> DataFrame:
     matched = {name: f"matched_{number}" for number, name in enumerate(parameters.distinct)}
+    covered = on_shared_dates(keys, keys.where(held_by(RIGHT)), "event_date")
     counts = one_row(
-        left.agg(F.count("*").alias("left_rows")),
-        right.agg(F.count("*").alias("right_rows")),
-        on_shared_dates(left, right, "event_date").agg(F.count("*").alias("left_on_shared_dates")),
-        ledger(missing, []).toDF("only_left", "only_right"),
+        keys.agg(
+            *(total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES),
+            *(total(f"{side}_rows", unmatched(STATS_KEY)).alias(f"only_{side}") for side in SIDES),
+        ),
+        covered.agg(total("left_rows").alias("left_on_shared_dates")),
         compared.agg(
             F.count("*").alias("compared"),
             *(F.count_if(values_equal(name)).alias(alias) for name, alias in matched.items()),

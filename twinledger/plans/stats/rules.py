@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.dates import cut_time
-from twinledger.model import MARGINS, STATS_KEY, TIMED_COLUMNS
+from twinledger.model import MARGINS, RIGHT, STATS_KEY, TIMED_COLUMNS
 from twinledger.operators.alignment import common_columns, other_columns, project
 from twinledger.operators.comparison import Parameters, side_by_side, with_verdicts
 from twinledger.operators.presence import on_shared_dates
+from twinledger.operators.sides import held_by
 from twinledger.sources.tables import read_stats
 
 MARGIN_PARAMETERS = Parameters(MARGINS, with_difference=MARGINS)
@@ -31,11 +32,16 @@ def read_aligned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return align_stats(*read_stats(spark, data_dir))
 
 
-def compared_events(left: DataFrame, right: DataFrame, parameters: Parameters) -> DataFrame:
+def compared_events(
+    left: DataFrame, right: DataFrame, parameters: Parameters, counts: DataFrame | None = None
+) -> DataFrame:
     """Aligned left events on shared dates, each next to the right events of its key or to nulls.
 
     All columns are there, suffixed by side; Spark reads only those that the caller goes on to use.
+    Given the ledger of the keys as ``counts``, it reads the extracts for the join alone.
     """
     columns = list(dict.fromkeys([*other_columns(left, STATS_KEY), *parameters.names]))
-    covered = on_shared_dates(left, right, "event_date")
-    return with_verdicts(side_by_side(covered, right, STATS_KEY, columns, "left"), parameters)
+    right_keys = right if counts is None else counts.where(held_by(RIGHT))
+    covered = on_shared_dates(left, right_keys, "event_date")
+    paired = side_by_side(covered, right, STATS_KEY, columns, "left", counts)
+    return with_verdicts(paired, parameters)

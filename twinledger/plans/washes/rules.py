@@ -1,6 +1,6 @@
 """When washes count as the same, as missing and as forgiven; all wash jobs share these rules."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,14 @@ def with_base_family(washes: DataFrame) -> DataFrame:
     return washes.withColumn("engine_family", base_family())
 
 
-def wash_disputes(left: DataFrame, right: DataFrame) -> Disputes:
+def wash_disputes(left: DataFrame, right: DataFrame, label: Callable[[str], str] = str) -> Disputes:
     """Where two wash extracts disagree: in the five columns, then in any others that both have.
 
-    The old system adds a variant to the family, so its base family is what is compared.
+    The old system adds a variant to the family, so its base family is what is compared. ``label``
+    gives the name under which a column is reported.
     """
     names = [name for name in (*WASH_COLUMNS, *common_columns(left, right)) if name not in WASH_KEY]
-    values = {name: as_column(name) for name in names}
+    values = {label(name): as_column(name) for name in names}
     values["engine_family"] = F.when(on_side(LEFT), base_family()).otherwise(F.col("engine_family"))
     return Disputes(stack_sides(left, right), WASH_KEY, values)
 

@@ -1,14 +1,17 @@
 """What a job found, and writing it as CSV."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from twinledger.errors import ConfigError
 from twinledger.runtime import materialize, run_together
 from twinledger.sources.csv_files import write_csv
+from twinledger.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
@@ -24,17 +27,42 @@ class Report:
     tables: Mapping[str, DataFrame]
     split_by: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, folder: str) -> DataFrame:
+    def write(self, folder: str, names: Mapping[str, str] | None = None) -> DataFrame:
         """Write each table to a CSV folder in place of an earlier one, and return the summary.
 
-        The summary is written last, once every table is complete.
+        An earlier summary is emptied first and the new one is written last, so a summary with
+        lines always belongs to the tables beside it. ``names`` are those of ``folder_names``.
         """
+        outputs = [*self.tables, "summary"]
+        paths = {output: f"{folder}/{(names or {}).get(output, output)}" for output in outputs}
+        spark = self.summary.sparkSession
+        if Folder(spark, paths["summary"]).names():
+            write_csv(self.summary.limit(0), paths["summary"])
         writes = [
-            partial(write_csv, rows, f"{folder}/{name}", split_by=self.split_by.get(name))
+            partial(write_csv, rows, paths[name], split_by=self.split_by.get(name))
             for name, rows in self.tables.items()
         ]
-        spark = self.summary.sparkSession
         summary, *_ = run_together(spark, partial(materialize, self.summary), *writes)
-        write_csv(summary, f"{folder}/summary")
+        write_csv(summary, paths["summary"])
         _log.info("wrote %s and the summary to %s", ", ".join(self.tables), folder)
         return summary
+
+
+def folder_names(outputs: Sequence[str], chosen: Mapping[str, str]) -> dict[str, str]:
+    """Each output's folder: its own name or the ``chosen`` one; ``ConfigError`` if two clash."""
+    for setting in chosen.keys() - set(outputs):
+        _log.warning("there is no output %s; the outputs are %s", setting, ", ".join(outputs))
+    names, owners = {}, {}
+    for output in outputs:
+        name = names[output] = escaped(chosen.get(output, output))
+        if not name:
+            raise ConfigError(f"the output {output} has an empty name")
+        # Some file systems ignore case.
+        if (owner := owners.setdefault(name.lower(), output)) != output:
+            raise ConfigError(f"the outputs {owner} and {output} share the name {name!r}")
+    return names
+
+
+def escaped(name: str) -> str:
+    """A name as one step of a path, which neither leads elsewhere nor is a glob."""
+    return name.replace(".", "%2E") if name in (".", "..") else quote(name, safe=" ")
