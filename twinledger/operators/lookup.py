@@ -29,19 +29,24 @@ class Lookup:
 
     Spark has to guess the size of such a frame before it plans a join. With the true size, a small
     frame is broadcast, and a larger one still keeps the rows that it does not match out of the
-    shuffle. Pass ``selective=False`` if nearly every row will match.
+    shuffle. Pass ``selective=False`` if nearly every row will match, and ``worth_bytes`` if the
+    rows are so heavy that sparing their shuffle is worth a broadcast of that size.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], *, selective: bool = True) -> None:
+    def __init__(
+        self, facts: DataFrame, keys: Sequence[str], *, selective: bool = True, worth_bytes: int = 0
+    ) -> None:
         self._facts = facts
         self._keys = list(keys)
         self._selective = selective
+        self._worth_bytes = worth_bytes
         self._count, self._bytes = facts.agg(F.count("*"), total(_row_bytes(facts))).first()
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the frame is within the session's broadcast threshold."""
-        return self._bytes <= broadcast_limit(self._facts.sparkSession)
+        """Whether the frame is small enough, and the session allows broadcasts at all."""
+        limit = broadcast_limit(self._facts.sparkSession)
+        return limit >= 0 and self._bytes <= max(limit, self._worth_bytes)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """``rows`` joined to the frame, nulls alike, by ``inner`` or any kind of left join."""
