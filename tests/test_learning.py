@@ -8,15 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_rows
-from tests.support import assert_same_rows, connect, fetch, rows_of, valid_date
-from twinledger.model import UNIDENTIFIED_ESN
+from tests.support import assert_same_rows, connect, csv_rows, fetch, frame_of, rows_of, valid_date
+from twinledger.model import STATS_KEY, UNIDENTIFIED_ESN
+from twinledger.operators.alignment import other_columns
+from twinledger.operators.linkage import candidate_pairs
 from twinledger.operators.sides import stack_sides
 from twinledger.plans.learning.supervised import learned_pair_matcher, missing_risk_model
-from twinledger.plans.learning.unsupervised import (
-    LINK_FIELDS,
-    link_events,
-    unlabelled_record_linkage,
-)
+from twinledger.plans.learning.unsupervised import link_events, unlabelled_record_linkage
+from twinledger.plans.plain_sql import with_definitions
 from twinledger.plans.stats.keys import match_key_search
 from twinledger.plans.stats.rules import read_aligned
 
@@ -85,6 +84,16 @@ def test_the_risk_is_as_good_as_each_source_s_loss_rate(spark, any_dir):
         assert log_loss(lambda row: row.risk) <= 1.01 * by_source
 
 
+def test_later_losses_never_reach_the_risk(spark, awkward_dir, tmp_path):
+    with connect(awkward_dir) as connection:
+        connection.sql("FROM wash_left").write_parquet(str(tmp_path / "wash_left.parquet"))
+        earlier = connection.sql("FROM wash_right WHERE wash_date NOT LIKE '2022-%'")
+        earlier.write_parquet(str(tmp_path / "wash_right.parquet"))
+    before, after = (missing_risk_model(spark, str(folder)) for folder in (awkward_dir, tmp_path))
+    assert after.where("missing").count() > before.where("missing").count()
+    assert_same_rows(after.drop("missing").collect(), before.drop("missing").collect())
+
+
 def test_events_are_linked_although_their_keys_are_hidden(spark, typical_dir):
     # Made up for the test: each event gets a copy without its date and with a fifth of its other
     # values corrupted. The two serials differ, and tell only the test which belong together.
@@ -92,18 +101,52 @@ def test_events_are_linked_although_their_keys_are_hidden(spark, typical_dir):
     events = events.dropDuplicates(["org_key_column"]).checkpoint()
     left = events.withColumn("esn", F.concat(F.lit("L"), "org_key_column"))
     hidden = {"esn": F.concat(F.lit("R"), "org_key_column"), "event_date": F.lit("lost")}
-    for name in LINK_FIELDS:
+    for name in other_columns(events, STATS_KEY):
         noise = F.xxhash64("org_key_column", F.lit(name))
         hidden[name] = F.when(noise % 5 == 0, noise.cast("string")).otherwise(F.col(name))
 
-    links, model = link_events(stack_sides(left, events.withColumns(hidden)))
+    links, weights = link_events(stack_sides(left, events.withColumns(hidden)))
     correct = [row.left_esn[1:] == row.right_esn[1:] for row in links.collect()]
     assert mean(correct) > 0.99
     assert sum(correct) > 0.9 * events.count()
-    weights = dict(zip(LINK_FIELDS, model.agree))
+    weights = dict(weights.select("column_name", "agreement_weight").collect())
     assert weights["org_key_column"] > weights["engine_position"] > 0
 
 
+def test_an_event_repeated_on_both_sides_is_linked(spark, typical_dir):
+    # Made up for the test: each event has two left versions and two shifted right bookings.
+    events = read_aligned(spark, typical_dir)[0].where("length(org_key_column) > 4")
+    events = events.dropDuplicates(["org_key_column"]).withColumn("esn", F.col("org_key_column"))
+    events = events.limit(200).checkpoint()
+    left = events.withColumn("ecsw", F.explode(F.lit(["1", "2"])))
+    right = events.withColumn("event_date", F.explode(F.lit(["2030-01-01", "2030-01-02"])))
+    links, _ = link_events(stack_sides(left, right))
+    assert links.where("left_esn = right_esn").count() == 400
+
+
+def test_a_crowded_block_is_refined_and_leaves_no_record_without_candidates(spark):
+    rows = [(side, "common", [str(number), "x"]) for side in ("left", "right") for number in range(50)]
+    rows.append(("right", "common", ["unlike all", "x"]))
+    records = frame_of(spark, "side string, number string, fields array<string>", rows)
+    pairs = candidate_pairs(records, [["number"]]).selectExpr("fields_left[0]", "fields_right[0]")
+    expected = [(str(n), other) for n in range(50) for other in (str(n), "unlike all")]
+    assert rows_of(pairs) == Counter(expected)
+
+
+def test_missing_events_with_one_record_number_are_linked(spark, typical_dir, tmp_path):
+    links = unlabelled_record_linkage(spark, typical_dir, str(tmp_path)).collect()
+    same_record = """
+        SELECT l.esn, l.event_date, r.esn AS right_esn, r.event_date AS right_date
+        FROM lost_events l JOIN lost_events r USING (org_key_column)
+        WHERE l.side = 'left' AND r.side = 'right' AND org_key_column <> 'NULL'
+    """
+    expected = set(fetch(typical_dir, with_definitions(same_record)))
+    assert len(expected & {link[:4] for link in links}) > 0.95 * len(expected) > 50
+    assert len(links) < 1.2 * len(expected)
+    weighed = [row["column_name"] for row in csv_rows(tmp_path / "weights")]
+    assert sorted(weighed) == sorted(other_columns(read_aligned(spark, typical_dir)[0], STATS_KEY))
+
+
 def test_each_linked_left_event_has_a_primary_link(spark, any_dir):
     links = unlabelled_record_linkage(spark, any_dir).collect()
     assert all(0.5 < link.probability <= 1 for link in links)

@@ -2,11 +2,13 @@
 
 For each field the model knows how often it agrees between two records of one event and between
 unrelated records. A candidate pair's agreements then add up to the log-odds that it is one event.
+Fields that depend on each other form a group, which counts once, with the mean of their weights.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,48 +17,63 @@ from pyspark.sql import functions as F
 from twinledger.functions.columns import any_null, total
 from twinledger.model import LEFT, RIGHT
 from twinledger.operators.alignment import other_columns, suffixed
-from twinledger.operators.sides import all_rows, ledger, unstack_sides
+from twinledger.operators.sides import all_rows, held_by_both, ledger, unstack_sides
 from twinledger.operators.skew import attach, pair_rows
 from twinledger.runtime import materialize
 
-# A field agrees, differs or is absent, so this many give at most 3^12 patterns to fit on.
-MAX_FIELDS = 12
+# A block with more records than this on both sides is refined before it is paired.
+CROWDED_ROWS = 32
 
-_MAX_ITERATIONS = 200
-_CONVERGENCE = 1e-9
+_MAX_ITERATIONS = 30
+# The fit ends once no weight moves by more than this.
+_CONVERGENCE = 0.01
 
 
 def candidate_pairs(records: DataFrame, rules: Sequence[Sequence[str]]) -> DataFrame:
-    """The distinct pairs of stacked records that some rule proposes, columns suffixed by side.
+    """The pairs of distinct stacked records that some rule proposes, columns suffixed by side.
 
-    A rule is a list of columns. Where its values single out one record on either side, that record
-    is proposed to all records of the other side that share them. So there are never more pairs
-    than records for each rule, and a value that is common on both sides proposes nothing.
+    A rule is a list of columns, and records that agree in them form a block, in which each is
+    proposed to all of the other side. In a crowded block, records must also share some value of
+    ``fields`` that is rare there. A right record that shares none meets the whole block after all.
     """
+    names = other_columns(records, ["side"])
+    numbered = materialize(records.withColumn("id", F.monotonically_increasing_id()))
     blocks = F.array(
         *(
             F.when(~any_null(rule), F.xxhash64(F.lit(number), *rule))
             for number, rule in enumerate(rules)
         )
     )
-    blocked = records.withColumn("block", F.explode(blocks)).dropna(subset="block")
-    singles_out = F.least("left_rows", "right_rows") == 1
-    counts = ledger(blocked, ["block"])
-    proposed = attach(blocked, counts, ["block"], size=all_rows(), where=singles_out)
+    blocked = _two_sided(numbered.select("side", "id", F.explode(blocks).alias("block")), ["block"])
+    pairs = _pairs(*unstack_sides(blocked.where("NOT crowded")), ["block"])
+    if not blocked.where("crowded").isEmpty():
+        pairs = pairs.union(_refined_pairs(blocked.where("crowded"), numbered))
+
+    pairs = pairs.drop("block").distinct()
+    for side in (LEFT, RIGHT):
+        pairs = pairs.join(suffixed(numbered, [], ["id", *names], side), f"id_{side}")
+    return pairs.drop("id_left", "id_right")
 
-    left, right = unstack_sides(materialize(proposed))
-    names = other_columns(records, ["side"])
-    left, right = suffixed(left, ["block"], names, LEFT), suffixed(right, ["block"], names, RIGHT)
-    return pair_rows(left, right, ["block"]).drop("block").distinct()
 
+def with_agreement(pairs: DataFrame, groups: Sequence[int]) -> DataFrame:
+    """Add, per entry of ``fields``, its share in its group's ``agreement``; negative if it differs.
 
-def agreement_pattern() -> Column:
-    """For candidate pairs, per entry of ``fields``: 1 if equal, -1 if not, 0 if one is null."""
-    return F.zip_with(
+    ``groups`` are the sizes of consecutive groups. A field that is null on a side has no share.
+    """
+    signs = F.zip_with(
         "fields_left",
         "fields_right",
         lambda left, right: F.when(left == right, 1).when(left != right, -1).otherwise(0),
     )
+    firsts = accumulate(groups, initial=1)
+    grouped = [F.slice("signs", first, size) for first, size in zip(firsts, groups)]
+
+    def shares(group: Column) -> Column:
+        present = F.greatest(F.size(F.array_remove(group, 0)), F.lit(1))
+        return F.zip_with(group, F.array_repeat(present, F.size(group)), lambda sign, n: sign / n)
+
+    agreement = F.flatten(F.transform(F.array(*grouped), shares))
+    return pairs.withColumn("signs", signs).withColumn("agreement", agreement).drop("signs")
 
 
 @dataclass(frozen=True)
@@ -73,54 +90,65 @@ class LinkModel:
 
         The model covers all pairs of a left and a right record, and takes those that are no
         candidates for unrelated. Their agreement follows from how often each value occurs, so they
-        are never formed. Only counts per field and per pattern leave the cluster.
+        are never formed. Spark sums over the candidates, which must be materialized
+        ``with_agreement``, and only one row per field leaves the cluster.
         """
-        if width > MAX_FIELDS:
-            raise ValueError(f"at most {MAX_FIELDS} fields can be compared, not {width}")
-        counted = candidates.groupBy(agreement_pattern().alias("pattern")).count()
-        patterns = sorted(counted.collect())
-        if not patterns:
-            return cls(0.0, (0.0,) * width, (0.0,) * width)
-        signs = np.array([row["pattern"] for row in patterns])
-        counts = np.array([row["count"] for row in patterns], dtype=float)
         all_pairs = math.prod(ledger(records, []).first())
-        return cls._maximise(signs, counts, all_pairs, *_chance_agreement(records, width))
-
-    @classmethod
-    def _maximise(
-        cls,
-        signs: np.ndarray,
-        counts: np.ndarray,
-        all_pairs: int,
-        all_agreeing: np.ndarray,
-        all_differing: np.ndarray,
-    ) -> "LinkModel":
-        agrees, differs = signs > 0, signs < 0
-        belief = np.where(signs.sum(axis=1) > 0, 0.9, 0.1)
+        all_agreeing, all_differing = _chance_agreement(records, width)
+        model = cls(0.0, (1.0,) * width, (-1.0,) * width)
         for _ in range(_MAX_ITERATIONS):
-            links = belief * counts
-            agreeing, differing = links @ agrees, links @ differs
+            links, agreeing, differing = model._expected_links(candidates)
             linked = _share(agreeing, differing)
             chance = _share(all_agreeing - agreeing, all_differing - differing)
-            prior = _share(links.sum(), all_pairs - links.sum())
-            model = cls(
-                math.log(prior / (1 - prior)),
-                tuple(np.log(linked / chance).tolist()),
-                tuple(np.log((1 - linked) / (1 - chance)).tolist()),
-            )
-            log_odds = model.prior + agrees @ model.agree + differs @ model.differ
-            belief, previous = (1 + np.tanh(log_odds / 2)) / 2, belief
-            if np.abs(belief - previous).max() < _CONVERGENCE:
+            prior = _share(links[0], all_pairs - links[0])
+            weights = np.log([linked / chance, (1 - linked) / (1 - chance)])
+            moved = np.abs(weights - [model.agree, model.differ]).max()
+            model = cls(math.log(prior / (1 - prior)), *map(tuple, weights.tolist()))
+            if moved < _CONVERGENCE:
                 break
         return model
 
     def log_odds(self) -> Column:
-        """For candidate pairs, the log-odds that both records are one event."""
-        weights = F.lit(self.prior)
-        for position, (agree, differ) in enumerate(zip(self.agree, self.differ)):
-            equal = F.get("fields_left", position) == F.get("fields_right", position)
-            weights += F.when(equal, agree).when(~equal, differ).otherwise(0.0)
-        return weights
+        """For pairs ``with_agreement``, the log-odds that both records are one event."""
+        agree, differ = F.lit(np.array(self.agree)), F.lit(np.array(self.differ))
+        terms = F.transform(
+            "agreement",
+            lambda share, at: F.when(share > 0, share * agree[at]).otherwise(-share * differ[at]),
+        )
+        return F.aggregate(terms, F.lit(self.prior), lambda so_far, term: so_far + term)
+
+    def _expected_links(self, candidates: DataFrame) -> np.ndarray:
+        """Per field, the expected numbers of all links, of agreeing and of differing ones."""
+        believed = candidates.withColumn("belief", (1 + F.tanh(self.log_odds() / 2)) / 2)
+        cells = believed.select("belief", F.posexplode("agreement").alias("position", "share"))
+        share = F.col("share")
+        sums = total("belief"), total("belief", share > 0), total("belief", share < 0)
+        return _per_field(cells.groupBy("position").agg(*sums), len(self.agree))
+
+
+def _two_sided(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The postings of blocks that both sides have, and whether each block is ``crowded``."""
+    postings = postings.dropna(subset=keys)
+    counted = attach(postings, ledger(postings, keys), keys, size=all_rows(), where=held_by_both())
+    crowded = F.least("left_rows", "right_rows") > CROWDED_ROWS
+    return materialize(counted.select(*postings.columns, crowded.alias("crowded")))
+
+
+def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    left, right = suffixed(left, keys, ["id"], LEFT), suffixed(right, keys, ["id"], RIGHT)
+    return pair_rows(left, right, keys).select("block", "id_left", "id_right")
+
+
+def _refined_pairs(crowd: DataFrame, records: DataFrame) -> DataFrame:
+    keys = ["block", "position", "value"]
+    cells = crowd.join(records.select("id", "fields"), "id").select(
+        "side", "id", "block", F.posexplode("fields").alias("position", "value")
+    )
+    rare = _two_sided(cells, keys).where("NOT crowded")
+    refined = materialize(_pairs(*unstack_sides(rare), keys).distinct())
+    left, right = unstack_sides(crowd)
+    served = refined.select("block", F.col("id_right").alias("id"))
+    return refined.union(_pairs(left, right.join(served, ["block", "id"], "left_anti"), ["block"]))
 
 
 def _chance_agreement(records: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +157,18 @@ def _chance_agreement(records: DataFrame, width: int) -> tuple[np.ndarray, np.nd
     left, right = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
     values = ledger(cells, ["position", "value"])
     fields = values.groupBy("position").agg(total(left * right), total(left) * total(right))
-    agreeing, comparable = np.zeros(width), np.zeros(width)
-    for position, equal, both in fields.collect():
-        agreeing[position], comparable[position] = equal, both
+    agreeing, comparable = _per_field(fields, width)
     return agreeing, comparable - agreeing
 
 
+def _per_field(sums: DataFrame, width: int) -> np.ndarray:
+    """Each column after ``position`` as a row of numbers, 0 where a field has no sums."""
+    collected = np.zeros((len(sums.columns) - 1, width))
+    for position, *values in sums.collect():
+        collected[:, position] = values
+    return collected
+
+
 def _share(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
     """The share of hits, with half an observation of each kind to keep it from 0 and 1."""
     return (hits + 0.5) / (hits + misses + 1)

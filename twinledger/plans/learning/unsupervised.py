@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import packed
+from twinledger.functions.columns import packed, quoted
 from twinledger.functions.dates import lenient_date
 from twinledger.functions.verdicts import NULL_TEXT
-from twinledger.model import MARGINS, SIDES, STATS_KEY
-from twinledger.operators.linkage import LinkModel, candidate_pairs
+from twinledger.model import MARGIN_PREFIX, MARGINS, SIDES, STATS_KEY
+from twinledger.operators.alignment import other_columns
+from twinledger.operators.linkage import LinkModel, candidate_pairs, with_agreement
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import stack_sides
 from twinledger.operators.skew import with_group_facts
@@ -18,17 +19,16 @@ from twinledger.runtime import materialize, output_folder
 from twinledger.sources.csv_files import write_csv
 from twinledger.sources.tables import literal_table
 
-# Compared columns. Derived margins are left out, as they would count the same evidence again.
-LINK_FIELDS = (
-    "org_key_column",
-    "source_type",
-    "category_count",
-    "flight_dttm",
-    "rdf_sedi_ecsn",
-    "ecsw",
-    "aircraft_id",
-    "engine_position",
-    *MARGINS,
+# Columns that follow from each other, and would otherwise count the same evidence again.
+DEPENDENT_COLUMNS = (
+    ("event_type", "category_count", "shop_visit"),
+    ("current_shop_visit_count", "esn_run_no", "install_date"),
+    ("rdf_sedi_ecsn", "rdf_sedi_ecsv"),
+    ("event_date_prev", "ecsw"),
+    ("event_date_next", "flight_dttm_next", "ecne"),
+    ("engine_family", "engine_type", "engine_model"),
+    ("aircraft_id", "customer", "operator_name", "fleet", "zone", "region", "country"),
+    ("shift_cause_flag", "shift_cause"),
 )
 
 # Each rule survives the loss of different columns, so an event has several chances to be found.
@@ -41,22 +41,38 @@ LINK_RULES = (
     MARGINS,
 )
 
+_WEIGHT_SCHEMA = (
+    "column_name string, grouped_with string, agreement_weight double, disagreement_weight double"
+)
+
+
+def field_groups(names: Sequence[str]) -> list[list[str]]:
+    """The columns in groups: dependent ones and the derived margins together, others alone."""
+    derived = [name for name in names if name.startswith(MARGIN_PREFIX) and name not in MARGINS]
+    first_of = {name: group[0] for group in (*DEPENDENT_COLUMNS, derived) for name in group}
+    groups = {}
+    for name in names:
+        groups.setdefault(first_of.get(name, name), []).append(name)
+    return list(groups.values())
+
 
 def link_events(
-    missing: DataFrame,
-    fields: Sequence[str] = LINK_FIELDS,
-    rules: Sequence[Sequence[str]] = LINK_RULES,
-) -> tuple[DataFrame, LinkModel]:
-    """Link each stacked missing right event to its likeliest left one, and return the model too.
+    missing: DataFrame, rules: Sequence[Sequence[str]] = LINK_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """Link each stacked missing right event to its likeliest left one; and each column's weights.
 
     Only links that are more likely than not are kept. The new system books some events several
     times, so a left event may get several; ``is_primary`` marks its best and closest in date.
     """
-    used = sorted(set(fields).union(*rules) - set(STATS_KEY))
-    values = [F.nullif(name, F.lit(NULL_TEXT)).alias(name) for name in used]
-    records = missing.select("side", *STATS_KEY, *values).distinct()
-    records = materialize(records.withColumn("fields", packed(fields)))
-    candidates = materialize(candidate_pairs(records, rules))
+    groups = field_groups(other_columns(missing, ["side", *STATS_KEY]))
+    fields = [name for group in groups for name in group]
+    values = [f"nullif({name}, '{NULL_TEXT}') AS {name}" for name in map(quoted, fields)]
+    ruling = sorted(set(STATS_KEY).union(*rules))
+    records = missing.selectExpr("side", *STATS_KEY, *values)
+    records = records.select("side", *ruling, packed(fields).alias("fields"))
+    records = materialize(records.distinct())
+    sizes = [len(group) for group in groups]
+    candidates = materialize(with_agreement(candidate_pairs(records, rules), sizes))
     model = LinkModel.fit(records, candidates, len(fields))
 
     left, right = (
@@ -82,7 +98,9 @@ def link_events(
         (1 / (1 + F.exp(-F.col("merit.weight")))).alias("probability"),
         (F.col("right_id") == F.col("primary_id")).alias("is_primary"),
     )
-    return described, model
+    leaders = [group[0] for group in groups for _ in group]
+    weights = list(zip(fields, leaders, model.agree, model.differ))
+    return described, literal_table(missing.sparkSession, _WEIGHT_SCHEMA, weights)
 
 
 def unlabelled_record_linkage(
@@ -90,11 +108,6 @@ def unlabelled_record_linkage(
 ) -> DataFrame:
     """Link the missing statistics events, and write how much each column was found to count."""
     missing = missing_rows(stack_sides(*read_aligned(spark, data_dir)), STATS_KEY)
-    links, model = link_events(missing)
-    weights = literal_table(
-        spark,
-        "column_name string, agreement_weight double, disagreement_weight double",
-        list(zip(LINK_FIELDS, model.agree, model.differ)),
-    )
+    links, weights = link_events(missing)
     write_csv(weights, f"{output_folder(spark, output_dir, 'linkage')}/weights")
     return links
