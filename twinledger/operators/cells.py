@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from twinledger.functions.columns import any_null, packed
 from twinledger.functions.numbers import to_number
 from twinledger.model import LEFT
-from twinledger.operators.sides import all_pairs
-from twinledger.operators.skew import RepeatedKeys
 
 
 def packed_numbers(columns: Sequence[str]) -> Column:
@@ -49,22 +47,3 @@ def paired_cells(pairs: DataFrame) -> DataFrame:
     """Joined packed rows as cells with ``position``, ``left_value`` and ``right_value``."""
     cells = side_cells(pairs, LEFT, "left_value")
     return cells.withColumn("right_value", F.get("right_values", "position")).drop("right_values")
-
-
-def weighted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Joined rows, each standing for ``pairs`` equal pairs.
-
-    An often repeated key pairs its distinct rows instead of all their copies.
-    """
-    repeated = RepeatedKeys(left, right, keys)
-
-    def by_row(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, list(keys)).withColumn("pairs", F.lit(1).cast("bigint"))
-
-    def by_version(left: DataFrame, right: DataFrame) -> DataFrame:
-        left = left.groupBy(*left.columns).agg(F.count("*").alias("left_rows"))
-        right = right.groupBy(*right.columns).agg(F.count("*").alias("right_rows"))
-        tiles = repeated.tiled_join(left, right)
-        return tiles.withColumn("pairs", all_pairs()).drop("left_rows", "right_rows")
-
-    return repeated.combine(left, right, cold=by_row, hot=by_version)

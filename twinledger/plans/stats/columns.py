@@ -10,10 +10,11 @@ from twinledger.functions.numbers import to_number
 from twinledger.functions.verdicts import NULL_TEXT, null_kind
 from twinledger.model import STATS_KEY
 from twinledger.operators.alignment import common_columns, other_columns
-from twinledger.operators.cells import pack_sides, paired_cells, weighted_pairs
+from twinledger.operators.cells import pack_sides, paired_cells
 from twinledger.operators.pair_counts import count_causes, count_equal_cells
 from twinledger.operators.presence import on_shared_dates
 from twinledger.operators.sides import ledger, stack_sides, union_all
+from twinledger.operators.signatures import count_signatures, differs_at
 from twinledger.operators.skew import pair_rows
 from twinledger.plans.stats.rules import read_aligned
 from twinledger.sources.tables import fill_cores, read_stats
@@ -91,11 +92,10 @@ def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs grouped by the exact set of columns that differ, to reveal those that fail together."""
     left, right, names = _packed(spark, data_dir)
-    agreement = F.zip_with("left_values", "right_values", lambda a, b: a.eqNullSafe(b))
-    differing = F.filter(text_array(names), lambda _, k: ~F.get("agreement", k))
+    differing = F.filter(text_array(names), lambda _, position: differs_at(position))
     return (
-        weighted_pairs(left, right, STATS_KEY)
-        .groupBy(agreement.alias("agreement"))
+        count_signatures(left, right, STATS_KEY, len(names))
+        .groupBy("mask")
         .agg(F.sum("pairs").alias("pairs"), F.count_distinct("esn").alias("engines"))
         .select(
             F.array_join(differing, ",").alias("signature"),
