@@ -4,13 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from fractions import Fraction
+from itertools import product
+from statistics import mean
 
 import pytest
 
 from tests.awkward import write_rows
-from tests.support import fetch, rows_of, valid_date
+from tests.support import connect, fetch, rows_of, valid_date
 from twinledger.model import SIDES
 from twinledger.operators.sides import stack_sides
+from twinledger.operators.skew import TILE_ROWS
 from twinledger.plans.estimates.margins import approx_drift_quantiles
 from twinledger.plans.estimates.washes import (
     approx_key_overlap,
@@ -19,6 +23,7 @@ from twinledger.plans.estimates.washes import (
     engine_fingerprints,
 )
 from twinledger.plans.plain_sql import with_definitions
+from twinledger.plans.stats.drift import drift_calibration
 from twinledger.plans.washes.serials import renumbered_engines
 from twinledger.sources.tables import read_washes
 
@@ -124,6 +129,35 @@ def test_quantiles_lie_within_half_a_percent_in_rank(spark, any_dir, either_rout
             assert percents[name][first - 1] <= quantile <= percents[name][last - 1]
 
 
+def test_a_key_without_partners_never_moves_a_quantile(spark, small_dir, tmp_path):
+    lonely = f"SELECT 'x' AS esn, '2020-01-01' AS event_date FROM range({TILE_ROWS + 1})"
+    with connect(small_dir) as connection:
+        left = connection.sql(f"FROM stats_left UNION ALL BY NAME {lonely}")
+        left.write_parquet(str(tmp_path / "stats_left.parquet"))
+        connection.sql("FROM stats_right").write_parquet(str(tmp_path / "stats_right.parquet"))
+    expected = rows_of(approx_drift_quantiles(spark, small_dir))
+    assert rows_of(approx_drift_quantiles(spark, str(tmp_path))) == expected
+
+
+def test_a_huge_outlier_does_not_hide_the_residuals(spark, schemas, tmp_path, either_route):
+    draw = random.Random(1)
+    sides = [
+        [(key, key + draw.gauss(0, 0.5)) for key in range(60) for _ in range(3)] + [(-1, 1e9)]
+        for _ in SIDES
+    ]
+    for side, numbers in zip(SIDES, sides):
+        rows = [{"esn": str(k), "event_date": "d", "tk_egthdm_bfr": str(v)} for k, v in numbers]
+        write_rows(tmp_path, f"stats_{side}", rows, schemas[f"stats_{side}"])
+
+    pairs = [(Fraction(x), Fraction(y)) for (a, x), (b, y) in product(*sides) if a == b]
+    mean_x, mean_y = map(mean, zip(*pairs))
+    centred = [(x - mean_x, y - mean_y) for x, y in pairs]
+    slope = sum(x * y for x, y in centred) / sum(x * x for x, _ in centred)
+    exact = math.sqrt(mean((y - slope * x) ** 2 for x, y in centred))
+    (line,) = drift_calibration(spark, str(tmp_path)).collect()
+    assert line.rms_residual == pytest.approx(exact, rel=1e-9)
+
+
 def test_renumbered_engines_are_those_of_comparing_all_with_all(spark, any_dir):
     assert rows_of(renumbered_engines(spark, any_dir)) == Counter(similar_engines(any_dir))
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import any_null
-from twinledger.model import LEFT, RIGHT
+from twinledger.model import LEFT, RIGHT, SIDES
 from twinledger.operators.cells import paired_cells, side_cells
-from twinledger.operators.skew import RepeatedKeys
+from twinledger.operators.skew import RepeatedKeys, attach
+from twinledger.runtime import materialize
 
 
 def fit_lines(
@@ -22,51 +23,70 @@ def fit_lines(
     """
     group = ["position", *by]
 
-    def moments(side: str) -> list[Column]:
-        value = f"{side}_value"
-        return [F.avg(value).alias(f"{side}_mean"), F.var_pop(value).alias(f"{side}_variance")]
-
-    left_moments = [
-        F.count("*").alias("pairs"),
-        F.min("left_value").alias("lowest"),
-        F.max("left_value").alias("highest"),
-        *moments(LEFT),
-    ]
-
     def by_joining(left: DataFrame, right: DataFrame) -> DataFrame:
         cells = paired_cells(left.join(right, list(keys)))
-        covariance = F.covar_pop("left_value", "right_value").alias("covariance")
-        cells = cells.where(~any_null(["left_value", "right_value"]))
-        return cells.groupBy(*group).agg(*left_moments, *moments(RIGHT), covariance)
+        return cells.where(~any_null(["left_value", "right_value"])).select(
+            *group,
+            F.lit(1).cast("bigint").alias("pairs"),
+            *(F.col("left_value").alias(name) for name in ("lowest", "highest")),
+            *(F.col(f"{side}_value").alias(f"{side}_mean") for side in SIDES),
+            *(F.lit(0.0).alias(f"{side}_variance") for side in SIDES),
+        )
 
     def by_key(left: DataFrame, right: DataFrame) -> DataFrame:
         left, right = (
-            side_cells(rows, side, f"{side}_value").dropna(subset=f"{side}_value")
+            side_cells(rows, side).dropna(subset="value")
             for side, rows in ((LEFT, left), (RIGHT, right))
         )
         cell = [*keys, "position"]
-        partners = right.groupBy(*cell).agg(F.count("*").alias("partners"), *moments(RIGHT))
+        partners = F.count("*").alias("partners")
         return (
             left.groupBy(*keys, *group)
-            .agg(*left_moments)
-            .join(partners, cell)
-            .withColumns({"pairs": F.col("pairs") * F.col("partners"), "covariance": F.lit(0.0)})
+            .agg(*_left_moments("value"))
+            .join(right.groupBy(*cell).agg(partners, *_moments(RIGHT, "value")), cell)
+            .withColumn("pairs", F.col("pairs") * F.col("partners"))
             .drop(*keys, "partners")
         )
 
-    parts = RepeatedKeys(left, right, keys).combine(left, right, cold=by_joining, hot=by_key)
-    merged = _merge_moments(parts, group)
+    # A grid is a single pair, or all pairs of an often repeated key.
+    repeated = RepeatedKeys(left, right, keys)
+    grids = materialize(repeated.combine(left, right, cold=by_joining, hot=by_key))
+
+    # Measured against the fitted line: a difference of moments would cancel next to an outlier.
+    slope = F.col("slope")
+    miss = F.col("right_mean") - F.col("intercept") - slope * F.col("left_mean")
+    squared = miss * miss + F.col("right_variance") + slope * slope * F.col("left_variance")
+    rms = F.sqrt(F.sum(F.col("pairs") * squared) / F.sum("pairs"))
+    return (
+        attach(grids, _lines(grids, group), group, size="all_pairs")
+        .groupBy(*group, "slope", "intercept")
+        .agg(F.sum("pairs").alias("pairs"), rms.alias("rms_residual"))
+    )
+
+
+def _lines(grids: DataFrame, group: Sequence[str]) -> DataFrame:
+    covariance = F.covar_pop("left_mean", "right_mean").alias("covariance")
+    moments = [*_left_moments("left_mean"), *_moments(RIGHT, "right_mean"), covariance]
+    single = grids.where("pairs = 1").groupBy(*group).agg(*moments)
+    parts = single.unionByName(grids.where("pairs > 1").withColumn("covariance", F.lit(0.0)))
     slope = F.when(F.col("varies"), F.try_divide("covariance", "left_variance"))
-    unexplained = F.col("right_variance") - slope * F.col("covariance")
-    return merged.select(
+    return _merge_moments(parts, group).select(
         *group,
-        "pairs",
+        F.col("pairs").alias("all_pairs"),
         slope.alias("slope"),
         (F.col("right_mean") - slope * F.col("left_mean")).alias("intercept"),
-        F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained)).alias("rms_residual"),
     )
 
 
+def _left_moments(value: str) -> list[Column]:
+    extremes = F.min(value).alias("lowest"), F.max(value).alias("highest")
+    return [F.count("*").alias("pairs"), *extremes, *_moments(LEFT, value)]
+
+
+def _moments(side: str, value: str) -> list[Column]:
+    return [F.avg(value).alias(f"{side}_mean"), F.var_pop(value).alias(f"{side}_variance")]
+
+
 def _merge_moments(parts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Pool a group's parts: one for all ordinary keys and one per listed hot key."""
     whole = Window.partitionBy(*group)

@@ -13,42 +13,32 @@ from twinledger.operators.number_pairs import coarse_pairs
 from twinledger.operators.ordered import exact_quantiles
 from twinledger.operators.skew import RepeatedKeys
 from twinledger.plans.stats.rules import read_aligned
+from twinledger.runtime import materialize
 
 _LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A sketch's ranks are off by at most the inverse of this.
-_SKETCH_ACCURACY = 2_000
-# With this many steps for an often repeated key, a rank is off by less than 0.4 percent.
+# A key's numbers are rounded to this many steps a side, so a rank is off by less than 0.4 percent.
 _STEPS = 500
 
 
 def approx_drift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the percent difference for all margin columns, within half a percent in rank."""
+    """Quantiles of the percent difference for all margin columns, within half a percent in rank.
+
+    They are the exact quantiles after rounding each key to 500 steps, which changes only keys with
+    more rows than that. So no row affects the result except through its own key's pairs.
+    """
     left, right = read_aligned(spark, data_dir)
     names = [name for name in left.columns if name.startswith(MARGIN_PREFIX)]
     left, right = pack_sides(left, right, STATS_KEY, packed_numbers(names))
-    repeated = RepeatedKeys(left, right, STATS_KEY)
-    quantiles = _weighted(repeated, left, right) if repeated.found else _sketched(left, right)
-    return quantiles.select(name_at(names).alias("column_name"), "pairs", *_LEVELS)
-
-
-def _sketched(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One pass, in which each task condenses its pairs into sketches."""
-    sketch = F.percentile_approx(_percent(), list(_LEVELS.values()), _SKETCH_ACCURACY)
-    quantiles = [F.get(sketch, number).alias(name) for number, name in enumerate(_LEVELS)]
-    columns = _joined(left, right).groupBy("position")
-    return columns.agg(F.count(_percent()).alias("pairs"), *quantiles).where(F.col("pairs") > 0)
-
-
-def _weighted(repeated: RepeatedKeys, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two passes, as a sketch cannot take the weighted cells that stand for a hot key's pairs."""
     coarse = partial(coarse_pairs, keys=STATS_KEY, steps=_STEPS)
-    cells = repeated.combine(left, right, cold=_joined, hot=coarse)
+    cells = RepeatedKeys(left, right, STATS_KEY).combine(left, right, cold=_joined, hot=coarse)
     quantiles = exact_quantiles(cells, ["position"], _percent(), F.col("pairs"), _LEVELS)
-    return quantiles.withColumnRenamed("weight", "pairs")
+    pairs = F.col("weight").alias("pairs")
+    return quantiles.select(name_at(names).alias("column_name"), pairs, *_LEVELS)
 
 
 def _joined(left: DataFrame, right: DataFrame) -> DataFrame:
-    return paired_cells(left.join(right, list(STATS_KEY))).withColumn("pairs", F.lit(1))
+    pairs = materialize(left.join(right, list(STATS_KEY)))
+    return paired_cells(pairs).withColumn("pairs", F.lit(1))
 
 
 def _percent() -> Column:
