@@ -3,15 +3,47 @@
 from datetime import date, timedelta
 
 from tests.support import washes_of
+from twinledger.model import UNIDENTIFIED_ESN
 from twinledger.plans.washes.outages import daily_losses, find_outages
 
 
+def outages(spark, left, right):
+    return find_outages(daily_losses(washes_of(spark, left), washes_of(spark, right))).collect()
+
+
+def daily_washes(source, days, shift=0):
+    return [
+        (f"{source}-{day}-{n}", str(date(2021, 1, 1) + timedelta(day + shift)), "RINSE", source)
+        for day in days
+        for n in range(5)
+    ]
+
+
 def test_a_long_loss_is_an_outage_and_a_short_one_is_not(spark):
     days = [date(2021, 1, 1) + timedelta(2 * number) for number in range(100)]
     left = [(source, str(day), "RINSE", source) for day in days for source in ("RIG", "PORTAL")]
     lost = {("PORTAL", str(day)) for day in days[40:50]} | {("RIG", str(day)) for day in days[:2]}
     right = [row for row in left if row[:2] not in lost]
 
-    losses = daily_losses(washes_of(spark, left), washes_of(spark, right))
-    (outage,) = find_outages(losses).collect()
-    assert outage[:6] == ("PORTAL", days[40], days[49], 10, 10, 0.1)
+    (outage,) = outages(spark, left, right)
+    assert outage[:5] == ("PORTAL", days[40], days[49], 10, 10)
+    assert outage.usual_rate < 0.01
+
+
+def test_a_wholly_lost_source_is_out_and_its_unidentified_washes_are_counted(spark):
+    lost, arrived = daily_washes("PORTAL", range(300)), daily_washes("RIG", range(300))
+    lost += [(esn, "2021-02-01", "RINSE", "PORTAL") for esn in (None, UNIDENTIFIED_ESN)]
+    expected = [("PORTAL", date(2021, 1, 1), date(2021, 10, 27), 1_500, 1_500, 2)]
+    assert [row[:6] for row in outages(spark, lost + arrived, arrived)] == expected
+    assert [row[:6] for row in outages(spark, lost, [])] == expected
+
+
+def test_two_long_outages_do_not_hide_each_other(spark):
+    found = outages(spark, daily_washes("RIG", range(300)), daily_washes("RIG", [100]))
+    assert sorted(row.missing_washes for row in found) == [500, 995]
+
+
+def test_washes_that_arrived_a_day_late_are_no_outage(spark):
+    on_time = daily_washes("RIG", [*range(100), *range(130, 300)])
+    late = daily_washes("RIG", range(100, 130), shift=1)
+    assert outages(spark, daily_washes("RIG", range(300)), on_time + late) == []

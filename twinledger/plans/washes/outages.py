@@ -5,27 +5,37 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinledger.functions.columns import total
 from twinledger.functions.dates import iso_date
-from twinledger.model import LEFT, UNIDENTIFIED_ESN, WASH_KEY
-from twinledger.operators.presence import missing_rows
-from twinledger.operators.sides import stack_sides, union_all
+from twinledger.model import LEFT, UNIDENTIFIED_ESN
+from twinledger.operators.sides import on_side, stack_sides, union_all
+from twinledger.plans.washes.rules import judge_missing, unresolved
+from twinledger.runtime import materialize
 from twinledger.sources.tables import read_washes
 
 # An outage must explain its losses a million times better than the source's usual loss rate does.
 MIN_EVIDENCE = math.log(1e6)
+# A day that loses more than this share is out, so no usual loss rate is higher.
+_OUT_SHARE = 0.5
 
 
 def daily_losses(left: DataFrame, right: DataFrame) -> DataFrame:
     """Per source and valid ``date``, the old system's ``washes`` and the ``missing_washes``.
 
-    Unidentified engines are left out, as any other wash under their shared serial hides a loss.
+    A wash that arrived under a shifted date is not missing. Whether one with a null or the shared
+    serial arrived cannot be told, so those are counted apart, as ``unidentified_washes``.
     """
-    left, right = (rows.where(F.col("esn") != UNIDENTIFIED_ESN) for rows in (left, right))
-    lost = missing_rows(stack_sides(left, right), WASH_KEY, LEFT)
+    identified = F.coalesce(F.col("esn") != UNIDENTIFIED_ESN, F.lit(False))
+    judged = judge_missing(stack_sides(left, right).where(identified))
+    lost = unresolved(judged).where(on_side(LEFT))
     return (
-        union_all([left.withColumn("held", F.lit(True)), lost.withColumn("lost", F.lit(True))])
+        union_all([left.withColumn("identified", identified), lost.withColumn("lost", F.lit(True))])
         .groupBy("source_type", iso_date("wash_date").alias("date"))
-        .agg(F.count("held").alias("washes"), F.count("lost").alias("missing_washes"))
+        .agg(
+            F.count_if("identified").alias("washes"),
+            F.count("lost").alias("missing_washes"),
+            F.count_if(~F.col("identified")).alias("unidentified_washes"),
+        )
         .dropna(subset="date")
     )
 
@@ -33,33 +43,59 @@ def daily_losses(left: DataFrame, right: DataFrame) -> DataFrame:
 def find_outages(days: DataFrame, min_evidence: float = MIN_EVIDENCE) -> DataFrame:
     """Runs of ``daily_losses`` in which each day lost most washes; idle days do not break a run.
 
-    ``evidence`` is the log-likelihood ratio of the run's own loss rate to the source's overall
-    one. It keeps a small or lossy source's few unlucky days from passing for an outage.
+    ``evidence`` is the log-likelihood ratio of the run's own loss rate to the source's
+    ``usual_rate``. It keeps a small or lossy source's few unlucky days from passing for an outage.
+    That rate comes from the source's days outside the run and outside those runs that no usual rate
+    could explain. One more wash, at the rate of the other sources, decides if there are none.
     """
     washes, lost = F.col("washes"), F.col("missing_washes")
-    # A source has one row per day, so the calendar bounds these windows.
+    runs = materialize(_runs(days))
+    is_usual = ~F.col("is_out") | (_evidence(F.lit(_OUT_SHARE)) < min_evidence)
+    all_washes, all_lost = runs.agg(total(washes, is_usual), total(lost, is_usual)).first()
+
+    own_washes, own_lost = (F.when(is_usual, count).otherwise(0) for count in (washes, lost))
     source = Window.partitionBy("source_type")
-    is_out = 2 * lost > washes
-    runs = (
-        days.withColumn("run", F.count_if(~is_out).over(source.orderBy("date")))
-        .withColumn("usual_rate", F.sum(lost).over(source) / F.sum(washes).over(source))
-        .where(is_out)
-        .groupBy("source_type", "run")
+    source_washes, source_lost = F.sum(own_washes).over(source), F.sum(own_lost).over(source)
+    elsewhere = (all_lost - source_lost + _OUT_SHARE) / (all_washes - source_washes + 1)
+    usual = (source_lost - own_lost + elsewhere) / (source_washes - own_washes + 1)
+    return (
+        runs.withColumn("usual_rate", F.least(usual, F.lit(_OUT_SHARE)))
+        .where("is_out")
+        .withColumn("evidence", _evidence(F.col("usual_rate")))
+        .where(F.col("evidence") >= min_evidence)
+        .drop("run", "is_out")
+    )
+
+
+def _runs(days: DataFrame) -> DataFrame:
+    """Each run of a source that ``is_out``, and its other days together."""
+    washes, lost, unidentified = map(F.col, ("washes", "missing_washes", "unidentified_washes"))
+    # A source has one row per day, so the calendar bounds this window.
+    so_far = Window.partitionBy("source_type").orderBy("date")
+    is_out = lost > _OUT_SHARE * washes
+    run = F.when(is_out, F.count_if(~is_out & (washes > 0)).over(so_far))
+    through = F.col("through")
+    return (
+        days.withColumns({"run": run, "through": F.sum(unidentified).over(so_far)})
+        .where(washes > 0)
+        .groupBy("source_type", "run", is_out.alias("is_out"))
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             F.sum(washes).alias("washes"),
             F.sum(lost).alias("missing_washes"),
-            F.max("usual_rate").alias("usual_rate"),
+            (F.max(through) - F.min(through - unidentified)).alias("unidentified_washes"),
         )
     )
 
+
+def _evidence(usual_rate: Column) -> Column:
+    washes, lost = F.col("washes"), F.col("missing_washes")
+
     def surprise(count: Column, usual_share: Column) -> Column:
         return F.when(count > 0, count * F.log(count / washes / usual_share)).otherwise(0.0)
 
-    usual = F.col("usual_rate")
-    evidence = surprise(lost, usual) + surprise(washes - lost, 1 - usual)
-    return runs.where(evidence >= min_evidence).withColumn("evidence", evidence).drop("run")
+    return surprise(lost, usual_rate) + surprise(washes - lost, 1 - usual_rate)
 
 
 def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
