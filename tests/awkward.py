@@ -16,10 +16,11 @@ import pyarrow.parquet as pq
 
 from tests.support import TABLES
 from twinledger.model import MARGINS, SIDES, WASH_COLUMNS
-from twinledger.sources.delivered import STATS_FILE_OPTIONAL, STATS_FILE_REQUIRED
+from twinledger.sources.delivered import STATS_FILE_REQUIRED
 
 Row = dict[str, object]
 
+FURTHER_COLUMNS = ("event_type", "engine_family", "ecsw", "operator_name", "region", "shift_cause")
 SERIALS = ["1", "2", "3", "4", "5", "6", "7", "8", "99999999"]
 ODD_SERIALS = [None, "", " 1", "001", "1.0", "1.0.0", "0", "NULL", "é", "𝟙", "9" * 19]
 ODD_SERIALS += ["#1", '1,"2', "\ufb01"]
@@ -141,7 +142,7 @@ class AwkwardTables:
 
     def _csv_text(self, dataset: str) -> str:
         is_wash = dataset == "wash"
-        names = list(WASH_COLUMNS if is_wash else STATS_FILE_REQUIRED + STATS_FILE_OPTIONAL)
+        names = list(WASH_COLUMNS if is_wash else STATS_FILE_REQUIRED + FURTHER_COLUMNS)
         self._random.shuffle(names)
         header = [name.upper() if self._chance(0.01) else name for name in names]
         header = [""] * self._chance(0.3) + header + ['extra, "odd"'] * self._chance(0.2)

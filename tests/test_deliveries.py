@@ -2,10 +2,15 @@
 
 from collections import Counter
 
+import pytest
+
+from tests.awkward import write_rows
 from tests.support import assert_as_stated, csv_rows
+from twinledger.model import WASH_COLUMNS
 from twinledger.plans.deliveries.audit import csv_file_audit
 from twinledger.plans.deliveries.compare import presence_per_delivery, value_per_delivery
 from twinledger.plans.deliveries.ingest import WashFileStore, csv_wash_ingest
+from twinledger.sources.delivered import STATS_FILE_REQUIRED
 from twinledger.sources.tables import read_table
 
 
@@ -56,3 +61,31 @@ def test_value_files_agree_with_the_summary(spark, awkward_dir, empty_dir, tmp_p
 
     value_per_delivery(spark, empty_dir, str(tmp_path))
     assert not any(csv_rows(folder) for folder in tmp_path.rglob("*/"))
+
+
+@pytest.mark.parametrize(
+    ("query", "dataset", "required"),
+    [
+        (presence_per_delivery, "wash", WASH_COLUMNS),
+        (value_per_delivery, "stats", STATS_FILE_REQUIRED),
+    ],
+)
+def test_missing_records_keep_their_own_columns(spark, schemas, tmp_path, query, dataset, required):
+    texts = {
+        "left": f",{','.join(required)},customer,record.no\n0,1,a,b,c,d,ACME,7\n",
+        "right": f"Side,customer,{','.join(required)}\nport,,2,a,b,c,d\n",
+    }
+    files = [
+        {"file_id": number, "delivery_id": 1, "dataset": dataset, "side": side, "csv_text": text}
+        for number, (side, text) in enumerate(texts.items())
+    ]
+    write_rows(tmp_path, "export_files", files, schemas["export_files"])
+    query(spark, str(tmp_path), str(tmp_path / "out"))
+
+    further = ("customer", "record.no", "other_columns")
+    written = csv_rows(tmp_path / "out" / "missing")
+    assert set(written[0]) == {"delivery_id", "side", *required, *further}
+    assert {row["side"]: [row[name] for name in further] for row in written} == {
+        "left": ["ACME", "7", ""],
+        "right": ["", "", '{"Side":"port"}'],
+    }

@@ -5,7 +5,6 @@ All deliveries run as one Spark job: ``delivery_id`` simply becomes part of ever
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,10 @@ from twinledger.plans.washes.rules import count_judged, judge_missing, unresolve
 from twinledger.runtime import materialize, output_folder, run_together
 from twinledger.sources.delivered import (
     STATS_DATASET,
-    STATS_FILE_OPTIONAL,
     STATS_FILE_REQUIRED,
     WASH_DATASET,
     file_records,
+    with_further_columns,
     with_header,
 )
 from twinledger.sources.reports import Report
@@ -85,8 +84,8 @@ def presence_per_delivery(
     summary = deliveries.summary(ledger(deliveries.records, _SCOPE), count_judged(judged, _SCOPE))
     tables = {
         "rejected": deliveries.rejected(),
-        "missing": judged.drop("forgiven"),
-        "final": unresolved(judged),
+        "missing": with_further_columns(judged.drop("forgiven")),
+        "final": with_further_columns(unresolved(judged)),
     }
     return Report(summary, tables).write(output_folder(spark, output_dir, "presence-per-delivery"))
 
@@ -96,7 +95,7 @@ def value_per_delivery(
 ) -> DataFrame:
     """Run the value job on each delivered pair of statistics files; one summary row for each."""
     files = read_table(spark, data_dir, "export_files")
-    deliveries = Deliveries.open(files, STATS_DATASET, STATS_FILE_REQUIRED + STATS_FILE_OPTIONAL)
+    deliveries = Deliveries.open(files, STATS_DATASET, STATS_FILE_REQUIRED)
     left, right = align_stats(*unstack_sides(deliveries.records))
     keys = [*_SCOPE, *STATS_KEY]
 
@@ -104,7 +103,9 @@ def value_per_delivery(
         covered = on_shared_dates(left, right, "event_date", _SCOPE)
         return materialize(side_by_side(covered, right, keys, MARGINS, "left"))
 
-    find_missing = partial(missing_rows, stack_sides(left, right), keys)
+    def find_missing() -> DataFrame:
+        return materialize(missing_rows(stack_sides(left, right), keys))
+
     missing, compared = run_together(spark, find_missing, compare)
     matched = [
         F.count_if(values_equal(name)).alias(f"{name.removeprefix(MARGIN_PREFIX)}_matched")
@@ -116,7 +117,7 @@ def value_per_delivery(
     )
     tables = {
         "rejected": deliveries.rejected(),
-        "missing": missing,
+        "missing": with_further_columns(missing),
         "parameters": long_form(compared, keys, MARGIN_PARAMETERS),
     }
     report = Report(summary, tables, split_by={"parameters": "parameter"})

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.columns import text_array
 from twinledger.functions.csv_text import (
     absent_names,
     fields,
@@ -13,20 +14,16 @@ from twinledger.functions.csv_text import (
     record_lines,
 )
 from twinledger.model import MARGINS, STATS_REQUIRED, WASH_COLUMNS
+from twinledger.operators.alignment import other_columns
 
 WASH_DATASET = "wash"
 STATS_DATASET = "stats"
 
 STATS_FILE_REQUIRED = (*STATS_REQUIRED, *MARGINS)
-# A statistics file usually has these further columns.
-STATS_FILE_OPTIONAL = (
-    "event_type",
-    "engine_family",
-    "ecsw",
-    "operator_name",
-    "region",
-    "shift_cause",
-)
+
+# Further columns of the files, beyond this many, share one column of the outputs.
+MAX_SPREAD_COLUMNS = 500
+LEFTOVER_COLUMN = "other_columns"
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -44,21 +41,48 @@ def file_records(files: DataFrame, columns: Sequence[str], tags: Sequence[str])
     """One row per record of files ``with_header``, the columns found by name in its own header.
 
     Empty and absent fields are null. Each row also has its file's ``tags``, its ``record_no`` and
-    whether it is ``ragged``: longer or shorter than the header.
+    whether it is ``ragged``: longer or shorter than the header. The map ``further`` holds its
+    file's other named columns.
     """
     # A name that the header lacks gets the index -1, at which ``get`` finds nothing.
     indexes = F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns))
+    others = F.array_except("header", text_array(["", *columns]))
+    other_indexes = F.transform(others, lambda name: F.array_position("header", name) - 1)
     layouts = files.select(
-        *tags, indexes.alias("indexes"), F.size("header").alias("width"), "csv_text"
+        *tags,
+        indexes.alias("indexes"),
+        F.map_from_arrays(others, other_indexes.cast("array<int>")).alias("further"),
+        F.size("header").alias("width"),
+        "csv_text",
     )
     lines = layouts.select("*", F.posexplode(record_lines("csv_text")).alias("line_no", "line"))
-    values = [
-        F.nullif(F.get("fields", F.get("indexes", number)), F.lit("")).alias(name)
-        for number, name in enumerate(columns)
-    ]
+    values = [_field(F.get("indexes", number)).alias(name) for number, name in enumerate(columns)]
     return lines.withColumn("fields", fields(F.col("line"))).select(
         *tags,
         (F.col("line_no") + 1).cast("bigint").alias("record_no"),
         *values,
         (F.size("fields") != F.col("width")).alias("ragged"),
+        F.transform_values("further", lambda _, index: _field(index)).alias("further"),
     )
+
+
+def with_further_columns(records: DataFrame) -> DataFrame:
+    """Materialized records with each name in ``further`` as a column, null where a file lacks it.
+
+    Names that would clash with another column, and the rarest of very many, stay together as a JSON
+    object in ``other_columns``.
+    """
+    uses = records.select(F.explode(F.map_keys("further")).alias("name")).groupBy("name").count()
+    names = [row.name for row in uses.orderBy(F.desc("count"), "name").take(MAX_SPREAD_COLUMNS + 1)]
+    own = other_columns(records, ["further"])
+    owners = dict.fromkeys([*own, LEFTOVER_COLUMN])
+    spread = [n for n in names[:MAX_SPREAD_COLUMNS] if owners.setdefault(n.lower(), n) == n]
+    columns = [F.col("further")[name].alias(name) for name in spread]
+    if len(spread) < len(names):
+        leftovers = F.map_filter("further", lambda name, _: ~name.isin(spread))
+        columns.append(F.nullif(F.to_json(leftovers), F.lit("{}")).alias(LEFTOVER_COLUMN))
+    return records.select(*own, *columns)
+
+
+def _field(index: Column) -> Column:
+    return F.nullif(F.get("fields", index), F.lit(""))
