@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -12,12 +13,14 @@ from tokenizers import Tokenizer
 
 from twinledger.llm.arrays import bounds_of, ranges
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _WORDS_PER_CALL = 256
 _WORDS_PER_GATHER = 2**15
 # A task forgets the words that it has encoded once they take this much memory.
-_MEMORY_BYTES = 2**26
+_MEMORY_BYTES = 48 * 2**20
 _PROBE = "Two  words,\tthen\nit's 12 more. "
+# A rare word, put between others so that many can be encoded in one call and told apart again.
+_DIVIDER = "~"
 
 
 class Encoder:
@@ -37,8 +40,7 @@ class Encoder:
         largest = max(end_id, *tokenizer.get_vocab().values())
         self.token_bytes = 2 if largest < 2**16 else 4
         self._id_type = np.dtype(f"<u{self.token_bytes}")
-        word_ids = [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
-        if by_word and word_ids != _ids(tokenizer, _PROBE):
+        if by_word and not _goes_by_word(tokenizer):
             raise ValueError(f"{vocabulary_file} keeps white space, so it cannot encode by word")
         self._forget()
 
@@ -52,19 +54,18 @@ class Encoder:
             yield np.insert(ids, ends, self._end_id), ends + np.arange(1, len(ends) + 1)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [np.array(_ids(self._tokenizer, text), self._id_type) for text in _decoded(texts)]
+        return self._encode_each(list(_decoded(texts)))
+
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = [np.array(_ids(self._tokenizer, text), self._id_type) for text in texts]
         return np.concatenate(each), bounds_of([len(ids) for ids in each])[1:]
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._word_ids.nbytes + self._word_bounds.nbytes > _MEMORY_BYTES:
             self._forget()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, split.flatten()]))
-        self._words = coded.dictionary
-        self._learn(self._words[known:])
-
-        words = coded.indices.to_numpy()[known:]
+        coded = pc.dictionary_encode(split.flatten())
+        words = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         starts = self._word_bounds[words]
         lengths = self._word_bounds[words + 1] - starts
         cuts = range(_WORDS_PER_GATHER, len(words), _WORDS_PER_GATHER)
@@ -72,14 +73,29 @@ class Encoder:
         ids = np.concatenate([self._word_ids[piece] for piece in pieces])
         return ids, bounds_of(lengths)[split.offsets.to_numpy()[1:]]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after encoding the new ones."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_new = numbers < 0
+        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
+
         ids, bounds = [self._word_ids], [self._word_bounds]
-        for some in batched(_decoded(words), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, self._id_type))
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            bounds.append(bounds[-1][-1] + np.cumsum(counts))
+        for some in batched(_decoded(words.filter(is_new)), _WORDS_PER_CALL):
+            some_ids, ends = self._encode_words(some)
+            ids.append(some_ids)
+            bounds.append(bounds[-1][-1] + ends)
+        self._words = pa.concat_arrays([self._words, words.filter(is_new)])
         self._word_ids, self._word_bounds = np.concatenate(ids), np.concatenate(bounds)
+        return numbers
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(_ids(self._tokenizer, f" {_DIVIDER} ".join([*words, ""])), self._id_type)
+        dividers = np.flatnonzero(ids == ids[-1])
+        if len(dividers) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, dividers), dividers - np.arange(len(words))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
@@ -91,6 +107,8 @@ class Encoder:
         return self._load()
 
     def _load(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -98,7 +116,12 @@ class Encoder:
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _goes_by_word(tokenizer: Tokenizer) -> bool:
+    word_ids = [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
+    return word_ids == _ids(tokenizer, _PROBE) and len(_ids(tokenizer, _DIVIDER)) == 1
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:
