@@ -9,9 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_rows
-from tests.support import assert_as_stated, fetch
+from tests.support import assert_as_stated, fetch, washes_of
+from twinledger.model import MARGINS, STATS_KEY
 from twinledger.sources.tables import stream_table
-from twinledger.streaming.against_extract import stream_fix_verification, stream_missing_washes
+from twinledger.streaming.against_extract import (
+    FixVerdicts,
+    UnknownWashes,
+    stream_fix_verification,
+    stream_missing_washes,
+)
 from twinledger.streaming.deliveries import stream_delivery_tracker
 from twinledger.streaming.feed import (
     PresenceStatus,
@@ -66,6 +72,27 @@ def test_restarts_and_replays_lose_and_double_nothing(results, awkward_dir, quer
     assert_as_stated(results[query].result(), query, awkward_dir)
 
 
+def test_a_small_batch_reads_only_its_own_months_of_the_extract(spark, schemas, tmp_path):
+    washes = washes_of(spark, [("1", f"2021-{month:02}-28") for month in range(1, 13)])
+    events = washes.select("esn", "wash_date", "wash_type", "source_type").toDF(*STATS_KEY, *MARGINS)
+    unknown = UnknownWashes(spark, str(tmp_path / "unknown"), washes)
+    verdicts = FixVerdicts(spark, str(tmp_path / "verdicts"), events)
+    # Corrupted on purpose: reading any month but February and March fails.
+    others = [p for p in tmp_path.rglob("*.parquet") if p.parent.name[-2:] not in ("02", "03")]
+    assert len(others) == 20
+    for path in others:
+        path.write_text("not Parquet")
+
+    arriving = [{"esn": "1", "wash_date": f"2021-03-{n:02}", "wash_type": "RINSE"} for n in range(1, 11)]
+    write_rows(tmp_path, "wash_right", arriving, schemas["wash_right"])
+    found = unknown.catch_up(stream_table(spark, str(tmp_path), "wash_right"))
+    assert [row.maybe_shifted for row in sorted(found.collect())] == [True] * 6 + [False] * 4
+
+    fix = {"fix_id": 1, "change_type": "delete", "esn": "1", "event_date": "2021-03-28"}
+    write_rows(tmp_path, "stats_fixes", [fix], schemas["stats_fixes"])
+    assert verdicts.catch_up(stream_table(spark, str(tmp_path), "stats_fixes")).first().on_left
+
+
 def test_unusable_messages_are_quarantined(spark, awkward_dir, tmp_path):
     stream_presence_status(spark, awkward_dir, str(tmp_path))
     quarantined = PresenceStatus(spark, str(tmp_path)).quarantined().select("message_id")

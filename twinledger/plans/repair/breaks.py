@@ -31,7 +31,7 @@ class BreakHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._keys = KeyedTable(spark, f"{folder}/keys", _SCHEMA, WASH_KEY)
+        self._keys = KeyedTable(spark, f"{folder}/keys", _SCHEMA, WASH_KEY, "wash_date")
 
     def seed(self, left: DataFrame, right: DataFrame) -> None:
         """Store the keys of the two extracts, unless that was done before."""
@@ -39,7 +39,7 @@ class BreakHistory:
         self._keys.seed(_earliest(_arrivals(washes)))
 
     def merge(self, messages: DataFrame) -> None:
-        """Take in one batch of the feed, writing only the keys that it mentions."""
+        """Take in one batch of the feed, reading only its months and writing only its keys."""
         dated = messages.withColumn("day", F.unix_date(utc_day("sent_at")))
         self._keys.accumulate(_arrivals(dated), _earliest)
 

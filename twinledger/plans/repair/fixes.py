@@ -45,7 +45,7 @@ class CorrectedMargins:
         self._folder = folder
         margins = Layout(", ".join(f"{name} string" for name in _TARGET_COLUMNS))
         self._original = BatchLog(spark, f"{folder}/original", margins=margins)
-        self._winners = KeyedTable(spark, f"{folder}/winners", FIX_SCHEMA, STATS_KEY)
+        self._winners = KeyedTable(spark, f"{folder}/winners", FIX_SCHEMA, STATS_KEY, "event_date")
         self._quarantine = KeyedTable(spark, f"{folder}/quarantine", FIX_SCHEMA, ["fix_id"])
 
     def seed(self, right: DataFrame) -> None:

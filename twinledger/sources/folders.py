@@ -31,6 +31,10 @@ class Folder:
                     return name
         return None
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._files.delete(self._path, True)
+
     def mark(self, name: str) -> None:
         """Create an empty marker file in the folder."""
         self._files.create(self._path.suffix(f"/{name}")).close()

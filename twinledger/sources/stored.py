@@ -5,7 +5,7 @@ is invisible, and the next attempt replaces it. Each table has one writer at a t
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinledger.functions.dates import UNDATED, month_period
 from twinledger.operators.lookup import Lookup, join_alike
-from twinledger.runtime import materialize, run_together
+from twinledger.runtime import materialize, run_together, shuffle_tasks
 from twinledger.sources.folders import Folder
 from twinledger.sources.tables import literal_table, write_table
 
@@ -45,6 +46,7 @@ class BatchLog:
         self._folder = folder
         self._layouts = layouts
         self._markers = Folder(spark, f"{folder}/_committed")
+        self._written: set[int] = set()
 
     def batches(self) -> list[int]:
         """Numbers of the committed batches, ascending."""
@@ -63,6 +65,7 @@ class BatchLog:
         writes = [partial(self._write, name, tables[name], batch) for name in self._layouts]
         run_together(self._spark, *writes)
         self._markers.mark(str(batch))
+        self._written.add(batch)
         _log.info("committed batch %d in %s", batch, self._folder)
 
     def read(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
@@ -71,13 +74,34 @@ class BatchLog:
 
     def read_numbered(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
         """Like ``read``, with each row's ``batch`` number."""
-        schema = f"{self._layouts[table].schema}, batch bigint"
         batches = self.batches() if batches is None else batches
-        if not batches:
+        return self._read(table, [f"batch={batch}" for batch in batches])
+
+    def parts(self, table: str, batch: int) -> list[str]:
+        """The values of the table's ``split_by`` column that have rows in a batch."""
+        names = Folder(self._spark, f"{self._folder}/{table}/batch={batch}").names()
+        return [name.partition("=")[2] for name in names if "=" in name]
+
+    def read_parts(self, table: str, batch_of: Mapping[str, int]) -> DataFrame:
+        """The rows of some ``parts``, each from its batch; no other file is listed or opened."""
+        column = self._layouts[table].split_by
+        folders = [f"batch={batch}/{column}={part}" for part, batch in batch_of.items()]
+        return self._read(table, folders).drop("batch")
+
+    def release(self, needed: Collection[int]) -> None:
+        """Delete the rows of the batches that this object wrote itself, but for those needed."""
+        for batch in self._written.difference(needed):
+            for table in self._layouts:
+                Folder(self._spark, f"{self._folder}/{table}/batch={batch}").remove()
+            self._written.remove(batch)
+
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self._layouts[table].schema}, batch bigint"
+        if not folders:
             return literal_table(self._spark, schema, [])
         root = f"{self._folder}/{table}"
         reader = self._spark.read.schema(schema).option("basePath", root)
-        rows = reader.parquet(*(f"{root}/batch={batch}" for batch in batches))
+        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
         return rows.select(*self._layouts[table].columns, "batch")
 
     def _write(self, table: str, rows: DataFrame, batch: int) -> None:
@@ -86,19 +110,63 @@ class BatchLog:
         write_table(rows, f"{self._folder}/{table}/batch={batch}", split_by=layout.split_by)
 
 
-class KeyedTable:
-    """A table with one row per key, nulls alike, where a merge writes only what it changes."""
+class MonthlyTable:
+    """A table stored by the month of a ``date`` column, to read and replace months singly.
+
+    Rows without a valid date, or all rows if there is no such column, form one further month.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, date: str | None) -> None:
+        self._month = month_period(date) if date else F.lit(UNDATED)
+        self._columns = Layout(schema).columns
+        self.log = BatchLog(spark, folder, rows=Layout(f"{schema}, month string", "month"))
+
+    def months_of(self, rows: DataFrame) -> set[str]:
+        """The months that some rows belong to; the calendar bounds their number."""
+        return {month for (month,) in rows.select(self._month).distinct().collect()}
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Put rows in place of all that their months held, unless that batch is committed."""
+        rows = rows.select(self._month.alias("month"), *self._columns)
+        order, tasks = rows.columns, shuffle_tasks(rows.sparkSession)
+        ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        self.log.append(batch, rows=ranged)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The rows of some months, or of all."""
+        wanted = {m: batch for m, batch in self.current().items() if months is None or m in months}
+        return self.log.read_parts("rows", wanted).drop("month")
+
+    def current(self) -> dict[str, int]:
+        """The batch that last replaced each month."""
+        batches = self.log.batches()
+        return {month: batch for batch in batches for month in self.log.parts("rows", batch)}
+
+
+class KeyedTable:
+    """A table with one row per key, nulls alike, where a merge writes only what it changes.
+
+    If one of the keys is a ``date``, a lookup reads only the months of its keys, and a snapshot
+    rewrites only the months that changed. What a snapshot supersedes is deleted at the next one, so
+    that a read in progress can end; but only if it was written since this object was made.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        date: str | None = None,
+    ) -> None:
         self._keys = list(keys)
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", rows=Layout(schema))
-        self._changes = BatchLog(
-            spark, f"{folder}/changes", rows=Layout(f"{schema}, deleted boolean")
-        )
+        marked = f"{schema}, deleted boolean"
+        self._snapshots = MonthlyTable(spark, f"{folder}/snapshots", marked, date)
+        self._changes = BatchLog(spark, f"{folder}/changes", rows=Layout(marked))
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting rows, unless that was done before."""
-        self._snapshots.append(0, rows=rows)
+        self._snapshots.replace(0, rows.withColumn("deleted", F.lit(False)))
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace ``upserts`` and remove the keys of ``deletes``; one row per key."""
@@ -106,11 +174,14 @@ class KeyedTable:
         if deletes is not None:
             tombstones = deletes.select(*self._keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        snapshot, pending = self._current_batches()
-        batch = max(snapshot + pending, default=0) + 1
-        self._changes.append(batch, rows=changes)
-        if len(pending) + 1 >= SNAPSHOT_EVERY:
-            self._snapshots.append(batch, rows=self.read())
+        self._changes.append(max(self._changes.batches(), default=0) + 1, rows=changes)
+        pending = self._pending()
+        if len(pending) >= SNAPSHOT_EVERY:
+            self._changes.release(needed=pending)
+            self._snapshots.log.release(needed=self._snapshots.current().values())
+            # The fresh deletions are stored too, so that a month that lost all rows is replaced.
+            months = self._snapshots.months_of(self._changes.read("rows", pending))
+            self._snapshots.replace(pending[-1], materialize(self._latest(months)))
 
     def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Combine rows with the current rows of their keys, and store the outcome.
@@ -125,20 +196,26 @@ class KeyedTable:
 
         That frame must be materialized and hold each key once.
         """
-        snapshot, pending = self._current_batches()
-        settled = self._snapshots.read("rows", snapshot)
+        if only is None:
+            return self._latest().where("NOT deleted").drop("deleted")
+        wanted = Lookup(only.select(*self._keys), self._keys)
+        latest = self._latest(self._snapshots.months_of(only), wanted)
+        return latest.where("NOT deleted").drop("deleted")
+
+    def _latest(self, months: set[str] | None = None, wanted: Lookup | None = None) -> DataFrame:
+        """Each key's last row, including the deletions since the newest snapshot."""
+        pending = self._pending()
+        settled = self._snapshots.read(months).where("NOT deleted")
         changes = self._changes.read_numbered("rows", pending)
-        if only is not None and (snapshot or pending):
-            wanted = Lookup(only.select(*self._keys), self._keys)
+        if wanted:
             settled, changes = (wanted.join(rows, "left_semi") for rows in (settled, changes))
         untouched = join_alike(settled, changes.select(*self._keys), self._keys, "left_anti")
         if len(pending) > 1:
             newest = F.max("batch").over(Window.partitionBy(*self._keys))
             changes = changes.withColumn("newest", newest).where("batch = newest")
-        return untouched.unionByName(changes.where(~F.col("deleted")).select(*settled.columns))
+        return untouched.unionByName(changes.select(*settled.columns))
 
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the change batches since."""
-        snapshot = self._snapshots.batches()[-1:]
-        since = max(snapshot, default=0)
-        return snapshot, [batch for batch in self._changes.batches() if batch > since]
+    def _pending(self) -> list[int]:
+        """The change batches since the newest snapshot."""
+        since = max(self._snapshots.log.batches(), default=0)
+        return [batch for batch in self._changes.batches() if batch > since]

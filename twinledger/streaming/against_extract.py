@@ -1,7 +1,8 @@
 """Checking what the new system takes in against the old system's fixed extracts.
 
-A batch is usually far smaller than an extract, so the extract is sieved by the batch's keys where
-it lies, and only what passes is shuffled.
+A batch is usually far smaller than an extract. So the extract is stored once, by month, and a batch
+reads only the months that it touches. Those are sieved by the batch's keys where they lie, and only
+what passes is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinledger.functions.columns import packed
-from twinledger.functions.dates import cut_time
+from twinledger.functions.dates import cut_time, iso_date
 from twinledger.functions.verdicts import match_flag
 from twinledger.model import LEFT, MARGIN_PREFIX, MARGINS, RIGHT, STATS_KEY, WASH_KEY, WASH_SERIES
 from twinledger.operators.bloom import sieve
@@ -20,7 +21,7 @@ from twinledger.operators.tolerance import dated_rows
 from twinledger.plans.repair.fixes import UPSERT, winning_fixes
 from twinledger.plans.washes.rules import WASH_TOLERANCE
 from twinledger.runtime import materialize, output_folder
-from twinledger.sources.stored import BatchLog, KeyedTable, Layout
+from twinledger.sources.stored import BatchLog, KeyedTable, Layout, MonthlyTable
 from twinledger.sources.tables import WASH_SCHEMA, read_table, stream_table
 from twinledger.streaming.monitor import Monitor
 
@@ -30,7 +31,9 @@ class UnknownWashes(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str, left: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._left = left
+        schema = "esn string, wash_date string, wash_type string"
+        self._left = MonthlyTable(spark, f"{folder}/extract", schema, "wash_date")
+        self._left.replace(0, left.select(*Layout(schema).columns).distinct())
         findings = Layout(f"{WASH_SCHEMA}, maybe_shifted boolean")
         self._log = BatchLog(spark, folder, findings=findings)
 
@@ -41,25 +44,18 @@ class UnknownWashes(Monitor):
         return {"findings": stream.writeStream.foreachBatch(self._check)}
 
     def _check(self, washes: DataFrame, batch: int) -> None:
-        known = sieve(self._left, washes, WASH_KEY, washes.count())
+        left = self._left.read(self._left.months_of(_dates_around(washes)))
+        known = sieve(left, washes, WASH_KEY, washes.count())
         unknown = materialize(missing_rows(stack_sides(known, washes), WASH_KEY, RIGHT))
         unknown = unknown.drop("side").withColumn("day", WASH_TOLERANCE.day())
 
         keys = [*WASH_SERIES, "day"]
-        days = ledger(stack_sides(self._around(unknown), unknown), keys)
+        days = ledger(stack_sides(_washes_around(left, unknown), unknown), keys)
         left_near = F.max(held_by(LEFT)).over(WASH_TOLERANCE.neighbourhood())
         days = days.withColumn("maybe_shifted", left_near)
         findings = attach(unknown, days, keys, size="right_rows", where=held_by(RIGHT))
         self._log.append(batch, findings=findings)
 
-    def _around(self, washes: DataFrame) -> DataFrame:
-        """A part of the extract that includes every wash near one of these."""
-        day = F.col("day")
-        wanted = washes.withColumn("bucket", F.explode(WASH_TOLERANCE.near_buckets(day)))
-        left = dated_rows(self._left, WASH_TOLERANCE)
-        left = left.withColumn("bucket", WASH_TOLERANCE.bucket(day))
-        return sieve(left, wanted, [*WASH_SERIES, "bucket"], wanted.count())
-
 
 class FixVerdicts(Monitor):
     """For each corrected event, whether its winning fix agrees with the old system's margins."""
@@ -71,10 +67,13 @@ class FixVerdicts(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str, left: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._left = left.select(
-            "esn", cut_time("event_date").alias("event_date"), packed(MARGINS).alias("left_values")
+        schema = "esn string, event_date string, left_values array<string>"
+        margins = left.select("esn", cut_time("event_date"), packed(MARGINS))
+        self._left = MonthlyTable(spark, f"{folder}/extract", schema, "event_date")
+        self._left.replace(0, margins.toDF(*Layout(schema).columns).distinct())
+        self._verdicts = KeyedTable(
+            spark, f"{folder}/verdicts", self._SCHEMA, STATS_KEY, "event_date"
         )
-        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", self._SCHEMA, STATS_KEY)
 
     def read(self) -> DataFrame:
         return self._verdicts.read()
@@ -90,7 +89,8 @@ class FixVerdicts(Monitor):
             return F.when(F.col("change_type") == UPSERT, flag).alias(label)
 
         winners = materialize(winners)
-        left = sieve(self._left, winners, STATS_KEY, winners.count())
+        left = self._left.read(self._left.months_of(winners))
+        left = sieve(left, winners, STATS_KEY, winners.count())
         checked = pair_rows(winners, left, STATS_KEY, "left")
         verdicts = checked.groupBy(*STATS_KEY, "fix_id", "change_type").agg(
             (F.count("left_values") > 0).alias("on_left"),
@@ -115,3 +115,21 @@ def stream_fix_verification(
     folder = output_folder(spark, output_dir, "fix-verdicts")
     monitor = FixVerdicts(spark, folder, read_table(spark, data_dir, "stats_left"))
     return monitor.catch_up(stream_table(spark, data_dir, "stats_fixes"))
+
+
+def _dates_around(washes: DataFrame) -> DataFrame:
+    """Every ``wash_date`` of these washes, and every day near one."""
+    dates, reach = washes.select("wash_date").distinct(), WASH_TOLERANCE.reach
+    near = F.transform(
+        F.sequence(F.lit(-reach), F.lit(reach)),
+        lambda gap: F.date_add(iso_date("wash_date"), gap).cast("string"),
+    )
+    return dates.select(F.explode(F.array_append(near, F.col("wash_date"))).alias("wash_date"))
+
+
+def _washes_around(left: DataFrame, washes: DataFrame) -> DataFrame:
+    """A part of ``left`` that includes every wash near one of these."""
+    day = F.col("day")
+    wanted = washes.withColumn("bucket", F.explode(WASH_TOLERANCE.near_buckets(day)))
+    left = dated_rows(left, WASH_TOLERANCE).withColumn("bucket", WASH_TOLERANCE.bucket(day))
+    return sieve(left, wanted, [*WASH_SERIES, "bucket"], wanted.count())

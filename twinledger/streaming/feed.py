@@ -39,7 +39,7 @@ class PresenceStatus(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._status = KeyedTable(spark, f"{folder}/status", self._SCHEMA, WASH_KEY)
+        self._status = KeyedTable(spark, f"{folder}/status", self._SCHEMA, WASH_KEY, "wash_date")
 
     def read(self) -> DataFrame:
         return self._status.read()

@@ -31,7 +31,7 @@ class OverdueWashes(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, WASH_KEY)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, WASH_KEY, "wash_date")
         self._progress = BatchLog(
             spark,
             f"{folder}/progress",
