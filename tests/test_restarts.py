@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.support import (
     assert_as_stated,
     fetch,
@@ -16,6 +18,7 @@ from twinledger.plans.repair.breaks import BreakHistory, incremental_break_table
 from twinledger.plans.repair.fixes import CorrectedMargins, apply_stats_fixes
 from twinledger.plans.washes.date_shifts import unresolved_washes
 from twinledger.sources import stored
+from twinledger.sources.folders import Folder
 from twinledger.sources.stored import BatchLog, KeyedTable, Layout
 from twinledger.sources.tables import read_table, read_washes
 
@@ -46,6 +49,44 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert rows_of(table.read(only=frame_of(spark, SCHEMA, [("b", 0)]))) == Counter([("b", 3)])
 
 
+def test_a_dated_table_touches_only_the_months_of_a_batch(spark, tmp_path, monkeypatch):
+    def folders(pattern):
+        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob(pattern))
+
+    monkeypatch.setattr(stored, "SNAPSHOT_EVERY", 1)
+    rows = [("2021-01-05", 0), ("2021-02-05", 0), ("2021-03-05", 0)]
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "key").seed(frame_of(spark, SCHEMA, rows))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "key")
+    (file,) = table.read(only=frame_of(spark, SCHEMA, rows[:1])).inputFiles()
+    assert "month=2021-01" in file
+
+    table.merge(frame_of(spark, SCHEMA, []), deletes=frame_of(spark, SCHEMA, rows[2:]))
+    for value in (1, 2, 3):
+        table.merge(frame_of(spark, SCHEMA, [("2021-01-05", value)]))
+    assert rows_of(table.read()) == Counter([("2021-01-05", 3), ("2021-02-05", 0)])
+    assert folders("changes/rows/*") == ["changes/rows/batch=4"]
+    assert folders("snapshots/rows/batch=[1-9]/month=*") == [
+        "snapshots/rows/batch=1/month=2021-03",
+        "snapshots/rows/batch=3/month=2021-01",
+        "snapshots/rows/batch=4/month=2021-01",
+    ]
+
+
+def test_a_stop_during_the_third_period_leaves_two_finished(spark, tmp_path, monkeypatch):
+    def mark_until_third(folder, name):
+        if name == "2021":
+            raise InterruptedError
+        mark(folder, name)
+
+    washes = washes_of(spark, [("1", f"{year}-06-01") for year in range(2019, 2023)])
+    run, mark = YearlyPresenceRun(washes, washes, str(tmp_path)), Folder.mark
+    monkeypatch.setattr(Folder, "mark", mark_until_third)
+    with pytest.raises(InterruptedError):
+        run.advance()
+    assert YearlyPresenceRun(washes, washes, str(tmp_path)).outstanding() == ["2021", "2022"]
+    assert {row.period for row in run.counts().collect()} == {"2019", "2020"}
+
+
 def test_a_yearly_run_skips_finished_periods_and_redoes_a_broken_step(spark, awkward_dir, tmp_path):
     def restarted():
         return YearlyPresenceRun(*read_washes(spark, awkward_dir), str(tmp_path))
@@ -68,7 +109,7 @@ def test_forgiveness_reaches_two_gaps_into_the_year_before(spark, tmp_path):
     left = washes_of(spark, [("1", "2021-12-20")])
     right = washes_of(spark, [("1", "2021-12-26"), ("1", "2022-01-01"), ("1", "2022-01-02")])
     run = YearlyPresenceRun(left, right, str(tmp_path))
-    run.advance(periods_per_step=1)
+    run.advance()
     assert [row.wash_date for row in run.unresolved().collect()] == ["2022-01-02"]
 
 

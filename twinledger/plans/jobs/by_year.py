@@ -1,8 +1,6 @@
 """The presence check over a long history, in steps that a restart need not repeat."""
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import batched
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +16,6 @@ from twinledger.runtime import materialize, output_folder
 from twinledger.sources.stored import BatchLog, Layout
 from twinledger.sources.tables import WASH_SCHEMA, read_washes
 
-# More periods to a step read the extracts less often; fewer lose less work to a stop.
-PERIODS_PER_STEP = 8
-
 _GROUP = ("period", "side")
 _TOTALS = "period string, side string, total_rows bigint"
 
@@ -28,40 +23,36 @@ _TOTALS = "period string, side string, total_rows bigint"
 class YearlyPresenceRun:
     """A presence check whose progress is kept in ``folder``, by period: a year or ``undated``.
 
-    A step shuffles only the rows of its own periods and those just outside that can affect them,
-    so the sums over all periods are those of a single run. Its results and its list of finished
-    periods are committed together. The extracts must not change until the run is complete.
+    The extracts are read once and stored by period. A period holds its own rows and those just
+    outside that can affect them, so the sums over all periods are those of a single run. Each
+    period is then checked and committed by itself.
     """
 
     def __init__(
         self, left: DataFrame, right: DataFrame, folder: str, tolerance: Tolerance = WASH_TOLERANCE
     ) -> None:
         require_columns(left, right, WASH_COLUMNS)
-        self._washes = stack_sides(left.select(*WASH_COLUMNS), right.select(*WASH_COLUMNS))
         self._tolerance = tolerance
-        self._plan = BatchLog(left.sparkSession, f"{folder}/plan", totals=Layout(_TOTALS))
+        staged = Layout(f"side string, {WASH_SCHEMA}, bears_on string", "bears_on")
+        self._staged = BatchLog(left.sparkSession, f"{folder}/staged", washes=staged)
+        washes = stack_sides(left.select(*WASH_COLUMNS), right.select(*WASH_COLUMNS))
+        self._staged.append(0, washes=washes.withColumn("bears_on", _affected_periods(tolerance)))
         self._results = BatchLog(
             left.sparkSession,
             f"{folder}/results",
             unresolved=Layout(f"period string, side string, {WASH_SCHEMA}", "period"),
             counts=Layout(f"{_TOTALS}, missing_rows bigint, unresolved_rows bigint", "period"),
-            finished=Layout("period string"),
         )
 
     def outstanding(self) -> list[str]:
         """The periods still to check, in order; there are at most ten thousand."""
-        totals = _with_period(self._washes).groupBy(*_GROUP).agg(F.count("*").alias("total_rows"))
-        self._plan.append(0, totals=totals)
-        periods = self._plan.read("totals").select("period")
-        waiting = periods.join(self._results.read("finished"), "period", "left_anti")
-        return sorted({row.period for row in waiting.collect()})
-
-    def advance(
-        self, max_periods: int | None = None, periods_per_step: int = PERIODS_PER_STEP
-    ) -> None:
-        """Check the outstanding periods, or the first ``max_periods``, committing every step."""
-        for step in batched(self.outstanding()[:max_periods], periods_per_step):
-            self._check(step)
+        finished = set(self._results.batches())
+        return sorted(p for p in self._staged.parts("washes", 0) if _number(p) not in finished)
+
+    def advance(self, max_periods: int | None = None) -> None:
+        """Check the outstanding periods, or the first ``max_periods``, committing each."""
+        for period in self.outstanding()[:max_periods]:
+            self._check(period)
 
     def counts(self) -> DataFrame:
         """All, missing and unresolved rows per finished period and side."""
@@ -71,35 +62,21 @@ class YearlyPresenceRun:
         """The unresolved rows of the finished periods."""
         return self._results.read("unresolved")
 
-    def _check(self, periods: Sequence[str]) -> None:
-        own = F.col("period").isin(*periods)
-        washes = self._washes.where(self._bears_on(periods))
-        judged = materialize(_with_period(judge_missing(washes, self._tolerance)).where(own))
-        totals = self._plan.read("totals").where(own)
+    def _check(self, period: str) -> None:
+        own = F.col("period") == period
+        washes = _with_period(self._staged.read_parts("washes", {period: 0}).drop("bears_on"))
+        judged = materialize(judge_missing(washes, self._tolerance).where(own))
         counts = [
-            total("total_rows").alias("total_rows"),
+            F.count_if(F.col("forgiven").isNull()).alias("total_rows"),
             F.count("forgiven").alias("missing_rows"),
             F.count_if(~F.col("forgiven")).alias("unresolved_rows"),
         ]
         self._results.append(
+            _number(period),
             unresolved=unresolved(judged),
-            counts=union_all([totals, judged]).groupBy(*_GROUP).agg(*counts),
-            finished=totals.select("period").distinct(),
+            counts=union_all([washes.where(own), judged]).groupBy(*_GROUP).agg(*counts),
         )
 
-    def _bears_on(self, periods: Sequence[str]) -> Column:
-        """True for all rows that can affect the periods; a range of years reaches the scan."""
-        undated = iso_date("wash_date").isNull() if UNDATED in periods else F.lit(False)
-        years = [int(period) for period in periods if period != UNDATED]
-        if not years:
-            return undated
-        # A right row can be forgiven through a paired right row, so influence spans two gaps.
-        margin = 2 * self._tolerance.reach
-        first = max(date(min(years), 1, 1).toordinal() - margin, date.min.toordinal())
-        last = min(date(max(years), 12, 31).toordinal() + margin, date.max.toordinal())
-        ends = (date.fromordinal(day).isoformat() for day in (first, last))
-        return F.col("wash_date").between(*ends) | undated
-
 
 def resumable_presence_by_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -117,3 +94,18 @@ def resumable_presence_by_year(
 
 def _with_period(washes: DataFrame) -> DataFrame:
     return washes.withColumn("period", year_period("wash_date"))
+
+
+def _affected_periods(tolerance: Tolerance) -> Column:
+    """One row for a wash's own period and for each other in which it can affect a verdict."""
+    # A right row can be forgiven through a paired right row, so influence spans two gaps.
+    day, margin = iso_date("wash_date"), 2 * tolerance.reach
+    first = F.greatest(F.year(F.date_sub(day, margin)), F.lit(MINYEAR))
+    last = F.least(F.year(F.date_add(day, margin)), F.lit(MAXYEAR))
+    years = F.transform(F.sequence(first, last), lambda year: F.lpad(year.cast("string"), 4, "0"))
+    return F.explode(F.when(day.isNull(), F.array(F.lit(UNDATED))).otherwise(years))
+
+
+def _number(period: str) -> int:
+    """The batch under which a period's results are committed."""
+    return 0 if period == UNDATED else int(period)
