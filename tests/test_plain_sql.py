@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from unittest.mock import patch
 
 import pytest
 
@@ -13,10 +14,27 @@ from twinledger.plans.plain_sql import plain_sql
 STATED = {name: query for name, query in QUERIES.items() if plain_sql(query)}
 
 
+def assert_scalable(frame):
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(frame))
+
+
+def checking_every_plan(spark):
+    """Also check the plans that a query checkpoints, writes or collects on its way."""
+    frames = type(spark.range(0))
+
+    def checked(action):
+        def run(frame):
+            assert_scalable(frame)
+            return action(frame)
+
+        return run
+
+    actions = {name: checked(getattr(frames, name)) for name in ("checkpoint", "collect", "count")}
+    return patch.multiple(frames, write=property(checked(frames.write.fget)), **actions)
+
+
 def compare(spark, query, data_dir):
-    result = query(spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_as_stated(result, query, data_dir)
+    assert_as_stated(query(spark, data_dir), query, data_dir)
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "awkward-huge", "empty"])
@@ -26,7 +44,8 @@ def comparisons(request, spark):
     data_dir = request.getfixturevalue(f"{tables}_dir")
     tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with as_if_huge(spark) if route else nullcontext(), ThreadPoolExecutor(5) as pool:
+    limits = as_if_huge(spark) if route else nullcontext()
+    with limits, checking_every_plan(spark), ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(compare, spark, STATED[name], data_dir) for name in names}
 
 
