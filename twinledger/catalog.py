@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from twinledger.plans.deliveries import audit, compare, ingest
 from twinledger.plans.estimates import margins as margin_estimates
 from twinledger.plans.estimates import washes as wash_estimates
-from twinledger.plans.jobs import by_year, dry_run, presence, runner, values
+from twinledger.plans.jobs import by_year, dry_run, handover, presence, runner, values
 from twinledger.plans.learning import supervised, unsupervised
-from twinledger.plans.repair import backfill, breaks, fixes, margins
+from twinledger.plans.repair import backfill, breaks, change_set, fixes, margins
 from twinledger.plans.stats import columns as stats_columns
-from twinledger.plans.stats import drift, events, extracts, fleet, keys, totals
+from twinledger.plans.stats import drift, events, extracts, fleet, keys, totals, tracing
 from twinledger.plans.washes import columns as wash_columns
-from twinledger.plans.washes import date_shifts, missing, outages, serials
+from twinledger.plans.washes import date_shifts, missing, outages, serials, triage
 from twinledger.streaming import against_extract, deliveries, feed, overdue
 
 Query = Callable[..., DataFrame]
@@ -25,6 +25,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         values.value_report,
         values.value_report_flags_only,
         runner.run_from_config,
+        handover.named_output_run,
         dry_run.config_check,
         by_year.resumable_presence_by_year,
     ),
@@ -41,6 +42,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         missing.presence_breakdown,
         missing.engine_coverage,
         missing.washes_against_stats,
+        triage.missing_wash_triage,
         outages.source_outages,
         serials.key_cleanup_matches,
         serials.renumbered_engines,
@@ -79,6 +81,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         events.mismatched_rows,
         events.near_date_value_comparison,
         events.value_outage_runs,
+        tracing.record_key_changes,
     ),
     "Statistics columns": (
         stats_columns.column_profile,
@@ -86,6 +89,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         stats_columns.mismatched_cells,
         stats_columns.mismatch_causes,
         stats_columns.mismatch_signatures,
+        tracing.knock_on_mismatches,
     ),
     "Drift of the margins": (
         drift.drift_statistics,
@@ -101,6 +105,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         fixes.apply_stats_fixes,
         fixes.fix_impact,
         margins.merged_margins,
+        change_set.stats_change_set,
         breaks.incremental_break_table,
     ),
     "Estimates": (

@@ -19,3 +19,8 @@ def clean_serial(serial: ColumnOrName) -> Column:
     # Nearly all serials are tidy, and telling so is far cheaper than trimming.
     is_tidy = (serial >= "1") & ~serial.endswith(" ") & ~serial.endswith(".0")
     return F.when(is_tidy, serial).otherwise(F.nullif(F.ltrim(bare, F.lit("0")), F.lit("")))
+
+
+def run_number(run: ColumnOrName = "esn_run_no") -> Column:
+    """An engine's run number without the ``R`` that the old system puts before it."""
+    return F.regexp_replace(as_column(run), r"\AR", "")

@@ -101,6 +101,11 @@ def forgive(missing: DataFrame, tolerance: Tolerance) -> DataFrame:
     right only and once only, forgives rows near a right row that the first pass forgave, because
     the new system sometimes books a shifted wash again.
     """
+    return explain_shifts(missing, tolerance).drop("paired")
+
+
+def explain_shifts(missing: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """``forgive``, and ``paired``: true for the rows that the first pass forgave."""
     keys = [*tolerance.series, "day"]
     rows = missing.withColumn("day", tolerance.day())
     near = tolerance.neighbourhood()
@@ -109,10 +114,12 @@ def forgive(missing: DataFrame, tolerance: Tolerance) -> DataFrame:
     verdicts = (
         ledger(rows, keys)
         .withColumn("paired", F.col("day").isNotNull() & both_sides_near)
-        .select(*keys, all_rows().alias("_rows"), (F.col("paired") | rebooked).alias("forgiven"))
+        .withColumn("forgiven", F.col("paired") | rebooked)
+        .select(*keys, all_rows().alias("_rows"), "paired", "forgiven")
     )
     judged = attach(rows, verdicts, keys, size="_rows", where=F.col("forgiven"), how="left")
-    return judged.drop("day", "_rows").withColumn("forgiven", F.col("forgiven").isNotNull())
+    settled = {name: F.col(name).eqNullSafe(True) for name in ("paired", "forgiven")}
+    return judged.drop("day", "_rows").withColumns(settled)
 
 
 def near_pairs(missing: DataFrame, tolerance: Tolerance) -> DataFrame:

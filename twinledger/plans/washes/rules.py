@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.codes import base_family
 from twinledger.functions.columns import as_column
-from twinledger.model import LEFT, SIDES, WASH_COLUMNS, WASH_KEY, WASH_SERIES
+from twinledger.model import LEFT, SIDES, WASH_KEY, WASH_SERIES
 from twinledger.operators.alignment import common_columns
 from twinledger.operators.attribution import Disputes
 from twinledger.operators.presence import missing_rows
@@ -23,13 +23,15 @@ def with_base_family(washes: DataFrame) -> DataFrame:
     return washes.withColumn("engine_family", base_family())
 
 
-def wash_disputes(left: DataFrame, right: DataFrame, label: Callable[[str], str] = str) -> Disputes:
-    """Where two wash extracts disagree: in the five columns, then in any others that both have.
+def wash_disputes(
+    left: DataFrame, right: DataFrame, label: Callable[[str], str] = str
+) -> Disputes:
+    """Where two wash extracts disagree: in the key, then in the common columns in left order.
 
     The old system adds a variant to the family, so its base family is what is compared. ``label``
     gives the name under which a column is reported.
     """
-    names = [name for name in (*WASH_COLUMNS, *common_columns(left, right)) if name not in WASH_KEY]
+    names = [name for name in common_columns(left, right) if name not in WASH_KEY]
     values = {label(name): as_column(name) for name in names}
     values["engine_family"] = F.when(on_side(LEFT), base_family()).otherwise(F.col("engine_family"))
     return Disputes(stack_sides(left, right), WASH_KEY, values)

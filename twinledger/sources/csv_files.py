@@ -109,10 +109,11 @@ def write_csv(rows: DataFrame, path: str, *, split_by: str | None = None) -> Non
     (writer.partitionBy(split_by) if split_by else writer).csv(path)
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote from rows of this schema, with one task to a file."""
+def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote, as text or with its rows' schema, with one task to a file."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, schema=schema).select(*map(as_column, schema.names))
+    rows = reader.csv(path, schema=schema)
+    return rows.select(*map(as_column, schema.names)) if schema else rows
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
