@@ -44,16 +44,16 @@ class LeakRule:
     word, ``passage_tokens`` of it. A shorter item must match whole, and one under
     ``min_item_tokens`` cannot be told from ordinary text and matches nothing.
 
-    Slots are consistent if each value of the item is always replaced by the same one and different
-    names stay different. ``min_consistency`` is the least share of replacements that fit this; it
-    is below 1 as two numbers of an item may be equal by chance.
+    Slots are consistent if each name of the item is always replaced by the same one, different
+    names stay different, and ``min_consistency`` of the replacements of numbers and units are the
+    only one for their value. That share is below 1, as two numbers may be equal by chance.
     """
 
     window: int = 8
     min_coverage: float = 0.7
     passage_tokens: int = 13
     min_item_tokens: int = 4
-    min_consistency: float = 0.8
+    min_consistency: float = 0.7
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -110,9 +110,11 @@ def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
         _union(positions).alias("covered"),
         _union(F.arrays_zip("slots", "replacement")).alias("pairs"),
     )
-    new_names = F.filter("pairs", lambda pair: pair["slots"]["kind"] == NAME)["replacement"]
-    conflicts = _repeats(F.col("pairs.slots")) + _repeats(new_names)
-    return aligned.where(F.size("pairs") - conflicts >= rule.min_consistency * F.size("pairs"))
+    names = F.filter("pairs", lambda pair: pair["slots"]["kind"] == NAME)
+    amounts = F.array_except("pairs", names)
+    one_to_one = _repeats(names["slots"]) + _repeats(names["replacement"]) == 0
+    tolerated = (1 - rule.min_consistency) * F.size(amounts)
+    return aligned.where(one_to_one & (_repeats(amounts["slots"]) <= tolerated))
 
 
 def _best_items(alignments: DataFrame, rule: LeakRule) -> DataFrame:
