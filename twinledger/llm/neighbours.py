@@ -20,7 +20,8 @@ from twinledger.llm.arrays import bounds_of, from_lists, tally
 from twinledger.llm.graph_search import Graph, coarse, padded
 from twinledger.runtime import materialize, shuffle_tasks
 
-_QUERIES_PER_BLOCK = 1024
+# Large blocks copy each graph less often; they are made smaller only to keep all cores busy.
+_QUERIES_PER_BLOCK = 16_384
 _GRAPH_SCHEMA = "segment int, node int, nearest array<int>, replaced bigint"
 _HIT_SCHEMA = "query_id bigint, digest binary, first_id bigint, score double"
 
@@ -57,7 +58,8 @@ class NeighbourIndex:
         vectors, on either side, its best score counts. A wider ``beam`` raises recall.
         """
         queries = materialize(_usable(queries).distinct())
-        blocks = queries.count() // _QUERIES_PER_BLOCK + 1
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = max(queries.count() // _QUERIES_PER_BLOCK, 2 * cores // self.segments) + 1
         cell = ["segment", "block"]
         asking = queries.select(
             _each(self.segments).alias("segment"), _deal("vec_id", blocks).alias("block"), "*"

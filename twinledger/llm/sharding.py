@@ -39,8 +39,8 @@ def stored_size(text: ColumnOrName) -> Column:
 
 
 def text_identity(text: ColumnOrName) -> Column:
-    """A digest that only equal texts share; null for null."""
-    return F.unhex(F.sha2(text, 256))
+    """A digest that only equal texts share; null is the empty text."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def assign_shards(
