@@ -125,7 +125,7 @@ def test_an_event_repeated_on_both_sides_is_linked(spark, typical_dir):
 
 
 def test_a_crowded_block_is_refined_and_leaves_no_record_without_candidates(spark):
-    rows = [(side, "common", [str(number), "x"]) for side in ("left", "right") for number in range(50)]
+    rows = [(side, "common", [str(n), "x"]) for side in ("left", "right") for n in range(50)]
     rows.append(("right", "common", ["unlike all", "x"]))
     records = frame_of(spark, "side string, number string, fields array<string>", rows)
     pairs = candidate_pairs(records, [["number"]]).selectExpr("fields_left[0]", "fields_right[0]")

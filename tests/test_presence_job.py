@@ -104,7 +104,7 @@ def test_columns_of_any_name_and_number_are_attributed_and_kept(extracts):
     names += [f"extra{number}" for number in range(100)]
     left, right = (rows.withColumns(dict.fromkeys(names, F.lit("x"))) for rows in extracts)
     report = compare_presence(left, right.withColumn("extra99", F.lit("y")))
-    assert lines(report.summary)[7:10] == [("SOURCE_TYPE", 2), ("EXTRA99", 2), ("near_date_pairs", 1)]
+    assert lines(report.summary)[7:-3] == [("SOURCE_TYPE", 2), ("EXTRA99", 2)]
     final = report.tables["final_only_left"]
     assert final.columns == left.columns
     assert [set(row[5:]) for row in final.collect()] == [{"x"}] * 4

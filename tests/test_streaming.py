@@ -74,7 +74,7 @@ def test_restarts_and_replays_lose_and_double_nothing(results, awkward_dir, quer
 
 def test_a_small_batch_reads_only_its_own_months_of_the_extract(spark, schemas, tmp_path):
     washes = washes_of(spark, [("1", f"2021-{month:02}-28") for month in range(1, 13)])
-    events = washes.select("esn", "wash_date", "wash_type", "source_type").toDF(*STATS_KEY, *MARGINS)
+    events = washes.drop("engine_family").toDF(*STATS_KEY, *MARGINS)
     unknown = UnknownWashes(spark, str(tmp_path / "unknown"), washes)
     verdicts = FixVerdicts(spark, str(tmp_path / "verdicts"), events)
     # Corrupted on purpose: reading any month but February and March fails.
@@ -83,7 +83,8 @@ def test_a_small_batch_reads_only_its_own_months_of_the_extract(spark, schemas,
     for path in others:
         path.write_text("not Parquet")
 
-    arriving = [{"esn": "1", "wash_date": f"2021-03-{n:02}", "wash_type": "RINSE"} for n in range(1, 11)]
+    days = [f"2021-03-{day:02}" for day in range(1, 11)]
+    arriving = [{"esn": "1", "wash_date": day, "wash_type": "RINSE"} for day in days]
     write_rows(tmp_path, "wash_right", arriving, schemas["wash_right"])
     found = unknown.catch_up(stream_table(spark, str(tmp_path), "wash_right"))
     assert [row.maybe_shifted for row in sorted(found.collect())] == [True] * 6 + [False] * 4

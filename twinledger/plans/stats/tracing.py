@@ -23,7 +23,7 @@ COMPUTED_MARGINS = {
 
 
 def record_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source record number's serial and date in both systems, and what changed between them."""
+    """Each source record number's serial and date in both systems, and what changed."""
     events = stack_sides(*read_aligned(spark, data_dir)).where(F.col("org_key_column") != NULL_TEXT)
     keys = events.select("org_key_column", "side", *STATS_KEY).distinct()
 
@@ -35,7 +35,7 @@ def record_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.count_if(on_side(side)).alias(f"{side}_keys") for side in SIDES),
         *(sole(side, name).alias(f"{side}_{labels[name]}") for side in SIDES for name in STATS_KEY),
     )
-    same_serial, same_date = (F.expr(f"left_{label} <=> right_{label}") for label in labels.values())
+    same_serial, same_date = F.expr("left_esn <=> right_esn"), F.expr("left_date <=> right_date")
     status = (
         F.when(F.col("right_keys") == 0, "only_left")
         .when(F.col("left_keys") == 0, "only_right")
@@ -86,7 +86,8 @@ def knock_on_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     by_input = F.when(F.col("input_differs"), "inherited").when(~F.col("input_differs"), "own")
     traced = F.coalesce(F.when(F.col("moved"), "other_neighbour"), by_input, F.lit("untraceable"))
     copied = copied.join(neighbours, ["esn", "date", "input"], "left")
-    return copied.select(*mismatch, traced.alias("cause")).union(computed.select(*mismatch, by_input))
+    causes = copied.select(*mismatch, traced).union(computed.select(*mismatch, by_input))
+    return causes.toDF(*mismatch, "cause")
 
 
 def _single_events(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ WITH spellings AS (
 ),
 cleaned AS (
     SELECT w.*, serial, date, NOT EXISTS (
-        FROM washes o WHERE o.side <> w.side AND o.esn = w.esn AND o.wash_date = w.wash_date) AS lost
+        FROM washes o WHERE o.side <> w.side AND o.esn = w.esn AND o.wash_date = w.wash_date
+    ) AS lost
     FROM washes w JOIN spellings s
         ON s.esn IS NOT DISTINCT FROM w.esn AND s.wash_date IS NOT DISTINCT FROM w.wash_date
 ),
