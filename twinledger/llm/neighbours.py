@@ -2,8 +2,8 @@
 
 The distinct vectors are dealt into segments that fit a task's memory, as a walk needs random access
 to them. All segments' graphs are built together. They start at random, and in each iteration Spark
-joins every node's neighbours to their own neighbours, of which the node keeps the best (Dong et al.,
-"Efficient k-nearest neighbor graph construction for generic similarity measures", 2011).
+joins every node's neighbours to their own neighbours, of which the node keeps the best (Dong et
+al., "Efficient k-nearest neighbor graph construction for generic similarity measures", 2011).
 Blocks of queries visit every segment, so recall does not fall as the table grows.
 """
 
