@@ -1,6 +1,6 @@
-"""Carrying a caller's columns through an operator, whatever they are called."""
+"""Carrying a caller's columns through an operator, whatever they are called, and picking rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from twinledger.operators.lookup import Lookup
 from twinledger.runtime import materialize
 
+# A list of keys is broadcast up to this measured size, as that spares a shuffle of whole texts.
+_KEY_LIST_BYTES = 32 * 2**20
+
 
 def carried() -> Column:
     """All columns in the single column ``carried``, out of the way of working columns."""
@@ -20,11 +23,17 @@ def restored(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     return rows.select(*(F.col("carried").getField(name).alias(name) for name in kept), *added)
 
 
+def among(rows: DataFrame, wanted: DataFrame, **keys: Column) -> DataFrame:
+    """The rows whose ``keys``, nulls alike, occur in the columns so named of ``wanted``."""
+    return _picked(rows, wanted, keys, "left_semi")
+
+
 def without(rows: DataFrame, unwanted: DataFrame, **keys: Column) -> DataFrame:
-    """The rows whose ``keys``, nulls alike, differ from the columns so named in ``unwanted``.
+    """The rows that ``among`` leaves out."""
+    return _picked(rows, unwanted, keys, "left_anti")
+
 
-    That frame holds each key once. If it measures small enough, ``rows`` are not shuffled.
-    """
-    listed = Lookup(materialize(unwanted.select(*keys)), list(keys))
+def _picked(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
+    lookup = Lookup(materialize(listed.select(*keys)), list(keys), worth_bytes=_KEY_LIST_BYTES)
     keyed = rows.select(carried(), *(value.alias(name) for name, value in keys.items()))
-    return restored(listed.join(keyed, "left_anti"))
+    return restored(lookup.join(keyed, how))

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import from_lists
 from twinledger.llm.components import connected_components
-from twinledger.llm.frames import carried, restored, without
+from twinledger.llm.frames import among, carried, restored, without
 from twinledger.llm.minhash import BlockJoin, Similarity
 from twinledger.llm.texts import map_texts
-from twinledger.operators.lookup import Lookup
 from twinledger.operators.skew import attach, with_group_facts
 from twinledger.runtime import materialize, shuffle_tasks
 
@@ -102,10 +101,11 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     pair = ["coordinate", "value"]
     postings = sketches.select("doc_id", F.posexplode("signature").alias(*pair))
     lists = postings.groupBy(*pair).agg(F.count("*").alias("length"))
-    shared = attach(postings, lists, pair, size="length", where=F.col("length") > 1).distinct()
+    # With both sides read straight from a shuffle, Spark splits a very long list among tasks.
+    shared = postings.join(materialize(lists.where("length > 1")).hint("merge"), pair)
 
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("length"), *pair)
-    ranked = shared.withColumn("place", F.row_number().over(longest_first))
+    ranked = shared.withColumn("place", F.dense_rank().over(longest_first))
     in_prefix = ranked.where(F.col("place") >= similarity.min_collisions).select("doc_id", *pair)
     ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     met = with_group_facts(in_prefix, pair, *ends, where=F.col("leader") < F.col("last"))
@@ -122,8 +122,8 @@ def _members(prefixes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
         return pa.array(found, pa.list_(pa.int64()))
 
     prefixes = materialize(prefixes)
-    texts = Lookup(prefixes.select("doc_id"), ["doc_id"]).join(docs, "left_semi").distinct()
-    joined = texts.join(prefixes.hint("merge"), "doc_id")
+    texts = among(docs, prefixes, doc_id=F.col("doc_id"))
+    joined = texts.join(prefixes.hint("merge"), "doc_id").distinct()
     return joined.select(*prefixes.columns, map_texts("text", sets, "array<bigint>").alias("set"))
 
 
