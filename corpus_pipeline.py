@@ -6,6 +6,8 @@ Parquet tables ``documents``, ``labels`` and ``benchmark``. All stages but the l
 in ``twinledger.llm`` say how they treat nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.llm.decontamination import decontaminate
@@ -15,7 +17,7 @@ from twinledger.llm.quality import keep_good
 from twinledger.llm.queries import SHARDS, SOURCE_WEIGHTS, quality_model
 from twinledger.llm.sharding import shard_documents
 from twinledger.llm.texts import word_count
-from twinledger.runtime import output_folder
+from twinledger.runtime import build_session, output_folder
 from twinledger.sources.folders import Folder
 from twinledger.sources.tables import read_table, write_table
 
@@ -69,3 +71,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds the Parquet tables")
+    parser.add_argument("output_dir", help="folder that receives one table per stage")
+    arguments = parser.parse_args()
+    rows = run(build_session(), arguments.data_dir, arguments.output_dir).count()
+    print(f"{rows:,} rows written to {arguments.output_dir}/{STAGES[-1][0]}")
