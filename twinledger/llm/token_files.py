@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import total
 from twinledger.llm.encoding import Encoder
+from twinledger.llm.texts import map_text_batches
 from twinledger.sources.folders import Folder
 
 # How a null ``doc_id`` is stored.
@@ -54,11 +55,9 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     text_bytes = rows.agg(total(F.octet_length("text"))).first()[0]
     parts = max(-(-text_bytes // part_bytes), spark.sparkContext.defaultParallelism)
-    written = (
-        rows.repartitionByRange(parts, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_write_part, Folder(spark, folder).uri, encoder), _PART_SCHEMA)
-    )
+    ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    write = partial(_write_part, Folder(spark, folder).uri, encoder)
+    written = map_text_batches(ordered, write, _PART_SCHEMA)
     # This window sees one row per part.
     earlier = Window.partitionBy("token_bytes").orderBy("part")
     base = F.sum("tokens").over(earlier) - F.col("tokens")
