@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support import frame_of
-from twinledger.llm.neighbours import Descent, build_index
+from twinledger.llm.graph_search import search
+from twinledger.llm.neighbour_graph import Descent, build_graph
 from twinledger.llm.queries import nearest_neighbours
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -32,7 +33,8 @@ def recall(found, vectors, k):
     return hits / k / len(answers)
 
 
-def test_clusters_copies_and_uneven_lengths_are_searched_across_segments(spark):
+def test_clusters_copies_and_uneven_lengths_are_searched_in_shared_blocks(spark, monkeypatch):
+    monkeypatch.setattr("twinledger.llm.graph_search._SHARE_VALUES", 10_000)
     draw = np.random.default_rng(1)
     clusters = np.repeat(draw.normal(size=(20, 32)), 100, axis=0) + draw.normal(0, 0.02, (2000, 32))
     uneven = draw.normal(size=(2000, 32)) * draw.lognormal(0, 0.3, (2000, 1))
@@ -40,19 +42,25 @@ def test_clusters_copies_and_uneven_lengths_are_searched_across_segments(spark):
     vectors = draw.permutation(np.vstack([clusters, uneven, copies])).astype(np.float32)
 
     rows = frame_of(spark, SCHEMA, enumerate(vectors.tolist()))
-    index = build_index(rows, Descent(segment_size=1500))
-    assert (index.segments, index.nodes.count(), index.members.count()) == (3, 4001, 6000)
-    assert recall(index.search(rows.where("vec_id % 20 = 0"), 20, beam=64), vectors, 20) > 0.95
+    graph = build_graph(rows)
+    assert (graph.size, graph.members.count()) == (4001, 6000)
+    assert recall(search(graph, rows.where("vec_id % 20 = 0"), 20), vectors, 20) > 0.95
+
+
+def test_a_beam_that_is_too_narrow_is_widened(spark):
+    vectors = np.random.default_rng(3).normal(size=(2000, 48)).astype(np.float32)
+    rows = frame_of(spark, SCHEMA, enumerate(vectors.tolist()))
+    graph, queries = build_graph(rows, Descent(degree=12)), rows.where("vec_id % 20 = 0")
+    assert recall(search(graph, queries, 20, beam=24, min_recall=0), vectors, 20) < 0.9
+    assert recall(search(graph, queries, 20, beam=24, min_recall=0.91), vectors, 20) > 0.9
 
 
 def test_the_descent_finds_most_true_neighbours_of_each_node(spark):
     vectors = np.random.default_rng(2).normal(size=(3000, 8))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    index = build_index(frame_of(spark, SCHEMA, enumerate(vectors.tolist())), Descent(degree=12))
-    nodes = index.nodes.select("node", "first_id", "circle").collect()
-    ids = {node: first_id for node, first_id, _ in nodes}
+    graph = build_graph(frame_of(spark, SCHEMA, enumerate(vectors.tolist())), Descent(degree=12))
     true = np.argsort(-vectors @ vectors.T)[:, 1:13]
-    hits = [len({ids[other] for other in circle} & set(true[own])) for _, own, circle in nodes]
+    hits = [len(set(row.circle) & set(true[row.node])) for row in graph.nodes.collect()]
     assert np.mean(hits) > 0.9 * 12
 
 
@@ -62,15 +70,15 @@ def test_odd_vectors_take_no_part_and_repeats_count_once(spark):
     rows += [(4, [2.0**100, 0.0, 7.0]), (4, [0.5, 0.0]), (None, [9.0, 9.0])]
     rows += enumerate(unusable, 5)
     vectors = with_clashes(frame_of(spark, SCHEMA, rows))
-    found = build_index(vectors).search(vectors.where("vec_id = 0 OR vec_id > 4"), 20)
+    found = search(build_graph(vectors), vectors.where("vec_id = 0 OR vec_id > 4"), 20)
     expected = [(0, 1, 4, 2.0**100), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 1, -1.0)]
     assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_vectors_nothing_is_found(spark, rows):
-    index = build_index(frame_of(spark, SCHEMA, rows))
-    assert index.search(frame_of(spark, SCHEMA, [(0, [1.0])]), 5).collect() == []
+    graph = build_graph(frame_of(spark, SCHEMA, rows))
+    assert search(graph, frame_of(spark, SCHEMA, [(0, [1.0])]), 5).collect() == []
 
 
 def test_the_embeddings_are_searched_with_high_recall(spark, data_root):

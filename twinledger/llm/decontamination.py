@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import bounds_of
-from twinledger.llm.frames import without
+from twinledger.llm.frames import map_large_rows, without
 from twinledger.llm.templates import NAME, WORD, Canonicaliser, View
-from twinledger.llm.texts import map_text_batches, text_chunks
+from twinledger.llm.texts import text_chunks
 from twinledger.operators.lookup import join_alike
 from twinledger.runtime import materialize
 
@@ -196,7 +196,7 @@ def _windows(rows: DataFrame, id_column: str, choose: Chooser) -> DataFrame:
                 owners = owners.slice(len(texts))
 
     keys = F.col(id_column).cast("bigint").alias("id"), _fingerprint().alias("fingerprint")
-    return map_text_batches(rows.select(*keys, F.col("text").cast("string")), cut, _WINDOW_SCHEMA)
+    return map_large_rows(rows.select(*keys, F.col("text").cast("string")), cut, _WINDOW_SCHEMA)
 
 
 def _window_rows(

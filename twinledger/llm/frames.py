@@ -1,8 +1,9 @@
-"""Carrying a caller's columns through an operator, whatever they are called, and picking rows."""
+"""Handling rows with whole texts: carrying their columns, picking them, handing them to Python."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.operators.lookup import Lookup
@@ -11,6 +12,9 @@ from twinledger.runtime import materialize
 # A list of keys is broadcast up to this measured size, as that spares a shuffle of whole texts.
 _KEY_LIST_BYTES = 32 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def carried() -> Column:
     """All columns in the single column ``carried``, out of the way of working columns."""
@@ -33,6 +37,26 @@ def without(rows: DataFrame, unwanted: DataFrame, **keys: Column) -> DataFrame:
     return _picked(rows, unwanted, keys, "left_anti")
 
 
+def map_large_rows(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` for rows of many kilobytes."""
+    prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes of the session's Arrow batches, unless its user has.
+
+    Spark's default of ten thousand rows is tens of megabytes of text, which is copied several times
+    outside the heap on its way to Python.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _picked(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
     lookup = Lookup(materialize(listed.select(*keys)), list(keys), worth_bytes=_KEY_LIST_BYTES)
     keyed = rows.select(carried(), *(value.alias(name) for name, value in keys.items()))

@@ -1,59 +1,204 @@
-"""Greedy best-first search for the largest inner products in a neighbour graph."""
+"""Approximate nearest neighbours by greedy search in a neighbour graph, for all queries at once.
+
+Each query holds a *beam* of the best nodes that it has seen. In one hop, the nodes that are new in
+a beam are joined to their circles, those are scored in the blocks that hold their vectors, and the
+beam keeps the best. A query's cost follows its beam and not the size of the graph.
+
+Recall is then measured against brute force for a few of the queries. If it falls short, the search
+goes on with beams twice as wide.
+"""
+
+import logging
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from twinledger.llm.arrays import from_lists, tally
+from twinledger.llm.arrays import bounds_of, from_lists, tally, to_lists
+from twinledger.llm.frames import map_large_rows
+from twinledger.llm.neighbour_graph import NeighbourGraph
+from twinledger.llm.vectors import as_matrix, best_of_each, spread_groups, usable_vectors
+from twinledger.operators.skew import attach_stored
+from twinledger.runtime import materialize
 
-_EXPANDED_AT_ONCE = 8
+_log = logging.getLogger(__name__)
 
+PROBE_QUERIES = 100
 
-def padded(lists: pa.ChunkedArray, filler: np.ndarray | int = 0, width: int = 1) -> np.ndarray:
-    """Lists as the rows of a matrix at least ``width`` wide, with ``filler`` where they end."""
-    values, bounds = from_lists(lists)
-    lengths = np.diff(bounds)
-    matrix = np.full((len(lengths), lengths.max(initial=width)), filler, dtype=values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+_MAX_BEAM = 2**14
+# A block that is asked for more values than this, as that of a hub is, is shared among tasks.
+_SHARE_VALUES = 2**21
 
 
-def coarse(vectors: np.ndarray) -> np.ndarray:
-    """The vectors in single precision, scaled alike so that no product overflows."""
-    return (vectors / (np.abs(vectors).max(initial=0) or 1)).astype(np.float32)
+def search(
+    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 256, min_recall: float = 0.95
+) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
+    Queries are the ``usable_vectors`` among rows like those of the graph, and never find their own
+    id. A score is the exact inner product in double precision, and ties go to the smaller id. Where
+    an id has several vectors, on either side, its best score counts.
+    """
+    beam = max(beam, k + 1)
+    walks = materialize(_start(graph, usable_vectors(queries).distinct(), beam))
+    truth = materialize(_brute_force(graph, walks, k + 1))
+    while True:
+        while walks.where(F.size("frontier") > 0).count():
+            walks = materialize(_hop(graph, walks, beam))
+        recall = _recall(truth, _leaders(walks, k + 1))
+        _log.info("recall is %.3f with a beam of %d", recall, beam)
+        if recall >= min_recall or beam >= min(graph.size, _MAX_BEAM):
+            break
+        walks, beam = walks.withColumn("frontier", F.col("nodes")), 2 * beam
+    if recall < min_recall:
+        _log.warning("recall stays at %.3f; build the graph with a larger degree", recall)
 
-class Graph:
-    """Vectors, and for each the numbers of its neighbours, as the rows of two matrices.
+    members = best_of_each(graph.members, "node", ["vec_id"], k + 1)
+    scored = (
+        _leaders(walks, k + 1)
+        .join(members, "node")
+        .where("vec_id != query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+    )
+    ranked = best_of_each(scored, "query_id", [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _start(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
+    """Empty beams. A query enters at its own node, if it has one, and at evenly spaced others."""
+    size, count = max(graph.size, 1), min(graph.size, beam // 8 + 1)
+    stride = F.lit(size // max(count, 1)).cast("bigint")
+    firsts = F.array_repeat(F.pmod(F.xxhash64("digest"), F.lit(size)), count)
+    spaced = F.transform(firsts, lambda first, step: (first + step * stride) % size)
+    return queries.join(graph.nodes.select("digest", "node"), "digest", "left").select(
+        F.monotonically_increasing_id().alias("walk"),
+        F.col("vec_id").alias("query_id"),
+        "embedding",
+        F.array().cast("array<bigint>").alias("nodes"),
+        F.array().cast("array<double>").alias("scores"),
+        F.array_compact(F.array_append(spaced, F.col("node"))).alias("frontier"),
+    )
+
+
+def _hop(graph: NeighbourGraph, walks: DataFrame, beam: int) -> DataFrame:
+    with_pivot = F.array_append(F.coalesce("circle", F.array()), F.col("node"))
+    reached = (
+        walks.select("walk", F.explode("frontier").alias("node"))
+        .join(graph.nodes.select("node", with_pivot.alias("circle")).hint("merge"), "node")
+        .groupBy("walk")
+        .agg(F.flatten(F.collect_list("circle")).alias("reached"))
+    )
+    wanted = walks.join(reached.hint("merge"), "walk").select(
+        "walk",
+        "embedding",
+        F.coalesce(F.get("scores", beam - 1), F.lit(-np.inf)).alias("floor"),
+        F.array_except("reached", "nodes").alias("nodes"),
+    )
+    schema = f"{wanted.schema.toNullable().toDDL()}, block bigint"
+    requests = materialize(_map_batches(wanted, partial(_split_by_block, graph.blocks), schema))
+    answers = F.collect_list(F.struct("nodes", "scores")).alias("answers")
+    merging = walks.join(_scored(graph, requests).groupBy("walk").agg(answers), "walk", "left")
+    return _advanced(merging, beam)
+
+
+def _split_by_block(blocks: int, wanted: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, bounds = from_lists(wanted["nodes"])
+    keys = np.repeat(np.arange(wanted.num_rows) * blocks, np.diff(bounds)) + nodes % blocks
+    requests, counts = tally(keys)
+    rows = wanted.drop_columns("nodes").take(requests // blocks)
+    rows = rows.append_column("nodes", to_lists(nodes[keys.argsort()], bounds_of(counts)))
+    return rows.append_column("block", pa.array(requests % blocks))
+
+
+def _scored(graph: NeighbourGraph, requests: DataFrame) -> DataFrame:
+    """For each request, those of its ``nodes`` that reach its floor, with their ``scores``."""
+    width, blocks = graph.width, graph.blocks
+
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        vectors = as_matrix(held.sort_by("node")["embedding"], width).astype(np.float64)
+        nodes, bounds = from_lists(asked["nodes"])
+        rows, scores = nodes // blocks, np.empty(len(nodes))
+        for query, (first, stop) in zip(as_matrix(asked["embedding"], width), pairwise(bounds)):
+            scores[first:stop] = np.einsum("ij,j", vectors[rows[first:stop]], query.astype(float))
+        kept = np.flatnonzero(scores >= np.repeat(asked["floor"].to_numpy(), np.diff(bounds)))
+        kept_bounds = np.searchsorted(kept, bounds)
+        lists = [to_lists(values[kept], kept_bounds) for values in (nodes, scores)]
+        return pa.table([asked["walk"], *lists], names=["walk", "nodes", "scores"])
+
+    shares = F.ceil(F.sum(F.size("nodes") + width) / _SHARE_VALUES).alias("shares")
+    loads = materialize(requests.groupBy("block").agg(shares, F.count("*").alias("requests")))
+    held = graph.nodes.select("node", "embedding", (F.col("node") % blocks).alias("block"))
+    asked, held = (attach_stored(of, loads, ["block"], size="requests") for of in (requests, held))
+    asked = asked.withColumn("share", F.pmod(F.xxhash64("walk"), "shares"))
+    held = held.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    cells = spread_groups(asked, "block", "share").cogroup(spread_groups(held, "block", "share"))
+    answers = cells.applyInArrow(score, "walk bigint, nodes array<bigint>, scores array<double>")
+    return answers.where(F.size("nodes") > 0)
+
+
+def _advanced(walks: DataFrame, beam: int) -> DataFrame:
+    """Beams with their ``answers`` taken in. A walk ends once its best quarter stays the same."""
+
+    def with_answers(name: str) -> Column:
+        return F.concat(name, F.coalesce(F.flatten(f"answers.{name}"), F.array()))
+
+    entries = F.zip_with(
+        with_answers("scores"),
+        with_answers("nodes"),
+        lambda score, node: F.struct(-score, node.alias("node"), score.alias("score")),
+    )
+    best = walks.withColumn("best", F.slice(F.sort_array(entries), 1, beam))
+    improved = F.size(F.array_except(F.slice("best.node", 1, beam // 4 + 1), "nodes")) > 0
+    frontier = F.when(improved, F.array_except("best.node", "nodes")).otherwise(F.array())
+    return best.select(
+        "walk",
+        "query_id",
+        "embedding",
+        F.col("best.node").alias("nodes"),
+        F.col("best.score").alias("scores"),
+        frontier.alias("frontier"),
+    )
+
+
+def _leaders(walks: DataFrame, count: int) -> DataFrame:
+    best = F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, count)).alias("node", "score")
+    return walks.select("walk", "query_id", best)
+
+
+def _brute_force(graph: NeighbourGraph, walks: DataFrame, count: int) -> DataFrame:
+    """The true best nodes of at most ``PROBE_QUERIES`` walks, from one pass over all vectors."""
+    probes = walks.orderBy(F.xxhash64("query_id", "embedding")).limit(PROBE_QUERIES).toArrow()
+    numbers, queries = probes["walk"].to_numpy(), as_matrix(probes["embedding"], graph.width)
+
+    def best(nodes: pa.RecordBatch) -> pa.RecordBatch:
+        nodes = nodes.sort_by("node")
+        scores = queries.astype(np.float64) @ as_matrix(nodes["embedding"], queries.shape[1]).T
+        places = np.argsort(-scores, kind="stable")[:, :count]
+        return pa.record_batch(
+            {
+                "walk": np.repeat(numbers, places.shape[1]),
+                "node": nodes["node"].take(places.ravel()),
+                "score": np.take_along_axis(scores, places, axis=1).ravel(),
+            }
+        )
+
+    vectors = graph.nodes.select("node", "embedding")
+    found = _map_batches(vectors, best, "walk bigint, node bigint, score double")
+    return best_of_each(found, "walk", [F.desc("score"), "node"], count).select("walk", "node")
+
+
+def _recall(truth: DataFrame, found: DataFrame) -> float:
+    hit = F.col("score").isNotNull().cast("double")
+    recall = truth.join(found, ["walk", "node"], "left").agg(F.avg(hit)).first()[0]
+    return 1.0 if recall is None else recall
 
-    Every node is an entry point or next to one, so the search reaches clusters that the graph does
-    not connect.
-    """
 
-    def __init__(self, vectors: np.ndarray, neighbours: np.ndarray) -> None:
-        self._vectors = coarse(vectors)
-        self._neighbours = neighbours
-        covered, entries = np.zeros(len(vectors), dtype=bool), []
-        for node in range(len(vectors)):
-            if not covered[node]:
-                entries.append(node)
-                covered[neighbours[node]] = True
-        self._entries = np.array(entries, dtype=neighbours.dtype)
-
-    def search(self, query: np.ndarray, beam: int) -> np.ndarray:
-        """Expand the best unexpanded nodes until the best ``beam`` all are, and return those."""
-        query = coarse(query)
-        seen = np.zeros(len(self._vectors), dtype=bool)
-        expanded = seen.copy()
-        nodes, scores, fresh = self._entries[:0], query[:0], self._entries
-        while True:
-            seen[fresh] = True
-            nodes = np.concatenate([nodes, fresh])
-            scores = np.concatenate([scores, self._vectors.take(fresh, axis=0) @ query])
-            best = np.argsort(-scores)[:beam]
-            nodes, scores = nodes[best], scores[best]
-            frontier = nodes[~expanded[nodes]][:_EXPANDED_AT_ONCE]
-            if not len(frontier):
-                return nodes
-            expanded[frontier] = True
-            reached = self._neighbours[frontier].ravel()
-            fresh = tally(reached[~seen[reached]])[0]
+def _map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    return map_large_rows(rows, lambda batches: map(compute, batches), schema)

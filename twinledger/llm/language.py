@@ -19,13 +19,8 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import ColumnOrName
 from twinledger.llm.arrays import from_lists, tally
-from twinledger.llm.texts import (
-    all_characters,
-    code_points,
-    map_text_batches,
-    map_texts,
-    text_chunks,
-)
+from twinledger.llm.frames import map_large_rows
+from twinledger.llm.texts import all_characters, code_points, map_texts, text_chunks
 
 UNDETERMINED = "und"
 # Bounds the model, which every task receives.
@@ -165,7 +160,7 @@ def _inverse_frequencies(docs: DataFrame, count: int) -> np.ndarray:
         seen = np.flatnonzero(holders)
         yield pa.record_batch({"bucket": seen, "holders": holders[seen]})
 
-    per_task = map_text_batches(docs.select("text"), frequencies, "bucket bigint, holders bigint")
+    per_task = map_large_rows(docs.select("text"), frequencies, "bucket bigint, holders bigint")
     counted = per_task.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(_BUCKETS)
     holders[counted["bucket"].to_numpy()] = counted["holders"].to_numpy()

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.decontamination import find_leaks
 from twinledger.llm.encoding import Encoder
+from twinledger.llm.graph_search import search
 from twinledger.llm.language import fit_language_model
 from twinledger.llm.minhash import Similarity
 from twinledger.llm.mixing import Recipe, cyclic_weights, plan_mix
 from twinledger.llm.near_duplicates import near_duplicate_classes
-from twinledger.llm.neighbours import build_index
+from twinledger.llm.neighbour_graph import build_graph
 from twinledger.llm.pseudonyms import pseudonymise
 from twinledger.llm.quality import MIN_SCORE, QualityModel, fit_quality_model
 from twinledger.llm.secret_scan import KNOWN_KINDS, secret_spans
@@ -96,7 +97,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
-    return build_index(embeddings).search(queries, NEIGHBOURS)
+    return search(build_graph(embeddings), queries, NEIGHBOURS)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from twinledger.llm.arrays import from_lists, scramble, tally, to_lists
-from twinledger.llm.texts import Words, map_text_batches, text_chunks
+from twinledger.llm.frames import map_large_rows
+from twinledger.llm.texts import Words, text_chunks
 
 DIMENSIONS = 64
 # The mean word and shape vectors, and five measures of how alike a text's words are.
@@ -72,7 +73,7 @@ class WordVectors:
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
     """Sum up the contexts of every word of every ``text``. The sums are integers, and so exact."""
-    partial_sums = map_text_batches(docs.select("text"), _sum_contexts, _STRIPE_SCHEMA)
+    partial_sums = map_large_rows(docs.select("text"), _sum_contexts, _STRIPE_SCHEMA)
     stripes = partial_sums.groupBy("stripe").applyInArrow(_add_up, _STRIPE_SCHEMA).toArrow()
     table = np.zeros((_STRIPES, _CELLS // _STRIPES), dtype=np.float32)
     table[stripes["stripe"].to_numpy()] = from_lists(stripes["sums"])[0].reshape(-1, table.shape[1])

@@ -4,14 +4,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import ColumnOrName, as_column
 from twinledger.llm.arrays import bounds_of, hash_spans
+from twinledger.llm.frames import prefer_small_batches
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2**22
 _CHUNK_TEXTS = 4096
 _CHUNK_BYTES = 2**17
 _CODE_POINTS = 0x110000
@@ -38,30 +37,10 @@ def map_texts(
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in text_chunks(texts)])
 
-    _prefer_small_batches(SparkSession.active())
+    prefer_small_batches(SparkSession.active())
     return over_chunks(as_column(text).cast("string"))
 
 
-def map_text_batches(
-    rows: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """``mapInArrow`` for rows that hold whole texts."""
-    _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
-
-
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Limit the bytes of the session's Arrow batches, unless its user has.
-
-    Spark's default of ten thousand rows is tens of megabytes of text, which is copied several times
-    outside the heap on its way to Python.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 class Words:
     """The words of some texts: the runs of bytes between ASCII white space.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.columns import total
 from twinledger.llm.encoding import Encoder
-from twinledger.llm.texts import map_text_batches
+from twinledger.llm.frames import map_large_rows
 from twinledger.sources.folders import Folder
 
 # How a null ``doc_id`` is stored.
@@ -57,7 +57,7 @@ def write_token_files(
     parts = max(-(-text_bytes // part_bytes), spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_part, Folder(spark, folder).uri, encoder)
-    written = map_text_batches(ordered, write, _PART_SCHEMA)
+    written = map_large_rows(ordered, write, _PART_SCHEMA)
     # This window sees one row per part.
     earlier = Window.partitionBy("token_bytes").orderBy("part")
     base = F.sum("tokens").over(earlier) - F.col("tokens")
