@@ -5,7 +5,6 @@ from datetime import MAXYEAR, MINYEAR
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import total
 from twinledger.functions.dates import UNDATED, iso_date, year_period
 from twinledger.model import WASH_COLUMNS
 from twinledger.operators.alignment import require_columns
