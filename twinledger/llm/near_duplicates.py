@@ -149,15 +149,43 @@ def _components(members: DataFrame, known_links: DataFrame, similarity: Similari
     if split.count() == 0:
         return components
     seats = attach(seats, split, ["leader"], size="seats").select(*seats.columns)
-    links = materialize(_join_tiles(_tiles_across(seats, components, similarity), similarity))
+    seats = materialize(_still_divided(seats, components))
+    if seats.count() == 0:
+        return components
+    links = materialize(_join_tiles(_tiles_across(_hopeful(seats, similarity)), similarity))
     return connected_components(components.union(links)) if links.count() else components
 
 
-def _tiles_across(seats: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair blocks so that each document outside its neighbourhood's main class meets all others."""
+def _still_divided(seats: DataFrame, components: DataFrame) -> DataFrame:
+    """The seats of neighbourhoods with several classes, and the size of their ``smallest`` set."""
     labelled = seats.join(components, F.col("doc_id") == F.col("node"), "left")
-    seats = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    seats = without(seats, _loners(seats, similarity), doc_id=F.col("doc_id"))
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    divided = (F.min("component") < F.max("component")).alias("divided")
+    smallest = F.min(F.size("set")).alias("smallest")
+    return with_group_facts(labelled, ["leader"], divided, smallest, where=F.col("divided"))
+
+
+def _hopeful(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Without the sets that hold so many shingles alone that no neighbour can be similar enough."""
+    seats = seats.withColumn("holder", F.xxhash64("doc_id", "set"))
+    private = (
+        seats.select("holder", "set")
+        .distinct()
+        .select("holder", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("holder").alias("holder"))
+        .where("holders = 1")
+        .groupBy("holder")
+        .agg(F.count("*").alias("private"))
+    )
+    overlap = F.size("set") - F.zeroifnull("private")
+    union = F.size("set") + F.greatest("smallest", overlap) - overlap
+    at_best = seats.join(private, "holder", "left")
+    return materialize(at_best.where(100 * overlap >= similarity.min_percent * union))
+
+
+def _tiles_across(seats: DataFrame) -> DataFrame:
+    """Pair blocks so that each document outside its neighbourhood's main class meets all others."""
     classes = seats.groupBy("leader", "component").agg(
         F.sum(_weight()).alias("weight"), F.count("*").alias("seats")
     )
@@ -179,28 +207,6 @@ def _tiles_across(seats: DataFrame, components: DataFrame, similarity: Similarit
     )
 
 
-def _loners(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents with so many shingles that no other holds that they can have no link."""
-    sets = materialize(seats.select("doc_id", "set").distinct())
-    holder = F.xxhash64("doc_id", "set").alias("holder")
-    holders = sets.select(holder, "set").select("holder", F.explode("set").alias("shingle"))
-    private = (
-        holders.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("holder").alias("holder"))
-        .where("holders = 1")
-        .groupBy("holder")
-        .agg(F.count("*").alias("private"))
-    )
-    shareable = F.col("size") - F.zeroifnull("private")
-    return (
-        sets.select("doc_id", holder, F.size("set").cast("bigint").alias("size"))
-        .join(private, "holder", "left")
-        .groupBy("doc_id")
-        .agg(F.bool_and(100 * shareable < similarity.min_percent * F.col("size")).alias("alone"))
-        .where("alone")
-    )
-
-
 def _join_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """The links between labels found in each tile: a ``probing`` against a ``posted`` block."""
 
