@@ -30,3 +30,11 @@ def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]

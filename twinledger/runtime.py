@@ -69,7 +69,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    return _without_runaway_estimate(frame.checkpoint())
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -97,3 +97,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """The same rows, of unknown size if Spark's estimate has become meaningless.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop,
+    that number's digits multiply with every pass until planning runs out of time and memory.
+    """
+    plan, spark = stored._jdf.queryExecution(), stored.sparkSession
+    if plan.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    rows = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(rows, spark)
