@@ -10,7 +10,7 @@ from twinledger.operators.lookup import Lookup
 from twinledger.runtime import materialize
 
 # A list of keys is broadcast up to this measured size, as that spares a shuffle of whole texts.
-_KEY_LIST_BYTES = 32 * 2**20
+_KEY_LIST_BYTES = 16 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
