@@ -29,7 +29,7 @@ def count_signatures(
 
     In an often repeated key, the values that the other side lacks all count as one, since each
     differs from everything there. That settles the columns that are constant or share no value.
-    Rows that are then equal are merged, and only the rest are paired, as arrays of integers.
+    Rows that are then equal are merged, and only the rest are paired, as integers.
     """
     words = {
         f"word_{number}": _mask_word(positions)
@@ -40,12 +40,15 @@ def count_signatures(
     def counted(pairs: DataFrame, weight: Column) -> DataFrame:
         return pairs.withColumns(words).groupBy(*keys, *words).agg(F.sum(weight).alias("pairs"))
 
-    counts = repeated.combine(
-        left,
-        right,
-        cold=lambda left, right: counted(left.join(right, list(keys)), F.lit(1)),
-        hot=lambda *sides: counted(repeated.tiled_join(*_profiles(*sides, keys)), all_pairs()),
-    )
+    def by_row(*sides: DataFrame) -> DataFrame:
+        left, right = _unpacked(sides, width)
+        return counted(left.join(right, list(keys)), F.lit(1))
+
+    def by_profile(*sides: DataFrame) -> DataFrame:
+        profiles = _unpacked(_profiles(*sides, keys), width)
+        return counted(repeated.tiled_join(*profiles), all_pairs())
+
+    counts = repeated.combine(left, right, cold=by_row, hot=by_profile)
     return counts.select(*keys, F.array(*words).alias("mask"), "pairs")
 
 
@@ -55,11 +58,18 @@ def differs_at(position: Column) -> Column:
     return F.bit_get(word, position % _MASK_BITS) == 1
 
 
+def _unpacked(sides: Sequence[DataFrame], width: int) -> list[DataFrame]:
+    """One column per value; on arrays, the generated comparison grows too long to be compiled."""
+    return [
+        rows.selectExpr("*", *(f"{side}_values[{at}] AS {side}_{at}" for at in range(width))).drop(
+            f"{side}_values"
+        )
+        for side, rows in zip(SIDES, sides)
+    ]
+
+
 def _mask_word(positions: Sequence[int]) -> Column:
-    bits = (
-        f"if(get(left_values, {at}) <=> get(right_values, {at}), 0L, {1 << bit}L)"
-        for bit, at in enumerate(positions)
-    )
+    bits = (f"if(left_{at} <=> right_{at}, 0L, {1 << bit}L)" for bit, at in enumerate(positions))
     return F.expr(" | ".join(bits))
 
 
