@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import any_of, as_column, name_at, packed, quoted, total
+from twinledger.functions.columns import as_column, name_at, packed, quoted, total
 from twinledger.model import SIDES
 from twinledger.operators.presence import missing_rows, with_missing
 from twinledger.operators.sides import (
@@ -35,8 +35,8 @@ class Disputes:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> None:
         compared = {f"_value_{number}": value for number, value in enumerate(values.values())}
-        self._prefixes = materialize(_key_prefixes(rows, keys, list(values.values())))
-        facts = self._prefixes.where(F.col("length") == len(keys))
+        self._ledger = materialize(_short_ledger(rows, keys, list(values.values())))
+        facts = self._ledger.where("_listed")
         facts = facts.select(*keys, all_rows().alias("_rows"), "_missing", "_disputed")
         disputed = attach_stored(rows, facts, keys, size="_rows", where=F.col("_disputed"))
         disputed = materialize(disputed.drop("_rows", "_disputed"))
@@ -54,7 +54,7 @@ class Disputes:
     def totals(self) -> DataFrame:
         """One row that counts all rows, disputed or not, as ``left_rows`` and ``right_rows``."""
         sums = [total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES]
-        return self._prefixes.where("length = 1").agg(*sums)
+        return self._ledger.agg(*sums)
 
     def attribution(self, *, accumulating: bool = False) -> DataFrame:
         """One row per column: how many rows have no counterpart on the columns up to it.
@@ -112,10 +112,13 @@ class Disputes:
         missing = ledger(self._missing, []).withColumn("length", every_length)
         lost = [
             self.totals().withColumn("length", F.lit(0)),
-            self._prefixes.where(F.col("_missing") & (F.col("length") < keyed)),
             missing.withColumns({f"{s}_rows": F.col(f"{s}_rows") * from_key_on for s in SIDES}),
             _lost_prefixes(self._contested, self._keys, self._columns[keyed:]),
         ]
+        for length in range(1, keyed):
+            prefix = self._keys[:length]
+            counts = self._ledger.groupBy(*prefix).agg(*side_sums())
+            lost.append(counts.where(unmatched(prefix)).withColumn("length", F.lit(length)))
         return union_all(lost).groupBy("length").agg(*side_sums())
 
     def _blame(self, rows: DataFrame, among: DataFrame, shortest: int, longest: int) -> DataFrame:
@@ -152,8 +155,8 @@ def leave_one_out(rows: DataFrame, columns: Sequence[str], ignorable: Sequence[s
     return groups.agg(F.array(*map(line, ignorable)).alias("lines")).select(F.inline("lines"))
 
 
-def _key_prefixes(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
-    """Ledger rows by prefix ``length``: all of length 1, and the longer ones in dispute or hot.
+def _short_ledger(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """A ledger with disputed and hot keys ``_listed``, and the rest summed over the last column.
 
     A key's rows count as alike if they hold no null and share one 64-bit checksum. Checksums are
     only ever compared within one key, so the chance of overlooking a key's difference is 2^-64 at
@@ -162,16 +165,15 @@ def _key_prefixes(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]
     holds_null = F.greatest(F.lit(False), *map(F.isnull, values))
     checked = rows.withColumns({"_checksum": F.xxhash64(*values), "_holds_null": holds_null})
     varies = (F.min("_checksum") != F.max("_checksum")) | F.max("_holds_null")
-    names = list(map(as_column, keys))
-    prefixes = [names[: length + 1] for length in range(len(names))]
-    length = len(names) - F.bit_count(F.grouping_id())
-    null_key = any_of((F.col("length") > k) & name.isNull() for k, name in enumerate(names))
+    disputed = unmatched(keys) | F.col("_varies")
+    listed = disputed | is_hot(all_rows())
+    verdicts = {"_missing": unmatched(keys), "_disputed": disputed, "_listed": listed}
     return (
-        checked.groupingSets(prefixes, *names)
-        .agg(length.alias("length"), *side_counts(), varies.alias("_varies"))
-        .withColumn("_missing", ~held_by_both() | null_key)
-        .withColumn("_disputed", F.col("_missing") | F.col("_varies"))
-        .where((F.col("length") == 1) | F.col("_disputed") | is_hot(all_rows()))
+        checked.groupBy(*keys)
+        .agg(*side_counts(), varies.alias("_varies"))
+        .withColumns({**verdicts, keys[-1]: F.when(listed, as_column(keys[-1]))})
+        .groupBy(*keys, *verdicts)
+        .agg(*side_sums())
     )
 
 
