@@ -15,7 +15,6 @@ from twinledger.model import SIDES
 from twinledger.operators.presence import missing_rows, with_missing
 from twinledger.operators.sides import (
     all_rows,
-    held_by_both,
     ledger,
     side_counts,
     side_sums,

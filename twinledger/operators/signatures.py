@@ -60,12 +60,11 @@ def differs_at(position: Column) -> Column:
 
 def _unpacked(sides: Sequence[DataFrame], width: int) -> list[DataFrame]:
     """One column per value; on arrays, the generated comparison grows too long to be compiled."""
-    return [
-        rows.selectExpr("*", *(f"{side}_values[{at}] AS {side}_{at}" for at in range(width))).drop(
-            f"{side}_values"
-        )
-        for side, rows in zip(SIDES, sides)
-    ]
+    unpacked = []
+    for side, rows in zip(SIDES, sides):
+        values = [f"{side}_values[{at}] AS {side}_{at}" for at in range(width)]
+        unpacked.append(rows.selectExpr("*", *values).drop(f"{side}_values"))
+    return unpacked
 
 
 def _mask_word(positions: Sequence[int]) -> Column:
