@@ -23,27 +23,37 @@ from twinledger.sources.tables import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the data folder's labelled documents."""
+    """Drop what the classifier rejects. It learns from the data folder's labelled documents.
+
+    A null text is judged as an empty one, and equal texts go or stay together. If the folder has
+    no labels, all stay.
+    """
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of texts that share 80% of their five-word shingles."""
+    """Keep the smallest id of each class of texts that share 80% of their five-word shingles.
+
+    Texts without words and rows without an id all stay. Of rows that repeat an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with their repeats; null texts stay."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document up to three times, so that the sources' words meet their weights."""
+    """Give each document up to three times, so that the sources' words meet their weights.
+
+    Null is a source of its own, a null text has no words, and repeated rows are copied alike.
+    """
     return take_mix(docs, word_count("text"), Recipe(cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``; the copies of a text share a shard."""
+    """Add each row's ``shard`` and ``slot``; the copies of a text share a shard but no slot."""
     return shard_documents(docs, shards=SHARDS)
 
 

@@ -62,6 +62,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``n_items`` counts the different item texts that it holds. The best covered one, ties to the
     smaller id, is told by ``item_id``, ``coverage`` and ``match``: ``verbatim`` or ``template``.
     These three are null for a clean document. Null and empty texts match nothing, on either side.
+    Rows with a repeated or null id are each judged by their own whole text. Other columns are
+    ignored, and with an empty benchmark every document is clean.
     """
     rows = docs.select("doc_id", _fingerprint().alias("fingerprint"))
     return join_alike(rows, _leaks(docs, benchmark, rule), _DOCUMENT, "left").select(

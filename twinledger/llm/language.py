@@ -125,7 +125,8 @@ def fit_language_model(
 
     Document frequencies are counted over all those rows. The ``centroids`` of a language, and the
     distances that about ``rejected_share`` of its texts exceed, are fitted on a reproducible sample
-    of at most ``sample_per_language`` whole texts.
+    of at most ``sample_per_language`` whole texts. Repeated rows count again, other columns are
+    ignored, and no rows give a model without languages.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))

@@ -60,7 +60,8 @@ def plan_mix(docs: DataFrame, size: ColumnOrName, recipe: Recipe) -> DataFrame:
 
     A null size is 0, and a source without tokens gets no copies. The copies miss a target by at
     most half of the source's largest document. Reruns agree, as the draw depends on ``doc_id`` and
-    the seed alone; rows that share an id are rounded as one document.
+    the seed alone; rows that share an id are rounded as one document. All columns are kept, but
+    for any named like the added ones, and no rows give no rows.
 
     Raises ``ValueError`` if no rates give the recipe's means.
     """

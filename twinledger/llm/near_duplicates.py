@@ -42,7 +42,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A row is kept if that id is its own. A text without words has an empty set and is linked with
     nothing; nor is a row without an id, which is kept. Rows that share an id are one document,
-    which has the links of all its texts.
+    which has the links of all its texts. Texts are read whole, other columns are ignored, and no
+    rows give no rows.
     """
     sketch = map_texts("text", partial(_sketches, similarity), _SKETCH_TYPE)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -45,7 +45,8 @@ def fit_quality_model(
 
     The network is fitted on a reproducible, uniform sample of at most ``max_examples`` labelled
     texts. Null labels and labels of unknown ids are ignored. Of several labels for one id the
-    majority counts, and a tie is good.
+    majority counts, and a tie is good. An id gives one example however often it repeats, and other
+    columns are ignored.
     """
     vectors = learn_word_vectors(docs)
     sample = (

@@ -28,7 +28,10 @@ _RANKS_PER_BUCKET = 1024
 def shard_documents(
     docs: DataFrame, *, capacity: int | None = None, shards: int | None = None
 ) -> DataFrame:
-    """``assign_shards`` for documents by their stored size, keeping equal texts together."""
+    """``assign_shards`` for documents by their stored size, keeping equal texts together.
+
+    Null and empty texts are one group, and each takes just its header.
+    """
     size, group = stored_size("text"), text_identity("text")
     return assign_shards(docs, size, group, ["doc_id"], capacity=capacity, shards=shards)
 
@@ -55,7 +58,8 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
     Rows of one ``group``, nulls alike, share a shard and follow each other by ``order``; rows that
-    tie in it still get slots of their own. A null or negative size counts as 0.
+    tie in it still get slots of their own. A null or negative size counts as 0. All columns are
+    kept, but for any called ``shard`` or ``slot``, and no rows need no shards.
 
     Give either a ``capacity``, to use as few shards of that size as best fit finds, or a number of
     ``shards``, to fill that many evenly. A group above the capacity, or above an even share, has a

@@ -46,8 +46,10 @@ def write_token_files(
     """Encode all documents into parts of about ``part_bytes`` of text, and return the manifest.
 
     A null text is stored as the end id alone. Null ids come first, and rows that share an id are
-    ordered by text. A part's files get their names only when complete, so a task may be run again.
-    ``folder`` must be on a file system that both Spark and PyArrow reach, and hold no corpus yet.
+    ordered by text. No text is truncated, other columns are ignored, and no rows give no parts.
+
+    A part's files get their names only when complete, so a task may be run again. ``folder`` must
+    be on a file system that both Spark and PyArrow reach, and hold no corpus yet.
     """
     spark = docs.sparkSession
     if "_SUCCESS" in Folder(spark, f"{folder}/manifest").names():
