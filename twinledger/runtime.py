@@ -1,7 +1,6 @@
 """What jobs need from the cluster: a session, shared scratch space and concurrent actions."""
 
 import atexit
-import gc
 import re
 import shutil
 import tempfile
@@ -73,15 +72,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _without_runaway_estimate(frame.checkpoint())
 
 
-def release_unused(spark: SparkSession) -> None:
-    """Let Spark free the shuffles of frames that nothing refers to any more.
-
-    It notices them only when garbage is collected, which a long loop may not cause for a long time.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
