@@ -26,8 +26,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def check_configs(configs: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """A ``verdict`` per configuration and, as ``detail``, the first thing wrong with it.
 
-    ``columns`` lists each known table's columns. The check is stricter than a run in one point:
-    it refuses a module name that a run would silently take for the value job.
+    ``columns`` lists each known table's columns. ``unknown_module`` only warns of a module name
+    that a run would silently take for the value job.
     """
     settings = F.col("settings")
     module = settings["module"]
@@ -42,18 +42,19 @@ def check_configs(configs: DataFrame, columns: Mapping[str, Sequence[str]]) -> D
 
     offenders = [
         ("missing_setting", _first_absent(COMMON_SETTINGS)),
-        ("unknown_module", F.when(~module.isin(PRESENCE_MODULE, VALUE_MODULE), module)),
-        ("missing_setting", F.when(module == VALUE_MODULE, _first_absent(VALUE_SETTINGS))),
+        ("missing_setting", F.when(module != PRESENCE_MODULE, _first_absent(VALUE_SETTINGS))),
         ("unknown_table", F.get(F.array_except(F.array(*inputs), F.map_keys(catalog)), 0)),
         ("missing_column", F.get(F.array_except(required, in_both), 0)),
     ]
-    finding = F.when(~_is_json_object(F.col("config_json")), _finding("bad_json"))
+    is_object = _is_json_object(F.col("config_json"))
+    unknown = F.when(is_object & ~module.isin(PRESENCE_MODULE, VALUE_MODULE), module)
+    finding = F.when(~is_object, _finding("bad_json"))
     for verdict, offender in offenders:
         finding = finding.when(offender.isNotNull(), _finding(verdict, offender))
     return (
         configs.withColumn("settings", F.from_json("config_json", _SETTINGS_SCHEMA, _STRICT_JSON))
         .withColumn("finding", finding.otherwise(_finding("ok")))
-        .select("config_id", "finding.*")
+        .select("config_id", "finding.*", unknown.alias("unknown_module"))
     )
 
 

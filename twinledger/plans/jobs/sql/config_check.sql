@@ -11,7 +11,7 @@ offenders AS (
         list_filter(['module', 'input.left', 'input.right', 'output.output_path'],
             lambda name: (j ->> ('$.' || name)) IS NULL)[1] AS common,
         list_filter(['parameters', 'difference_calculation_parameters', 'separate_store'],
-            lambda name: (j ->> name) IS NULL AND (j ->> 'module') = 'mvp2')[1] AS special,
+            lambda name: (j ->> name) IS NULL AND (j ->> 'module') <> 'mvp1')[1] AS special,
         list_filter([j ->> '$.input.left', j ->> '$.input.right'],
             lambda name: NOT map_contains(catalog, name))[1] AS unknown_table,
         list_filter(
@@ -26,9 +26,9 @@ offenders AS (
 SELECT config_id, unnest(CASE
     WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN {verdict: 'bad_json', detail: NULL::TEXT}
     WHEN common IS NOT NULL THEN {verdict: 'missing_setting', detail: common}
-    WHEN module NOT IN ('mvp1', 'mvp2') THEN {verdict: 'unknown_module', detail: module}
     WHEN special IS NOT NULL THEN {verdict: 'missing_setting', detail: special}
     WHEN unknown_table IS NOT NULL THEN {verdict: 'unknown_table', detail: unknown_table}
     WHEN absent IS NOT NULL THEN {verdict: 'missing_column', detail: absent}
-    ELSE {verdict: 'ok', detail: NULL} END)
+    ELSE {verdict: 'ok', detail: NULL} END),
+    if(module NOT IN ('mvp1', 'mvp2'), module, NULL) AS unknown_module
 FROM offenders
