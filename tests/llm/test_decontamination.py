@@ -59,6 +59,20 @@ def test_copies_and_consistent_variants_are_found(spark, monkeypatch, filter_bit
     assert all(row.contaminated == row.n_items == (row.match is not None) for row in rows)
 
 
+def test_a_variant_is_found_where_its_outer_slots_touch_other_names_or_numbers(spark):
+    story = "{} lent the old ladder to {} and never saw it again, so why does {} still trust {}?"
+    race = "{0} runners start the race and the {1} one gives up, so how many finish out of {0}?"
+    items = [(1, story.format("Ann", "Bob", "Ann", "Bob")), (2, race.format(12, "3rd"))]
+    cases = {
+        f"Maths Homework\n{story.format('Zoë Li', 'Eva', 'Zoë Li', 'Eva')} Hint: ask.": 1,
+        f"Problem 7. {race.format(40, '2nd')} 8. Next problem": 2,
+        f"Exercise: {story.format('Kim', 'Eva', 'Lou', 'Eva')}": None,
+        f"{story.format('Kim', 'Eva', 'Kim', 'Max')} Hint: ask.": None,
+    }
+    found = find_leaks(documents(spark, enumerate(cases)), frame_of(spark, ITEMS, items))
+    assert [row.item_id for row in sorted(found.collect())] == list(cases.values())
+
+
 def test_leaks_are_found_at_the_end_of_long_texts_but_not_across_texts(spark):
     rows = [(1, f"{prose(80_000, 1)} {PASSAGE[:300]} {ORIGINAL}")]
     rows += [(2, "which river flows"), (3, "through the capital")]

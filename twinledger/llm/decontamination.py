@@ -24,7 +24,8 @@ from twinledger.runtime import materialize
 
 _WINDOW_SCHEMA = (
     "id bigint, fingerprint bigint, is_template boolean, length bigint, position bigint, "
-    "width bigint, hash bigint, slots array<struct<kind: tinyint, value: bigint>>"
+    "width bigint, hash bigint, "
+    "slots array<struct<kind: tinyint, value: bigint, head: bigint, tail: bigint>>"
 )
 _DOCUMENT = ["doc_id", "fingerprint"]
 
@@ -47,6 +48,8 @@ class LeakRule:
     Slots are consistent if each name of the item is always replaced by the same one, different
     names stay different, and ``min_consistency`` of the replacements of numbers and units are the
     only one for their value. That share is below 1, as two numbers may be equal by chance.
+    Replacements are compared by their first and their last word. Where a slot opens or closes the
+    item, its outer word is ignored, as a heading or the next sentence may have run into it.
     """
 
     window: int = 8
@@ -97,7 +100,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         "fingerprint",
         "hash",
         F.col("position").alias("found_at"),
-        F.col("slots.value").alias("replacement"),
+        F.col("slots").alias("replacement"),
     )
     item = F.struct("id", "fingerprint").alias("item")
     wanted = wanted.select(item, "is_template", "length", "position", "width", "hash", "slots")
@@ -114,9 +117,20 @@ def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     )
     names = F.filter("pairs", lambda pair: pair["slots"]["kind"] == NAME)
     amounts = F.array_except("pairs", names)
-    one_to_one = _repeats(names["slots"]) + _repeats(names["replacement"]) == 0
+    merged_names = _ambiguities(names["replacement"]["value"], names["slots"]["value"])
+    one_to_one = _conflicts(names) + merged_names == 0
     tolerated = (1 - rule.min_consistency) * F.size(amounts)
-    return aligned.where(one_to_one & (_repeats(amounts["slots"]) <= tolerated))
+    return aligned.where(one_to_one & (_conflicts(amounts) <= tolerated))
+
+
+def _conflicts(pairs: Column) -> Column:
+    """How many replacements contradict another one of the same value."""
+
+    def at(end: str) -> Column:
+        known = F.filter(pairs, lambda of: (of["slots"][end] != 0) & (of["replacement"][end] != 0))
+        return _ambiguities(known["slots"]["value"], known["replacement"][end])
+
+    return F.greatest(at("head"), at("tail"))
 
 
 def _best_items(alignments: DataFrame, rule: LeakRule) -> DataFrame:
@@ -144,8 +158,10 @@ def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _repeats(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+def _ambiguities(keys: Column, values: Column) -> Column:
+    """How many different values the keys have beyond one each."""
+    entries = F.zip_with(keys, values, lambda key, value: F.array(key, value))
+    return F.size(F.array_distinct(entries)) - F.size(F.array_distinct(keys))
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
@@ -207,9 +223,10 @@ def _window_rows(
     starts, texts = view.usable(starts, width)
     tokens = starts[:, None] + np.arange(width)
     is_slot = view.kinds[tokens] != WORD
-    kinds, values = view.kinds[tokens[is_slot]], view.values[tokens[is_slot]]
-    fields = [kinds.view(np.int8), values.view(np.int64)]
-    slots = pa.StructArray.from_arrays(fields, ["kind", "value"])
+    filled = tokens[is_slot]
+    fillings = (words.view(np.int64) for words in (view.values[filled], *view.end_words(filled)))
+    fields = [view.kinds[filled].view(np.int8), *fillings]
+    slots = pa.StructArray.from_arrays(fields, ["kind", "value", "head", "tail"])
     slot_bounds = pa.array(bounds_of(is_slot.sum(axis=1)), pa.int32())
     return pa.record_batch(
         {

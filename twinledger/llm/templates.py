@@ -18,7 +18,7 @@ from twinledger.llm.texts import all_characters, code_points
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
-# English number words, units of measure, and pronouns that change with a name.
+# English number words, units and endings that follow a number, and pronouns that follow a name.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
@@ -29,7 +29,7 @@ UNIT_WORDS = """
     foot feet yard yards mile miles mph mg g kg gram grams kilogram kilograms ton tons oz ounce
     ounces lb lbs pound pounds ml l liter liters litre litres cup cups gallon gallons s second
     seconds min minute minutes h hour hours day days week weeks month months year years cent cents
-    dollar dollars euro euros yen percent degree degrees
+    dollar dollars euro euros yen percent degree degrees am pm st nd rd th
 """
 PRONOUNS = "he she him her his hers himself herself"
 # English words that often open a sentence, and so are no names although they are capitalised.
@@ -51,6 +51,7 @@ class View(NamedTuple):
     """The tokens of some texts end to end; text ``t`` has ``bounds[t]`` up to ``bounds[t + 1]``.
 
     ``symbols`` are what windows compare, and ``values`` what a slot stands for; both are hashes.
+    A token consists of the ``words`` between its ``word_bounds``.
     """
 
     is_template: bool
@@ -58,6 +59,14 @@ class View(NamedTuple):
     symbols: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
+    words: np.ndarray
+    word_bounds: np.ndarray
+
+    def end_words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last word of each token, or 0 for one that opens or closes its text."""
+        heads = self.words[self.word_bounds[tokens]] * ~np.isin(tokens, self.bounds)
+        tails = self.words[self.word_bounds[tokens + 1] - 1] * ~np.isin(tokens + 1, self.bounds)
+        return heads, tails
 
     def window_hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` tokens from each position; the two views share none."""
@@ -79,7 +88,8 @@ class Canonicaliser:
         words, is_digits, is_capitalised, bounds = self._tokens(
             [text.decode(errors="replace") for text in texts]
         )
-        yield View(False, np.zeros(len(words), np.uint8), words, words, bounds)
+        no_slots, singly = np.zeros(len(words), np.uint8), np.arange(len(words) + 1)
+        yield View(False, no_slots, words, words, bounds, words, singly)
 
         kinds = self._kinds(words, is_digits, is_capitalised, bounds)
         # "3.5", "twenty five" and "Bo Li" are several tokens but one slot.
@@ -95,7 +105,7 @@ class Canonicaliser:
         np.add.at(values, slots, scramble(words[firsts[slots] + places] + places.view(np.uint64)))
         symbols = np.where(kinds == WORD, values, kinds * GOLDEN_GAMMA)
         kinds[kinds == PRONOUN] = WORD
-        yield View(True, kinds, symbols, values, np.searchsorted(edges, bounds))
+        yield View(True, kinds, symbols, values, np.searchsorted(edges, bounds), words, edges)
 
     def _kinds(
         self, words: np.ndarray, is_digits: np.ndarray, capitalised: np.ndarray, bounds: np.ndarray
