@@ -1,7 +1,7 @@
 """Pseudonyms keep their format, link equal values and can be undone. All values are made up."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 from itertools import product
 
@@ -100,6 +100,44 @@ def test_a_long_text_full_of_values_is_restored_exactly(spark):
     assert [text[start:end] for _, start, end in spans[-15:-3]] == list(VALID)
 
 
+def test_a_day_links_across_layouts_and_keeps_its_length_in_each(spark):
+    def spelled(day):
+        slashed = (day.day, day.month) if day.day > 12 else (day.month, day.day)
+        unpadded = f"{day.day}.{day.month}.{day.year} {slashed[0]}/{slashed[1]}/{day.year}"
+        return f"{day} {day:%m/%d/%Y} {day:%m-%d-%Y} {unpadded}"
+
+    days = [date(year, 1, 1) + timedelta(n) for year in (1900, 2000, 2099) for n in range(365)]
+    docs = documents(spark, enumerate(map(spelled, days))).repartition(8)
+    docs = docs.select("text", pseudonymise("text", SECRET)["text"].alias("new")).checkpoint()
+    rows = docs.withColumn("back", restore("new", SECRET)).collect()
+    for text, new, back in rows:
+        assert new == spelled(date.fromisoformat(new[:10]))
+        assert (back, len(new)) == (text, len(text))
+    assert sum(text == new for text, new, _ in rows) <= 1
+
+
+def test_bank_accounts_get_new_check_digits_and_wrong_ones_stay(spark):
+    def remainder(iban):
+        characters = (iban[4:] + iban[:4]).replace(" ", "")
+        return int("".join(str(int(character, 36)) for character in characters)) % 97
+
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432"]
+    wrong = "DE88 3704 0044 0532 0130 00"
+    text = " EUR, ".join([*accounts, wrong])
+    docs = documents(spark, [(1, text)]).select(pseudonymise("text", SECRET)["text"].alias("new"))
+    new, back = docs.checkpoint().select("new", restore("new", SECRET)).first()
+    spaced, compact, british, unchanged = new.split(" EUR, ")
+    assert (back, shape(new), unchanged) == (text, shape(text), wrong)
+    assert spaced.replace(" ", "") == compact and remainder(compact) == remainder(british) == 1
+    assert not any(account in new for account in accounts)
+
+
+def test_a_number_after_a_phone_number_does_not_hide_it(spark):
+    phone = "+44 20 7946 0958"
+    found = rewritten(spark, [phone, f"{phone} 12345"])
+    assert found[f"{phone} 12345"].text == f"{found[phone].text} 12345" != f"{phone} 12345"
+
+
 def test_further_date_layouts_can_be_given(spark):
     new = pseudonymise("text", SECRET, [date_format("dd/MM/yyyy")])["text"]
     (day,) = documents(spark, [(1, "25/12/2020")]).select(new).first()

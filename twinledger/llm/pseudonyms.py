@@ -6,9 +6,9 @@ one, no table of values is kept, and whoever holds the secret can restore the te
 punctuation stay as they are.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column
@@ -22,9 +22,28 @@ from twinledger.llm.matches import all_matches, let, match_spans, replace_matche
 _BEFORE = r"(?<![0-9A-Za-z])(?<![0-9][.-])"
 _AFTER = r"(?:(?=T\d\d:)|(?![0-9A-Za-z]|[.-][0-9]))"
 
-# The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
+_FIRST_YEAR, _YEARS = 1900, 200
+_DATE_FIELDS = {"yyyy": r"\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
+# Under 4% of a date's images are no real day, so all these miss with a chance below 1e-22.
+_DATE_STEPS = 16
+
+# The countries of the Single Euro Payments Area, by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "MK SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "AL CY HU PL",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -76,6 +95,24 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return let(_digits(value), rewritten)
 
 
+def _iban(value: Column, cipher: Feistel) -> Column:
+    """Valid by its two check digits, which are computed anew; all letters are kept."""
+    country, account = value.substr(1, 2), F.substr(value, F.lit(5))
+
+    def remainder(so_far: Column, character: Column) -> Column:
+        worth = F.conv(character, 36, 10).cast("int")
+        return (so_far * F.when(worth < 10, 10).otherwise(100) + worth) % 97
+
+    def with_check_digits(number: Column) -> Column:
+        characters = all_matches(F.concat(number, country, F.lit("00")), r"\w")
+        check = 98 - F.aggregate(characters, F.lit(0), remainder)
+        return F.format_string("%s%02d%s", country, check, number)
+
+    moved = let(_digits(account), lambda digits: _permute_digits(digits, F.lit(0), cipher, "iban"))
+    rewritten = let(_with_digits(account, moved), with_check_digits)
+    return F.when(with_check_digits(account) == value, rewritten)
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     """Valid with 8 to 15 digits. North American numbers link with and without their prefix 1."""
 
@@ -113,40 +150,92 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(valid, F.array_join(moved.cast("array<string>"), "."))
 
 
-def _date(layout: str, value: Column, cipher: Feistel) -> Column:
+def _date(layouts: Sequence[str], value: Column, cipher: Feistel) -> Column:
     """Valid as a real day of the years 1900 to 2099; a day links across all layouts."""
-    fields = [value.substr(layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
-    first, (blocks, block_days) = F.lit(_FIRST_DAY), _DAY_RADICES
+    fields = all_matches(value, r"\d+")
 
-    def written(moved: Column) -> Column:
-        day = F.date_add(first, moved[0] * block_days + moved[1])
-        template = layout.replace("yyyy", "%1$04d").replace("MM", "%2$02d").replace("dd", "%3$02d")
-        return F.format_string(template, F.year(day), F.month(day), F.day(day))
+    def year_month_day(places: Column) -> Column:
+        return F.transform(places, lambda place: fields[place].cast("int"))
+
+    def places_if_valid(layout: str) -> Column:
+        initials = [field[0] for field in re.findall(r"\w+", layout)]
+        places = F.lit([initials.index(initial) for initial in "yMd"])
+        fits = value.rlike(f"^{_date_pattern(layout)}$")
+        return F.when(fits & _is_real_day(year_month_day(places)), places)
+
+    def written(places: Column, moved: Column) -> Column:
+        def padded(field: Column, place: Column) -> Column:
+            number = moved[F.array_position(places, place) - 1]
+            return F.lpad(number.cast("string"), F.length(field), "0")
+
+        return replace_matches(value, r"\d+", F.transform(fields, padded))
+
+    def rewritten(places: Column) -> Column:
+        moved = let(year_month_day(places), partial(_permute_day, cipher))
+        return F.when(places.isNotNull(), let(moved, partial(written, places)))
+
+    return let(F.coalesce(*map(places_if_valid, layouts)), rewritten)
+
+
+def _permute_day(cipher: Feistel, start: Column) -> Column:
+    """Permute year, month and day again and again, until they name a real day.
 
-    def rewritten(number: Column) -> Column:
-        symbols = F.array(F.floor(number / block_days), number % block_days)
-        moved = cipher.permute(symbols, F.lit(list(_DAY_RADICES)), "date")
-        return F.when(number.between(0, blocks * block_days - 1), let(moved, written))
+    Each keeps its number of digits, and a day above 12 stays so. The image thus fits every layout
+    that the original fits, with the same length, and no other.
+    """
+    month, day = start[1], start[2]
+    firsts = F.array(
+        F.lit(_FIRST_YEAR),
+        F.when(month < 10, 1).otherwise(10),
+        F.when(day < 10, 1).when(day < 13, 10).otherwise(13),
+    )
+    radices = F.array(
+        F.lit(_YEARS),
+        F.when(month < 10, 9).otherwise(3),
+        F.when(day < 10, 9).when(day < 13, 3).otherwise(19),
+    )
+
+    def step(reached: Column, number: Column) -> Column:
+        image = _permute_within(reached, firsts, radices, cipher, "date")
+        return F.when((number > 0) & _is_real_day(reached), reached).otherwise(image)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_DATE_STEPS - 1)), start, step)
+
+
+def _is_real_day(year_month_day: Column) -> Column:
+    day = F.array_join(year_month_day.cast("array<string>"), "-").try_cast("date")
+    return F.year(day).between(_FIRST_YEAR, _FIRST_YEAR + _YEARS - 1)
 
-    return let(F.date_diff(F.concat_ws("-", *fields).try_cast("date"), first), rewritten)
 
+def _date_pattern(layout: str) -> str:
+    return re.sub(r"\w+|\W", lambda mark: _DATE_FIELDS.get(mark[0], re.escape(mark[0])), layout)
 
-def date_format(layout: str) -> Format:
-    """Dates written as ``yyyy``, ``MM`` and ``dd`` in some order, with punctuation between."""
-    pattern = "".join(r"\d" if mark.isalpha() else f"[{mark}]" for mark in layout)
-    return Format("date", pattern, partial(_date, layout))
+
+def _iban_pattern() -> str:
+    shapes = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    return rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(shapes)})"
+
+
+def date_format(*layouts: str) -> Format:
+    """Dates written as ``yyyy``, ``MM`` and ``dd`` in some order, with punctuation between.
+
+    ``M`` and ``d`` need no leading zero. A value is read in the first layout that gives a real day.
+    """
+    return Format("date", "|".join(map(_date_pattern, layouts)), partial(_date, layouts))
 
 
 FORMATS = (
     Format("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,63}", _email),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+[1-9]\d{0,14}+(?: ?\(\d{1,4}\) ?\d{2,8}+)?(?:[ -]\d{1,8}+){0,5}", _phone),
+    Format("iban", _iban_pattern(), _iban),
+    Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}", _phone),
+    Format("phone", r"\+[1-9](?:\d{0,2} ?\(\d{1,4}\)(?:[ -]?\d){4,10}|(?:[ -]?\d){7,14})", _phone),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    date_format("yyyy-MM-dd"),
-    date_format("MM/dd/yyyy"),
-    date_format("dd.MM.yyyy"),
+    date_format("yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "MM-dd-yyyy", "dd-MM-yyyy"),
 )
 
 
