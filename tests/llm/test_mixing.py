@@ -69,6 +69,11 @@ def test_capped_sources_pass_their_excess_on(sized, weights, either_route, many_
     assert {row.copies for row in rows if row.source in ("tiny", "small")} == {3}
 
 
+def test_documents_without_ids_are_rounded_one_by_one(sized, weights):
+    unnamed = sized.withColumn("doc_id", F.lit(None).cast("bigint"))
+    assert_on_target(plan_mix(unnamed, "size", Recipe(weights)).collect(), WEIGHTS)
+
+
 def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(sized, weights):
     planned = plan_mix(sized, "size", Recipe(weights)).collect()
     mixed = take_mix(sized.repartition(5), "size", Recipe(weights))

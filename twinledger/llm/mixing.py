@@ -60,8 +60,9 @@ def plan_mix(docs: DataFrame, size: ColumnOrName, recipe: Recipe) -> DataFrame:
 
     A null size is 0, and a source without tokens gets no copies. The copies miss a target by at
     most half of the source's largest document. Reruns agree, as the draw depends on ``doc_id`` and
-    the seed alone; rows that share an id are rounded as one document. All columns are kept, but
-    for any named like the added ones, and no rows give no rows.
+    the seed alone; rows that share an id are rounded as one document, and one without an id draws
+    by its values. All columns are kept, but for any named like the added ones, and no rows give no
+    rows.
 
     Raises ``ValueError`` if no rates give the recipe's means.
     """
@@ -83,7 +84,8 @@ def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 def _planned(docs: DataFrame, size: ColumnOrName, recipe: Recipe) -> DataFrame:
     gaps = [F.zeroifnull(value.cast("double") - mean) for value, mean in recipe.means]
-    draw = _uniform(F.xxhash64("doc_id", F.lit(recipe.seed)))
+    stand_in = F.when(F.col("doc_id").isNull(), F.struct("*").cast("string"))
+    draw = _uniform(F.xxhash64("doc_id", F.lit(recipe.seed), stand_in))
     facts = [F.col("source"), _doubles(gaps).alias("gaps"), draw.alias("draw")]
     tokens = F.zeroifnull(as_column(size).cast("bigint")).alias("tokens")
     items = materialize(docs.select(*facts, tokens))
