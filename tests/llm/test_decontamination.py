@@ -80,6 +80,20 @@ def test_leaks_are_found_at_the_end_of_long_texts_but_not_across_texts(spark):
     assert found.where("contaminated").collect() == [(1, True, 2, 1, 1.0, "verbatim")]
 
 
+def test_an_instruction_that_items_and_documents_share_is_aligned_once(spark, monkeypatch):
+    aligned, align = [], decontamination._alignments
+    monkeypatch.setattr(
+        decontamination, "_alignments", lambda hits, rule: aligned.append(hits) or align(hits, rule)
+    )
+    instruction = prose(20, "instruction")
+    items = [(n, f"{instruction} {'q' * n} {prose(30, n)}") for n in range(1, 41)]
+    rows = [(n, f"{prose(n % 9, -n)} {instruction} end") for n in range(200)]
+    docs = documents(spark, [*rows, (200, items[16][1])])
+    found = find_leaks(docs, frame_of(spark, ITEMS, items)).select("n_items", "item_id", "coverage")
+    assert rows_of(found) == {(40, 1, 20 / 51): 200, (40, 17, 1.0): 1}
+    assert aligned[0].select("trace").distinct().count() == 2
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark, odd_docs, either_route):
     leaked = [prose(40, "twice"), prose(30, "two texts"), prose(30, "no id")]
     benchmark = with_clashes(frame_of(spark, ITEMS, [(None, text) for text in leaked]))

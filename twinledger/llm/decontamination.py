@@ -4,6 +4,9 @@ Documents and items are cut into windows of tokens in both views of ``templates`
 are joined by hash. A Bloom filter of bounded size keeps nearly all document windows out of that
 join; it loses none, and a larger benchmark only lets more through. Matches at one offset between a
 document and an item form an *alignment*, which counts if its slots are filled consistently.
+
+A document's matching windows are its *trace*. Equal traces are aligned once, so an instruction that
+many documents and many items share costs their sum and not their product.
 """
 
 from collections.abc import Callable, Iterator
@@ -95,23 +98,45 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     wanted = materialize(_windows(items, "item_id", partial(_all_item_windows, rule)))
     widths = dict(wanted.groupBy("width").count().collect())
     bloom = _bloom_filter(wanted, sum(widths.values()))
-    found = _windows(docs, "doc_id", partial(_passing_windows, bloom, sorted(widths))).select(
-        F.col("id").alias("doc_id"),
-        "fingerprint",
+    found = _windows(docs, "doc_id", partial(_passing_windows, bloom, sorted(widths)))
+    traces = materialize(_traces(found.join(wanted, "hash", "left_semi")))
+
+    distinct = traces.groupBy("trace").agg(F.any_value("windows").alias("windows"))
+    item = F.struct("id", "fingerprint").alias("item")
+    wanted = wanted.select(item, "is_template", "length", "position", "width", "hash", "slots")
+    hits = distinct.select("trace", F.inline("windows")).join(wanted, "hash")
+    # Stored, so that Spark can split the documents of a very common trace among tasks.
+    verdicts = materialize(_best_items(_alignments(hits, rule), rule))
+    return traces.drop("windows").join(verdicts, "trace")
+
+
+def _traces(found: DataFrame) -> DataFrame:
+    """Per document its ``windows``, placed from the first of their view on, and their digest."""
+    position = F.col("position")
+    window = F.struct(
+        F.col("is_template").cast("int").alias("view"),
+        position.alias("found_at"),
         "hash",
-        F.col("position").alias("found_at"),
         F.col("slots").alias("replacement"),
     )
-    item = F.struct("id", "fingerprint").alias("item")
-    wanted = wanted.select(item, "is_template", "length", "position", "width", "hash", "slots")
-    return _best_items(_alignments(found.join(wanted, "hash"), rule), rule)
+    firsts = (F.min(F.when(F.col("is_template") == view, position)) for view in (False, True))
+    listed = found.groupBy(F.col("id").alias("doc_id"), "fingerprint").agg(
+        F.collect_set(window).alias("windows"), F.array(*firsts).alias("firsts")
+    )
+
+    def placed(entry: Column) -> Column:
+        return entry.withField("found_at", entry["found_at"] - F.col("firsts")[entry["view"]])
+
+    windows = F.sort_array(F.transform("windows", placed)).alias("windows")
+    digest = F.unhex(F.sha2(F.to_json("windows"), 256))
+    return listed.select(*_DOCUMENT, windows).withColumn("trace", digest)
 
 
 def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     """The item positions that each alignment with consistent slots ``covered``."""
     offset = (F.col("found_at") - F.col("position")).alias("offset")
     positions = F.sequence("position", F.col("position") + F.col("width") - 1)
-    aligned = hits.groupBy(*_DOCUMENT, "item", "is_template", "length", offset).agg(
+    aligned = hits.groupBy("trace", "item", "is_template", "length", offset).agg(
         _union(positions).alias("covered"),
         _union(F.arrays_zip("slots", "replacement")).alias("pairs"),
     )
@@ -134,7 +159,7 @@ def _conflicts(pairs: Column) -> Column:
 
 
 def _best_items(alignments: DataFrame, rule: LeakRule) -> DataFrame:
-    views = alignments.groupBy(*_DOCUMENT, "item", "is_template", "length").agg(
+    views = alignments.groupBy("trace", "item", "is_template", "length").agg(
         F.size(_union(F.col("covered"))).alias("tokens")
     )
     coverage = F.col("tokens") / F.col("length")
@@ -142,10 +167,10 @@ def _best_items(alignments: DataFrame, rule: LeakRule) -> DataFrame:
     merit = F.struct((-coverage).alias("negated"), "is_template", "item.id")
     return (
         views.where(is_passage | (coverage >= rule.min_coverage))
-        .groupBy(*_DOCUMENT)
+        .groupBy("trace")
         .agg(F.count_distinct("item").alias("n_items"), F.min(merit).alias("best"))
         .select(
-            *_DOCUMENT,
+            "trace",
             "n_items",
             F.col("best.id").alias("item_id"),
             (-F.col("best.negated")).alias("coverage"),
