@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows_of, setting
 from twinledger import InputError, Parameters, load_csv, run_presence_job, run_value_job
@@ -12,6 +13,7 @@ from twinledger.model import WASH_COLUMNS
 from twinledger.plans.stats.events import consolidated_comparison
 from twinledger.sources.csv_files import read_csv
 from twinledger.sources.extracts import open_extracts
+from twinledger.sources.tables import fill_cores, store_table
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -120,3 +122,12 @@ def test_a_comparison_of_two_margins_reads_no_other_values(spark, small_dir):
     plan = physical_plan(consolidated_comparison(spark, small_dir))
     assert "tk_egthdm_aft" in plan
     assert "operator_name" not in plan
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    one_row_group = store_table(spark.range(50_000, numPartitions=1), str(tmp_path / "one"))
+    with setting(spark, SPLIT_SETTING, "1k"):
+        assert fill_cores(one_row_group).groupBy(F.spark_partition_id()).count().count() == cores
+    many_files = store_table(spark.range(50_000, numPartitions=cores), str(tmp_path / "many"))
+    assert fill_cores(many_files) is many_files

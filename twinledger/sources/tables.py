@@ -87,9 +87,13 @@ def store_table(rows: DataFrame, path: str, *, split_by: str | None = None) -> D
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table with fewer splits than the cluster has cores, ahead of costly row work.
+    """Spread a table whose rows reach fewer tasks than there are cores, ahead of costly row work.
 
-    A table of any real size is returned as it is.
+    A table of any real size is returned as it is. Only with fewer files than cores are the tasks
+    counted, which reads no column: a file of one row group has many splits, but rows in just one.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy_tasks < cores else scan
