@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 from tests.support import frame_of, rows_of
 from twinledger.llm.bin_packing import Bin, BinTree, best_fit_decreasing, even_capacity
 from twinledger.llm.queries import shard_plan
-from twinledger.llm.sharding import assign_shards, shard_documents
+from twinledger.llm.sharding import assign_shards, shard_documents, write_shards
 
 
 def one_by_one(sizes, capacity):
@@ -100,6 +101,19 @@ def test_odd_rows_keep_their_columns_and_get_a_slot_each(odd_docs):
     assert len({(row.text, row.shard) for row in rows}) == len({row[1] for row in ODD_ROWS})
 
 
+def test_each_shard_is_written_in_the_order_of_its_slots(spark, tmp_path, many_ranges):
+    docs = documents(spark, [*ODD_ROWS, *((number, f"{number}") for number in range(200))])
+    sharded = shard_documents(docs, shards=3)
+    write_shards(sharded, str(tmp_path / "shards"))
+    stored = [
+        (shard, row["slot"], row["text"])
+        for shard in range(3)
+        for file in sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        for row in pq.read_table(file).to_pylist()
+    ]
+    assert stored == sorted(sharded.select("shard", "slot", "text").collect())
+
+
 def test_no_rows_need_no_shard_and_the_bound_must_be_clear(no_docs):
     assert shard_documents(no_docs, shards=3).isEmpty()
     for bounds in ({}, {"capacity": 5, "shards": 5}, {"shards": 0}):

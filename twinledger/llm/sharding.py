@@ -17,6 +17,7 @@ from twinledger.llm.frames import carried, restored
 from twinledger.operators.ordered import running_totals
 from twinledger.operators.skew import attach
 from twinledger.runtime import materialize
+from twinledger.sources.tables import write_table
 
 # What a document takes in a shard besides its text.
 RECORD_HEADER_BYTES = 8
@@ -87,6 +88,16 @@ def assign_shards(
     return restored(joined, ["shard", "slot"])
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Store assigned rows as Parquet, in one subfolder ``shard=<n>`` per shard.
+
+    A large shard is written by several tasks. Its files, taken by name, hold its rows in the order
+    of their slots. No rows give no subfolders.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    write_table(ordered, folder, split_by="shard")
+
+
 def _place(groups: DataFrame, capacity: int | None, shards: int | None) -> DataFrame:
     sizes = sorted(map(tuple, groups.groupBy("group_size").count().collect()), reverse=True)
     plan = list(best_fit_decreasing(sizes, capacity or even_capacity(sizes, shards), shards))
