@@ -9,18 +9,23 @@ in ``twinledger.llm`` say how they treat nulls, ties and repeated rows.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twinledger.errors import InputError
 from twinledger.llm.decontamination import decontaminate
 from twinledger.llm.mixing import Recipe, cyclic_weights, take_mix
 from twinledger.llm.near_duplicates import drop_near_duplicates
 from twinledger.llm.quality import keep_good
 from twinledger.llm.queries import SHARDS, SOURCE_WEIGHTS, quality_model
-from twinledger.llm.sharding import shard_documents
+from twinledger.llm.sharding import shard_documents, write_shards
 from twinledger.llm.texts import word_count
 from twinledger.runtime import build_session, output_folder
 from twinledger.sources.folders import Folder
 from twinledger.sources.tables import read_table, write_table
 
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+_INPUTS_MARKER = "_inputs-"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the data folder's labelled documents.
@@ -69,10 +74,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``; each is written as Parquet and read again by the next.
 
-    Started again on the same ``output_dir``, it resumes after the last finished stage.
+    Started again on the same ``output_dir``, it resumes after the last finished stage. If the
+    input files have changed since, those stages are stale, and it raises ``InputError`` instead.
     """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    _tie_to_inputs(spark, folder, sf_dir)
     resuming = True
     for name, stage in STAGES:
         path = f"{folder}/{name}"
@@ -83,10 +90,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _tie_to_inputs(spark: SparkSession, folder: str, sf_dir: str) -> None:
+    """Mark the folder with a digest of the input files' names, sizes and times; none is opened."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in _INPUT_TABLES]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    marker, output = _INPUTS_MARKER + files.agg(digest).first()[0], Folder(spark, folder)
+    if any(name.startswith(_INPUTS_MARKER) and name != marker for name in output.names()):
+        raise InputError(f"{folder} holds a run over other input files; choose a new folder")
+    output.mark(marker)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds the Parquet tables")
-    parser.add_argument("output_dir", help="folder that receives one table per stage")
+    parser.add_argument("output_dir", help="folder that receives each stage and the shards")
     arguments = parser.parse_args()
-    rows = run(build_session(), arguments.data_dir, arguments.output_dir).count()
-    print(f"{rows:,} rows written to {arguments.output_dir}/{STAGES[-1][0]}")
+    sharded = run(build_session(), arguments.data_dir, arguments.output_dir)
+    write_shards(sharded, f"{arguments.output_dir}/shards")
+    print(f"{sharded.count():,} rows written to {arguments.output_dir}/shards")
