@@ -10,6 +10,7 @@ from tests.llm.corpus import stored_rows
 from tests.llm.test_near_duplicates import all_with_all
 from tests.llm.test_sharding import assert_gapless
 from tests.support import rows_of
+from twinledger import InputError
 from twinledger.sources.tables import read_table
 
 
@@ -63,6 +64,11 @@ def test_a_restart_redoes_only_the_unfinished_stage(spark, typical_dir, folder,
     assert all(path.stat().st_mtime_ns == time for path, time in finished.items())
 
 
+def test_stages_of_other_inputs_are_not_taken_for_finished(spark, small_dir, folder):
+    with pytest.raises(InputError, match="other input files"):
+        corpus_pipeline.run(spark, small_dir, str(folder))
+
+
 @pytest.mark.parametrize("corpus", ["odd_docs", "no_docs"])
 def test_all_stages_take_odd_and_empty_input(spark, small_dir, tmp_path, request, corpus):
     docs = request.getfixturevalue(corpus)
