@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import as_rows
-from twinledger.operators.skew import attach
+from twinledger.operators.skew import attach_stored
 from twinledger.runtime import materialize
 
 
@@ -45,12 +45,12 @@ def _unsettled(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     facts = unsettled.withColumnRenamed("node", "lower")
-    moved = attach(edges, facts, ["lower"], size="degree", how="left")
+    moved = attach_stored(edges, facts, ["lower"], size="degree", how="left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours to its lowest one."""
-    moved = attach(edges, unsettled, ["node"], size="degree", how="left")
+    moved = attach_stored(edges, unsettled, ["node"], size="degree", how="left")
     node = F.when(F.col("lower") > F.col("lowest"), F.col("lower")).otherwise(F.col("node"))
     return moved.select(node.alias("node"), F.coalesce("lowest", "lower").alias("lower"))

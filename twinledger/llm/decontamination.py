@@ -84,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``find_leaks`` finds clean."""
-    leaks = _leaks(docs, benchmark, rule)
+    leaks = materialize(_leaks(docs, benchmark, rule).select(*_DOCUMENT))
     return without(docs, leaks, doc_id=F.col("doc_id"), fingerprint=_fingerprint())
 
 

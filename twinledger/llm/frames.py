@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.operators.lookup import Lookup
-from twinledger.runtime import materialize
 
 # A list of keys is broadcast up to this measured size, as that spares a shuffle of whole texts.
 _KEY_LIST_BYTES = 16 * 2**20
@@ -28,7 +27,10 @@ def restored(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
 
 
 def among(rows: DataFrame, wanted: DataFrame, **keys: Column) -> DataFrame:
-    """The rows whose ``keys``, nulls alike, occur in the columns so named of ``wanted``."""
+    """The rows whose ``keys``, nulls alike, occur in the columns so named of ``wanted``.
+
+    That frame is read twice, so it should be materialized.
+    """
     return _picked(rows, wanted, keys, "left_semi")
 
 
@@ -58,6 +60,6 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def _picked(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
-    lookup = Lookup(materialize(listed.select(*keys)), list(keys), worth_bytes=_KEY_LIST_BYTES)
+    lookup = Lookup(listed.select(*keys), list(keys), worth_bytes=_KEY_LIST_BYTES)
     keyed = rows.select(carried(), *(value.alias(name) for name, value in keys.items()))
     return restored(lookup.join(keyed, how))

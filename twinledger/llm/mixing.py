@@ -20,7 +20,7 @@ from twinledger.functions.columns import ColumnOrName, as_column, total
 from twinledger.llm.frames import carried, restored
 from twinledger.operators.lookup import join_alike
 from twinledger.operators.ordered import running_totals
-from twinledger.operators.skew import attach
+from twinledger.operators.skew import attach, attach_stored
 from twinledger.runtime import materialize
 
 _TOLERANCE = 1e-8
@@ -92,7 +92,7 @@ def _planned(docs: DataFrame, size: ColumnOrName, recipe: Recipe) -> DataFrame:
     sources, slopes = _solve_dual(items, _with_targets(items, recipe), len(gaps), recipe.max_rate)
 
     rate = F.round(F.least(_tilted(slopes), F.lit(recipe.max_rate)), 12)
-    rated = attach(items, sources, ["source"], size="members").withColumn("rate", rate)
+    rated = attach_stored(items, sources, ["source"], size="members").withColumn("rate", rate)
     sources = join_alike(sources, _rounding_cutoffs(rated), ["source"], "left")
     rounded_up = F.coalesce(_priority() <= F.col("cutoff"), F.lit(False))
     return (
@@ -149,7 +149,7 @@ def _dual_sums(
     free = F.when(_tilted(slopes) < max_rate, taken).otherwise(0.0)
     gaps = [F.col("gaps")[at] for at in range(len(slopes))]
     return (
-        attach(cells, sources, ["source"], size="members")
+        attach_stored(cells, sources, ["source"], size="members")
         .groupBy(*sources.columns)
         .agg(
             F.sum(taken).alias("taken"),

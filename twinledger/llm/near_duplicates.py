@@ -26,7 +26,7 @@ from twinledger.llm.components import connected_components
 from twinledger.llm.frames import among, carried, restored, without
 from twinledger.llm.minhash import BlockJoin, Similarity
 from twinledger.llm.texts import map_texts
-from twinledger.operators.skew import attach, with_group_facts
+from twinledger.operators.skew import attach, attach_stored, with_group_facts
 from twinledger.runtime import materialize, shuffle_tasks
 
 # A block holds about this many shingles, where each document counts for some more.
@@ -139,7 +139,7 @@ def _components(members: DataFrame, known_links: DataFrame, similarity: Similari
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("doc_id") == F.col("leader"), every_block)
     within = (
-        attach(seats, sizes, ["leader"], size="seats")
+        attach_stored(seats, sizes, ["leader"], size="seats")
         .withColumn("block", F.explode(own_blocks.otherwise(F.array(_deal(F.col("blocks"))))))
         .withColumns({"probing": F.col("block"), "posted": F.col("block")})
         .withColumn("component", F.col("doc_id"))
@@ -149,7 +149,7 @@ def _components(members: DataFrame, known_links: DataFrame, similarity: Similari
     split = sizes.where("blocks > 1")
     if split.count() == 0:
         return components
-    seats = attach(seats, split, ["leader"], size="seats").select(*seats.columns)
+    seats = attach_stored(seats, split, ["leader"], size="seats").select(*seats.columns)
     seats = materialize(_still_divided(seats, components))
     if seats.count() == 0:
         return components
