@@ -73,6 +73,41 @@ def test_a_variant_is_found_where_its_outer_slots_touch_other_names_or_numbers(s
     assert [row.item_id for row in sorted(found.collect())] == list(cases.values())
 
 
+def test_stretches_rich_in_slots_count_for_coverage_and_consistency(spark):
+    question = "{} has {}, {} has {} and {} has {}. How much do they have together?"
+    item = question.format("Tom", "5 dollars", "Ann", "7 dollars", "Bob", "9 dollars")
+    variant = question.format("Max", "2 euros", "Eva", "4 euros", "Kim", "6 euros")
+    cases = {
+        variant: (1.0, "template"),
+        f"{prose(30, 1)} {variant} {prose(30, 2)}": (1.0, "template"),
+        item: (1.0, "verbatim"),
+        variant.replace("Max", "Eva"): (None, None),
+        variant.replace("How much do they have together?", "They go home."): (None, None),
+    }
+    docs, benchmark = documents(spark, enumerate(cases)), frame_of(spark, ITEMS, [(None, item)])
+    found = sorted(find_leaks(docs, benchmark).collect())
+    assert [(row.coverage, row.match) for row in found] == list(cases.values())
+    assert sorted(row.doc_id for row in decontaminate(docs, benchmark).collect()) == [3, 4]
+
+
+def test_an_item_without_an_anchor_matches_by_its_whole_template(spark):
+    race = "{}: {}, {}: {}, {}: {}, {}: {}. Who {}?"
+    items = [
+        (1, race.format("Tom", "5 km", "Ann", "7 km", "Bob", "9 km", "Tom", "3 km", "won")),
+        (2, "Now convert 5 km 300 m."),
+    ]
+    variant = race.format("Max", "2 m", "Eva", "4 m", "Kim", "6 m", "Max", "8 m", "won")
+    cases = {
+        f"{prose(30, 1)} {variant}": 1,
+        variant.replace("won", "lost"): None,
+        variant.replace("Max", "Lou", 1): None,
+        "Now convert 6 feet 2 inches, please.": 2,
+        "She is 6 feet 2 inches tall.": None,
+    }
+    found = find_leaks(documents(spark, enumerate(cases)), frame_of(spark, ITEMS, items))
+    assert [row.item_id for row in sorted(found.collect())] == list(cases.values())
+
+
 def test_leaks_are_found_at_the_end_of_long_texts_but_not_across_texts(spark):
     rows = [(1, f"{prose(80_000, 1)} {PASSAGE[:300]} {ORIGINAL}")]
     rows += [(2, "which river flows"), (3, "through the capital")]

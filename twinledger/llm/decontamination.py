@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import bounds_of
@@ -48,6 +48,10 @@ class LeakRule:
     word, ``passage_tokens`` of it. A shorter item must match whole, and one under
     ``min_item_tokens`` cannot be told from ordinary text and matches nothing.
 
+    A window that is more than half slots fits many unrelated texts. It counts, for coverage and for
+    consistency, where a wordier window, an *anchor*, matches at the same offset. An item that has
+    no anchor must match with its whole template.
+
     Slots are consistent if each name of the item is always replaced by the same one, different
     names stay different, and ``min_consistency`` of the replacements of numbers and units are the
     only one for their value. That share is below 1, as two numbers may be equal by chance.
@@ -104,7 +108,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     distinct = traces.groupBy("trace").agg(F.any_value("windows").alias("windows"))
     item = F.struct("id", "fingerprint").alias("item")
     wanted = wanted.select(item, "is_template", "length", "position", "width", "hash", "slots")
-    hits = distinct.select("trace", F.inline("windows")).join(wanted, "hash")
+    hits = _hits(distinct.select("trace", F.inline("windows")), wanted)
     # Stored, so that Spark can split the documents of a very common trace among tasks.
     verdicts = materialize(_best_items(_alignments(hits, rule), rule))
     return traces.drop("windows").join(verdicts, "trace")
@@ -132,14 +136,35 @@ def _traces(found: DataFrame) -> DataFrame:
     return listed.select(*_DOCUMENT, windows).withColumn("trace", digest)
 
 
+def _is_anchor() -> Column:
+    return 2 * F.size("slots") <= F.col("width")
+
+
+def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The matching windows of traces and items, each with its ``offset``.
+
+    Only anchors are joined by hash alone, or the wordiest window of an item that has none. The
+    others are looked up at the offsets found so, as many items and documents may share them.
+    """
+    wordiest = Window.partitionBy("item", "is_template").orderBy(F.size("slots"), "position")
+    wanted = wanted.withColumn("leads", _is_anchor() | (F.row_number().over(wordiest) == 1))
+    leading = found.join(wanted.where("leads"), "hash")
+    leading = leading.withColumn("offset", F.col("found_at") - F.col("position"))
+    offsets = leading.where("is_template").select("trace", "item", "offset").distinct()
+    expected = offsets.join(wanted.where("NOT leads"), "item")
+    expected = expected.withColumn("found_at", F.col("position") + F.col("offset"))
+    return leading.unionByName(expected.join(found, ["trace", "found_at", "hash"]))
+
+
 def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
-    """The item positions that each alignment with consistent slots ``covered``."""
-    offset = (F.col("found_at") - F.col("position")).alias("offset")
+    """The item positions ``covered`` by each anchored or whole alignment with consistent slots."""
     positions = F.sequence("position", F.col("position") + F.col("width") - 1)
-    aligned = hits.groupBy("trace", "item", "is_template", "length", offset).agg(
+    aligned = hits.groupBy("trace", "item", "is_template", "length", "offset").agg(
+        F.bool_or(_is_anchor()).alias("anchored"),
         _union(positions).alias("covered"),
         _union(F.arrays_zip("slots", "replacement")).alias("pairs"),
     )
+    aligned = aligned.where(F.col("anchored") | (F.size("covered") == F.col("length")))
     names = F.filter("pairs", lambda pair: pair["slots"]["kind"] == NAME)
     amounts = F.array_except("pairs", names)
     merged_names = _ambiguities(names["replacement"]["value"], names["slots"]["value"])

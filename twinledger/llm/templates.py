@@ -73,10 +73,9 @@ class View(NamedTuple):
         return hash_windows(self.symbols, width) + np.uint64(self.is_template)
 
     def usable(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of these windows, those within one text and at most half slots, and their texts."""
+        """Of these windows, those within one text, and their texts."""
         texts = np.searchsorted(self.bounds, starts, side="right") - 1
-        slots = np.count_nonzero(self.kinds[starts[:, None] + np.arange(width)], axis=1)
-        keep = (starts + width <= self.bounds[texts + 1]) & (2 * slots <= width)
+        keep = starts + width <= self.bounds[texts + 1]
         return starts[keep], texts[keep]
 
 
