@@ -3,7 +3,7 @@
 Every long run of key-like characters is a candidate. A window slides over each stretch of it that
 stays within one character class. The window's character counts are updated as one character enters
 and one leaves, and with them its Shannon entropy. A candidate is reported if some window is about
-as varied as random text of its class, unless the allow-list explains it.
+as varied as random text of its class and length, unless the allow-list explains it.
 """
 
 import math
@@ -34,27 +34,48 @@ _CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet of keys, and the bits of entropy from which a window of it looks random."""
+    """An alphabet of keys, and the bits of entropy from which a window of it looks random.
+
+    A short run has few windows, so its best one is lower. ``short_bits`` replace ``min_bits`` for
+    such runs: the first from the length of one window, and each next from four characters more.
+    """
 
     alphabet: str
     min_bits: float
     window: int = 20
+    short_bits: tuple[float, ...] = ()
 
+    def limit(self, run: Column) -> Column:
+        """The bits from which a run, at least one window long, looks random."""
+        step = F.least(F.floor((F.length(run) - self.window) / 4), F.lit(len(self.short_bits)))
+        return F.get(F.lit([*self.short_bits, self.min_bits]), step.cast("int"))
 
+
+# Short runs need the entropy that 999 in 1,000 simulated random keys of their length reach.
 CHARACTER_CLASSES = (
-    CharacterClass(hexdigits, 3.1),
-    CharacterClass(digits + ascii_uppercase, 3.6),
-    CharacterClass(digits + ascii_lowercase, 3.7),
-    CharacterClass(digits + ascii_letters + "+/_-", 3.9),
+    CharacterClass(hexdigits, 3.1, short_bits=(2.7, 2.84, 2.96, 3.03)),
+    CharacterClass(digits + ascii_uppercase, 3.6, short_bits=(3.2, 3.34, 3.42, 3.52, 3.58)),
+    CharacterClass(
+        digits + ascii_lowercase, 3.7, short_bits=(3.2, 3.34, 3.42, 3.52, 3.58, 3.64, 3.68, 3.68)
+    ),
+    CharacterClass(
+        digits + ascii_letters + "+/_-", 3.9, short_bits=(3.48, 3.62, 3.68, 3.74, 3.78, 3.82, 3.88)
+    ),
 )
 
+_SWITCH = "(?:[a-z](?=[A-Z0-9])|(?<=[A-Z])[A-Z](?=[a-z])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z]))"
+_WORD = "(?=[A-Za-z]{0,2}[aeiouy]|[AEIOU])(?:[A-Z]|(?<![A-Za-z0-9])[a-z])[a-z]{3,}"
+# A random key may lack digits or hold slashes by chance. What people write also keeps to one case,
+# or seldom switches between cases and digits, or holds two words.
+_READABLE = f"(?>(?!.*[a-z])|(?!.*[A-Z])|(?!(?>.*?{_SWITCH}){{4}})|(?=(?>.*?{_WORD}){{2}}))"
+
 # A candidate in which one of these is found is no secret.
 ALLOW_LIST = (
     # Words and identifiers, and plain numbers.
-    "^[^0-9]*$",
+    f"^(?!.*[0-9]){_READABLE}",
     "^[^A-Za-z]*$",
     # Paths and slugs, which consist of short pieces.
-    "^(?!.*[A-Za-z0-9]{12})",
+    f"^(?!.*[A-Za-z0-9]{{12}}){_READABLE}",
     # UUIDs and subresource integrity digests.
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "^sha(1|256|384|512)-",
@@ -129,7 +150,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
 def _looks_random(candidate: Column, characters: CharacterClass) -> Column:
     runs = all_matches(candidate, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
-    return F.exists(runs, lambda run: peak_entropy(run, characters) >= characters.min_bits)
+    return F.exists(runs, lambda run: peak_entropy(run, characters) >= characters.limit(run))
 
 
 def _spans(
