@@ -1,6 +1,7 @@
 """Learned rules, judged on rows and columns that they have not seen, and the search for a key."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -133,6 +134,24 @@ def test_a_crowded_block_is_refined_and_leaves_no_record_without_candidates(spar
     assert rows_of(pairs) == Counter(expected)
 
 
+def test_a_rare_value_shared_by_chance_hides_no_counterpart_in_a_crowded_block(spark):
+    # Made up for the test: events 0 and 1 agree with their counterparts only in common values.
+    # The first has the tag of an unrelated event, the second that of a somewhat similar one.
+    draw = random.Random(1)
+    flags = [draw.choices("01", k=30) for _ in range(100)]
+    similar = [str(1 - int(flag)) for flag in flags[1][:4]] + flags[1][4:]
+    tags = {0: "99", 1: "similar"}
+    rows = [("left", "similar", "2020-01-01", "one", "similar", *similar)]
+    for n, values in enumerate(flags):
+        rows.append(("left", str(n), "2020-01-01", "one", str(n), *values))
+        rows.append(("right", str(n), "2020-01-02", "one", tags.get(n, str(n)), *values))
+    names = ["side", *STATS_KEY, "fleet", "tag", *(f"flag_{at}" for at in range(30))]
+    events = frame_of(spark, ", ".join(f"{name} string" for name in names), rows)
+    links, _ = link_events(events, [["fleet"]])
+    linked = dict(links.select("right_esn", "left_esn").collect())
+    assert linked == {str(n): str(n) for n in range(100)}
+
+
 def test_missing_events_with_one_record_number_are_linked(spark, typical_dir, tmp_path):
     links = unlabelled_record_linkage(spark, typical_dir, str(tmp_path)).collect()
     same_record = """

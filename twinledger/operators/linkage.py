@@ -8,7 +8,7 @@ Fields that depend on each other form a group, which counts once, with the mean
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ CROWDED_ROWS = 32
 _MAX_ITERATIONS = 30
 # The fit ends once no weight moves by more than this.
 _CONVERGENCE = 0.01
+_PAIR = ["id_left", "id_right"]
 
 
 def candidate_pairs(records: DataFrame, rules: Sequence[Sequence[str]]) -> DataFrame:
@@ -36,23 +37,36 @@ def candidate_pairs(records: DataFrame, rules: Sequence[Sequence[str]]) -> DataF
     proposed to all of the other side. In a crowded block, records must also share some value of
     ``fields`` that is rare there. A right record that shares none meets the whole block after all.
     """
-    names = other_columns(records, ["side"])
-    numbered = materialize(records.withColumn("id", F.monotonically_increasing_id()))
-    blocks = F.array(
-        *(
-            F.when(~any_null(rule), F.xxhash64(F.lit(number), *rule))
-            for number, rule in enumerate(rules)
-        )
-    )
-    blocked = _two_sided(numbered.select("side", "id", F.explode(blocks).alias("block")), ["block"])
-    pairs = _pairs(*unstack_sides(blocked.where("NOT crowded")), ["block"])
-    if not blocked.where("crowded").isEmpty():
-        pairs = pairs.union(_refined_pairs(blocked.where("crowded"), numbered))
+    blocks = _Blocks(records, rules)
+    return blocks.with_records(blocks.pairs).drop(*_PAIR)
+
 
-    pairs = pairs.drop("block").distinct()
-    for side in (LEFT, RIGHT):
-        pairs = pairs.join(suffixed(numbered, [], ["id", *names], side), f"id_{side}")
-    return pairs.drop("id_left", "id_right")
+def fit_candidates(
+    records: DataFrame, rules: Sequence[Sequence[str]], groups: Sequence[int]
+) -> tuple[DataFrame, "LinkModel"]:
+    """Pairs ``with_agreement`` that hold each right record's best link in its blocks; the model.
+
+    The fit starts from ``candidate_pairs``. A rare value can be shared by chance, so a right record
+    is spared the rest of a crowded block only if it has a link that none of that rest can equal.
+    The others meet their whole block and the model is fitted again, until there are no others.
+    """
+    blocks = _Blocks(records, rules)
+    candidates = materialize(with_agreement(blocks.with_records(blocks.pairs), groups))
+    model = LinkModel.fit(records, candidates, sum(groups))
+    spared = blocks.spared
+    while spared is not None:
+        best = F.max(model.log_odds()).alias("best")
+        scores = candidates.groupBy(F.col("id_right").alias("id")).agg(best)
+        served = (F.col("best") > F.greatest(F.lit(0.0), model.ceiling(groups))).alias("served")
+        judged = materialize(spared.join(scores, "id").select("block", "id", "common", served))
+        if judged.where("NOT served").isEmpty():
+            break
+        more = blocks.whole(judged.where("NOT served")).join(candidates, _PAIR, "left_anti")
+        more = with_agreement(blocks.with_records(more), groups)
+        candidates = materialize(candidates.unionByName(more))
+        model = LinkModel.fit(records, candidates, sum(groups))
+        spared = judged.where("served")
+    return candidates.drop(*_PAIR), model
 
 
 def with_agreement(pairs: DataFrame, groups: Sequence[int]) -> DataFrame:
@@ -117,6 +131,16 @@ class LinkModel:
         )
         return F.aggregate(terms, F.lit(self.prior), lambda so_far, term: so_far + term)
 
+    def ceiling(self, groups: Sequence[int]) -> Column:
+        """The most ``log_odds`` of a pair that can agree only at the positions in ``common``."""
+        best = [
+            F.when(F.array_contains("common", at), max(agree, differ)).otherwise(differ)
+            for at, (agree, differ) in enumerate(zip(self.agree, self.differ))
+        ]
+        bounds = pairwise(accumulate(groups, initial=0))
+        terms = (F.greatest(F.lit(0.0), *best[first:stop]) for first, stop in bounds)
+        return sum(terms, F.lit(self.prior))
+
     def _expected_links(self, candidates: DataFrame) -> np.ndarray:
         """Per field, the expected numbers of all links, of agreeing and of differing ones."""
         believed = candidates.withColumn("belief", (1 + F.tanh(self.log_odds() / 2)) / 2)
@@ -126,6 +150,60 @@ class LinkModel:
         return _per_field(cells.groupBy("position").agg(*sums), len(self.agree))
 
 
+class _Blocks:
+    """The blocks of some records, and the ids of the ``pairs`` that they propose at first.
+
+    ``spared`` lists the right records that meet only part of a crowded block, each with the
+    positions of its values that are ``common`` there. It is None if no block is crowded.
+    """
+
+    def __init__(self, records: DataFrame, rules: Sequence[Sequence[str]]) -> None:
+        self._records = materialize(records.withColumn("id", F.monotonically_increasing_id()))
+        blocks = F.array(
+            *(
+                F.when(~any_null(rule), F.xxhash64(F.lit(number), *rule))
+                for number, rule in enumerate(rules)
+            )
+        )
+        postings = self._records.select("side", "id", F.explode(blocks).alias("block"))
+        blocked = _two_sided(postings, ["block"])
+        self._crowd = blocked.where("crowded")
+        self.pairs = _pairs(*unstack_sides(blocked.where("NOT crowded")), ["block"])
+        self.spared = None
+        if not self._crowd.isEmpty():
+            self._refine()
+
+    def whole(self, right: DataFrame) -> DataFrame:
+        """The pairs of right records with every left one of their crowded ``block``."""
+        left, _ = unstack_sides(self._crowd)
+        return _pairs(left, right.select("block", "id"), ["block"])
+
+    def with_records(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once, with the columns of its records suffixed by side."""
+        names = other_columns(self._records, ["side"])
+        pairs = pairs.select(*_PAIR).distinct()
+        for side in (LEFT, RIGHT):
+            pairs = pairs.join(suffixed(self._records, [], names, side), f"id_{side}")
+        return pairs
+
+    def _refine(self) -> None:
+        keys = ["block", "position", "value"]
+        cells = self._crowd.join(self._records.select("id", "fields"), "id").select(
+            "side", "id", "block", F.posexplode("fields").alias("position", "value")
+        )
+        shared = _two_sided(cells, keys)
+        refined = materialize(_pairs(*unstack_sides(shared.where("NOT crowded")), keys).distinct())
+        _, right_cells = unstack_sides(shared)
+        described = right_cells.groupBy("block", "id").agg(
+            F.collect_list(F.when(F.col("crowded"), F.col("position"))).alias("common"),
+            F.bool_or(~F.col("crowded")).alias("shares_rare"),
+        )
+        self.spared = materialize(described.where("shares_rare").drop("shares_rare"))
+        _, right = unstack_sides(self._crowd)
+        others = right.join(self.spared, ["block", "id"], "left_anti")
+        self.pairs = self.pairs.union(refined).union(self.whole(others))
+
+
 def _two_sided(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The postings of blocks that both sides have, and whether each block is ``crowded``."""
     postings = postings.dropna(subset=keys)
@@ -139,18 +217,6 @@ def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pair_rows(left, right, keys).select("block", "id_left", "id_right")
 
 
-def _refined_pairs(crowd: DataFrame, records: DataFrame) -> DataFrame:
-    keys = ["block", "position", "value"]
-    cells = crowd.join(records.select("id", "fields"), "id").select(
-        "side", "id", "block", F.posexplode("fields").alias("position", "value")
-    )
-    rare = _two_sided(cells, keys).where("NOT crowded")
-    refined = materialize(_pairs(*unstack_sides(rare), keys).distinct())
-    left, right = unstack_sides(crowd)
-    served = refined.select("block", F.col("id_right").alias("id"))
-    return refined.union(_pairs(left, right.join(served, ["block", "id"], "left_anti"), ["block"]))
-
-
 def _chance_agreement(records: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Per field, how many of all pairs of records agree, and how many differ."""
     cells = records.select("side", F.posexplode("fields").alias("position", "value")).dropna()

@@ -10,7 +10,7 @@ from twinledger.functions.dates import lenient_date
 from twinledger.functions.verdicts import NULL_TEXT
 from twinledger.model import MARGIN_PREFIX, MARGINS, SIDES, STATS_KEY
 from twinledger.operators.alignment import other_columns
-from twinledger.operators.linkage import LinkModel, candidate_pairs, with_agreement
+from twinledger.operators.linkage import fit_candidates
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import stack_sides
 from twinledger.operators.skew import with_group_facts
@@ -71,9 +71,7 @@ def link_events(
     records = missing.selectExpr("side", *STATS_KEY, *values)
     records = records.select("side", *ruling, packed(fields).alias("fields"))
     records = materialize(records.distinct())
-    sizes = [len(group) for group in groups]
-    candidates = materialize(with_agreement(candidate_pairs(records, rules), sizes))
-    model = LinkModel.fit(records, candidates, len(fields))
+    candidates, model = fit_candidates(records, rules, [len(group) for group in groups])
 
     left, right = (
         F.struct(*(F.col(f"{name}_{side}").alias(name) for name in (*STATS_KEY, "fields")))
