@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import stored_rows, with_clashes
-from tests.support import frame_of
+from tests.support import counting_shuffles, frame_of
 from twinledger.llm.graph_search import search
 from twinledger.llm.neighbour_graph import Descent, build_graph
 from twinledger.llm.queries import nearest_neighbours
@@ -85,3 +85,13 @@ def test_the_embeddings_are_searched_with_high_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
     stored = sorted((row["vec_id"], row["embedding"]) for row in stored_rows(folder, "embeddings"))
     assert recall(nearest_neighbours(spark, folder), [vector for _, vector in stored], 20) > 0.95
+
+
+def test_iterations_and_hops_do_not_shuffle_the_vectors_again(spark):
+    vectors = np.random.default_rng(4).normal(size=(7000, 64)).astype(np.float32)
+    rows = frame_of(spark, SCHEMA, enumerate(vectors.tolist()))
+    with counting_shuffles(spark) as shuffled:
+        graph = build_graph(rows)
+        assert recall(search(graph, rows.where("vec_id % 20 = 0"), 20), vectors, 20) > 0.95
+    assert 0 < shuffled["bytes"] < 15 * vectors.nbytes
+    assert (graph.shards, graph.nodes.count()) == (3, 7000)

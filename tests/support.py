@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,25 @@ def counting_reads(*frames: DataFrame) -> tuple[list[DataFrame], Accumulator]:
     return [frame.mapInArrow(count, frame.schema) for frame in frames], rows_read
 
 
+def rows_per_task(frame: DataFrame) -> list[int]:
+    """The number of rows that each task with any holds."""
+    return [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@contextmanager
+def counting_shuffles(spark: SparkSession) -> Iterator[Counter]:
+    """The ``bytes`` that the block shuffled, filled in when it ends."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    shuffled, before = Counter(), written()
+    yield shuffled
+    shuffled["bytes"] = written() - before
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

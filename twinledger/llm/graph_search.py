@@ -1,28 +1,27 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph, for all queries at once.
 
-Each query holds a *beam* of the best nodes that it has seen. In one hop, the nodes that are new in
-a beam are joined to their circles, those are scored in the blocks that hold their vectors, and the
-beam keeps the best. A query's cost follows its beam and not the size of the graph.
+Spark brings the queries to every shard of the graph and merges what they find there. In a shard, a
+query holds a *beam* of the best nodes that it has seen. In one hop, the circles of the best nodes
+that it has not yet left from are scored, and the beam keeps the best. Hops shuffle nothing, and a
+query's cost follows its beam and the number of shards.
 
-Recall is then measured against brute force for a few of the queries. If it falls short, the search
-goes on with beams twice as wide.
+Recall is first measured against brute force for a few of the queries. While it falls short, the
+beams are made twice as wide.
 """
 
 import logging
+import math
 from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.llm.arrays import bounds_of, from_lists, tally, to_lists
+from twinledger.llm.arrays import from_lists
 from twinledger.llm.frames import map_large_rows
 from twinledger.llm.neighbour_graph import NeighbourGraph
 from twinledger.llm.vectors import as_matrix, best_of_each, spread_groups, usable_vectors
-from twinledger.operators.skew import attach_stored
 from twinledger.runtime import materialize
 
 _log = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ _log = logging.getLogger(__name__)
 PROBE_QUERIES = 100
 
 _MAX_BEAM = 2**14
-# A block that is asked for more values than this, as that of a hub is, is shared among tasks.
+# Queries whose vectors and beams hold more values than this are shared among tasks.
 _SHARE_VALUES = 2**21
 
 
@@ -41,25 +40,25 @@ def search(
 
     Queries are the ``usable_vectors`` among rows like those of the graph, and never find their own
     id. A score is the exact inner product in double precision, and ties go to the smaller id. Where
-    an id has several vectors, on either side, its best score counts.
+    an id has several vectors, on either side, its best score counts. The more shards there are, the
+    fewer of the nearest each one holds, so ``beam`` starts out divided by the root of their number.
     """
-    beam = max(beam, k + 1)
-    walks = materialize(_start(graph, usable_vectors(queries).distinct(), beam))
-    truth = materialize(_brute_force(graph, walks, k + 1))
+    beam = max(math.ceil(beam / math.sqrt(graph.shards)), k + 1)
+    walks = materialize(_start(graph, usable_vectors(queries).distinct()))
+    probes = materialize(walks.orderBy(F.xxhash64("query_id", "embedding")).limit(PROBE_QUERIES))
+    truth = materialize(_brute_force(graph, probes, k + 1))
     while True:
-        while walks.where(F.size("frontier") > 0).count():
-            walks = materialize(_hop(graph, walks, beam))
-        recall = _recall(truth, _leaders(walks, k + 1))
+        recall = _recall(truth, _leaders(graph, probes, beam, k + 1))
         _log.info("recall is %.3f with a beam of %d", recall, beam)
-        if recall >= min_recall or beam >= min(graph.size, _MAX_BEAM):
+        if recall >= min_recall or beam >= min(graph.size / graph.shards, _MAX_BEAM):
             break
-        walks, beam = walks.withColumn("frontier", F.col("nodes")), 2 * beam
+        beam *= 2
     if recall < min_recall:
         _log.warning("recall stays at %.3f; build the graph with a larger degree", recall)
 
     members = best_of_each(graph.members, "node", ["vec_id"], k + 1)
     scored = (
-        _leaders(walks, k + 1)
+        _leaders(graph, walks, beam, k + 1)
         .join(members, "node")
         .where("vec_id != query_id")
         .groupBy("query_id", "vec_id")
@@ -69,110 +68,85 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _start(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
-    """Empty beams. A query enters at its own node, if it has one, and at evenly spaced others."""
-    size, count = max(graph.size, 1), min(graph.size, beam // 8 + 1)
-    stride = F.lit(size // max(count, 1)).cast("bigint")
-    firsts = F.array_repeat(F.pmod(F.xxhash64("digest"), F.lit(size)), count)
-    spaced = F.transform(firsts, lambda first, step: (first + step * stride) % size)
+def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """One numbered ``walk`` per query, with its ``own`` node, or -1 if it has none."""
     return queries.join(graph.nodes.select("digest", "node"), "digest", "left").select(
         F.monotonically_increasing_id().alias("walk"),
         F.col("vec_id").alias("query_id"),
         "embedding",
-        F.array().cast("array<bigint>").alias("nodes"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array_compact(F.array_append(spaced, F.col("node"))).alias("frontier"),
+        F.coalesce("node", F.lit(-1)).alias("own"),
     )
 
 
-def _hop(graph: NeighbourGraph, walks: DataFrame, beam: int) -> DataFrame:
-    with_pivot = F.array_append(F.coalesce("circle", F.array()), F.col("node"))
-    reached = (
-        walks.select("walk", F.explode("frontier").alias("node"))
-        .join(graph.nodes.select("node", with_pivot.alias("circle")).hint("merge"), "node")
-        .groupBy("walk")
-        .agg(F.flatten(F.collect_list("circle")).alias("reached"))
-    )
-    wanted = walks.join(reached.hint("merge"), "walk").select(
-        "walk",
-        "embedding",
-        F.coalesce(F.get("scores", beam - 1), F.lit(-np.inf)).alias("floor"),
-        F.array_except("reached", "nodes").alias("nodes"),
-    )
-    schema = f"{wanted.schema.toNullable().toDDL()}, block bigint"
-    requests = materialize(_map_batches(wanted, partial(_split_by_block, graph.blocks), schema))
-    answers = F.collect_list(F.struct("nodes", "scores")).alias("answers")
-    merging = walks.join(_scored(graph, requests).groupBy("walk").agg(answers), "walk", "left")
-    return _advanced(merging, beam)
-
-
-def _split_by_block(blocks: int, wanted: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, bounds = from_lists(wanted["nodes"])
-    keys = np.repeat(np.arange(wanted.num_rows) * blocks, np.diff(bounds)) + nodes % blocks
-    requests, counts = tally(keys)
-    rows = wanted.drop_columns("nodes").take(requests // blocks)
-    rows = rows.append_column("nodes", to_lists(nodes[keys.argsort()], bounds_of(counts)))
-    return rows.append_column("block", pa.array(requests % blocks))
-
-
-def _scored(graph: NeighbourGraph, requests: DataFrame) -> DataFrame:
-    """For each request, those of its ``nodes`` that reach its floor, with their ``scores``."""
-    width, blocks = graph.width, graph.blocks
-
-    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
-        vectors = as_matrix(held.sort_by("node")["embedding"], width).astype(np.float64)
-        nodes, bounds = from_lists(asked["nodes"])
-        rows, scores = nodes // blocks, np.empty(len(nodes))
-        for query, (first, stop) in zip(as_matrix(asked["embedding"], width), pairwise(bounds)):
-            scores[first:stop] = np.einsum("ij,j", vectors[rows[first:stop]], query.astype(float))
-        kept = np.flatnonzero(scores >= np.repeat(asked["floor"].to_numpy(), np.diff(bounds)))
-        kept_bounds = np.searchsorted(kept, bounds)
-        lists = [to_lists(values[kept], kept_bounds) for values in (nodes, scores)]
-        return pa.table([asked["walk"], *lists], names=["walk", "nodes", "scores"])
-
-    shares = F.ceil(F.sum(F.size("nodes") + width) / _SHARE_VALUES).alias("shares")
-    loads = materialize(requests.groupBy("block").agg(shares, F.count("*").alias("requests")))
-    held = graph.nodes.select("node", "embedding", (F.col("node") % blocks).alias("block"))
-    asked, held = (attach_stored(of, loads, ["block"], size="requests") for of in (requests, held))
-    asked = asked.withColumn("share", F.pmod(F.xxhash64("walk"), "shares"))
-    held = held.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    cells = spread_groups(asked, "block", "share").cogroup(spread_groups(held, "block", "share"))
-    answers = cells.applyInArrow(score, "walk bigint, nodes array<bigint>, scores array<double>")
-    return answers.where(F.size("nodes") > 0)
-
-
-def _advanced(walks: DataFrame, beam: int) -> DataFrame:
-    """Beams with their ``answers`` taken in. A walk ends once its best quarter stays the same."""
-
-    def with_answers(name: str) -> Column:
-        return F.concat(name, F.coalesce(F.flatten(f"answers.{name}"), F.array()))
-
-    entries = F.zip_with(
-        with_answers("scores"),
-        with_answers("nodes"),
-        lambda score, node: F.struct(-score, node.alias("node"), score.alias("score")),
-    )
-    best = walks.withColumn("best", F.slice(F.sort_array(entries), 1, beam))
-    improved = F.size(F.array_except(F.slice("best.node", 1, beam // 4 + 1), "nodes")) > 0
-    frontier = F.when(improved, F.array_except("best.node", "nodes")).otherwise(F.array())
-    return best.select(
-        "walk",
-        "query_id",
-        "embedding",
-        F.col("best.node").alias("nodes"),
-        F.col("best.score").alias("scores"),
-        frontier.alias("frontier"),
-    )
-
-
-def _leaders(walks: DataFrame, count: int) -> DataFrame:
-    best = F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, count)).alias("node", "score")
-    return walks.select("walk", "query_id", best)
+def _leaders(graph: NeighbourGraph, walks: DataFrame, beam: int, count: int) -> DataFrame:
+    """Each walk's best nodes over all shards, with their ``score``."""
+    width, shards = graph.width, graph.shards
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _search_shard(asked, held.sort_by("node"), width, shards, beam, count)
+
+    shares = walks.count() * (width + beam) // _SHARE_VALUES + 1
+    share = F.pmod(F.xxhash64("walk"), F.lit(shares)).alias("share")
+    asked = walks.select(every(shards).alias("shard"), share, *walks.columns)
+    shard = (F.col("node") % shards).alias("shard")
+    held = graph.nodes.select(shard, every(shares).alias("share"), "node", "embedding", "circle")
+    cells = spread_groups(asked, "shard", "share").cogroup(spread_groups(held, "shard", "share"))
+    found = cells.applyInArrow(answer, "walk bigint, query_id bigint, node bigint, score double")
+    return best_of_each(found, "walk", [F.desc("score"), "node"], count).drop("rank")
+
+
+def _search_shard(
+    asked: pa.Table, held: pa.Table, width: int, shards: int, beam: int, count: int
+) -> pa.Table:
+    """Each walk's best nodes in a shard. It enters at its own node and at evenly spaced others."""
+    size, count = held.num_rows, min(count, held.num_rows)
+    numbers = held["node"].to_numpy()
+    vectors = as_matrix(held["embedding"], width).astype(np.float64)
+    linked, bounds = from_lists(held["circle"])
+    lengths = np.diff(bounds)
+    circles, places = np.indices((size, lengths.max(initial=0)))
+    circles[places < lengths[:, None]] = linked // shards
+
+    spaced = np.linspace(0, size - 1, min(size, beam)).round().astype(np.int64)
+    queries = as_matrix(asked["embedding"], width).astype(np.float64)
+    rows, scores = np.empty((len(queries), count), np.int64), np.empty((len(queries), count))
+    for at, (query, own) in enumerate(zip(queries, asked["own"].to_pylist())):
+        is_here = own in numbers[own // shards : own // shards + 1]
+        entries = np.append(spaced, own // shards) if is_here else spaced
+        rows[at], scores[at] = (of[:count] for of in _walk(vectors, circles, query, entries, beam))
+    found = asked.select(["walk", "query_id"]).take(np.repeat(np.arange(len(queries)), count))
+    found = found.append_column("node", pa.array(numbers[rows.ravel()]))
+    return found.append_column("score", pa.array(scores.ravel()))
+
+
+def _walk(
+    vectors: np.ndarray, circles: np.ndarray, query: np.ndarray, reached: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a query's beam, best first, and their scores, once it has left from them all."""
+    seen, left = np.zeros((2, len(vectors)), dtype=bool)
+    rows, scores = np.empty(0, np.int64), np.empty(0)
+    while reached.size:
+        before = seen.copy()
+        seen[reached] = True
+        fresh = (seen != before).nonzero()[0]
+        products = np.einsum("ij,j", vectors.take(fresh, axis=0), query)
+        gains = products >= (scores[-1] if len(rows) == beam else -np.inf)
+        rows = np.concatenate([rows, fresh[gains]])
+        scores = np.concatenate([scores, products[gains]])
+        best = np.lexsort((rows, -scores))[:beam]
+        rows, scores = rows[best], scores[best]
+        frontier = rows[~left[rows]][: beam // 4 + 1]
+        left[frontier] = True
+        reached = circles[frontier].ravel()
+    return rows, scores
 
 
 def _brute_force(graph: NeighbourGraph, walks: DataFrame, count: int) -> DataFrame:
-    """The true best nodes of at most ``PROBE_QUERIES`` walks, from one pass over all vectors."""
-    probes = walks.orderBy(F.xxhash64("query_id", "embedding")).limit(PROBE_QUERIES).toArrow()
+    """The true best nodes of a few walks, from one pass over all vectors."""
+    probes = walks.toArrow()
     numbers, queries = probes["walk"].to_numpy(), as_matrix(probes["embedding"], graph.width)
 
     def best(nodes: pa.RecordBatch) -> pa.RecordBatch:
