@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
-from tests.support import fetch, frame_of, rows_of, valid_date
+from tests.support import assert_as_stated, fetch, frame_of, rows_of, rows_per_task, valid_date
+from twinledger.operators import skew
 from twinledger.operators.chains import match_one_to_one, steps_from_left
 from twinledger.operators.tolerance import Tolerance
 from twinledger.plans.plain_sql import plain_sql
-from twinledger.plans.washes.date_shifts import one_to_one_matching
+from twinledger.plans.washes.date_shifts import one_to_one_matching, wash_clusters
 from twinledger.plans.washes.missing import missing_washes
 
 WEEK = Tolerance(("series",), "date")
@@ -80,3 +81,10 @@ def test_every_missing_wash_is_matched_or_left_free_once(spark, awkward_dir):
         assert gap == ((left - right).days if left and right else None)
         found[esn, wash_type, left and left.toordinal(), right and right.toordinal()] += 1
     assert found == Counter(expected)
+
+
+def test_more_washes_are_clustered_by_more_tasks(spark, typical_dir, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_VALUES", 4 * 2_000, raising=False)
+    clusters = wash_clusters(spark, typical_dir)
+    assert max(rows_per_task(clusters)) < 3_000
+    assert_as_stated(clusters, wash_clusters, typical_dir)

@@ -12,7 +12,7 @@ from twinledger.operators.bloom import sieve
 from twinledger.operators.lookup import Lookup
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import stack_sides
-from twinledger.operators.skew import attach, pair_rows, repeat_rows
+from twinledger.operators.skew import KeyGroups, attach, pair_rows, repeat_rows
 
 
 def skewed(spark, value_name, seed):
@@ -94,3 +94,13 @@ def test_a_sieve_keeps_all_wanted_keys_whatever_their_type(spark):
     passed = {row.key for row in sieve(rows, wanted, ["key"], 5_000).collect()}
     assert passed >= {None, *range(1, 5_000)}
     assert len(passed) < 5_300
+
+
+def test_every_row_is_either_hot_or_cold_together_with_its_key(spark):
+    rows = skewed(spark, "a", seed=4)
+    with as_if_huge(spark):
+        groups = KeyGroups(rows, ["key"])
+        cold, hot = rows_of(groups.cold), rows_of(groups.hot)
+    assert cold + hot == rows_of(rows)
+    assert cold and "hot" in {key for key, _ in hot}
+    assert {key for key, _ in cold}.isdisjoint(key for key, _ in hot)

@@ -6,12 +6,13 @@ join, so the thresholds here affect the speed of a job and never its result.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import ColumnOrName, as_column
+from twinledger.functions.columns import ColumnOrName, as_column, total
 from twinledger.model import LEFT, RIGHT, SIDES
 from twinledger.operators.lookup import Lookup, join_alike
 from twinledger.operators.sides import all_rows, ledger, stack_sides, union_all, unmatched
@@ -25,11 +26,20 @@ HOT_KEY_ROWS = 20_000
 TILE_ROWS = 128
 # Bound on the broadcast list. A key that misses the list holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
-
+# A task that sorts or groups whole rows gets about this many values.
+TASK_VALUES = 3_000_000
+
+# For more partitions than this, Spark buffers a shuffle in memory instead of writing it straight to
+# files. So tasks grow by up to this factor before there are more of them.
+_UNBUFFERED_TASKS = 200
+_TASK_GROWTH = 6
+# A key that is just hot shows this often among the rows drawn to find such keys.
+_DRAWS_PER_HOT_KEY = 20
 _TILES_PER_TASK = 8
 _PRESERVED_SIDES = {"inner": (), "left": (LEFT,), "full": SIDES}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def is_hot(size: ColumnOrName) -> Column:
@@ -37,6 +47,42 @@ def is_hot(size: ColumnOrName) -> Column:
     return as_column(size) > HOT_KEY_ROWS
 
 
+def tasks_for(rows: DataFrame, count: float) -> int:
+    """Among how many tasks to share ``count`` such rows, so that no task's share grows with it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    needed = count * len(rows.columns) / TASK_VALUES
+    whole_waves = cores * math.ceil(needed / cores)
+    most = max(_UNBUFFERED_TASKS, cores, math.ceil(needed / _TASK_GROWTH))
+    return max(min(whole_waves, most), 1)
+
+
+class KeyGroups:
+    """Rows arranged for work that treats each key by itself, nulls alike.
+
+    Where most keys have few rows, aggregating before the shuffle saves nothing and holds a whole
+    input split in memory. So the ``cold`` rows are shuffled as they are, into tasks of bounded size,
+    and windows and aggregations within a key need no further shuffle. The ``hot`` rows stay where
+    they lie; that is None if there are none. A draw of rows tells the hot keys and the number of
+    tasks. It decides only which way a row goes: every row is in one of the two frames.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        share = min(_DRAWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+        drawn = rows.select(*keys).sample(share, seed=0)
+        sizes = materialize(drawn.groupBy(*keys).agg((F.count("*") / share).alias("_rows")))
+        count, any_hot = sizes.agg(total("_rows"), F.max(is_hot("_rows"))).first()
+        self.hot = None
+        if any_hot:
+            listed = _heaviest(sizes.where(is_hot("_rows")), F.col("_rows"))
+            rows, self.hot = _split(rows, listed, keys)
+        self.cold = rows.repartition(tasks_for(rows, count), *keys)
+
+    def apply(self, step: Step, *, hot: Step | None = None) -> DataFrame:
+        """The results of ``step`` for all keys; the hot keys may have a step of their own."""
+        done = step(self.cold)
+        return done if self.hot is None else done.unionByName((hot or step)(self.hot))
+
+
 def attach(
     rows: DataFrame,
     facts: DataFrame,

@@ -17,7 +17,7 @@ from twinledger.operators.sides import (
     side_sums,
     stack_sides,
 )
-from twinledger.operators.skew import attach
+from twinledger.operators.skew import KeyGroups, attach
 from twinledger.operators.tolerance import (
     Tolerance,
     calendar,
@@ -124,16 +124,8 @@ def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wash_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of records, from both systems, that may be one wash, and whether they balance."""
-    days = calendar(stack_sides(*read_washes(spark, data_dir)), WASH_TOLERANCE)
-    clusters = (
-        with_chain(days, WASH_TOLERANCE)
-        .groupBy(*WASH_SERIES, "chain")
-        .agg(
-            F.date_from_unix_date(F.min("day")).alias("first_date"),
-            F.date_from_unix_date(F.max("day")).alias("last_date"),
-            *(F.count_if(held_by(side)).alias(f"{side}_dates") for side in SIDES),
-        )
-    )
+    washes = stack_sides(*read_washes(spark, data_dir)).select("side", *WASH_SERIES, "wash_date")
+    clusters = KeyGroups(washes, WASH_SERIES).apply(_clusters)
     status = (
         F.when(F.col("right_dates") == 0, "left_only")
         .when(F.col("left_dates") == 0, "right_only")
@@ -168,5 +160,17 @@ def one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clusters(washes: DataFrame) -> DataFrame:
+    return (
+        with_chain(calendar(washes, WASH_TOLERANCE), WASH_TOLERANCE)
+        .groupBy(*WASH_SERIES, "chain")
+        .agg(
+            F.date_from_unix_date(F.min("day")).alias("first_date"),
+            F.date_from_unix_date(F.max("day")).alias("last_date"),
+            *(F.count_if(held_by(side)).alias(f"{side}_dates") for side in SIDES),
+        )
+    )
+
+
 def _missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_rows(stack_sides(*read_washes(spark, data_dir)), WASH_KEY)
