@@ -5,10 +5,13 @@ from collections import Counter
 import pytest
 
 from tests.support import (
+    BROADCAST_SETTING,
     assert_as_stated,
+    counting_shuffles,
     fetch,
     frame_of,
     rows_of,
+    setting,
     stopping_before_commit,
     washes_of,
 )
@@ -152,3 +155,18 @@ def test_the_break_history_needs_neither_order_nor_the_extracts(spark, awkward_d
     for batch in (newer, older, newer):
         history.merge(batch)
     assert_as_stated(history.breaks(), incremental_break_table, awkward_dir)
+
+
+def test_a_year_costs_no_more_once_its_missing_keys_outgrow_a_broadcast(spark, tmp_path):
+    left, right = (
+        washes_of(spark, [(str(serial), "2021-06-01") for serial in range(first, first + 20_000)])
+        for first in (0, 2_000)
+    )
+    costs = []
+    for threshold in ("10m", "1k"):
+        run = YearlyPresenceRun(left, right, str(tmp_path / threshold))
+        with setting(spark, BROADCAST_SETTING, threshold), counting_shuffles(spark) as shuffled:
+            run.advance()
+        assert [row[2:] for row in run.counts().collect()] == [(20_000, 2_000, 2_000)] * 2
+        costs.append(shuffled["bytes"])
+    assert costs[1] < 1.2 * costs[0]

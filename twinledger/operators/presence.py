@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.dates import iso_date, leading_date
@@ -14,25 +14,31 @@ from twinledger.operators.sides import (
     held_by_both,
     ledger,
     on_side,
+    side_counts_over,
     stack_sides,
     unmatched,
     unstack_sides,
 )
-from twinledger.operators.skew import attach, pair_rows
+from twinledger.operators.skew import KeyGroups, attach, pair_rows
 
 
 def missing_rows(rows: DataFrame, keys: Sequence[str], side: str | None = None) -> DataFrame:
     """The stacked rows whose key the other side lacks, for both sides or for one.
 
-    Repeats are kept, and a key that holds a null is always missing. One aggregation over the keys
-    serves both directions. The better the tables agree, the less remains to join back; if that is
-    little, the rows themselves are never shuffled.
+    Repeats are kept, and a key that holds a null is always missing. One shuffle of the rows serves
+    both directions. Hot keys are counted instead, and their rows judged where they lie.
     """
-    counts = ledger(rows, keys)
-    wanted = unmatched(keys)
-    if side is not None:
-        rows, wanted = rows.where(on_side(side)), wanted & held_by(side)
-    return attach(rows, counts, keys, size=all_rows(), where=wanted).drop("left_rows", "right_rows")
+    wanted = F.lit(True) if side is None else on_side(side)
+
+    def sorted_out(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumns(side_counts_over(Window.partitionBy(*keys)))
+        return counted.where(unmatched(keys) & wanted)
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        counts = ledger(rows, keys)
+        return attach(rows.where(wanted), counts, keys, size=all_rows(), where=unmatched(keys))
+
+    return KeyGroups(rows, keys).apply(sorted_out, hot=in_place).drop("left_rows", "right_rows")
 
 
 def with_missing(rows: DataFrame, keys: Sequence[str], among: DataFrame) -> DataFrame:
