@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import as_column, packed, text_array
+from twinledger.functions.columns import as_column, packed, quoted, text_array
 from twinledger.functions.verdicts import difference, difference_kind, match_flag
-from twinledger.model import LEFT, RIGHT
+from twinledger.model import LEFT, RIGHT, SIDES
 from twinledger.operators.alignment import suffixed
 from twinledger.operators.skew import pair_rows
 
+# What parts the values of a joined text, and what stands in it for a null.
+_SEPARATOR = "\x1f"
+_NULL_MARK = "\x1e"
+
 
 @dataclass(frozen=True)
 class Parameters:
@@ -49,10 +53,20 @@ def side_by_side(
     columns: Sequence[str],
     how: str,
     counts: DataFrame | None = None,
+    *,
+    whole: bool = False,
 ) -> DataFrame:
-    """Every left row with every right row of its key, the columns suffixed by side."""
+    """Every left row with every right row of its key, the columns suffixed by side.
+
+    Pass ``whole`` if all the columns will be used. A row's texts are then shuffled as one, which
+    spares the offset and padding of each: about half of the bytes where values are short.
+    """
     left, right = suffixed(left, keys, columns, LEFT), suffixed(right, keys, columns, RIGHT)
-    return pair_rows(left, right, keys, how, counts)
+    kinds = {kind for rows in (left, right) for _, kind in rows.dtypes[len(keys) :]}
+    if not whole or kinds != {"string"}:
+        return pair_rows(left, right, keys, how, counts)
+    left, right = _texts_joined(left, keys, LEFT), _texts_joined(right, keys, RIGHT)
+    return _texts_parted(pair_rows(left, right, keys, how, counts, merge=True), keys, columns)
 
 
 def with_verdicts(compared: DataFrame, parameters: Parameters) -> DataFrame:
@@ -89,3 +103,28 @@ def long_form(compared: DataFrame, keys: Sequence[str], parameters: Parameters)
             "difference_kind": F.when(measured, difference_kind(left, right)),
         }
     )
+
+
+def _texts_joined(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    """The keys, and the other values as one text, or as an array where that would alter any."""
+    values = [as_column(name) for name in rows.columns[len(keys) :]]
+    plain = F.concat_ws(" ", *values)
+    fits = F.is_valid_utf8(plain) & ~plain.contains(_SEPARATOR) & ~plain.contains(_NULL_MARK)
+    text = F.concat_ws(_SEPARATOR, *(F.coalesce(value, F.lit(_NULL_MARK)) for value in values))
+    return rows.withColumn("_fits", fits).select(
+        *map(quoted, keys),
+        F.when(F.col("_fits"), text).alias(f"_{side}_text"),
+        F.when(~F.col("_fits"), F.array(*values)).alias(f"_{side}_array"),
+    )
+
+
+def _texts_parted(pairs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Pairs of ``_texts_joined`` rows with a column for each value again."""
+    parts = {f"_{side}_text": F.split(f"_{side}_text", _SEPARATOR) for side in SIDES}
+    values = [
+        f"if(_{side}_text[{at}] != '{_NULL_MARK}', _{side}_text[{at}], _{side}_array[{at}]) "
+        f"AS {quoted(f'{name}_{side}')}"
+        for side in SIDES
+        for at, name in enumerate(columns)
+    ]
+    return pairs.withColumns(parts).selectExpr(*map(quoted, keys), *values)

@@ -211,17 +211,20 @@ def pair_rows(
     keys: Sequence[str],
     how: str = "inner",
     counts: DataFrame | None = None,
+    *,
+    merge: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, with often repeated keys joined in tiles.
 
     For results that must list every combination. ``how`` is ``inner``, ``left`` or ``full``, and
-    the sides share no column names besides the keys. For ``counts`` see ``RepeatedKeys``.
+    the sides share no column names besides the keys. For ``counts`` see ``RepeatedKeys``. Pass
+    ``merge`` if Spark would underrate the rows' size and broadcast them.
     """
     repeated = RepeatedKeys(left, right, keys, counts)
     return repeated.combine(
         left,
         right,
-        cold=lambda left, right: left.join(right, list(keys), how),
+        cold=lambda left, right: left.join(right.hint("merge") if merge else right, [*keys], how),
         hot=lambda left, right: repeated.tiled_join(left, right, how),
     )
 

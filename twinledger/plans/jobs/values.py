@@ -47,7 +47,7 @@ def compare_values(left: DataFrame, right: DataFrame, parameters: Parameters) ->
     missing, compared = run_together(
         left.sparkSession,
         lambda: materialize(attach_stored(events, counts, STATS_KEY, size=all_rows(), where=lost)),
-        lambda: materialize(compared_events(left, right, parameters, counts)),
+        lambda: materialize(compared_events(left, right, parameters, counts, whole=True)),
     )
     only_left, only_right = (stand_ins.restore(rows, left) for rows in unstack_sides(missing))
     tables = {

@@ -33,15 +33,21 @@ def read_aligned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def compared_events(
-    left: DataFrame, right: DataFrame, parameters: Parameters, counts: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    parameters: Parameters,
+    counts: DataFrame | None = None,
+    *,
+    whole: bool = False,
 ) -> DataFrame:
     """Aligned left events on shared dates, each next to the right events of its key or to nulls.
 
     All columns are there, suffixed by side; Spark reads only those that the caller goes on to use.
-    Given the ledger of the keys as ``counts``, it reads the extracts for the join alone.
+    Given the ledger of the keys as ``counts``, it reads the extracts for the join alone. For
+    ``whole`` see ``side_by_side``.
     """
     columns = list(dict.fromkeys([*other_columns(left, STATS_KEY), *parameters.names]))
     right_keys = right if counts is None else counts.where(held_by(RIGHT))
     covered = on_shared_dates(left, right_keys, "event_date")
-    paired = side_by_side(covered, right, STATS_KEY, columns, "left", counts)
+    paired = side_by_side(covered, right, STATS_KEY, columns, "left", counts, whole=whole)
     return with_verdicts(paired, parameters)
