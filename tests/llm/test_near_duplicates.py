@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, words
-from tests.support import frame_of, rows_of
+from tests.support import BROADCAST_SETTING, counting_shuffles, frame_of, rows_of, setting
 from twinledger.llm import near_duplicates as operator
 from twinledger.llm.components import connected_components
 from twinledger.llm.minhash import BlockJoin, Similarity
@@ -128,3 +128,16 @@ def test_no_rows_have_no_classes(no_docs):
 def test_the_corpus_has_the_classes_of_comparing_all_with_all(spark, typical_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(typical_dir, "documents")]
     assert rows_of(near_duplicates(spark, typical_dir)) == all_with_all(rows, width=4)
+
+
+def test_many_small_neighbourhoods_cost_no_further_shuffle_of_their_sets(spark):
+    rows = [(number, f"{prose(2_000, f'pair {number // 2}')} {number}") for number in range(200)]
+    expected = Counter((number, number - number % 2) for number in range(200))
+    costs = []
+    for threshold in ("10m", "1k"):
+        with setting(spark, BROADCAST_SETTING, threshold), counting_shuffles(spark) as shuffled:
+            classes = near_duplicate_classes(documents(spark, rows))
+            assert rows_of(classes.select("doc_id", "component_id")) == expected
+        costs.append(shuffled["bytes"])
+    all_sets = 200 * 2_000 * 8
+    assert costs[1] - costs[0] < all_sets / 2

@@ -138,8 +138,10 @@ def _components(members: DataFrame, known_links: DataFrame, similarity: Similari
     # The leader sits in every block, which ties together the blocks of a group of near copies.
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("doc_id") == F.col("leader"), every_block)
+    # Only the few neighbourhoods of several blocks are looked up, which spares the sets a shuffle.
     within = (
-        attach_stored(seats, sizes, ["leader"], size="seats")
+        attach_stored(seats, sizes, ["leader"], size="seats", where=F.col("blocks") > 1, how="left")
+        .fillna({"blocks": 1})
         .withColumn("block", F.explode(own_blocks.otherwise(F.array(_deal(F.col("blocks"))))))
         .withColumns({"probing": F.col("block"), "posted": F.col("block")})
         .withColumn("component", F.col("doc_id"))
