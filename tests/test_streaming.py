@@ -11,6 +11,7 @@ import pytest
 from tests.awkward import write_rows
 from tests.support import assert_as_stated, fetch, washes_of
 from twinledger.model import MARGINS, STATS_KEY
+from twinledger.operators import skew
 from twinledger.sources.tables import stream_table
 from twinledger.streaming.against_extract import (
     FixVerdicts,
@@ -114,3 +115,11 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_one_task(spark, sche
     operators = {state.operatorName: state for state in queries[0].lastProgress.stateOperators}
     assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
     assert monitor.read().select("left_messages").collect() == [(1,)]
+
+
+def test_a_larger_extract_is_stored_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_VALUES", 4 * 500, raising=False)
+    washes = washes_of(spark, [(str(serial % 20_000), "2021-06-01") for serial in range(21_000)])
+    UnknownWashes(spark, str(tmp_path), washes)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 20_000 and max(sizes) < 1_000

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from twinledger.functions.dates import UNDATED, month_period
 from twinledger.operators.lookup import Lookup, join_alike
+from twinledger.operators.skew import tasks_for
 from twinledger.runtime import materialize, run_together, shuffle_tasks
 from twinledger.sources.folders import Folder
 from twinledger.sources.tables import literal_table, write_table
@@ -125,10 +126,13 @@ class MonthlyTable:
         """The months that some rows belong to; the calendar bounds their number."""
         return {month for (month,) in rows.select(self._month).distinct().collect()}
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Put rows in place of all that their months held, unless that batch is committed."""
+    def replace(self, batch: int, rows: DataFrame, count: int = 0) -> None:
+        """Put rows in place of all that their months held, unless that batch is committed.
+
+        Given a bound on their ``count``, they are sorted in tasks of bounded size.
+        """
         rows = rows.select(self._month.alias("month"), *self._columns)
-        order, tasks = rows.columns, shuffle_tasks(rows.sparkSession)
+        order, tasks = rows.columns, max(shuffle_tasks(rows.sparkSession), tasks_for(rows, count))
         ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         self.log.append(batch, rows=ranged)
 

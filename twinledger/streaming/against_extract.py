@@ -16,7 +16,7 @@ from twinledger.model import LEFT, MARGIN_PREFIX, MARGINS, RIGHT, STATS_KEY, WAS
 from twinledger.operators.bloom import sieve
 from twinledger.operators.presence import missing_rows
 from twinledger.operators.sides import held_by, ledger, stack_sides
-from twinledger.operators.skew import attach, pair_rows
+from twinledger.operators.skew import KeyGroups, attach, pair_rows
 from twinledger.operators.tolerance import dated_rows
 from twinledger.plans.repair.fixes import UPSERT, winning_fixes
 from twinledger.plans.washes.rules import WASH_TOLERANCE
@@ -33,7 +33,9 @@ class UnknownWashes(Monitor):
         super().__init__(spark, folder)
         schema = "esn string, wash_date string, wash_type string"
         self._left = MonthlyTable(spark, f"{folder}/extract", schema, "wash_date")
-        self._left.replace(0, left.select(*Layout(schema).columns).distinct())
+        if not self._left.log.batches():
+            washes = KeyGroups(left.select(*Layout(schema).columns), WASH_KEY)
+            self._left.replace(0, washes.apply(lambda rows: rows.distinct()), left.count())
         findings = Layout(f"{WASH_SCHEMA}, maybe_shifted boolean")
         self._log = BatchLog(spark, folder, findings=findings)
 
@@ -50,9 +52,8 @@ class UnknownWashes(Monitor):
         unknown = unknown.drop("side").withColumn("day", WASH_TOLERANCE.day())
 
         keys = [*WASH_SERIES, "day"]
-        days = ledger(stack_sides(_washes_around(left, unknown), unknown), keys)
-        left_near = F.max(held_by(LEFT)).over(WASH_TOLERANCE.neighbourhood())
-        days = days.withColumn("maybe_shifted", left_near)
+        around = stack_sides(_washes_around(left, unknown), unknown).select("side", *keys)
+        days = KeyGroups(around, WASH_SERIES).apply(_days_near_left)
         findings = attach(unknown, days, keys, size="right_rows", where=held_by(RIGHT))
         self._log.append(batch, findings=findings)
 
@@ -117,6 +118,12 @@ def stream_fix_verification(
     return monitor.catch_up(stream_table(spark, data_dir, "stats_fixes"))
 
 
+def _days_near_left(washes: DataFrame) -> DataFrame:
+    """The calendar of stacked washes, where a day near a left one is ``maybe_shifted``."""
+    left_near = F.max(held_by(LEFT)).over(WASH_TOLERANCE.neighbourhood())
+    return ledger(washes, [*WASH_SERIES, "day"]).withColumn("maybe_shifted", left_near)
+
+
 def _dates_around(washes: DataFrame) -> DataFrame:
     """Every ``wash_date`` of these washes, and every day near one."""
     dates, reach = washes.select("wash_date").distinct(), WASH_TOLERANCE.reach
